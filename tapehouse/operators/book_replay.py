@@ -85,6 +85,7 @@ def replay(events: DataFrame, *keep: str, depth: int = BOOK_DEPTH, opening: Data
         f"ELSE {_SKIP} END",
         quantity="coalesce(try_cast(size AS double), 0D)",
         millis="unix_millis(received_at)",
+        received_at="unix_micros(received_at)",
     ).drop("outcome")
     if feeds.cut_count:
         steps = stack([steps, _opening_books(steps, feeds, depth)])
@@ -99,8 +100,11 @@ def replay(events: DataFrame, *keep: str, depth: int = BOOK_DEPTH, opening: Data
     replayed = steps.groupBy(*feeds.parts).applyInArrow(
         replay_part, f"{schema}, levels {_LEVELS}, breaks_order boolean, book {_LEVELS}"
     )
-    explained = derive(replayed.where("event_id IS NOT NULL"), reason="IF(breaks_order, 'breaks_order', reason)")
-    return explained.drop("breaks_order")
+    return derive(
+        replayed.where("event_id IS NOT NULL"),
+        received_at="timestamp_micros(received_at)",
+        reason="IF(breaks_order, 'breaks_order', reason)",
+    ).drop("breaks_order")
 
 
 def changed_levels(replayed: DataFrame, *keep: str) -> DataFrame:

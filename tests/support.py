@@ -1,7 +1,9 @@
 """Comparison of results, and access to the raw tables without Spark."""
 
 import math
+import os
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tapehouse.sources.inputs import SCHEMAS, table_path
+from tapehouse.sources.table import Table
 
 
 @contextmanager
@@ -23,6 +26,18 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def stopping_before(path_ending):
+    """Make jobs stop, as if killed, just before they publish the table whose path ends so."""
+    publish = Table.publish
+
+    def interrupted(table, *arguments):
+        if table.path.endswith(path_ending):
+            raise InterruptedError(f"stopped before {table.path}")
+        return publish(table, *arguments)
+
+    return mock.patch.object(Table, "publish", interrupted)
+
+
 def raw_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
@@ -31,7 +46,8 @@ def duckdb_rows(data_dir, query):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            connection.register(name, pq.read_table(table_path(data_dir, name)))
+            if os.path.exists(table_path(data_dir, name)):
+                connection.register(name, pq.read_table(table_path(data_dir, name)))
         return pa.table(connection.sql(query)).to_pylist()
 
 
