@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tapehouse.functions.sqltext import first_reason
 from tapehouse.operators.ordered import OrderedGroups
 from tapehouse.operators.rows import delivered_once, derive, project
+from tapehouse.runtime import settle
 
 FEED = ("symbol_code", "leg")
 GATE_COLUMNS = ("event_id", *FEED, "kind", "feed_state", "feed_status")
@@ -42,5 +43,5 @@ def gate(events: DataFrame, feeds: OrderedGroups) -> DataFrame:
 def reset_epochs(events: DataFrame) -> DataFrame:
     """Every data event with its outcome and its ``epoch``: the resets of its feed so far."""
     feeds = feed_order(events)
-    data = gate(project(events, *GATE_COLUMNS), feeds).where("kind = 'data'").drop("kind")
+    data = settle(gate(project(events, *GATE_COLUMNS), feeds).where("kind = 'data'").drop("kind"))
     return feeds.running(derive(data, epoch="IF(outcome = 'reset', 1L, 0L)"), total=["epoch"])

@@ -13,6 +13,7 @@ from tapehouse.functions.clock import parse_utc
 from tapehouse.functions.numbers import parse_decimal
 from tapehouse.functions.sqltext import array_of, first_reason, literal
 from tapehouse.operators.rows import aggregate, as_events, derive, evaluate_once, last_by, lookup, project
+from tapehouse.runtime import spread
 
 FILE_COLUMNS = ("file_id", SOURCE, "file_path", "fetched_at")
 MACRO_LOADER = "macro_file_loader"
@@ -25,7 +26,7 @@ _HEADER_KEYS = "transform(header, (name, i) -> size(filter(slice(header, 1, i +
 
 def csv_records(files: DataFrame) -> DataFrame:
     """One row per data record, with its ``record_no``, its ``cells`` and its file's ``header``."""
-    documents = evaluate_once(files, records=csvtext.records("content")).where("size(records) > 1")
+    documents = evaluate_once(spread(files), records=csvtext.records("content")).where("size(records) > 1")
     headed = evaluate_once(documents, header=csvtext.cells("records[0]"))
     keyed = evaluate_once(headed, header_keys=_HEADER_KEYS)
     columns = [*FILE_COLUMNS, "header", "header_keys"]

@@ -9,15 +9,15 @@ gives the same result, and keys that are not hot are never cut.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tapehouse.functions.sqltext import array_of, listed, literal, over, record
-from tapehouse.operators.rows import aggregate, derive, lookup, project, stack
+from tapehouse.functions.sqltext import listed, literal, one_of, over, record
+from tapehouse.operators.rows import aggregate, derive, evaluate_once, lookup, project, stack
 from tapehouse.runtime import MAX_SLICE_ROWS, MIN_SLICE_ROWS, is_small, settle
 
 SLICE = "_slice"
@@ -37,6 +37,7 @@ class OrderedGroups:
     order: Sequence[str]
     cuts: Column | None = None
     cut_count: int = 0
+    cut_key_hashes: Collection[int] = ()
 
     @classmethod
     def fit(
@@ -65,16 +66,16 @@ class OrderedGroups:
         sample = like.sample(step / slice_rows, seed=0)
         points = project(prepare(sample) if prepare else sample, point=uncut._position()).distinct()
         places = derive(points, place=f"row_number() {over(['point.key'], ['point'])}")
-        texts = [row[0] for row in places.where(f"place % {step} = 0").selectExpr("to_json(point)").collect()]
-        if not texts:
+        chosen = project(places.where(f"place % {step} = 0"), "point.key", text="to_json(point)").collect()
+        if not chosen:
             return uncut
-        cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(points.schema["point"].dataType))
-        return cls(keys, order, F.sort_array(cuts), len(texts))
+        cuts = F.from_json(F.lit(f"[{listed(cut.text for cut in chosen)}]"), ArrayType(points.schema[0].dataType))
+        return cls(keys, order, F.sort_array(cuts), len(chosen), {cut.key for cut in chosen})
 
     @property
     def parts(self) -> list[str]:
         """The columns that tell which rows have to meet in one task."""
-        return [*self.keys, SLICE] if self.cut_count or not self.keys else list(self.keys)
+        return [*self.keys, SLICE] if self.cut_count else list(self.keys)
 
     def window(self, frame: str = "") -> str:
         """The ``OVER`` clause for the columns of ``trailing``."""
@@ -82,12 +83,19 @@ class OrderedGroups:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add what ``parts`` needs. A key's slices are numbered consecutively, in order."""
-        return rows.withColumn(SLICE, self._cuts_up_to_row()) if SLICE in self.parts else rows
-
-    def of_cut_keys(self, sliced: DataFrame) -> DataFrame:
-        """Keep the rows of the keys that have been cut: those next to a cut of their own key."""
-        below, above = (F.get(self.cuts, F.expr(place))["key"] for place in (f"{SLICE} - 1", SLICE))
-        return sliced.where(F.expr(self._key_hash()).isin(below, above))
+        if not self.cut_count:
+            return rows
+        # The slice is the number of cuts up to the row, found by binary search. Its steps are
+        # written out because a loop in an expression would be interpreted, not compiled.
+        rows = project(rows, "*", **{"_position": self._position(), SLICE: "0"}).withColumn("_cuts", self.cuts)
+        for stride in reversed([1 << bit for bit in range(self.cut_count.bit_length())]):
+            passed = f"get(_cuts, {SLICE} + {stride - 1}) <= _position"
+            rows = derive(rows, **{SLICE: f"IF({passed}, {SLICE} + {stride}, {SLICE})"})
+        return rows.drop("_position", "_cuts")
+
+    def of_cut_keys(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of the keys that have been cut."""
+        return rows.where(one_of(self._key_hash(), self.cut_key_hashes))
 
     def running(
         self, rows: DataFrame, *, last: Sequence[str] = (), total: Sequence[str] = (), greatest: Sequence[str] = ()
@@ -103,7 +111,7 @@ class OrderedGroups:
         if self.cut_count:
             latest = {name: f"max_by({name}, nvl2({name}, struct({listed(order)}), NULL))" for name in last}
             summaries = aggregate(self.of_cut_keys(rows), self.parts, **latest, **order_free)
-            earlier_slices = over([self._key_hash(), *self.keys], [SLICE], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+            earlier_slices = over(self.keys, [SLICE], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
             rows, order = _with_borrowed(rows, accumulated(summaries, earlier_slices)), [f"{BORROWED} DESC", *order]
         return self._own_rows(accumulated(rows, over(self.parts, order, "ROWS UNBOUNDED PRECEDING")))
 
@@ -145,18 +153,6 @@ class OrderedGroups:
         """A row's place in one order of all rows. Keys whose hashes collide merely share cuts."""
         return record(key=self._key_hash(), place=f"struct({listed(self.order)})")
 
-    def _cuts_up_to_row(self) -> Column:
-        """Count, by binary search, the cuts at or before a row's position."""
-
-        def advance(passed: Column, stride: Column) -> Column:
-            if not self.cut_count:
-                return passed
-            reached = F.get(self.cuts, passed + stride - 1) <= F.expr(self._position())
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        strides = array_of(1 << bit for bit in reversed(range(self.cut_count.bit_length())))
-        return F.aggregate(F.expr(f"CAST({strides} AS array<int>)"), F.lit(0), advance)
-
     def _own_rows(self, rows: DataFrame) -> DataFrame:
         return (rows.where(f"NOT {BORROWED}") if self.cut_count else rows).drop(BORROWED, SLICE)
 
@@ -173,10 +169,10 @@ def _even_slice_rows(rows: DataFrame, row_count: int) -> int:
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 0 in ``order``, over the whole table or within each key."""
-    rows = settle(rows)
-    counted = OrderedGroups.fit(rows, keys, order).running(derive(rows, **{name: "1L"}), total=[name])
-    return derive(counted, **{name: f"{name} - 1"})
+    """Number rows from 0 in ``order``, within each key or, as one hot key, over the whole table."""
+    rows = settle(evaluate_once(rows, _table="0", **{name: "1L"}))
+    counted = OrderedGroups.fit(rows, keys or ["_table"], order).running(rows, total=[name])
+    return derive(counted, **{name: f"{name} - 1"}).drop("_table")
 
 
 def exact_quantiles(

@@ -7,8 +7,11 @@ blocks. A curve of the usual size is a single tile, and a huge one is spread ove
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tapehouse.categories import INSTRUMENT, SOURCE
@@ -63,31 +66,37 @@ def correlations(bar_returns: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     tiles = _tiled(project(bar_returns, *INSTRUMENT, "unix_seconds(bar_end_time) AS bar", "log_return"), symbols)
     schema = f"{_CURVE_SCHEMA}, symbol_a string, symbol_b string, common_bars bigint, correlation double"
-    return tiles.groupBy(*_TILE).applyInPandas(_correlate_tile, schema)
+    return tiles.groupBy(*_TILE).applyInArrow(_correlate_tile, schema)
 
 
-def _matrix(cells: pd.DataFrame, missing: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _matrix(cells: pa.Table, missing: float) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Lay returns out as symbols by bars; also gives the sorted symbols and each cell's row."""
-    rows, names = pd.factorize(cells["symbol_code"].to_numpy(), sort=True)
-    columns, bars = pd.factorize(cells["bar"].to_numpy(), sort=True)
+    names = cells["symbol_code"].unique().sort()
+    rows = pc.index_in(cells["symbol_code"], names).to_numpy()
+    bars, columns = np.unique(cells["bar"].to_numpy(), return_inverse=True)
     matrix = np.full((len(names), len(bars)), missing)
     matrix[rows, columns] = cells["log_return"].to_numpy()
     return matrix, names, rows
 
 
-def _correlate_tile(tile: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    source, underlying, low_block, high_block = tile
+def _of_curve(group: pa.Table, **columns: Sequence) -> pa.Table:
+    """A result table whose rows all belong to the curve of ``group``."""
+    first = np.zeros(len(next(iter(columns.values()))), int)
+    return pa.table({name: group[name].take(first) for name in CURVE} | columns)
+
+
+def _correlate_tile(cells: pa.Table) -> pa.Table:
     matrix, names, rows = _matrix(cells, np.nan)
     blocks = np.zeros(len(names), int)
     blocks[rows] = cells["block"].to_numpy()
-    wanted = np.triu((blocks[:, None] != blocks) | (low_block == high_block), 1)
+    wanted = np.triu((blocks[:, None] != blocks) | (cells["low_block"][0] == cells["high_block"][0]), 1)
     common, correlation = np.zeros(wanted.shape, int), np.full(wanted.shape, np.nan)
     for a in np.flatnonzero(wanted.any(axis=1)):
         traded = ~np.isnan(matrix[a])
         common[a, wanted[a]], correlation[a, wanted[a]] = _correlate(matrix[a, traded], matrix[wanted[a]][:, traded])
     a, b = np.nonzero(common)
-    pairs = {"symbol_a": names[a], "symbol_b": names[b], "common_bars": common[a, b], "correlation": correlation[a, b]}
-    return pd.DataFrame({SOURCE: source, "underlying": underlying, **pairs})
+    defined = pa.array(correlation[a, b], from_pandas=True)
+    return _of_curve(cells, symbol_a=names.take(a), symbol_b=names.take(b), common_bars=common[a, b], correlation=defined)
 
 
 def _correlate(series: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +129,17 @@ def principal_loadings(cells: DataFrame, components: int) -> DataFrame:
     """
     timed = project(cells, *CURVE, "symbol_code", "log_return", bar="unix_seconds(bar_end_time)")
     periods = derive(timed, period=f"bar div {_MOMENT_PERIOD}").groupBy(*CURVE, "period")
-    moments = periods.applyInPandas(
+    moments = periods.applyInArrow(
         _moments, f"{_CURVE_SCHEMA}, bars bigint, symbols array<string>, sums array<double>, products array<double>"
     )
 
-    def decompose(curve: pd.DataFrame) -> pd.DataFrame:
+    def decompose(curve: pa.Table) -> pa.Table:
         return _decompose(curve, components)
 
-    schema = f"{_CURVE_SCHEMA}, symbol_code string, component int, loading double, variance_share double, centre double"
-    return moments.groupBy(*CURVE).applyInPandas(decompose, schema)
+    # The rows are small for the work that they bring, so partitions that are sized by bytes would be too few.
+    curves = moments.repartition(cells.sparkSession.sparkContext.defaultParallelism, *CURVE).groupBy(*CURVE)
+    loading = "symbol_code string, component int, loading double, variance_share double, centre double"
+    return curves.applyInArrow(decompose, f"{_CURVE_SCHEMA}, {loading}")
 
 
 def principal_scores(cells: DataFrame, loadings: DataFrame) -> DataFrame:
@@ -141,31 +152,31 @@ def principal_scores(cells: DataFrame, loadings: DataFrame) -> DataFrame:
     )
 
 
-def _moments(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+def _moments(cells: pa.Table) -> pa.Table:
     matrix, names, _ = _matrix(cells, 0.0)
-    return pd.DataFrame([[*key[:2], matrix.shape[1], names, matrix.sum(axis=1), (matrix @ matrix.T).ravel()]])
+    sums, products = matrix.sum(axis=1), (matrix @ matrix.T).ravel()
+    return _of_curve(cells, bars=[matrix.shape[1]], symbols=[names.to_pylist()], sums=[sums], products=[products])
 
 
-def _decompose(periods: pd.DataFrame, components: int) -> pd.DataFrame:
-    names = np.unique(np.concatenate(periods["symbols"].to_numpy()))
+def _decompose(periods: pa.Table, components: int) -> pa.Table:
+    names = pc.list_flatten(periods["symbols"]).unique().sort()
     sums, products = np.zeros(len(names)), np.zeros((len(names), len(names)))
-    for period in periods.itertuples():
-        places = np.searchsorted(names, period.symbols)
-        sums[places] += period.sums
-        products[np.ix_(places, places)] += period.products.reshape(len(places), -1)
-    means = sums / periods["bars"].sum()
+    for period in range(len(periods)):
+        places = pc.index_in(periods["symbols"][period].values, names).to_numpy()
+        sums[places] += periods["sums"][period].values.to_numpy()
+        products[np.ix_(places, places)] += periods["products"][period].values.to_numpy().reshape(len(places), -1)
+    means = sums / pc.sum(periods["bars"]).as_py()
     scatter = products - np.outer(sums, means)
     variances, vectors = np.linalg.eigh(scatter)
     leading = np.flatnonzero(variances > MIN_VARIANCE_SHARE * scatter.trace())[::-1][:components]
     loadings = vectors.T[leading]
     loadings *= np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1)[:, None], axis=1))
-    return pd.DataFrame(
-        {
-            **{name: periods[name].iat[0] for name in CURVE},
-            "symbol_code": np.tile(names, len(leading)),
-            "component": np.repeat(np.arange(1, len(leading) + 1), len(names)),
-            "loading": loadings.ravel(),
-            "variance_share": np.repeat(variances[leading] / scatter.trace(), len(names)),
-            "centre": np.repeat(loadings @ means, len(names)),
-        }
+    component, symbol = np.indices(loadings.shape, np.int32).reshape(2, -1)
+    return _of_curve(
+        periods,
+        symbol_code=names.take(symbol),
+        component=component + 1,
+        loading=loadings.ravel(),
+        variance_share=variances[leading][component] / scatter.trace(),
+        centre=(loadings @ means)[component],
     )

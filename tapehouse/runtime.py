@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,7 +47,6 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -77,6 +78,11 @@ def is_small(rows: DataFrame) -> bool:
     return size < SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input, ahead of work that is heavy for its bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute a large intermediate result once, for plans that go on to read it several times.
 
@@ -92,11 +98,36 @@ def settle(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+_preference_lock = threading.Lock()
+_preference_users: Counter[tuple[int, str]] = Counter()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of ``settings`` that the session's owner has not set."""
+    with _preference_lock:
+        held = [name for name in settings if _preference_users[id(spark), name] or spark.conf.get(name, None) is None]
+        for name in held:
+            _preference_users[id(spark), name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _preference_lock:
+            for name in held:
+                _preference_users[id(spark), name] -= 1
+                if not _preference_users[id(spark), name]:
+                    del _preference_users[id(spark), name]
+                    spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several writes consume them."""
-    rows.persist()
+    """Compute ``rows`` once, and keep them while several actions consume them."""
     try:
+        # A cache that is read only two or three times does not repay compressing it.
+        with preferring(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+            rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

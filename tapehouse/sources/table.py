@@ -25,11 +25,15 @@ from pyspark.sql.types import StructType
 from tapehouse.categories import INSTRUMENT, SOURCE, Category
 from tapehouse.functions.clock import utc_date, utc_month
 from tapehouse.functions.codes import folder_label
-from tapehouse.runtime import concurrently, job_folder
+from tapehouse.runtime import concurrently, job_folder, preferring
 from tapehouse.sources.files import Files
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_OPTIONS = {"parquet.enable.dictionary#event_ref": "false"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -128,6 +132,9 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def holds(self, batch: Batch | None) -> bool:
+        return self._current().holds(batch)
+
     def partitions(self) -> set[str]:
         return {_partition(folder) for folder in self._current().folders}
 
@@ -145,7 +152,7 @@ class Table:
         return self._scan(version.schema, version.folders) if version.number else None
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Table:
-        if not self._current().holds(batch):
+        if not self.holds(batch):
             self.publish(self.stage(rows), self.partitions(), batch)
         return self
 
@@ -181,7 +188,8 @@ class Table:
         name = f"load={uuid.uuid4().hex[:16]}"
         partitions = list(self.layout.partitions)
         arranged = self.layout.arrange(rows)
-        arranged.write.partitionBy(*partitions).parquet(f"{self.path}/{name}")
+        with preferring(rows.sparkSession, _WRITE_SETTINGS):
+            arranged.write.options(**_WRITE_OPTIONS).partitionBy(*partitions).parquet(f"{self.path}/{name}")
         written = self._files.glob("/".join([self.path, name, *[f"{column}=*" for column in partitions]]))
         if not written:
             self._files.remove(f"{self.path}/{name}")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapehouse.functions.clock import utc_date
 from tapehouse.functions.sqltext import literal, one_of
 from tapehouse.operators.rows import aggregate, first_by, project, stack
-from tapehouse.runtime import cached, concurrently
+from tapehouse.runtime import concurrently, preferring
 from tapehouse.sources.table import Batch, Combine, Layout, Table
 
 # State lives on disk and is checkpointed as changes only, unless the session says otherwise.
@@ -43,17 +43,17 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Apply one micro-batch. After a stop it is called again with the same ``batch``."""
+        """Apply one micro-batch. After a stop it is called again with the same ``batch``.
+
+        Where ``prepare`` keeps state, ``rows`` must be computed just once: by one write, or cached.
+        """
 
     def start(self, *streams: DataFrame, interval: str | None = "1 second") -> StreamingQuery:
         """Run a batch every ``interval``; with None, work off what is there and stop."""
-        if self.output_mode != "append":
-            for name, value in _STATE_SETTINGS.items():
-                if self.spark.conf.get(name, None) is None:
-                    self.spark.conf.set(name, value)
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with preferring(self.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def drain(self, *streams: DataFrame) -> None:
         """Work off everything that the streams hold now."""
@@ -85,10 +85,10 @@ class StreamJob(ABC):
         settings = rows.sparkSession.conf
         settings.set("spark.sql.adaptive.enabled", self.spark.conf.get("spark.sql.adaptive.enabled"))
         try:
-            with cached(rows):
-                # State is committed by computing the batch, which must happen once and in full
-                # even if a retry finds all tables written already.
+            if all(table.holds(batch) for table in self._tables):
+                # Nothing is left to write on this retry, but only computing the batch commits its state.
                 rows.count()
+            else:
                 self.process(rows, batch)
         finally:
             settings.set("spark.sql.adaptive.enabled", "false")

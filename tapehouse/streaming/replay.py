@@ -32,7 +32,8 @@ def replay(job: Job, data_dir: str, *names: str) -> Job:
     files, staging = Files(spark, job.root), f"{job.root}/replay-{uuid.uuid4().hex[:12]}"
     queues = []
     for name, rows in tables.items():
-        ranges = orders[name].sliced(rows).selectExpr(*rows.columns, f"lpad({SLICE}, 9, '0') AS waiting")
+        turn = SLICE if orders[name].cut_count else "0"
+        ranges = orders[name].sliced(rows).selectExpr(*rows.columns, f"lpad({turn}, 9, '0') AS waiting")
         ranges.write.partitionBy("waiting").parquet(f"{staging}/{name}")
         queues.append(files.glob(f"{staging}/{name}/waiting=*"))
     for due in zip_longest(*queues):

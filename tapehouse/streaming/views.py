@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.categories import BOOK_LEVEL, BOOK_LEVELS, INSTRUMENT, TICKS, Category
 from tapehouse.functions.clock import HOUR, MINUTE, micros_between
 from tapehouse.functions.numbers import finite
+from tapehouse.functions.sqltext import literal
 from tapehouse.operators.bars import OPEN_INTEREST, combine_partial_bars, partial_bars
 from tapehouse.operators.books import LEVEL_ORDER, USABLE_LEVEL, latest_levels
 from tapehouse.operators.indicators import SCORE, TICK_MATCH, tick_indicators
-from tapehouse.operators.rows import delivered_once, lookup, project, stack
+from tapehouse.operators.rows import delivered_once, derive, lookup, project, stack
 from tapehouse.operators.trades import TRADE_ORDER, latest_trades
 from tapehouse.runtime import cached
 from tapehouse.sources import avro
@@ -90,7 +91,7 @@ class BufferToBars(EventJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         broken = delivered_once(avro.undecodable(rows), "record_id")
         decoded = project(rows.where("event_ref IS NOT NULL"), "record_id", *TICKS.columns, "deliveries")
-        with cached(first_deliveries(decoded, "record_id")) as ticks:
+        with cached(rows), cached(first_deliveries(decoded, "record_id")) as ticks:
             self.append(
                 batch,
                 (self.ticks, ticks),
@@ -147,24 +148,19 @@ class TickIndicatorJoin(EventJob):
         return stack([super().prepare(ticks), tick_indicators(indicators)])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        ticks = first_deliveries(project(rows.where("indicator_arrival_id IS NULL"), *self.columns, "deliveries"))
-        scores = rows.where("indicator_arrival_id IS NOT NULL")
-        scores = project(scores, "indicator_arrival_id", *TICK_MATCH, *SCORE, "indicator_ingestion_time")
-        scores = delivered_once(scores, "indicator_arrival_id")
-
-        old_ticks, old_scores = self._ticks.read_before(batch), self._scores.read_before(batch)
-        if old_ticks is not None:
+        with cached(rows):
+            ticks = first_deliveries(project(rows.where("indicator_arrival_id IS NULL"), *self.columns, "deliveries"))
+            scores = rows.where("indicator_arrival_id IS NOT NULL")
+            scores = project(scores, "indicator_arrival_id", *TICK_MATCH, *SCORE, "indicator_ingestion_time")
+            scores = delivered_once(scores, "indicator_arrival_id")
+            scores = not_yet_stored(scores, self._scores, "indicator_arrival_id", TICKS.date, TICKS.time)
+            stamp = literal(f"{batch.stream}/{batch.number}")
+            self.append(batch, (self._ticks, derive(ticks, batch=stamp)), (self._scores, derive(scores, batch=stamp)))
             reach = within_reach(rows, TICKS.date, TICKS.time, TICKS.time)
-            old_ticks, old_scores = (old.where(reach).drop(TICKS.date) for old in (old_ticks, old_scores))
-            scores = scores.join(old_scores, "indicator_arrival_id", "left_anti")
-
-        with cached(ticks), cached(scores):
-            pairs = self._paired(ticks, stack([scores, old_scores]))
-            if old_ticks is not None:
-                pairs = stack([pairs, self._paired(old_ticks, scores)])
-            self.append(batch, (self.pairs, pairs), (self._ticks, ticks), (self._scores, scores))
 
-    def _paired(self, ticks: DataFrame, scores: DataFrame) -> DataFrame:
+        ticks = derive(self._ticks.read().where(reach), new_tick=f"batch = {stamp}")
+        scores = derive(self._scores.read().where(reach), new_score=f"batch = {stamp}")
         apart = f"abs({micros_between('ingestion_time', 'indicator_ingestion_time')})"
-        pairs = lookup(scores, ticks, TICK_MATCH).where(f"{apart} <= {self._within_seconds} * 1000000L")
-        return project(pairs, "indicator_arrival_id", *TICK_MATCH, "price", "size", *SCORE)
+        formed = f"(new_tick OR new_score) AND {apart} <= {self._within_seconds} * 1000000L"
+        pairs = lookup(scores, ticks, TICK_MATCH).where(formed)
+        self.pairs.append(project(pairs, "indicator_arrival_id", *TICK_MATCH, "price", "size", *SCORE), batch)
