@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from tapehouse.categories import TICKS
 from tapehouse.plans import jobs
@@ -14,11 +14,11 @@ from tapehouse.runtime import build_session
 from tapehouse.streaming.ingest import ingest_topics
 
 
-def _summary(job) -> str:
+def _summary(job: Callable) -> str:
     return inspect.getdoc(job).partition("\n")[0]
 
 
-def _add_job(commands, name: str, job) -> None:
+def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
     """Give a job a command, with an option for each of its parameters."""
     command = commands.add_parser(name, help=_summary(job).replace("%", "%%"), description=inspect.getdoc(job))
     command.add_argument("data_dir", help="folder that holds the raw tables")
@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--topics", nargs="+", default=[TICKS.topic])
     ingest.add_argument("--start", default="earliest", help="earliest, latest or a position, for a new target")
     ingest.add_argument("--interval", default="1 second", help="time between batches; empty to drain and stop")
+    ingest.add_argument("--mirror", metavar="CATALOG.DATABASE", help="also append to the topics' tables there")
     ingest.set_defaults(job=None)
     for name, job in jobs().items():
         _add_job(commands, name, job)

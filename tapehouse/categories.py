@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 SOURCE = "source_system_name"
 INSTRUMENT = (SOURCE, "symbol_code")
 RELEASE = (SOURCE, "publisher_code", "release_code")
 BOOK_LEVEL = (*INSTRUMENT, "side", "level")
 
-# What the connectors stamp on the rows that they produce.
 FUTURES = "futures"
 OPTIONS = "options"
-PRICE_UNIT = "1_USdollar"
-SIZE_UNIT = "1_contract"
-OPEN_INTEREST_UNIT = "1000_contract"
 BOOK_DEPTH = 12
 
+# What the broker's connectors stamp on every tick and book row.
+BROKER_CONSTANTS = {"symbol_type": FUTURES, "price_unit": "1_USdollar", "size_unit": "1_contract"}
+
 
 @dataclass(frozen=True)
 class Category:
@@ -80,7 +88,12 @@ def _optional(name: str, kind: type[DataType] = StringType) -> StructField:
 
 
 _PROVENANCE = [_required(SOURCE), _required("component_instance_name"), _required("ingestion_time", TimestampType)]
-_QUOTE = [_required("price", DoubleType), _required("price_unit"), _required("size", DoubleType), _required("size_unit")]
+_QUOTE = [
+    _required("price", DoubleType),
+    _required("price_unit"),
+    _required("size", DoubleType),
+    _required("size_unit"),
+]
 _OPEN_INTEREST = [_optional("open_interest", LongType), _optional("open_interest_unit")]
 _LISTING_IDENTITY = (SOURCE, "exchange_code", "symbol_code", "symbol_type")
 _QUOTE_IDENTITY = ("price", "price_unit", "size", "size_unit")

@@ -84,7 +84,7 @@ def wrong_refs(rows: DataFrame, category: Category) -> DataFrame:
 def failures_by_day(screened: DataFrame) -> DataFrame:
     """Count screened rows by source, day of ingestion and reason, against all rows of that day."""
     day = [SOURCE, "ingestion_date"]
-    rows = project(screened, "arrival_id", SOURCE, ingestion_date=utc_date("ingestion_time"), reasons="array_join(reasons, ',')")
+    rows = derive(screened, ingestion_date=utc_date("ingestion_time"), reasons="array_join(reasons, ',')")
     mixes = aggregate(rows, [*day, "reasons"], row_count="count(DISTINCT arrival_id)")
     mixes = derive(mixes, checked_rows=f"sum(row_count) {over(day)}")
     reasons = derive(mixes, reason="explode(split(reasons, ','))")

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tapehouse.categories import BOOK_DEPTH, BOOK_LEVELS, FUTURES, PRICE_UNIT, SIZE_UNIT, SOURCE
+from tapehouse.categories import BOOK_DEPTH, BOOK_LEVELS, BROKER_CONSTANTS, SOURCE
 from tapehouse.functions.codes import ASK, BID, side_name
 from tapehouse.functions.numbers import parse_size
 from tapehouse.functions.sqltext import first_reason, listed
@@ -135,8 +135,8 @@ def book_rows(replayed: DataFrame, component: str, depth: int = BOOK_DEPTH) -> D
         l2_time="received_at",
         ingestion_time="received_at",
     )
-    constants = {"symbol_type": FUTURES, "price_unit": PRICE_UNIT, "size_unit": SIZE_UNIT}
-    return as_events(levels, BOOK_LEVELS, "event_id", component_instance_name=component, exchange_code=None, **constants)
+    constants = {"component_instance_name": component, "exchange_code": None, **BROKER_CONSTANTS}
+    return as_events(levels, BOOK_LEVELS, "event_id", **constants)
 
 
 def _opening_books(steps: DataFrame, feeds: OrderedGroups, depth: int) -> DataFrame:
@@ -196,7 +196,8 @@ class _Book:
 def _level_lists(fields: list[np.ndarray], counts: np.ndarray) -> pa.Array:
     """Deal levels out to lists of the given lengths. A length of 0 gives null."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _LEVEL_FIELDS), mask=pa.array(counts == 0))
+    levels = pa.StructArray.from_arrays(fields, _LEVEL_FIELDS)
+    return pa.ListArray.from_arrays(offsets, levels, mask=pa.array(counts == 0))
 
 
 def _in_order(steps: pa.Table) -> pa.Table:

@@ -91,7 +91,8 @@ def faulty_sides(levels: DataFrame) -> DataFrame:
     numbers = _level_numbers(levels)
     slots = {f"price_{number}": (f"level = {number}", "price") for number in numbers}
     inversions = [
-        f"(price_{n} > 0 AND price_{n + 1} > 0 AND IF(side = 'ask', price_{n + 1} < price_{n}, price_{n + 1} > price_{n}))"
+        f"""(price_{n} > 0 AND price_{n + 1} > 0
+            AND IF(side = 'ask', price_{n + 1} < price_{n}, price_{n + 1} > price_{n}))"""
         for n in numbers
         if n + 1 in numbers
     ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tapehouse.categories import BOOK_LEVELS, FUTURES, OPEN_INTEREST_UNIT, PRICE_UNIT, SIZE_UNIT, SOURCE, TICKS
+from tapehouse.categories import BOOK_LEVELS, BROKER_CONSTANTS, SOURCE, TICKS
 from tapehouse.functions.clock import from_epoch_millis
 from tapehouse.functions.jsontext import parse_object, text_of
 from tapehouse.functions.numbers import parse_decimal, parse_integer, parse_open_interest
@@ -15,6 +15,7 @@ from tapehouse.operators.rows import as_events, delivered_once, derive, evaluate
 FRAME_COLUMNS = ("frame_id", SOURCE, "component_instance_name", "received_at", "frame")
 CONTRACT = (SOURCE, "conid")
 WEB_EXCHANGE = "CME"
+OPEN_INTEREST_UNIT = "1000_contract"
 
 # The heads of the broker's topics for quotes, depth ladders and heartbeats.
 QUOTE, LADDER, SYSTEM = "smd", "sbd", "system"
@@ -105,16 +106,9 @@ def assess_quotes(carried: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def ticks_of(assessed: DataFrame, exchange: str = WEB_EXCHANGE) -> DataFrame:
     """A tick category row, with its ``frame_id``, for every complete quote."""
-    return as_events(
-        derive(assessed.where("reason IS NULL"), ingestion_time="received_at"),
-        TICKS,
-        "frame_id",
-        exchange_code=exchange,
-        symbol_type=FUTURES,
-        price_unit=PRICE_UNIT,
-        size_unit=SIZE_UNIT,
-        open_interest_unit=OPEN_INTEREST_UNIT,
-    )
+    complete = derive(assessed.where("reason IS NULL"), ingestion_time="received_at")
+    constants = {"exchange_code": exchange, "open_interest_unit": OPEN_INTEREST_UNIT, **BROKER_CONSTANTS}
+    return as_events(complete, TICKS, "frame_id", **constants)
 
 
 def dropped_frames(assessed: DataFrame) -> DataFrame:
@@ -134,7 +128,8 @@ def assess_ladders(frames: DataFrame, symbols: DataFrame) -> DataFrame:
         return f"sort_array(transform(filter(steps, step -> step.{name} != ''), step -> {level}), {ascending})"
 
     parsed = _parsed(frames, "conid: string", "data: array<struct<price: string, ask: string, bid: string>>")
-    ladders = project(parsed.where(f"route = '{LADDER}'"), *FRAME_COLUMNS, conid=parse_integer("body.conid"), steps="body.data")
+    fields = {"conid": parse_integer("body.conid"), "steps": "body.data"}
+    ladders = project(parsed.where(f"route = '{LADDER}'"), *FRAME_COLUMNS, **fields)
     ladders = lookup(delivered_once(ladders, "frame_id"), symbols, ["conid"], "left")
     reason = first_reason(
         no_conid="conid IS NULL",
@@ -162,5 +157,4 @@ def book_rows_of(assessed: DataFrame, exchange: str = WEB_EXCHANGE) -> DataFrame
         ingestion_time="received_at",
         l2_time="received_at",
     )
-    constants = {"exchange_code": exchange, "symbol_type": FUTURES, "price_unit": PRICE_UNIT, "size_unit": SIZE_UNIT}
-    return as_events(levels, BOOK_LEVELS, "frame_id", **constants)
+    return as_events(levels, BOOK_LEVELS, "frame_id", exchange_code=exchange, **BROKER_CONSTANTS)

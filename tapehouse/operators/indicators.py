@@ -7,8 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tapehouse.categories import BASE_CATEGORIES, INDICATORS, INSTRUMENT, SOURCE, TICKS, Category
-from tapehouse.functions.sqltext import first_reason, listed, literal, one_of
-from tapehouse.operators.rows import conform, delivered_once, derive, first_arrivals, last_by, lookup, project, stack
+from tapehouse.functions.sqltext import first_reason, literal, one_of
+from tapehouse.operators.rows import (
+    conform,
+    delivered_once,
+    derive,
+    first_arrivals,
+    last_by,
+    lookup,
+    project,
+    stack,
+    unpivot,
+)
 from tapehouse.operators.trades import STORED_TICK
 
 TICK_MATCH = ("event_ref", *INSTRUMENT, "tick_time")
@@ -32,11 +42,7 @@ def tick_twin(ticks: DataFrame, indicators: DataFrame) -> DataFrame:
     """One row per tick and indicator name, with the indicator's newest value."""
     scores = tick_indicators(indicators).drop("indicator_ingestion_time")
     newest = last_by(scores, [*TICK_MATCH, "indicator_name"], ["indicator_arrival_id"])
-    # Both sides are free of copies by now. Joining on the identity alone, and comparing the
-    # rest afterwards, lets the ticks stay where their deduplication has put them.
-    claims = project(newest, "event_ref", *SCORE, claimed=f"struct({listed(TICK_MATCH[1:])})")
-    joined = first_arrivals(project(ticks, *STORED_TICK)).join(claims, "event_ref")
-    matches = joined.where(f"array_contains(array(claimed), struct({listed(TICK_MATCH[1:])}))")
+    matches = lookup(newest, first_arrivals(project(ticks, *STORED_TICK)), TICK_MATCH)
     return project(matches, *TICKS.columns, f"{literal(TICKS.topic)} AS indicator_scope", *SCORE)
 
 
@@ -80,11 +86,9 @@ def indicator_rows(
 
     ``values`` maps indicator names to SQL expressions, and ``unit`` is one too.
     """
-    pairs = listed(f"{literal(name)}, double({value})" for name, value in values.items())
-    rows = project(
-        events,
-        SOURCE,
-        f"stack({len(values)}, {pairs}) AS (indicator_name, indicator_value)",
+    scores = {name: [f"double({value})"] for name, value in values.items()}
+    rows = derive(
+        unpivot(events, ["*"], ["indicator_name", "indicator_value"], scores),
         component_instance_name=literal(component),
         category_schema_ref="event_ref",
         ingestion_time="current_timestamp()",

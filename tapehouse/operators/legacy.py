@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tapehouse.categories import BOOK_DEPTH, FUTURES, PRICE_UNIT, SIZE_UNIT, SOURCE, Category
+from tapehouse.categories import BOOK_DEPTH, BROKER_CONSTANTS, SOURCE, Category
 from tapehouse.functions.clock import from_epoch_millis
 from tapehouse.functions.codes import side_name
 from tapehouse.functions.jsontext import integer_of, lower_case_escapes, parse_object, text_of, to_object
@@ -137,13 +137,5 @@ def assess_depth_messages(records: DataFrame, depth: int = BOOK_DEPTH) -> DataFr
 
 def message_rows(assessed: DataFrame, category: Category, *keep: str) -> DataFrame:
     """The usable messages as category rows, with their ``record_id`` and ``keep``."""
-    return as_events(
-        assessed.where("reason IS NULL"),
-        category,
-        "record_id",
-        *keep,
-        component_instance_name=SOCKET_CONNECTOR,
-        symbol_type=FUTURES,
-        price_unit=PRICE_UNIT,
-        size_unit=SIZE_UNIT,
-    )
+    constants = {"component_instance_name": SOCKET_CONNECTOR, **BROKER_CONSTANTS}
+    return as_events(assessed.where("reason IS NULL"), category, "record_id", *keep, **constants)

@@ -21,7 +21,8 @@ MACRO_LOADER = "macro_file_loader"
 _BRONZE_COLUMNS = (*FILE_COLUMNS, "record_no", "header", "surplus_cells")
 
 # A header's names as keys: each with its occurrence, which tells repeated names apart.
-_HEADER_KEYS = "transform(header, (name, i) -> size(filter(slice(header, 1, i + 1), other -> other = name)) || ':' || name)"
+_OCCURRENCE = "size(filter(slice(header, 1, i + 1), other -> other = name))"
+_HEADER_KEYS = f"transform(header, (name, i) -> {_OCCURRENCE} || ':' || name)"
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -64,10 +65,12 @@ def to_bronze(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
 def bronze_cells(bronze: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """A bronze table in long form: one row per cell, at the place that it had in its file."""
     columns = ["`" + name.replace("`", "``") + "`" for name in names.values()]
-    by_key = F.map_from_arrays(F.expr(array_of(names)), F.array(*columns)).alias("by_key")
+    by_key = F.map_from_arrays(F.expr(array_of(names)), F.array(*columns)).cast("map<string,string>")
     cells = f"array_compact(transform({_HEADER_KEYS}, key -> by_key[key])) || surplus_cells"
-    long = project(bronze.select(*_BRONZE_COLUMNS, by_key), "*", f"posexplode({cells}) AS (place, cell)")
-    return project(long, "file_id", "record_no", "place + 1 AS column_no", SOURCE, "get(header, place) AS column_name", "cell")
+    keyed = bronze.select(*_BRONZE_COLUMNS, by_key.alias("by_key"))
+    long = project(keyed, "*", f"posexplode({cells}) AS (place, cell)")
+    named = derive(long, column_no="place + 1", column_name="get(header, place)")
+    return project(named, "file_id", "record_no", "column_no", SOURCE, "column_name", "cell")
 
 
 def _mappings(dictionary: DataFrame) -> DataFrame:

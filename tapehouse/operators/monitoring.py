@@ -35,10 +35,12 @@ def latencies(ticks: DataFrame) -> DataFrame:
         {hop: [millis_between(start, end)] for hop, (start, end) in HOPS.items()},
     )
     shares = {
-        name: f"sum(IF(millis <= {target}, frequency, 0)) / sum(frequency)" for name, target in LATENCY_TARGETS_MS.items()
+        name: f"sum(IF(millis <= {target}, frequency, 0)) / sum(frequency)"
+        for name, target in LATENCY_TARGETS_MS.items()
     }
     keys = [SOURCE, "tick_date", "hop"]
-    return exact_quantiles(hops.where("millis IS NOT NULL"), keys, "millis", PERCENTILES, max_ms="max(millis)", **shares)
+    measured = hops.where("millis IS NOT NULL")
+    return exact_quantiles(measured, keys, "millis", PERCENTILES, max_ms="max(millis)", **shares)
 
 
 def approximate_store_latencies(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -46,7 +48,8 @@ def approximate_store_latencies(rows: DataFrame, accuracy: int = 10_000) -> Data
     measured = project(rows, SOURCE, millis=millis_between(*HOPS["store"])).where("millis IS NOT NULL")
     sketch = f"percentile_approx(millis, {array_of(PERCENTILES.values())}, {accuracy})"
     percentiles = {name: f"{sketch}[{place}]" for place, name in enumerate(PERCENTILES)}
-    return aggregate(measured, [SOURCE], row_count="count(*)", min_ms="min(millis)", **percentiles, max_ms="max(millis)")
+    measures = {"row_count": "count(*)", "min_ms": "min(millis)", **percentiles, "max_ms": "max(millis)"}
+    return aggregate(measured, [SOURCE], **measures)
 
 
 def throughput(records: DataFrame) -> DataFrame:

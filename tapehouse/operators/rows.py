@@ -33,7 +33,9 @@ def evaluate_once(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({record(**columns)}))")
 
 
-def unpivot(rows: DataFrame, keep: Sequence[str], names: Sequence[str], values: Mapping[str, Sequence[str]]) -> DataFrame:
+def unpivot(
+    rows: DataFrame, keep: Sequence[str], names: Sequence[str], values: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """One row per entry of ``values``: its label and its SQL expressions, under ``names``."""
     entries = listed(listed([literal(label), *expressions]) for label, expressions in values.items())
     return rows.selectExpr(*keep, f"stack({len(values)}, {entries}) AS ({listed(names)})")

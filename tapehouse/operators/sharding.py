@@ -79,7 +79,8 @@ def rendezvous(symbols: DataFrame, workers: Sequence[str]) -> DataFrame:
 def subscriptions(assignment: DataFrame, workers: Sequence[str]) -> DataFrame:
     """Per worker and symbol, whether to ``subscribe`` (its own shard) or ``unsubscribe`` (all others)."""
     told = project(assignment, "symbol_code", "symbol_index", owner="worker", worker=f"explode({array_of(workers)})")
-    return project(told, "worker", "symbol_code", "symbol_index", action="IF(owner = worker, 'subscribe', 'unsubscribe')")
+    action = "IF(owner = worker, 'subscribe', 'unsubscribe')"
+    return project(told, "worker", "symbol_code", "symbol_index", action=action)
 
 
 def balance(assignment: DataFrame, ticks: DataFrame, workers: Sequence[str]) -> DataFrame:
@@ -93,7 +94,8 @@ def balance(assignment: DataFrame, ticks: DataFrame, workers: Sequence[str]) ->
         )
         for worker in workers
     )
-    totals = aggregate(assignment.join(traffic, "symbol_code", "left"), [], shards=f"array({shards})", ticks="sum(ticks)")
+    loads = assignment.join(traffic, "symbol_code", "left")
+    totals = aggregate(loads, [], shards=f"array({shards})", ticks="sum(ticks)")
     return project(
         project(totals, "*", "inline(shards)"),
         "worker",

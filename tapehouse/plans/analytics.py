@@ -11,7 +11,7 @@ from tapehouse.categories import INDICATORS, INSTRUMENT, RELEASE, TICKS
 from tapehouse.functions.clock import MINUTE
 from tapehouse.operators import releases
 from tapehouse.operators.rows import aggregate, project
-from tapehouse.quant import comovement, factors, options, risk, rolling
+from tapehouse.quant import comovement, factors, options, pca, risk, rolling
 from tapehouse.quant.returns import closes, returns
 from tapehouse.runtime import cached
 from tapehouse.sources.inputs import read
@@ -96,9 +96,9 @@ def pca_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Write the leading principal components of each commodity's returns: scores per bar, and loadings."""
     ticks, symbols = _ticks_and_symbols(spark, data_dir)
     loadings, features = (output_table(spark, out_dir, name) for name in ("pca_loadings", "pca_features"))
-    with cached(comovement.return_cells(closes(ticks), symbols)) as cells:
-        loadings.replace(comovement.principal_loadings(cells, components))
-        return features.replace(comovement.principal_scores(cells, loadings.read())).read()
+    with cached(pca.return_cells(closes(ticks), symbols)) as cells:
+        loadings.replace(pca.principal_loadings(cells, components))
+        return features.replace(pca.principal_scores(cells, loadings.read())).read()
 
 
 def fixed_point_beta(

@@ -34,6 +34,13 @@ def assign_round_robin(
     return derive(shards, partition_no=f"int(symbol_index % {literal(partitions)})")
 
 
+def filter_to_shard(
+    spark: SparkSession, data_dir: str, workers: Sequence[str] = WORKERS, worker: str = WORKERS[0]
+) -> DataFrame:
+    """Tell one worker, for every symbol, whether to subscribe to it or unsubscribe from it."""
+    return sharding.subscriptions(_assignment(spark, data_dir, workers), [worker])
+
+
 def reassign_on_loss(
     spark: SparkSession, data_dir: str, workers: Sequence[str] = WORKERS, lost: str = WORKERS[2]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from tapehouse.operators.listings import symbols_by_conid
 from tapehouse.operators.rows import aggregate, derive, project, stack
 from tapehouse.operators.trades import STORED_TICK
 from tapehouse.runtime import concurrently, job_folder
-from tapehouse.sources.inputs import read, stream_files, table_path
+from tapehouse.sources.inputs import follow, read, table_path
 from tapehouse.streaming import views
 from tapehouse.streaming.alerts import FeedTimeouts
 from tapehouse.streaming.connectors import BookKeeper, TickNormalizer
@@ -58,7 +58,7 @@ def ingest_category_topics(spark: SparkSession, data_dir: str, out_dir: str | No
 def archive_raw_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive raw frames verbatim, routed by topic, so that they can be normalised again later."""
     job = FrameArchive(spark, job_folder(spark, out_dir, "frame_archive"))
-    job.drain(stream_files(spark, table_path(data_dir, "raw_frames"), "raw_frames"))
+    job.drain(follow(spark, data_dir, "raw_frames"))
     columns = ["frame_id", SOURCE, "component_instance_name", "received_at", "kind", "archive_date", "frame"]
     return project(job.frames.read(), *columns)
 
@@ -69,7 +69,7 @@ def archive_buffer_and_store(spark: SparkSession, data_dir: str, out_dir: str |
 
     def back_up(origin: str, folder: str, time: str, id_column: str, value_bytes: str) -> DataFrame:
         job = Backup(spark, f"{lake}/{origin}", folder, time)
-        job.drain(stream_files(spark, table_path(data_dir, origin), origin))
+        job.drain(follow(spark, data_dir, origin))
         return aggregate(
             derive(job.copy.read(), origin=literal(origin), folder=folder),
             ["origin", "folder", "archive_date"],
@@ -144,7 +144,7 @@ def stream_feed_timeout(
 ) -> DataFrame:
     """Raise an alert whenever a connector's heartbeats stop, and settle it when they resume."""
     job = FeedTimeouts(spark, job_folder(spark, out_dir, "feed_timeouts"), tolerance_seconds)
-    job.drain(stream_files(spark, table_path(data_dir, "raw_frames"), "raw_frames"))
+    job.drain(follow(spark, data_dir, "raw_frames"))
     return job.alerts.read()
 
 
@@ -153,5 +153,5 @@ def hybrid_feature_refresh(
 ) -> DataFrame:
     """Compute features per five-minute bar over the history, then keep them current from the stream."""
     job = FeatureRefresh(spark, job_folder(spark, out_dir, "feature_refresh"), history_end)
-    job.load_history(read(spark, data_dir, "ticks")).drain(stream_files(spark, table_path(data_dir, "ticks"), "ticks"))
+    job.load_history(read(spark, data_dir, "ticks")).drain(follow(spark, data_dir, "ticks"))
     return job.features()

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import maintenance
-from tapehouse.categories import INSTRUMENT, TICKS
+from tapehouse.categories import INSTRUMENT, RELEASE, TICKS
 from tapehouse.functions.clock import MINUTE, instant
 from tapehouse.functions.sqltext import literal
 from tapehouse.operators.bars import OHLCV, bars_with_lateness, is_late
-from tapehouse.operators.rows import aggregate, delivered_once, first_arrivals, project, stack
+from tapehouse.operators.rows import aggregate, delivered_once, derive, first_arrivals, project, stack
 from tapehouse.operators.trades import STORED_TICK, finite_trades, without_copies
 from tapehouse.runtime import cached, concurrently
 from tapehouse.sources import avro
 from tapehouse.sources.inputs import read
-from tapehouse.sources.table import BAR_LAYOUT, Layout, by_date, output_table, replace_all, store_layout
+from tapehouse.sources.table import BAR_LAYOUT, Layout, Table, by_date, output_table, replace_all, store_layout
 
 
 def compact_tick_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,15 +85,28 @@ def heal_late_ticks(
     return project(bars.read(), *INSTRUMENT, "bar_end_time", *OHLCV, "late_ticks", "volume_before", "close_before")
 
 
+def _merge_in_loads(versions: DataFrame, table: Table, keys: Sequence[str], loads: int) -> DataFrame:
+    quantiles = versions.approxQuantile("arrival_id", [(n + 1) / loads for n in range(loads)], 0.01)
+    cuts = [int(quantile) for quantile in quantiles[:-1]]
+    lower_bounds = ["true", *[f"arrival_id > {cut}" for cut in cuts]]
+    upper_bounds = [*[f"arrival_id <= {cut}" for cut in cuts], "true"]
+    for lower, upper in zip(lower_bounds, upper_bounds, strict=True):
+        maintenance.merge_versions(table, versions.where(f"{lower} AND {upper}"), keys)
+    return table.read()
+
+
 def upsert_symbol_reference(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Merge the versions of contract terms, in several loads by arrival, into the table of current terms."""
     table = output_table(spark, out_dir, "current_symbols", Layout(order=INSTRUMENT))
-    versions = read(spark, data_dir, "derivative_symbols")
-    cuts = [int(cut) for cut in versions.approxQuantile("arrival_id", [n / loads for n in range(1, loads)], 0.01)]
-    lower_bounds = ["true", *[f"arrival_id > {cut}" for cut in cuts]]
-    upper_bounds = [*[f"arrival_id <= {cut}" for cut in cuts], "true"]
-    for lower, upper in zip(lower_bounds, upper_bounds, strict=True):
-        maintenance.merge_versions(table, versions.where(f"{lower} AND {upper}"), INSTRUMENT)
-    return table.read()
+    return _merge_in_loads(read(spark, data_dir, "derivative_symbols"), table, INSTRUMENT, loads)
+
+
+def upsert_release_reference(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 1
+) -> DataFrame:
+    """Merge the versions of release descriptions into the table of current descriptions."""
+    table = output_table(spark, out_dir, "current_releases", Layout(order=RELEASE))
+    current = _merge_in_loads(read(spark, data_dir, "economic_releases"), table, RELEASE, loads)
+    return derive(current, underlyings="array_join(underlyings, ',')")

@@ -1,33 +1,24 @@
-"""How the contracts on one commodity move together: spreads, correlations and principal components.
+"""How the contracts on one commodity move together, pair by pair: spreads and correlations.
 
-Contracts are compared only within their curve: the same source and underlying. Where the result
-has a row per pair, a curve's contracts are put in blocks and each task gets one tile, a pair of
+Contracts are compared only within their curve: the same source and underlying. As the results
+have a row per pair, a curve's contracts are put in blocks and each task gets one tile, a pair of
 blocks. A curve of the usual size is a single tile, and a huge one is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tapehouse.categories import INSTRUMENT, SOURCE
-from tapehouse.functions.clock import DAY
-from tapehouse.functions.sqltext import over
-from tapehouse.operators.releases import with_underlying
+from tapehouse.categories import INSTRUMENT
 from tapehouse.operators.rows import aggregate, current_versions, derive, lookup, project
+from tapehouse.quant.curves import CURVE, CURVE_SCHEMA, of_curve, return_matrix
 from tapehouse.runtime import TILE_SYMBOLS
 
-CURVE = (SOURCE, "underlying")
 MIN_COMMON_BARS = 3
-MIN_VARIANCE_SHARE = 1e-9
 
 _TILE = (*CURVE, "low_block", "high_block")
-_CURVE_SCHEMA = "source_system_name string, underlying string"
-_MOMENT_PERIOD = 30 * DAY
 
 
 def _tiled(rows: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -65,28 +56,12 @@ def correlations(bar_returns: DataFrame, symbols: DataFrame) -> DataFrame:
     A tile is correlated as a matrix, so no row per pair and bar is ever made.
     """
     tiles = _tiled(project(bar_returns, *INSTRUMENT, "unix_seconds(bar_end_time) AS bar", "log_return"), symbols)
-    schema = f"{_CURVE_SCHEMA}, symbol_a string, symbol_b string, common_bars bigint, correlation double"
+    schema = f"{CURVE_SCHEMA}, symbol_a string, symbol_b string, common_bars bigint, correlation double"
     return tiles.groupBy(*_TILE).applyInArrow(_correlate_tile, schema)
 
 
-def _matrix(cells: pa.Table, missing: float) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Lay returns out as symbols by bars; also gives the sorted symbols and each cell's row."""
-    names = cells["symbol_code"].unique().sort()
-    rows = pc.index_in(cells["symbol_code"], names).to_numpy()
-    bars, columns = np.unique(cells["bar"].to_numpy(), return_inverse=True)
-    matrix = np.full((len(names), len(bars)), missing)
-    matrix[rows, columns] = cells["log_return"].to_numpy()
-    return matrix, names, rows
-
-
-def _of_curve(group: pa.Table, **columns: Sequence) -> pa.Table:
-    """A result table whose rows all belong to the curve of ``group``."""
-    first = np.zeros(len(next(iter(columns.values()))), int)
-    return pa.table({name: group[name].take(first) for name in CURVE} | columns)
-
-
 def _correlate_tile(cells: pa.Table) -> pa.Table:
-    matrix, names, rows = _matrix(cells, np.nan)
+    matrix, names, rows = return_matrix(cells, "symbol_code", "bar", missing=np.nan)
     blocks = np.zeros(len(names), int)
     blocks[rows] = cells["block"].to_numpy()
     wanted = np.triu((blocks[:, None] != blocks) | (cells["low_block"][0] == cells["high_block"][0]), 1)
@@ -96,7 +71,8 @@ def _correlate_tile(cells: pa.Table) -> pa.Table:
         common[a, wanted[a]], correlation[a, wanted[a]] = _correlate(matrix[a, traded], matrix[wanted[a]][:, traded])
     a, b = np.nonzero(common)
     defined = pa.array(correlation[a, b], from_pandas=True)
-    return _of_curve(cells, symbol_a=names.take(a), symbol_b=names.take(b), common_bars=common[a, b], correlation=defined)
+    pairs = {"symbol_a": names.take(a), "symbol_b": names.take(b)}
+    return of_curve(cells, **pairs, common_bars=common[a, b], correlation=defined)
 
 
 def _correlate(series: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,70 +89,3 @@ def _correlate(series: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.n
         x, y = centred(np.broadcast_to(series, others.shape)), centred(others)
         correlation = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     return counts, np.where(counts >= MIN_COMMON_BARS, correlation.clip(-1, 1), np.nan)
-
-
-def return_cells(bar_closes: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Per listed contract and bar with a close, the return since its previous close, however old; else 0."""
-    since_last = f"coalesce(ln(close / lag(close) {over(INSTRUMENT, ['bar_end_time'])}), 0D)"
-    return with_underlying(project(bar_closes, *INSTRUMENT, "bar_end_time", log_return=since_last), symbols)
-
-
-def principal_loadings(cells: DataFrame, components: int) -> DataFrame:
-    """The leading principal components of each curve's returns, as a ``loading`` per contract.
-
-    Sums of products are taken period by period, in parallel. Only those, a small matrix each,
-    meet in the task that decomposes a curve. ``centre`` is the score of the mean bar.
-    """
-    timed = project(cells, *CURVE, "symbol_code", "log_return", bar="unix_seconds(bar_end_time)")
-    periods = derive(timed, period=f"bar div {_MOMENT_PERIOD}").groupBy(*CURVE, "period")
-    moments = periods.applyInArrow(
-        _moments, f"{_CURVE_SCHEMA}, bars bigint, symbols array<string>, sums array<double>, products array<double>"
-    )
-
-    def decompose(curve: pa.Table) -> pa.Table:
-        return _decompose(curve, components)
-
-    # The rows are small for the work that they bring, so partitions that are sized by bytes would be too few.
-    curves = moments.repartition(cells.sparkSession.sparkContext.defaultParallelism, *CURVE).groupBy(*CURVE)
-    loading = "symbol_code string, component int, loading double, variance_share double, centre double"
-    return curves.applyInArrow(decompose, f"{_CURVE_SCHEMA}, {loading}")
-
-
-def principal_scores(cells: DataFrame, loadings: DataFrame) -> DataFrame:
-    """Project every bar of each curve on its principal components."""
-    return aggregate(
-        lookup(cells, loadings.drop("underlying"), INSTRUMENT),
-        [*CURVE, "bar_end_time", "component"],
-        score="sum(log_return * loading) - max(centre)",
-        variance_share="max(variance_share)",
-    )
-
-
-def _moments(cells: pa.Table) -> pa.Table:
-    matrix, names, _ = _matrix(cells, 0.0)
-    sums, products = matrix.sum(axis=1), (matrix @ matrix.T).ravel()
-    return _of_curve(cells, bars=[matrix.shape[1]], symbols=[names.to_pylist()], sums=[sums], products=[products])
-
-
-def _decompose(periods: pa.Table, components: int) -> pa.Table:
-    names = pc.list_flatten(periods["symbols"]).unique().sort()
-    sums, products = np.zeros(len(names)), np.zeros((len(names), len(names)))
-    for period in range(len(periods)):
-        places = pc.index_in(periods["symbols"][period].values, names).to_numpy()
-        sums[places] += periods["sums"][period].values.to_numpy()
-        products[np.ix_(places, places)] += periods["products"][period].values.to_numpy().reshape(len(places), -1)
-    means = sums / pc.sum(periods["bars"]).as_py()
-    scatter = products - np.outer(sums, means)
-    variances, vectors = np.linalg.eigh(scatter)
-    leading = np.flatnonzero(variances > MIN_VARIANCE_SHARE * scatter.trace())[::-1][:components]
-    loadings = vectors.T[leading]
-    loadings *= np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1)[:, None], axis=1))
-    component, symbol = np.indices(loadings.shape, np.int32).reshape(2, -1)
-    return _of_curve(
-        periods,
-        symbol_code=names.take(symbol),
-        component=component + 1,
-        loading=loadings.ravel(),
-        variance_share=variances[leading][component] / scatter.trace(),
-        centre=(loadings @ means)[component],
-    )

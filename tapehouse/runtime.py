@@ -35,18 +35,33 @@ MAX_SLICE_ROWS = Setting("spark.tapehouse.slice.maxRows", 2_000_000)
 TILE_SYMBOLS = Setting("spark.tapehouse.tileSymbols", 128)
 INLINE_GLOSSARY_TERMS = Setting("spark.tapehouse.inlineGlossaryTerms", 2_000)
 REPLAY_ROWS_PER_CORE = Setting("spark.tapehouse.replay.rowsPerCore", 1_000_000)
+REPLAY_BYTES_PER_CORE = Setting("spark.tapehouse.replay.bytesPerCore", 128 * 1024 * 1024)
+
+# A cache that is read two or three times does not repay compressing it, and its last stage
+# should be sized and split adaptively like any other.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def build_session(
     app_name: str = "tapehouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the settings that the jobs are tuned for."""
+    """Start a session with the settings that the jobs are tuned for.
+
+    The last four cut the cost of planning: generated code is kept, and shared between streams,
+    and no time goes into describing plans and call sites.
+    """
     builder = SparkSession.builder.appName(app_name).config(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -125,8 +140,7 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once, and keep them while several actions consume them."""
     try:
-        # A cache that is read only two or three times does not repay compressing it.
-        with preferring(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        with preferring(rows.sparkSession, _CACHE_SETTINGS):
             rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.categories import BOOK_LEVELS, ECONOMIC_DATA, INDICATORS, TICKS, Category
+from tapehouse.runtime import REPLAY_BYTES_PER_CORE
 
 
 def _stored(category: Category, *extra: str) -> str:
@@ -49,8 +50,18 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_files(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
-    """Follow a Parquet file, folder or glob pattern that has the columns of the raw table ``name``."""
+def follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a raw table's files, in no particular order of their rows."""
+    return stream_files(spark, table_path(data_dir, name), name)
+
+
+def stream_files(spark: SparkSession, path: str, name: str, all_at_once: bool = False) -> DataFrame:
+    """Follow a Parquet file, folder or glob pattern that has the columns of the raw table ``name``.
+
+    A backlog is worked off in batches of bounded size, unless it has to be seen ``all_at_once``.
+    """
+    batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    options = {} if all_at_once else {"maxBytesPerTrigger": batch_bytes}
     # The file source takes only folders and patterns, so a single file is written as a pattern.
     parent, _, leaf = path.rstrip("/").rpartition("/")
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{parent or '.'}/{{{leaf}}}")

@@ -34,6 +34,8 @@ Combine = Callable[[DataFrame], DataFrame]
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _WRITE_OPTIONS = {"parquet.enable.dictionary#event_ref": "false"}
 
+_MERGED = "merged-"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -123,7 +125,8 @@ class Table:
         self.layout = layout or Layout()
         self._combine = combine
         self._files = Files(spark, self.path)
-        self._own_folders: set[str] = set()
+        self._own_loads: dict[str, set[str]] = {}
+        self._own_versions: list[str] = []
 
     def unqualified(self, layout: Layout | None = None) -> Table:
         """The table beside this one for the rows that it refuses."""
@@ -170,44 +173,70 @@ class Table:
         return self
 
     def compact(self) -> Table:
-        """Rewrite, in few files, the partitions that several loads have added to."""
+        """Merge into few files the loads that have piled up in a partition.
+
+        In a partitioned table, what has been merged is left alone, so a row is rewritten only once.
+        """
         version = self._current()
-        scattered = _scattered(version.folders)
-        if scattered:
-            self.publish(self.stage(self._scan(version.schema, scattered)), {_partition(f) for f in scattered})
+        fresh = [folder for folder in version.folders if not folder.startswith(f"load={_MERGED}")]
+        pieces = _scattered(fresh if self.layout.partitions else version.folders)
+        if pieces:
+            self._commit(self.stage(self._scan(version.schema, pieces), _MERGED), set(pieces))
         return self
 
-    def vacuum(self) -> None:
-        """Remove superseded files, but only those that this very object wrote."""
-        for folder in self._own_folders - set(self._current().folders):
-            self._files.remove(f"{self.path}/{folder}")
-            self._own_folders.discard(folder)
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer needs, or that a stopped job never published."""
+        live = set(self._current().folders)
+        return [f"{self.path}/{folder}" for folder in self._folders_of("load=*") if folder not in live]
 
-    def stage(self, rows: DataFrame) -> Load:
+    def vacuum(self) -> None:
+        """Remove what is superseded, but only if this very object wrote it."""
+        live = set(self._current().folders)
+        for name, folders in list(self._own_loads.items()):
+            for unused in folders - live if folders & live else [name]:
+                self._files.remove(f"{self.path}/{unused}")
+            folders &= live
+            if not folders:
+                del self._own_loads[name]
+        # A retried batch still needs the version before the current one.
+        while len(self._own_versions) > 2:
+            self._files.remove(self._own_versions.pop(0))
+
+    def stage(self, rows: DataFrame, label: str = "") -> Load:
         """Write ``rows`` without changing what readers see."""
-        name = f"load={uuid.uuid4().hex[:16]}"
-        partitions = list(self.layout.partitions)
+        name = f"load={label}{uuid.uuid4().hex[:16]}"
         arranged = self.layout.arrange(rows)
         with preferring(rows.sparkSession, _WRITE_SETTINGS):
-            arranged.write.options(**_WRITE_OPTIONS).partitionBy(*partitions).parquet(f"{self.path}/{name}")
-        written = self._files.glob("/".join([self.path, name, *[f"{column}=*" for column in partitions]]))
-        if not written:
+            writer = arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.layout.partitions)
+            writer.parquet(f"{self.path}/{name}")
+        folders = self._folders_of(name)
+        if folders:
+            self._own_loads[name] = set(folders)
+        else:
             self._files.remove(f"{self.path}/{name}")
-        folders = [path[path.rindex(name) :] for path in written]
-        self._own_folders.update(folders)
         return Load(arranged.schema, folders)
 
     def publish(self, load: Load, replacing: Collection[str], batch: Batch | None = None) -> Table:
         """Add a staged load to the table and drop the partitions ``replacing``, in one step."""
+        superseded = {folder for folder in self._current().folders if _partition(folder) in replacing}
+        self._commit(load, superseded, batch)
+        return self
+
+    def _commit(self, load: Load, superseded: Collection[str], batch: Batch | None = None) -> None:
         current = self._current()
         version = _Version(
             number=current.number + 1,
             schema=load.schema.jsonValue(),
-            folders=[folder for folder in current.folders if _partition(folder) not in replacing] + load.folders,
+            folders=[folder for folder in current.folders if folder not in superseded] + load.folders,
             batches=current.batches | ({batch.stream: batch.number} if batch else {}),
         )
         self._files.create_text(self._version_path(version.number), json.dumps(asdict(version)))
-        return self
+        self._own_versions.append(self._version_path(version.number))
+
+    def _folders_of(self, load: str) -> list[str]:
+        """The innermost folders of the loads that match, relative to the table."""
+        levels = [load, *[f"{column}=*" for column in self.layout.partitions]]
+        return ["/".join(path.split("/")[-len(levels) :]) for path in self._files.glob("/".join([self.path, *levels]))]
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"

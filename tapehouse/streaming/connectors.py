@@ -14,7 +14,7 @@ from tapehouse.categories import BOOK_DEPTH, TICKS
 from tapehouse.operators import book_replay, frames
 from tapehouse.runtime import cached
 from tapehouse.sources.table import Batch, by_date, store_layout
-from tapehouse.streaming.job import StreamJob, not_yet_stored
+from tapehouse.streaming.job import StreamJob
 
 
 class TickNormalizer(StreamJob):
@@ -24,17 +24,17 @@ class TickNormalizer(StreamJob):
         super().__init__(spark, root)
         self._symbols = symbols
         self.ticks = self.table("ticks", store_layout(TICKS))
-        self.refused = self.table("ticks_unqualified", by_date("received_date", "received_at", ["frame_id"]))
+        by_arrival = by_date("received_date", "received_at", ["frame_id"])
+        self.refused = self.table_by_id("ticks_unqualified", by_arrival, "frame_id")
         self._known = self.table("last_quotes", combine=frames.last_quotes)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         carried = frames.carry_quotes(rows, self._known.read_before(batch))
         with cached(frames.assess_quotes(carried, self._symbols)) as assessed:
-            dropped = frames.dropped_frames(assessed)
             self.append(
                 batch,
                 (self.ticks, frames.ticks_of(assessed)),
-                (self.refused, not_yet_stored(dropped, self.refused, "frame_id", "received_date", "received_at")),
+                (self.refused, frames.dropped_frames(assessed)),
                 (self._known, frames.last_quotes(assessed)),
             )
 

@@ -15,7 +15,8 @@ from tapehouse.operators.trades import TRADE_ORDER
 from tapehouse.quant.returns import BAR_END, LAST_PRICE
 from tapehouse.runtime import cached
 from tapehouse.sources.table import Batch, by_date, store_layout
-from tapehouse.streaming.job import StreamJob, within_reach
+from tapehouse.streaming.job import StreamJob
+from tapehouse.streaming.repeats import within_reach
 
 BAR = (*INSTRUMENT, "bar_end_time")
 FEATURES = ("close", "volume", "running_vwap", "mean_close_30")
@@ -32,8 +33,8 @@ class FeatureRefresh(StreamJob):
     ticks. A copy with a lower arrival id than the stored event takes that event's place.
 
     Finding a batch's copies reads the identities of all stored events. With
-    ``trust_identities``, copies are taken to share their event's date, as they do when producers
-    hash correctly, and only the batch's dates are read.
+    ``trust_identities``, copies are taken to share their event's time, as they do when producers
+    hash correctly, and only the batch's times are read.
     """
 
     def __init__(self, spark: SparkSession, root: str, history_end: str | datetime, trust_identities: bool = False):
@@ -59,7 +60,7 @@ class FeatureRefresh(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         stored = self._events.read_before(batch)
         with cached(self._changes(rows, stored)) as changes:
-            nearby = stored.where(within_reach(changes, TICKS.date, TICKS.time, "bar_end_time")).drop(TICKS.date)
+            nearby = stored.where(within_reach(changes, self._events, "bar_end_time")).drop(TICKS.date)
             neighbours = lookup(nearby, project(changes, *BAR).distinct(), BAR, "left_semi")
             events = last_by(stack([neighbours, changes]).drop("event_ref"), ["arrival_id"], ["displaced"])
             touched = project(changes, *INSTRUMENT).distinct()
@@ -70,7 +71,7 @@ class FeatureRefresh(StreamJob):
     def _changes(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         """The arrivals that are the first of their event, and the stored events that they displace."""
         if self._trust_identities:
-            stored = stored.where(within_reach(arrivals, TICKS.date, TICKS.time, TICKS.time))
+            stored = stored.where(within_reach(arrivals, self._events, TICKS.time))
         rivals = stored.join(project(arrivals, "event_ref").distinct(), "event_ref", "left_semi")
         contests = aggregate(
             stack([project(arrivals, *_EVENT, is_new="true"), project(rivals, *_EVENT, is_new="false")]),

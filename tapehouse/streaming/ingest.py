@@ -14,28 +14,32 @@ from tapehouse.functions.clock import utc_date
 from tapehouse.functions.codes import folder_label
 from tapehouse.functions.sqltext import one_of
 from tapehouse.operators.frames import route_frames
-from tapehouse.operators.rows import delivered_once, derive
+from tapehouse.operators.rows import delivered_once, derive, project
 from tapehouse.runtime import cached, concurrently
 from tapehouse.sources import avro
 from tapehouse.sources.table import Batch, Layout, by_date, store_layout
 from tapehouse.sources.topics import follow_buffer
-from tapehouse.streaming.job import StreamJob, not_yet_stored
+from tapehouse.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-# How refused buffer records are stored and recognised: id, partition column and its time.
-REFUSED_RECORDS = ("record_id", "append_date", "appended_at")
-REFUSED_RECORDS_LAYOUT = by_date("append_date", "appended_at", ["record_id"])
+REFUSED_RECORDS = by_date("append_date", "appended_at", ["record_id"])
 
 
 class TopicIngest(StreamJob):
-    """Decode category topics, each into a table of its own, with every record id once."""
+    """Decode category topics, each into a table of its own, with every record id once.
 
-    def __init__(self, spark: SparkSession, root: str, categories: Sequence[Category]):
+    With ``mirror``, a catalog namespace, each batch also goes to the table of the topic's name
+    there, which is how an external database is fed. That copy is made at least once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, categories: Sequence[Category], mirror: str | None = None):
         super().__init__(spark, root)
         self._categories = categories
-        self.tables = {each.topic: self.table(each.topic, store_layout(each)) for each in categories}
-        self.refused = {topic: self.table(f"{topic}_unqualified", REFUSED_RECORDS_LAYOUT) for topic in self.tables}
+        self._mirror = mirror
+        layouts = {category.topic: store_layout(category) for category in categories}
+        self.tables = {name: self.table_by_id(name, layout, "record_id") for name, layout in layouts.items()}
+        self.refused = {name: self.table_by_id(f"{name}_unqualified", REFUSED_RECORDS, "record_id") for name in layouts}
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.where(one_of("topic", self.tables))
@@ -44,15 +48,12 @@ class TopicIngest(StreamJob):
         concurrently(self.spark, *[partial(self._ingest, rows, category, batch) for category in self._categories])
 
     def _ingest(self, records: DataFrame, category: Category, batch: Batch) -> None:
-        table, refused = self.tables[category.topic], self.refused[category.topic]
-        distinct = delivered_once(avro.of_topic(records, category.topic), "record_id")
-        with cached(avro.decode(distinct, category)) as decoded:
+        topic = category.topic
+        with cached(avro.decode(delivered_once(avro.of_topic(records, topic), "record_id"), category)) as decoded:
             events = derive(avro.decodable(decoded, category), ingestion_time_realtime_store="current_timestamp()")
-            self.append(
-                batch,
-                (table, not_yet_stored(events, table, "record_id", category.date, category.time)),
-                (refused, not_yet_stored(avro.undecodable(decoded), refused, *REFUSED_RECORDS)),
-            )
+            self.append(batch, (self.tables[topic], events), (self.refused[topic], avro.undecodable(decoded)))
+            if self._mirror and not events.isEmpty():
+                project(events, *category.columns).write.saveAsTable(f"{self._mirror}.{topic}", mode="append")
 
     def check_not_empty(self, topic: str) -> None:
         """Fail if the topic's records all were refused, and warn if it has had none."""
@@ -70,11 +71,12 @@ def ingest_topics(
     target: str,
     start: str | int = "earliest",
     interval: str | None = "1 second",
-    **source_options: str,
+    mirror: str | None = None,
+    **kafka_options: str,
 ) -> tuple[TopicIngest, StreamingQuery]:
     """Start ingesting ``topics`` from the buffer at ``buffer`` into tables under ``target``."""
-    job = TopicIngest(spark, target, [category_of(topic) for topic in topics])
-    records = follow_buffer(spark, buffer, topics, job.checkpoint, start, **source_options)
+    job = TopicIngest(spark, target, [category_of(topic) for topic in topics], mirror)
+    records = follow_buffer(spark, buffer, topics, job.checkpoint, start, **kafka_options)
     return job, job.start(records, interval=interval)
 
 
@@ -84,11 +86,10 @@ class FrameArchive(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         folders = {"source": folder_label(SOURCE), "kind": "kind", "archive_date": utc_date("received_at")}
-        self.frames = self.table("raw_frames", Layout(folders, ["frame_id"]))
+        self.frames = self.table_by_id("raw_frames", Layout(folders, ["frame_id"]), "frame_id")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        unseen = not_yet_stored(rows, self.frames, "frame_id", "archive_date", "received_at")
-        self.frames.append(route_frames(delivered_once(unseen, "frame_id")), batch)
+        self.frames.append(route_frames(delivered_once(rows, "frame_id")), batch)
 
 
 class Backup(StreamJob):

@@ -1,4 +1,4 @@
-"""What all continuous jobs share: starting, exactly-once batches, and recognising repeats."""
+"""What all continuous jobs share: starting, exactly-once batches and the upkeep of their tables."""
 
 from __future__ import annotations
 
@@ -8,11 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.functions.clock import utc_date
-from tapehouse.functions.sqltext import literal, one_of
-from tapehouse.operators.rows import aggregate, first_by, project, stack
 from tapehouse.runtime import concurrently, preferring
 from tapehouse.sources.table import Batch, Combine, Layout, Table
+from tapehouse.streaming.repeats import OncePerId
 
 # State lives on disk and is checkpointed as changes only, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -64,6 +62,11 @@ class StreamJob(ABC):
         self._tables.append(Table(self.spark, f"{self.root}/{name}", layout, combine))
         return self._tables[-1]
 
+    def table_by_id(self, name: str, layout: Layout, id_column: str) -> Table:
+        """Declare one of the job's tables, which takes each id once however often it is delivered."""
+        self._tables.append(OncePerId(self.spark, f"{self.root}/{name}", layout, id_column))
+        return self._tables[-1]
+
     def append(self, batch: Batch, *loads: tuple[Table, DataFrame]) -> None:
         """Append to several tables side by side, each at most once for ``batch``."""
         concurrently(self.spark, *[partial(table.append, rows, batch) for table, rows in loads])
@@ -92,42 +95,3 @@ class StreamJob(ABC):
                 self.process(rows, batch)
         finally:
             settings.set("spark.sql.adaptive.enabled", "false")
-
-
-def with_delivery_totals(events: DataFrame, forget_after: tuple[str, str] | None = None) -> DataFrame:
-    """Add to a stream, for each event in a micro-batch, one row with its ``deliveries`` so far.
-
-    ``first_deliveries`` reads from these which events are new. Unlike ``dropDuplicates``, that
-    keeps the lowest id rather than any, counts copies before the shuffle, and never drops a late
-    event. The state is one counter per event, kept for good unless ``forget_after`` names an
-    event-time column and a delay; copies that come later than that get through.
-    """
-    counted, keys = events, ["event_ref"]
-    if forget_after:
-        counted, keys = events.withWatermark(*forget_after), ["event_ref", forget_after[0]]
-    return stack([events, project(aggregate(counted, keys, deliveries="count(*)"), "event_ref", "deliveries")])
-
-
-def first_deliveries(rows: DataFrame, id_column: str = "arrival_id") -> DataFrame:
-    """The first row of each event whose every delivery so far is in this micro-batch."""
-    is_new = f"coalesce(sum(deliveries), 0) <= count({id_column})"
-    return first_by(rows, ["event_ref"], [id_column], is_new=is_new).where("is_new").drop("is_new", "deliveries")
-
-
-def within_reach(rows: DataFrame, date: str, time: str, bounded: str) -> str:
-    """A condition for the part of a table, stored by ``date``, that can hold a match for ``rows``.
-
-    Only the dates of their ``time`` are read, and within those Parquet's statistics skip what
-    lies outside their range of the column ``bounded``.
-    """
-    extent = aggregate(rows, [], dates=f"collect_set({utc_date(time)})", low=f"min({bounded})", high=f"max({bounded})")
-    dates, low, high = extent.toArrow().to_pylist()[0].values()
-    return f"{one_of(date, dates)} AND {bounded} >= {literal(low)} AND {bounded} <= {literal(high)}"
-
-
-def not_yet_stored(rows: DataFrame, table: Table, id_column: str, date: str, time: str) -> DataFrame:
-    """Drop the redeliveries of rows that ``table`` has. A copy has the original's time, so its date too."""
-    stored = table.read_before()
-    if stored is None:
-        return rows
-    return rows.join(stored.where(within_reach(rows, date, time, id_column)), id_column, "left_anti")

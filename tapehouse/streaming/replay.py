@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from itertools import zip_longest
 from typing import TypeVar
 
@@ -25,8 +26,12 @@ def replay(job: Job, data_dir: str, *names: str) -> Job:
     batch_rows = REPLAY_ROWS_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
     tables = {name: inputs.read(spark, data_dir, name) for name in names}
     orders = {name: OrderedGroups.fit(rows, [], rows.columns[:1], batch_rows) for name, rows in tables.items()}
+
+    def drain(path_of: Callable[[str], str]) -> None:
+        job.drain(*[inputs.stream_files(spark, path_of(name), name, all_at_once=True) for name in names])
+
     if not any(order.cut_count for order in orders.values()):
-        job.drain(*[inputs.stream_files(spark, inputs.table_path(data_dir, name), name) for name in names])
+        drain(lambda name: inputs.table_path(data_dir, name))
         return job
 
     files, staging = Files(spark, job.root), f"{job.root}/replay-{uuid.uuid4().hex[:12]}"
@@ -40,6 +45,6 @@ def replay(job: Job, data_dir: str, *names: str) -> Job:
         for folder in filter(None, due):
             parent, _, number = folder.rpartition("waiting=")
             files.move(folder, f"{parent}released-{number}")
-        job.drain(*[inputs.stream_files(spark, f"{staging}/{name}/released-*", name) for name in names])
+        drain(lambda name: f"{staging}/{name}/released-*")
     files.remove(staging)
     return job

@@ -18,8 +18,9 @@ from tapehouse.operators.trades import TRADE_ORDER, latest_trades
 from tapehouse.runtime import cached
 from tapehouse.sources import avro
 from tapehouse.sources.table import Batch, by_date, store_layout
-from tapehouse.streaming.ingest import REFUSED_RECORDS, REFUSED_RECORDS_LAYOUT
-from tapehouse.streaming.job import StreamJob, first_deliveries, not_yet_stored, with_delivery_totals, within_reach
+from tapehouse.streaming.ingest import REFUSED_RECORDS
+from tapehouse.streaming.job import StreamJob
+from tapehouse.streaming.repeats import first_deliveries, with_delivery_totals, within_reach
 
 _TRADE = ("event_ref", *INSTRUMENT, *TRADE_ORDER, "price", "size")
 _BAR_LAYOUT = by_date("bar_date", "bar_start_time", ["duration_seconds", *INSTRUMENT, "bar_start_time"])
@@ -82,7 +83,7 @@ class BufferToBars(EventJob):
         super().__init__(spark, root, copy_horizon)
         self._seconds = seconds
         self.ticks = self.table("ticks", store_layout(TICKS))
-        self.refused = self.table("ticks_unqualified", REFUSED_RECORDS_LAYOUT)
+        self.refused = self.table_by_id("ticks_unqualified", REFUSED_RECORDS, "record_id")
         self.bars = self.table("bars", _BAR_LAYOUT, combine_partial_bars)
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ class BufferToBars(EventJob):
                 batch,
                 (self.ticks, ticks),
                 (self.bars, partial_bars(ticks.where(finite("price", "size")), [self._seconds], "record_id")),
-                (self.refused, not_yet_stored(broken, self.refused, *REFUSED_RECORDS)),
+                (self.refused, broken),
             )
 
 
@@ -142,25 +143,27 @@ class TickIndicatorJoin(EventJob):
         self.pairs = self.table("tick_indicators", store_layout(TICKS))
         by_time = by_date(TICKS.date, TICKS.time, [TICKS.time])
         self._ticks = self.table("seen_ticks", by_time)
-        self._scores = self.table("seen_indicators", by_time)
+        self._scores = self.table_by_id("seen_indicators", by_time, "indicator_arrival_id")
 
     def prepare(self, ticks: DataFrame, indicators: DataFrame) -> DataFrame:
         return stack([super().prepare(ticks), tick_indicators(indicators)])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        # Rows are stored with their batch, so a retry can still tell which pairs are this one's.
+        stamp = literal(f"{batch.stream}/{batch.number}")
         with cached(rows):
-            ticks = first_deliveries(project(rows.where("indicator_arrival_id IS NULL"), *self.columns, "deliveries"))
-            scores = rows.where("indicator_arrival_id IS NOT NULL")
-            scores = project(scores, "indicator_arrival_id", *TICK_MATCH, *SCORE, "indicator_ingestion_time")
-            scores = delivered_once(scores, "indicator_arrival_id")
-            scores = not_yet_stored(scores, self._scores, "indicator_arrival_id", TICKS.date, TICKS.time)
-            stamp = literal(f"{batch.stream}/{batch.number}")
-            self.append(batch, (self._ticks, derive(ticks, batch=stamp)), (self._scores, derive(scores, batch=stamp)))
-            reach = within_reach(rows, TICKS.date, TICKS.time, TICKS.time)
-
+            self._remember(derive(rows, batch=stamp), batch)
+            reach = within_reach(rows, self._ticks, TICKS.time)
         ticks = derive(self._ticks.read().where(reach), new_tick=f"batch = {stamp}")
         scores = derive(self._scores.read().where(reach), new_score=f"batch = {stamp}")
         apart = f"abs({micros_between('ingestion_time', 'indicator_ingestion_time')})"
         formed = f"(new_tick OR new_score) AND {apart} <= {self._within_seconds} * 1000000L"
         pairs = lookup(scores, ticks, TICK_MATCH).where(formed)
         self.pairs.append(project(pairs, "indicator_arrival_id", *TICK_MATCH, "price", "size", *SCORE), batch)
+
+    def _remember(self, rows: DataFrame, batch: Batch) -> None:
+        score_id = "indicator_arrival_id"
+        ticks = project(rows.where(f"{score_id} IS NULL"), *self.columns, "batch", "deliveries")
+        scores = rows.where(f"{score_id} IS NOT NULL")
+        scores = project(scores, score_id, *TICK_MATCH, *SCORE, "indicator_ingestion_time", "batch")
+        self.append(batch, (self._ticks, first_deliveries(ticks)), (self._scores, delivered_once(scores, score_id)))

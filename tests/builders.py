@@ -71,7 +71,8 @@ def frame(frame_id, body, seconds=0, **fields):
 
 
 def listing(listing_id, body):
-    return {"listing_id": listing_id, "fetched_at": OPENING, "body": json.dumps(body) if isinstance(body, dict) else body}
+    text = json.dumps(body) if isinstance(body, dict) else body
+    return {"listing_id": listing_id, "fetched_at": OPENING, "body": text}
 
 
 def callback(event_id, **fields):
@@ -88,7 +89,8 @@ def operation(event_id, number, side, position, price=None, size="1", **fields):
 
 
 def record(record_id, value, topic=TICKS.topic, seconds=0):
-    return {"record_id": record_id, "topic": topic, "partition_no": 0, "appended_at": at(seconds), "record_value": value}
+    place = {"topic": topic, "partition_no": 0, "appended_at": at(seconds)}
+    return {"record_id": record_id, "record_value": value} | place
 
 
 def macro_file(file_id, content, source="office"):

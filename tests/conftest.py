@@ -17,9 +17,7 @@ def spark():
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -86,5 +86,5 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         return sorted(rows, key=lambda row: _sort_key(row[name] for name in columns))
 
     for got, wanted in zip(ordered(actual), ordered(expected), strict=True):
-        differing = {name: (got[name], wanted[name]) for name in columns if not _equal(got[name], wanted[name], tolerance)}
-        assert not differing, f"{differing} in {wanted}"
+        differing = {name: got[name] for name in columns if not _equal(got[name], wanted[name], tolerance)}
+        assert not differing, f"got {differing} for {wanted}"

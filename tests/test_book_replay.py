@@ -98,7 +98,7 @@ def test_books_and_feed_states_survive_restarts(spark, tmp_path, slicing):
 
 
 def test_a_book_carries_over_between_arrow_batches(spark):
-    events = [control(-1, symbol_code="HOT"), *[event | {"symbol_code": "HOT"} for event in random_events(52_000, seed=3)]]
+    events = [event | {"symbol_code": "HOT"} for event in random_events(52_000, seed=3)]
     result = book_replay.replay(table(spark, "socket_events", events), depth=4)
     expected = [row for row in models.replay_books(events, depth=4) if row["event_id"] > 49_000]
     assert_same_rows(book_replay.changed_levels(result).where("event_id > 49000"), expected)

@@ -46,7 +46,8 @@ def symbols(spark):
 
 
 def test_fields_are_carried_forward_per_contract(spark, symbols, slicing):
-    assessed = frames.assess_quotes(frames.carry_quotes(table(spark, "raw_frames", [q for q, _ in QUOTES] * 2)), symbols)
+    twice = table(spark, "raw_frames", [row for row, _ in QUOTES] * 2)
+    assessed = frames.assess_quotes(frames.carry_quotes(twice), symbols)
     assert values(frames.ticks_of(assessed), "frame_id", "price", "size", "open_interest") == TICKS
     assert values(frames.dropped_frames(assessed), "frame_id", "reason") == DROPPED
 
@@ -65,7 +66,7 @@ def test_a_shorter_ladder_empties_the_deeper_levels(spark, symbols, slicing):
         return frame(frame_id, {"topic": f"sbd+demo+{conid}", "conid": conid, "data": steps})
 
     rows = [
-        ladder(1, {"price": "11", "ask": "1,200"}, {"price": "10", "ask": 3}, {"price": "9.5"}, {"price": 9, "bid": "4"}),
+        ladder(1, {"price": 11, "ask": "1,200"}, {"price": "10", "ask": 3}, {"price": 9.5}, {"price": 9, "bid": "4"}),
         ladder(2, {"price": "10", "ask": "5"}),
         ladder(3, {"price": "n/a", "bid": "5"}),
         ladder(4, conid=2),

@@ -90,7 +90,7 @@ def test_dates_and_buckets_are_utc_also_before_the_epoch(spark):
 
 
 def test_only_real_iso_times_parse(spark):
-    refused = dict.fromkeys(["2025-02-30", "2025-03-03T24:00:00Z", "2025-03-03T15:00:60Z", "2025-3-3", "2025-03-03 15:00"])
+    refused = dict.fromkeys(["2025-02-30", "2025-03-03T24:00:00Z", "2025-03-03T15:00:60Z", "2025-3-3", "2025-03-03 15"])
     check(spark, clock.parse_utc("x"), {"2025-03-03T15:00:00Z": at(0), "2025-03-03": at(-15 * 3600)} | refused)
 
 

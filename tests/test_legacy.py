@@ -24,7 +24,10 @@ def trade_messages(events):
                 "ib_time": event.get("trade_time"),
                 "price": event["price"],
                 "size": "0" if event.get("size") is None else event["size"],
-                "attrib": {"past_limit": bool(flags.get("past_limit")), "last_was_above_tick": bool(flags.get("unreported"))},
+                "attrib": {
+                    "past_limit": bool(flags.get("past_limit")),
+                    "last_was_above_tick": bool(flags.get("unreported")),
+                },
                 "exchange": event.get("exchange_code") or "",
                 "special_conditions": event.get("special_conditions") or "",
             }

@@ -12,12 +12,15 @@ from tests import models
 from tests.builders import deliver, macro_file, mapping
 from tests.support import raw_rows, values
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Deliberately untidy reports, made up for the test.
 FILES = [
-    macro_file(1, BYTE_ORDER_MARK + 'By,Code,On,"Stocks, all"\r\n\r\nE,W,2025-01-02,"1,234.5"\r\nE,W,2025-01-09, 7 \r\n'),
-    macro_file(2, 'On,By,Code,By,"Stocks, all",Note\n2025-01-02,E,W,rival,1,\n2025-01-02T00:00:00Z, E ,W,,12345678,"a\n""b"'),
+    macro_file(1, BOM + 'By,Code,On,"Stocks, all"\r\n\r\nE,W,2025-01-02,"1,234.5"\r\nE,W,2025-01-09, 7 \r\n'),
+    macro_file(
+        2,
+        'On,By,Code,By,"Stocks, all",Note\n2025-01-02,E,W,rival,1,\n2025-01-02T00:00:00Z, E ,W,,12345678,"a\n""b"',
+    ),
     macro_file(3, 'By,Code,On,"Stocks, all"\nE,W,2025-01-09,n/a\nE,W,2025-02-30,1\n,W,2025-01-09,1\nE,W\nE,W,,,,"open'),
     macro_file(4, "a,A,a,,file_id,load,x.y,`,${env:HOME}\n1,2,3,4,5,6,7,8,9\n", source="Ö/new"),
     macro_file(5, "By,Code\n"),
@@ -41,7 +44,7 @@ def folder(request, spark, data_dir, tmp_path):
 
 def records(folder):
     for file in sorted(raw_rows(folder, "macro_files"), key=lambda file: file["file_id"]):
-        text = (file["content"] or "").removeprefix(BYTE_ORDER_MARK)
+        text = (file["content"] or "").removeprefix(BOM)
         lines = [cells for cells in csv.reader(io.StringIO(text, newline="")) if cells]
         for number, cells in enumerate(lines[1:], 1):
             yield file, number, lines[0], cells

@@ -58,7 +58,8 @@ def test_merging_versions_keeps_the_newest_whole_row(spark, tmp_path):
 
 
 def test_compacting_again_removes_nothing(spark):
-    once = without_copies(table(spark, "ticks", [tick(1), tick(1), tick(2, event_ref="ref-1"), tick(3, event_ref="REF-1")]))
+    ticks = [tick(1), tick(1), tick(2, event_ref="ref-1"), tick(3, event_ref="REF-1")]
+    once = without_copies(table(spark, "ticks", ticks))
     assert values(once, "arrival_id", "copies") == [(1, 3), (3, 1)]
     assert_same_rows(without_copies(once), once)
 

@@ -11,7 +11,11 @@ from tests.support import assert_same_rows, settings, values
 
 _dice = random.Random(7)
 ROWS = [
-    {"key": _dice.choice(["hot"] * 6 + ["warm", "warm", "", f"cold{n}"]), "n": n, "x": _dice.choice([None] * 9 + [1, 2, n])}
+    {
+        "key": _dice.choice(["hot"] * 6 + ["warm", "warm", "", f"cold{n}"]),
+        "n": n,
+        "x": _dice.choice([None] * 9 + [1, 2, n]),
+    }
     for n in range(200)
 ]
 

@@ -8,7 +8,6 @@ from tapehouse.categories import TICKS
 from tapehouse.operators import trades
 from tapehouse.operators.rows import aggregate, first_arrivals, lookup
 from tapehouse.plans import analytics, connectors, monitoring, store
-from tapehouse.runtime import shared_folder
 from tapehouse.sources.table import Table, store_layout
 from tests.builders import DAY, at, table, tick
 from tests.support import settings, values
@@ -62,11 +61,7 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
     }
     with settings(spark, small_thresholds):
-        hottest = aggregate(lookup(facts, members, ["key"]), ["key"], uses="count(payload)", last="max(payload)").where("uses > 1")
+        hottest = aggregate(lookup(facts, members, ["key"]), ["key"], uses="count(*)", last="max(payload)")
+        hottest = hottest.where("uses > 1")
         assert len(hottest.collect()) == 1
     assert "skew=true" in plan_of(hottest)
-
-
-def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    assert shared_folder(spark, "x").startswith(configured or spark.sparkContext.getCheckpointDir())

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tapehouse import runtime
 from tapehouse.plans import analytics
 from tapehouse.plans.sql import statement
-from tapehouse.quant import comovement, factors, options, rolling
+from tapehouse.quant import comovement, factors, options, pca, rolling
 from tapehouse.quant.returns import closes, returns
 from tapehouse.sources.table import Table
 from tests import models
@@ -64,6 +65,17 @@ def principal_components(rows):
     return expected
 
 
+def test_principal_components_of_a_curve_with_more_contracts_than_bars(spark):
+    dice = np.random.default_rng(6)
+    names = [f"WIDE{n}" for n in range(40)] + ["NARROW0", "NARROW1"]
+    ticks = [tick(n, n * 5, dice.uniform(9, 11), symbol_code=str(dice.choice(names))) for n in range(600)]
+    symbols = table(spark, "derivative_symbols", [terms(n, name, underlying=name[0]) for n, name in enumerate(names)])
+    bars = closes(table(spark, "ticks", ticks))
+    expected = principal_components([row | {"underlying": row["symbol_code"][0]} for row in rows_of(bars)])
+    with settings(spark, {runtime.TILE_SYMBOLS.name: 8}), runtime.cached(pca.return_cells(bars, symbols)) as cells:
+        assert_same_rows(pca.principal_scores(cells, pca.principal_loadings(cells, 3)), expected)
+
+
 def test_principal_components_match_a_singular_value_decomposition(spark, data_dir, tmp_path):
     expected = principal_components(with_terms(data_dir, "futures_closes"))
     assert_same_rows(analytics.pca_features(spark, data_dir, tmp_path), expected)
@@ -78,9 +90,10 @@ def test_principal_components_over_many_months_and_of_flat_curves(spark):
     ticks += [tick(200 + n, n * 300, symbol_code="FLAT") for n in range(5)]
     symbols = [*[terms(n, name) for n, name in enumerate("ABCD")], terms(9, "FLAT", underlying="gas")]
     bars = closes(table(spark, "ticks", ticks))
-    cells = comovement.return_cells(bars, table(spark, "derivative_symbols", symbols))
-    expected = principal_components([row | {"underlying": "crude"} for row in rows_of(bars.where("symbol_code != 'FLAT'"))])
-    assert_same_rows(comovement.principal_scores(cells, comovement.principal_loadings(cells, 3)), expected)
+    cells = pca.return_cells(bars, table(spark, "derivative_symbols", symbols))
+    moving = rows_of(bars.where("symbol_code != 'FLAT'"))
+    expected = principal_components([row | {"underlying": "crude"} for row in moving])
+    assert_same_rows(pca.principal_scores(cells, pca.principal_loadings(cells, 3)), expected)
 
 
 def test_equal_returns_have_no_correlation(spark):
@@ -89,7 +102,7 @@ def test_equal_returns_have_no_correlation(spark):
     ticks = [tick(n, bar * 300, float(price), symbol_code=name) for n, (name, bar, price) in enumerate(prices)]
     symbols = table(spark, "derivative_symbols", [terms(n, name) for n, name in enumerate(paths)])
     pairs = rows_of(comovement.correlations(returns(table(spark, "ticks", ticks)), symbols))
-    defined = [(row["symbol_a"], row["symbol_b"], row["correlation"]) for row in pairs if row["correlation"] is not None]
+    defined = [pair for pair in values(pairs, "symbol_a", "symbol_b", "correlation") if pair[2] is not None]
     assert len(pairs) == 6
     assert defined == [("DOWN", "UP", pytest.approx(-1))]
 
@@ -113,7 +126,8 @@ def test_robust_betas_are_fixed_points(spark, data_dir, tmp_path):
         for _ in range(2_000 if len(series) >= 10 else 0):
             weighted = market * 0.001 / np.maximum(np.abs(own - robust * market), 0.001)
             robust = float(weighted @ own / (weighted @ market))
-        expected.append(instrument(series[0]) | {"return_count": len(series), "ols_beta": ordinary, "robust_beta": robust})
+        betas = {"return_count": len(series), "ols_beta": ordinary, "robust_beta": robust}
+        expected.append(instrument(series[0]) | betas)
     assert_same_rows(analytics.fixed_point_beta(spark, data_dir, tmp_path), expected, tolerance=1e-8)
     assert set(values(Table(spark, tmp_path / "market_betas").read(), "converged")) <= {True, None}
 
@@ -145,7 +159,8 @@ def test_the_nonlinear_model_scores_later_bars_as_well_as_a_linear_one(spark, da
 def test_the_nonlinear_model_learns_a_bend_without_seeing_later_returns(spark):
     market, commodity = np.random.default_rng(1).normal(0, 0.002, (2, 4_000))
     truth = np.abs(commodity).clip(0, 0.002)
-    columns = {"bar_end_time": [at(n - 3_000) for n in range(4_000)], "market_factor": market, "commodity_factor": commodity}
+    times = [at(n - 3_000) for n in range(4_000)]
+    columns = {"bar_end_time": times, "market_factor": market, "commodity_factor": commodity}
     hidden = np.where(np.arange(4_000) < 3_000, truth, 99.0)
     scored = factors.nonlinear_predictions(spark.createDataFrame(pa.table(columns | {"log_return": hidden})), at(0))
     predicted = np.array([value for _, value in values(scored, "bar_end_time", "predicted")])
@@ -155,7 +170,8 @@ def test_the_nonlinear_model_learns_a_bend_without_seeing_later_returns(spark):
 @pytest.fixture(scope="module")
 def option_trades(data_dir):
     def usable(rows):
-        return sorted((row for row in rows if 0 < row["price"] < math.inf), key=lambda r: (r["tick_time"], r["arrival_id"]))
+        priced = [row for row in rows if 0 < row["price"] < math.inf]
+        return sorted(priced, key=lambda row: (row["tick_time"], row["arrival_id"]))
 
     futures, trades = grouped(usable(duckdb_rows(data_dir, statement("first_ticks"))), "symbol_code"), []
     for row in usable(with_terms(data_dir, "first_ticks")):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tapehouse.categories import TICKS
 from tapehouse.plans import streams
 from tapehouse.plans.sql import statement
-from tapehouse.sources.inputs import read, stream_files, table_path
+from tapehouse.sources.inputs import follow, read, table_path
 from tapehouse.sources.table import Table
 from tapehouse.streaming import views
 from tapehouse.streaming.features import FeatureRefresh
@@ -18,10 +18,6 @@ from tests.builders import DAY, at, control, deliver, frame, indicator, operatio
 from tests.support import assert_same_rows, duckdb_rows, stopping_before, values
 
 
-def follow(spark, folder, name):
-    return stream_files(spark, table_path(folder, name), name)
-
-
 def tick_record(record_id, seconds=0, **fields):
     return record(record_id, models.to_wire(tick(record_id, seconds, **fields), TICKS), seconds=seconds)
 
@@ -50,6 +46,14 @@ def test_a_running_ingest_starts_at_the_latest_record_only_the_first_time(spark,
     assert values(job.tables[TICKS.topic].read(), "record_id") == [2, 3]
 
 
+def test_ingest_can_feed_a_catalog_table_too(spark, tmp_path):
+    buffer = table_path(deliver(tmp_path, buffer_records=[tick_record(1), record(2, None)]), "buffer_records")
+    spark.sql(f"CREATE DATABASE realtime_store LOCATION '{tmp_path}/database'")
+    _, query = ingest_topics(spark, buffer, [TICKS.topic], tmp_path / "store", interval=None, mirror="realtime_store")
+    query.awaitTermination()
+    assert values(spark.table(f"realtime_store.{TICKS.topic}"), "event_ref") == ["ref-1"]
+
+
 def test_an_ingest_that_decodes_nothing_fails_its_final_check(spark, tmp_path):
     with pytest.raises(RuntimeError, match="could be decoded"):
         streams.ingest_tick_topic(spark, deliver(tmp_path, buffer_records=[record(1, b"cut")]))
@@ -76,7 +80,8 @@ def test_the_lane_agrees_with_itself_after_a_crash_between_its_tables(spark, tmp
     deliver(tmp_path, buffer_records=[tick_record(2, 10, price=7.0), tick_record(3, 30, event_ref="ref-1")])
     with stopping_before("/ticks"), pytest.raises(StreamingQueryException):
         streams.stream_buffer_to_bars(spark, tmp_path, tmp_path)
-    assert values(streams.stream_buffer_to_bars(spark, tmp_path, tmp_path), "open", "close", "tick_count") == [(7, 10, 2)]
+    bars = streams.stream_buffer_to_bars(spark, tmp_path, tmp_path)
+    assert values(bars, "open", "close", "tick_count") == [(7, 10, 2)]
     assert values(Table(spark, tmp_path / "buffer_to_bars/ticks").read(), "record_id") == [1, 2]
 
 
@@ -94,11 +99,13 @@ def test_ticks_that_are_days_late_correct_bars_and_their_copies_do_not(spark, tm
     deliveries = [
         [tick(1, 30, open_interest=7), tick(2, 31, math.nan)],
         [tick(3, 9 * DAY), tick(4, 40, 11.0)],
-        [tick(5, 10, 8.0, open_interest=6), tick(6, 30, event_ref="ref-1"), tick(7, 5 * DAY, event_ref="ref-2"), tick(4, 40, 11.0)],
+        [tick(5, 10, 8.0, open_interest=6), tick(6, 30, event_ref="ref-1"), tick(7, 5 * DAY, event_ref="ref-2")],
+        [tick(4, 40, 11.0)],
     ]
     for arrived in deliveries:
         job.drain(follow(spark, deliver(tmp_path, ticks=arrived), "ticks"))
-        assert_same_rows(job.bars.read().select(job.bars.read().columns[:12]), duckdb_rows(tmp_path, statement("stream_bars")))
+        expected = duckdb_rows(tmp_path, statement("stream_bars"))
+        assert_same_rows(job.bars.read().select(*expected[0]), expected)
 
 
 def test_a_copy_horizon_bounds_the_state_without_losing_late_events(spark, tmp_path):
@@ -143,7 +150,8 @@ def test_features_equal_one_computation_whatever_arrives_when(spark, tmp_path, t
     for number in range(150):
         event = dice.randrange(90)
         seconds = (event if trusted else dice.randrange(90)) * 1_700 // 3_000 * 3_000
-        fields = {"event_ref": f"ref-{event}", "ingestion_time": at(dice.choice([-1, 1, 2])), "symbol_code": "AAB"[event % 3]}
+        ingested = at(dice.choice([-1, 1, 2]))
+        fields = {"event_ref": f"ref-{event}", "ingestion_time": ingested, "symbol_code": "AAB"[event % 3]}
         rows.append(tick(number, seconds, dice.choice([9.0, 10.0, 12.0, 0.0]), dice.choice([1.0, 2.5]), **fields))
     job = FeatureRefresh(spark, tmp_path / "features", at(0), trust_identities=trusted)
     for moment in (-1, 1, 2):

@@ -88,11 +88,20 @@ def test_vacuum_spares_the_files_of_other_runs(spark, store, ticks):
     earlier = files_of(store.replace(ticks(tick(1))))
     Table(spark, store.path, store.layout).replace(ticks(tick(2))).replace(ticks(tick(3))).vacuum()
     assert len(files_of(store) - earlier) == 1
-    assert earlier < files_of(store)
+    assert store.unused_folders() == [str(file.parent) for file in earlier]
+
+
+def test_compaction_rewrites_a_row_only_once(store, ticks):
+    merged = set(store.append(ticks(tick(1))).append(ticks(tick(2))).compact().read().inputFiles())
+    store.append(ticks(tick(3))).append(ticks(tick(4))).compact().vacuum()
+    assert merged < set(store.read().inputFiles())
+    assert len(files_of(store)) == len(list(Path(store.path).glob("load=*"))) == 2
+    assert values(store.read(), "arrival_id") == [1, 2, 3, 4]
 
 
 def test_any_source_name_survives_partitioning(spark, tmp_path, ticks):
-    rows = ticks(*[tick(n, source_system_name=name) for n, name in enumerate(["", " ", "007", "a/b=c", "Å", "x" * 999])])
+    names = ["", " ", "007", "a/b=c", "Å", "x" * 999]
+    rows = ticks(*[tick(n, source_system_name=name) for n, name in enumerate(names)])
     written = Table(spark, tmp_path, warehouse_layout("tick_time", [])).replace(rows)
     assert len(written.partitions()) == 6
     assert_same_rows(written.read().drop("source", "event_month"), rows)

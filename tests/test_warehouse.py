@@ -50,7 +50,8 @@ def test_keys_and_candles_of_other_months_survive_a_later_load(spark, tmp_path):
         ("AA", 2, 120, 1, 20250301),
         ("ZZ", 1, 120, 1, 20250303),
     ]
-    written = {each: Table(spark, tmp_path / "gold" / each.table).read() for each in (dimensions.DATES, dimensions.INSTRUMENTS)}
+    used = (dimensions.DATES, dimensions.INSTRUMENTS, dimensions.SOURCES, dimensions.INTERVALS)
+    written = {dimension: Table(spark, tmp_path / "gold" / dimension.table).read() for dimension in used}
     assert values(dimensions.census(candles, written), "row_count", "orphan_rows") == [(3, 0)]
 
 

@@ -106,7 +106,8 @@ def test_kafka_rows_map_to_records_and_back(spark):
 
 
 def test_published_ticks_are_keyed_partitioned_and_ordered(spark, data_dir, tmp_path):
-    listed = f"SELECT symbol_code, min(conid) AS conid FROM ({statement('listing_entries')}) WHERE is_contract GROUP BY 1"
+    entries = statement("listing_entries")
+    listed = f"SELECT symbol_code, min(conid) AS conid FROM ({entries}) WHERE is_contract GROUP BY 1"
     keys = {row["symbol_code"]: row["conid"].to_bytes(8, "big").hex() for row in duckdb_rows(data_dir, listed)}
     expected = {
         (row["arrival_id"], TICKS.topic, keys.get(row["symbol_code"]), models.to_wire(row, TICKS).hex())
@@ -162,7 +163,8 @@ def test_buffer_to_bars(spark, data_dir, buffer_ticks, tmp_path):
 
 def test_backfill_inserts_only_what_is_missing(spark, data_dir, buffer_ticks, tmp_path):
     expected = {}
-    for origin, rows, order in [("store", raw_rows(data_dir, "ticks"), "arrival_id"), ("buffer", buffer_ticks, "record_id")]:
+    layers = [("store", raw_rows(data_dir, "ticks"), "arrival_id"), ("buffer", buffer_ticks, "record_id")]
+    for origin, rows, order in layers:
         for row in models.firsts(rows, "event_ref", order):
             expected.setdefault(row["event_ref"], fields(row) | {"origin": origin})
     first = upkeep.backfill_store_from_buffer(spark, data_dir, tmp_path)
@@ -174,7 +176,8 @@ def test_diff_of_buffer_and_store(spark, data_dir, buffer_ticks):
     rows = {}
     for side, deliveries in [("buffer_copies", buffer_ticks), ("store_copies", raw_rows(data_dir, "ticks"))]:
         for row in deliveries:
-            rows.setdefault(models.to_wire(row, TICKS), fields(row) | {"buffer_copies": 0, "store_copies": 0})[side] += 1
+            counted = rows.setdefault(models.to_wire(row, TICKS), fields(row) | {"buffer_copies": 0, "store_copies": 0})
+            counted[side] += 1
     expected = [row for row in rows.values() if row["buffer_copies"] != row["store_copies"]]
     assert len(expected) < len(rows)
     assert_same_rows(monitoring.diff_buffer_and_store(spark, data_dir), expected)
