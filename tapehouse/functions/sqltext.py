@@ -45,6 +45,11 @@ def record(**fields: str) -> str:
     return f"struct({listed(f'{value} AS {name}' for name, value in fields.items())})"
 
 
+def ordering(columns: Sequence[str]) -> str:
+    """One value that sorts like ``columns``. A lone column stays bare, which keeps aggregates on hashing."""
+    return f"struct({listed(columns)})" if len(columns) > 1 else columns[0]
+
+
 def first_reason(**conditions: str) -> str:
     """The name of the first condition that holds, or null."""
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())

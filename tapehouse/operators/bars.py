@@ -32,8 +32,9 @@ _MERGED = {
 }
 
 
-def _positioned(bars: DataFrame, position: str) -> DataFrame:
-    return derive(bars, opened_at=position, closed_at=position, interest_at=f"nvl2(open_interest, {position}, NULL)")
+def _positioned(parts: DataFrame, position: str) -> DataFrame:
+    interest = "open_interest" if "open_interest" in parts.columns else "NULL"
+    return derive(parts, opened_at=position, closed_at=position, interest_at=f"nvl2({interest}, {position}, NULL)")
 
 
 def _single_ticks(trades: DataFrame, id_column: str = "arrival_id") -> DataFrame:
@@ -59,7 +60,10 @@ def _merge_aligned(parts: DataFrame, **more: str) -> DataFrame:
 
 
 def bars(trades: DataFrame, seconds: int) -> DataFrame:
-    """Epoch-aligned bars per instrument, which include their start and exclude their end."""
+    """Epoch-aligned bars per instrument, which include their start and exclude their end.
+
+    They carry the last known open interest if the trades have that column.
+    """
     return _merge(_single_ticks(trades), [seconds])
 
 

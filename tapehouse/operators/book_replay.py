@@ -87,7 +87,7 @@ def replay(events: DataFrame, *keep: str, depth: int = BOOK_DEPTH, opening: Data
         millis="unix_millis(received_at)",
         received_at="unix_micros(received_at)",
     ).drop("outcome")
-    if feeds.cut_count:
+    if feeds.cuts:
         steps = stack([steps, _opening_books(steps, feeds, depth)])
 
     columns = [field for field in steps.schema if field.name not in (SLICE, "step", "quantity", "millis", "book")]

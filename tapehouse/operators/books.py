@@ -14,6 +14,7 @@ from tapehouse.functions.sqltext import listed, literal
 from tapehouse.operators.ordered import OrderedGroups, asof_join
 from tapehouse.operators.rows import aggregate, derive, first_arrivals, last_by, project
 from tapehouse.operators.trades import finite_trades
+from tapehouse.runtime import settle
 
 SIDES = ("bid", "ask")
 LEVEL_ORDER = ("l2_time", "arrival_id")
@@ -55,8 +56,8 @@ def _after_each_change(levels: DataFrame, keys: Sequence[str], slots: Mapping[st
     side carries a whole book forward in one pass, without a row per level and moment.
     """
     written = {name: f"max_by({value}, IF({writes}, arrival_id, NULL))" for name, (writes, value) in slots.items()}
-    changes = aggregate(usable_levels(levels), [*keys, "l2_time"], **written)
-    return OrderedGroups.fit(levels, keys, ["l2_time"]).running(changes, last=slots)
+    changes = settle(aggregate(usable_levels(levels), [*keys, "l2_time"], **written))
+    return OrderedGroups.fit(changes, keys, ["l2_time"]).running(changes, last=slots)
 
 
 def features(levels: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from tapehouse.functions.sqltext import listed, literal, one_of, over, record
+from tapehouse.functions.sqltext import listed, literal, one_of, ordering, over, record
 from tapehouse.operators.rows import aggregate, derive, evaluate_once, lookup, project, stack
 from tapehouse.runtime import MAX_SLICE_ROWS, MIN_SLICE_ROWS, is_small, settle
 
@@ -24,19 +24,24 @@ SLICE = "_slice"
 BORROWED = "_borrowed"
 
 # The cuts are a literal in the plan. Slices grow rather than let their number pass this bound.
-_MAX_CUTS = 100_000
-_SAMPLES_PER_SLICE = 16
+_MAX_CUTS = 50_000
+_SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered, ascending, by the columns ``order``. Made by ``fit``."""
+    """Rows grouped by ``keys`` and ordered, ascending, by the columns ``order``. Made by ``fit``.
+
+    Attributes:
+        cuts: the positions at which a new slice starts, ascending, as JSON of ``position_type``.
+        cut_key_hashes: the hashes of the keys that have cuts.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column | None = None
-    cut_count: int = 0
+    cuts: Sequence[str] = ()
+    position_type: DataType | None = None
     cut_key_hashes: Collection[int] = ()
 
     @classmethod
@@ -58,24 +63,27 @@ class OrderedGroups:
         if is_small(like):
             return uncut
         row_count = like.count()
-        slice_rows = max(slice_rows or _even_slice_rows(like, row_count), row_count // _MAX_CUTS)
-        if row_count <= slice_rows:
+        hot_rows, slice_rows = (slice_rows, slice_rows) if slice_rows else _even_sizes(like.sparkSession, row_count)
+        slice_rows = max(slice_rows, row_count // _MAX_CUTS)
+        if row_count <= hot_rows:
             return uncut
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = like.sample(step / slice_rows, seed=0)
         points = project(prepare(sample) if prepare else sample, point=uncut._position()).distinct()
-        places = derive(points, place=f"row_number() {over(['point.key'], ['point'])}")
-        chosen = project(places.where(f"place % {step} = 0"), "point.key", text="to_json(point)").collect()
-        if not chosen:
-            return uncut
-        cuts = F.from_json(F.lit(f"[{listed(cut.text for cut in chosen)}]"), ArrayType(points.schema[0].dataType))
-        return cls(keys, order, F.sort_array(cuts), len(chosen), {cut.key for cut in chosen})
+        places = derive(
+            points,
+            place=f"row_number() {over(['point.key'], ['point'])}",
+            key_rows=f"count(*) {over(['point.key'])} * {slice_rows} / {step}",
+        )
+        chosen = places.where(f"key_rows >= {hot_rows} AND place % {step} = 0").orderBy("point")
+        cuts = project(chosen, "point.key", text="to_json(point)").collect()
+        return cls(keys, order, [cut.text for cut in cuts], points.schema[0].dataType, {cut.key for cut in cuts})
 
     @property
     def parts(self) -> list[str]:
         """The columns that tell which rows have to meet in one task."""
-        return [*self.keys, SLICE] if self.cut_count else list(self.keys)
+        return [*self.keys, SLICE] if self.cuts else list(self.keys)
 
     def window(self, frame: str = "") -> str:
         """The ``OVER`` clause for the columns of ``trailing``."""
@@ -83,15 +91,17 @@ class OrderedGroups:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add what ``parts`` needs. A key's slices are numbered consecutively, in order."""
-        if not self.cut_count:
+        if not self.cuts:
             return rows
-        # The slice is the number of cuts up to the row, found by binary search. Its steps are
-        # written out because a loop in an expression would be interpreted, not compiled.
-        rows = project(rows, "*", **{"_position": self._position(), SLICE: "0"}).withColumn("_cuts", self.cuts)
-        for stride in reversed([1 << bit for bit in range(self.cut_count.bit_length())]):
-            passed = f"get(_cuts, {SLICE} + {stride - 1}) <= _position"
-            rows = derive(rows, **{SLICE: f"IF({passed}, {SLICE} + {stride}, {SLICE})"})
-        return rows.drop("_position", "_cuts")
+        # The slice is the number of cuts up to the row, found by binary search. The steps are
+        # written out so that they are compiled, each with just the cuts that it can come upon.
+        rows = project(rows, "*", **{"_position": self._position(), SLICE: "0"})
+        for stride in reversed([1 << bit for bit in range(len(self.cuts).bit_length())]):
+            middles = F.lit(f"[{listed(self.cuts[stride - 1 :: 2 * stride])}]")
+            middle = F.get(F.from_json(middles, ArrayType(self.position_type)), SLICE)
+            rows = rows.withColumn("_passed", middle <= F.col("_position"))
+            rows = derive(rows, **{SLICE: f"2 * {SLICE} + IF(_passed, 1, 0)"})
+        return rows.drop("_position", "_passed")
 
     def of_cut_keys(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the keys that have been cut."""
@@ -108,8 +118,8 @@ class OrderedGroups:
             return derive(frame, **{name: f"{function} {window}" for name, function in functions.items()})
 
         rows, order = self.sliced(rows), self.order
-        if self.cut_count:
-            latest = {name: f"max_by({name}, nvl2({name}, struct({listed(order)}), NULL))" for name in last}
+        if self.cuts:
+            latest = {name: f"max_by({name}, nvl2({name}, {ordering(order)}, NULL))" for name in last}
             summaries = aggregate(self.of_cut_keys(rows), self.parts, **latest, **order_free)
             earlier_slices = over(self.keys, [SLICE], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
             rows, order = _with_borrowed(rows, accumulated(summaries, earlier_slices)), [f"{BORROWED} DESC", *order]
@@ -118,7 +128,7 @@ class OrderedGroups:
     def with_history(self, rows: DataFrame, length: int) -> DataFrame:
         """Slice ``rows`` and copy into each slice the ``length`` rows before it, marked ``BORROWED``."""
         rows = self.sliced(rows)
-        if not self.cut_count:
+        if not self.cuts:
             return derive(rows, **{BORROWED: "false"})
         from_end = over(self.parts, [f"{name} DESC" for name in self.order])
         tails = derive(self.of_cut_keys(rows), _place=f"row_number() {from_end}").where(f"_place <= {length}")
@@ -134,13 +144,13 @@ class OrderedGroups:
 
     def overall(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Add to every row aggregates over its whole key, which must not be null."""
-        if self.cut_count:
+        if self.cuts:
             return lookup(rows, aggregate(rows, self.keys, **aggregates), self.keys)
         return derive(rows, **{name: f"{function} {over(self.keys)}" for name, function in aggregates.items()})
 
     def count_below(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of the key's rows that are strictly lower in the order; ties share it."""
-        if not self.cut_count:
+        if not self.cuts:
             return derive(rows, **{name: f"bigint(rank() {over(self.keys, self.order)} - 1)"})
         tie = [*self.keys, *self.order]
         counts = self.running(aggregate(rows, tie, tied="count(*)", up_to="count(*)"), total=["up_to"])
@@ -154,18 +164,18 @@ class OrderedGroups:
         return record(key=self._key_hash(), place=f"struct({listed(self.order)})")
 
     def _own_rows(self, rows: DataFrame) -> DataFrame:
-        return (rows.where(f"NOT {BORROWED}") if self.cut_count else rows).drop(BORROWED, SLICE)
+        return (rows.where(f"NOT {BORROWED}") if self.cuts else rows).drop(BORROWED, SLICE)
 
 
 def _with_borrowed(own: DataFrame, borrowed: DataFrame) -> DataFrame:
     return stack([derive(own, **{BORROWED: "false"}), derive(borrowed, **{BORROWED: "true"})])
 
 
-def _even_slice_rows(rows: DataFrame, row_count: int) -> int:
-    """A slice size at which slices spread evenly over the shuffle partitions."""
-    spark = rows.sparkSession
-    share = row_count // (_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(max(share, MIN_SLICE_ROWS.get(spark)), MAX_SLICE_ROWS.get(spark))
+def _even_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
+    """The rows from which a key is hot, a shuffle partition's share, and the rows of one of its slices."""
+    share = row_count // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least, most = MIN_SLICE_ROWS.get(spark), MAX_SLICE_ROWS.get(spark)
+    return min(max(share, least), most), min(max(share // _SLICES_PER_PARTITION, least), most)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:

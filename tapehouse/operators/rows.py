@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.categories import Category
 from tapehouse.functions.codes import event_ref
-from tapehouse.functions.sqltext import listed, literal, record
+from tapehouse.functions.sqltext import listed, literal, ordering, record
 
 
 def project(rows: DataFrame, /, *keep: str, **columns: str) -> DataFrame:
@@ -51,8 +51,7 @@ def _pick(choose: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str
     # An aggregate, not a window: each input partition sends at most one row per key, so even a
     # key with billions of copies reaches its reducer as a handful of rows.
     payload = listed(name for name in rows.columns if name not in keys)
-    rank = f"struct({listed(order)})" if len(order) > 1 else order[0]
-    picked = aggregate(rows, keys, _row=f"{choose}(struct({payload}), {rank})", **totals)
+    picked = aggregate(rows, keys, _row=f"{choose}(struct({payload}), {ordering(order)})", **totals)
     return picked.selectExpr(*keys, "_row.*", *totals)
 
 

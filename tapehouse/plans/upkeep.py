@@ -78,7 +78,7 @@ def heal_late_ticks(
     bars = output_table(spark, out_dir, "healed_bars_1m", BAR_LAYOUT)
     late = output_table(spark, out_dir, "late_ticks", store_layout(TICKS))
     minute_bars = partial(bars_with_lateness, seconds=MINUTE, tolerance_seconds=tolerance_seconds)
-    with cached(finite_trades(read(spark, data_dir, "ticks"), "ingestion_time", "open_interest")) as trades:
+    with cached(finite_trades(read(spark, data_dir, "ticks"), "ingestion_time")) as trades:
         lateness = is_late(tolerance_seconds)
         replace_all((bars, minute_bars(trades.where(f"NOT {lateness}"))), (late, trades.where(lateness)))
         maintenance.heal(bars, late, trades, minute_bars)

@@ -20,7 +20,7 @@ from tapehouse.functions.sqltext import over
 from tapehouse.operators.releases import with_underlying
 from tapehouse.operators.rows import aggregate, derive, lookup, project, stack
 from tapehouse.quant.curves import CURVE, CURVE_SCHEMA, of_curve, return_matrix
-from tapehouse.runtime import TILE_SYMBOLS
+from tapehouse.runtime import TILE_SYMBOLS, cores
 
 MIN_VARIANCE_SHARE = 1e-9
 
@@ -91,7 +91,7 @@ def _directions(pieces: DataFrame, components: int, over_bars: bool) -> DataFram
         yield from _decompose(parts, components, over_bars).to_batches()
 
     # The rows are small for the work that they bring, so partitions that are sized by bytes would be too few.
-    curves = moments.repartition(pieces.sparkSession.sparkContext.defaultParallelism, *CURVE).groupBy(*CURVE)
+    curves = moments.repartition(cores(pieces.sparkSession), *CURVE).groupBy(*CURVE)
     direction = "label string, labels bigint, component int, weight double, variance_share double, centre double"
     return curves.applyInArrow(decompose, f"{CURVE_SCHEMA}, {direction}")
 

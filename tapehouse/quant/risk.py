@@ -11,6 +11,7 @@ from tapehouse.categories import INSTRUMENT
 from tapehouse.functions.sqltext import listed, literal
 from tapehouse.operators.rows import aggregate, project
 from tapehouse.quant.returns import with_returns
+from tapehouse.runtime import cores
 
 MIN_RETURNS = 2
 
@@ -29,7 +30,7 @@ def simulated_risk(bar_closes: DataFrame, paths: int, steps: int, seed: int) ->
         return_count="count(log_return)",
     ).where(f"return_count >= {MIN_RETURNS}")
     # A row is tiny but takes a millisecond, so partitions that are sized by bytes would be too few.
-    spread = calibrated.repartition(bar_closes.sparkSession.sparkContext.defaultParallelism, "symbol_code")
+    spread = calibrated.repartition(cores(bar_closes.sparkSession), "symbol_code")
     simulate = F.arrow_udf(lambda seeds: _unit_walks(seeds, paths, steps), "p05 double, p95 double, low double")
     return project(
         spread.withColumn("walks", simulate(F.expr(f"xxhash64({literal(seed)}, {listed(INSTRUMENT)})"))),

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.sources.files import Files
 
+MEBIBYTE = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -29,13 +31,13 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-SMALL_INPUT_BYTES = Setting("spark.tapehouse.smallInputBytes", 16 * 1024 * 1024)
+SMALL_INPUT_BYTES = Setting("spark.tapehouse.smallInputBytes", 8 * MEBIBYTE)
 MIN_SLICE_ROWS = Setting("spark.tapehouse.slice.minRows", 20_000)
 MAX_SLICE_ROWS = Setting("spark.tapehouse.slice.maxRows", 2_000_000)
 TILE_SYMBOLS = Setting("spark.tapehouse.tileSymbols", 128)
 INLINE_GLOSSARY_TERMS = Setting("spark.tapehouse.inlineGlossaryTerms", 2_000)
 REPLAY_ROWS_PER_CORE = Setting("spark.tapehouse.replay.rowsPerCore", 1_000_000)
-REPLAY_BYTES_PER_CORE = Setting("spark.tapehouse.replay.bytesPerCore", 128 * 1024 * 1024)
+REPLAY_BYTES_PER_CORE = Setting("spark.tapehouse.replay.bytesPerCore", 128 * MEBIBYTE)
 
 # A cache that is read two or three times does not repay compressing it, and its last stage
 # should be sized and split adaptively like any other.
@@ -86,16 +88,24 @@ def job_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{str(out_dir).rstrip('/')}/{name}" if out_dir else shared_folder(spark, name)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Tell, from file sizes alone, whether everything behind ``rows`` would fit one task."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size on storage of the largest table behind ``rows``, known without running anything."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return size < SMALL_INPUT_BYTES.get(rows.sparkSession)
+    return max(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether the tables behind ``rows`` are so small that no key in them can overload a task."""
+    return input_bytes(rows) < SMALL_INPUT_BYTES.get(rows.sparkSession)
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input, ahead of work that is heavy for its bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+    return rows.repartition(cores(rows.sparkSession)) if is_small(rows) else rows
 
 
 def settle(rows: DataFrame) -> DataFrame:

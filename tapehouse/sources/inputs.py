@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.categories import BOOK_LEVELS, ECONOMIC_DATA, INDICATORS, TICKS, Category
-from tapehouse.runtime import REPLAY_BYTES_PER_CORE
+from tapehouse.runtime import REPLAY_BYTES_PER_CORE, cores
 
 
 def _stored(category: Category, *extra: str) -> str:
@@ -60,7 +60,7 @@ def stream_files(spark: SparkSession, path: str, name: str, all_at_once: bool =
 
     A backlog is worked off in batches of bounded size, unless it has to be seen ``all_at_once``.
     """
-    batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * cores(spark)
     options = {} if all_at_once else {"maxBytesPerTrigger": batch_bytes}
     # The file source takes only folders and patterns, so a single file is written as a pattern.
     parent, _, leaf = path.rstrip("/").rpartition("/")

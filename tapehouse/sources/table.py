@@ -25,13 +25,12 @@ from pyspark.sql.types import StructType
 from tapehouse.categories import INSTRUMENT, SOURCE, Category
 from tapehouse.functions.clock import utc_date, utc_month
 from tapehouse.functions.codes import folder_label
-from tapehouse.runtime import concurrently, job_folder, preferring
+from tapehouse.runtime import MEBIBYTE, concurrently, cores, input_bytes, job_folder, preferring
 from tapehouse.sources.files import Files
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Identities hardly repeat, so trying a dictionary on them only costs time.
 _WRITE_OPTIONS = {"parquet.enable.dictionary#event_ref": "false"}
 
 _MERGED = "merged-"
@@ -206,7 +205,7 @@ class Table:
         """Write ``rows`` without changing what readers see."""
         name = f"load={label}{uuid.uuid4().hex[:16]}"
         arranged = self.layout.arrange(rows)
-        with preferring(rows.sparkSession, _WRITE_SETTINGS):
+        with preferring(rows.sparkSession, _write_settings(rows)):
             writer = arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.layout.partitions)
             writer.parquet(f"{self.path}/{name}")
         folders = self._folders_of(name)
@@ -262,6 +261,15 @@ def replace_all(*loads: tuple[Table, DataFrame]) -> None:
     concurrently(loads[0][0].spark, *[partial(table.replace, rows) for table, rows in loads])
 
 
+def _write_settings(rows: DataFrame) -> dict[str, str]:
+    """Files as large as they can be without leaving cores idle, and timestamps that carry statistics."""
+    file_bytes = min(max(input_bytes(rows) // cores(rows.sparkSession), 2 * MEBIBYTE), 128 * MEBIBYTE)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+
+
 def _scattered(folders: list[str]) -> list[str]:
     """The folders that share their partition with another."""
     loads = Counter(_partition(folder) for folder in folders)

@@ -8,7 +8,7 @@ from itertools import zip_longest
 from typing import TypeVar
 
 from tapehouse.operators.ordered import SLICE, OrderedGroups
-from tapehouse.runtime import REPLAY_ROWS_PER_CORE
+from tapehouse.runtime import REPLAY_ROWS_PER_CORE, cores
 from tapehouse.sources import inputs
 from tapehouse.sources.files import Files
 from tapehouse.streaming.job import StreamJob
@@ -23,21 +23,21 @@ def replay(job: Job, data_dir: str, *names: str) -> Job:
     not be in arrival order, so those are cut into id ranges, which are released one at a time.
     """
     spark = job.spark
-    batch_rows = REPLAY_ROWS_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    batch_rows = REPLAY_ROWS_PER_CORE.get(spark) * cores(spark)
     tables = {name: inputs.read(spark, data_dir, name) for name in names}
     orders = {name: OrderedGroups.fit(rows, [], rows.columns[:1], batch_rows) for name, rows in tables.items()}
 
     def drain(path_of: Callable[[str], str]) -> None:
         job.drain(*[inputs.stream_files(spark, path_of(name), name, all_at_once=True) for name in names])
 
-    if not any(order.cut_count for order in orders.values()):
+    if not any(order.cuts for order in orders.values()):
         drain(lambda name: inputs.table_path(data_dir, name))
         return job
 
     files, staging = Files(spark, job.root), f"{job.root}/replay-{uuid.uuid4().hex[:12]}"
     queues = []
     for name, rows in tables.items():
-        turn = SLICE if orders[name].cut_count else "0"
+        turn = SLICE if orders[name].cuts else "0"
         ranges = orders[name].sliced(rows).selectExpr(*rows.columns, f"lpad({turn}, 9, '0') AS waiting")
         ranges.write.partitionBy("waiting").parquet(f"{staging}/{name}")
         queues.append(files.glob(f"{staging}/{name}/waiting=*"))
