@@ -21,6 +21,7 @@ def month_year_code(expiry: str) -> str:
 
 
 def symbol_code(root: str, expiry: str) -> str:
+    """A contract's code: its root, month letter and two-digit year."""
     return f"({root} || {month_year_code(expiry)})"
 
 

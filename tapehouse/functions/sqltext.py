@@ -12,6 +12,7 @@ _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def literal(value: Value) -> str:
+    """A Python value as SQL text. A datetime should have a time zone."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
@@ -36,6 +37,7 @@ def array_of(values: Iterable[Value]) -> str:
 
 
 def one_of(value: str, allowed: Iterable[Value]) -> str:
+    """``IN``, which is false if nothing is allowed."""
     choices = listed(map(literal, allowed))
     return f"({value} IN ({choices}))" if choices else "false"
 

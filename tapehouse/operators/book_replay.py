@@ -11,29 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tapehouse.categories import BOOK_DEPTH, BOOK_LEVELS, BROKER_CONSTANTS, SOURCE
 from tapehouse.functions.codes import ASK, BID, side_name
 from tapehouse.functions.numbers import parse_size
 from tapehouse.functions.sqltext import first_reason, listed
+from tapehouse.operators import book_steps
+from tapehouse.operators.book_steps import CLEAR, DELETE, INSERT, LEVELS, SKIP, UPDATE
 from tapehouse.operators.feed_gate import FEED, GATE_COLUMNS, feed_order, gate
 from tapehouse.operators.ordered import SLICE, OrderedGroups
 from tapehouse.operators.rows import as_events, delivered_once, derive, last_by, lookup, project, stack
 
-# The broker's operation numbers, and two steps of the replay's own.
-INSERT, UPDATE, DELETE = 0, 1, 2
-_CLEAR, _SKIP = -1, -2
-
 OPERATION_COLUMNS = ("received_at", "operation", "side", "book_position", "price", "size")
 
-_LEVEL_FIELDS = ("price", "size", "updated_ms")
-_LEVELS = "array<struct<price: double, size: double, updated_ms: bigint>>"
-_STEPS_PER_BATCH = 50_000
-
 
 def operation_fault(depth: int = BOOK_DEPTH) -> str:
     """Why an operation can be applied to no book at all; null if it can."""
@@ -70,41 +62,15 @@ def replay(events: DataFrame, *keep: str, depth: int = BOOK_DEPTH, opening: Data
     """
     events = project(events.where("leg = 'depth'"), *GATE_COLUMNS, *OPERATION_COLUMNS, *keep)
     feeds = feed_order(events)
-    events = derive(events, book=f"CAST(NULL AS {_LEVELS})")
+    events = derive(events, book=f"CAST(NULL AS {LEVELS})")
     if opening is not None:
         marked = lookup(events, project(opening, *FEED, seen_until="event_id"), FEED, "left")
         events = stack([marked.where("seen_until IS NULL OR event_id > seen_until").drop("seen_until"), opening])
 
-    judged = derive(
-        gate(events, feeds),
-        reason=f"IF(outcome = 'passed', {operation_fault(depth)}, 'feed_' || outcome)",
-    )
-    steps = derive(
-        feeds.sliced(judged),
-        step=f"CASE WHEN outcome = 'reset' THEN {_CLEAR} WHEN outcome = 'passed' AND reason IS NULL THEN operation "
-        f"ELSE {_SKIP} END",
-        quantity="coalesce(try_cast(size AS double), 0D)",
-        millis="unix_millis(received_at)",
-        received_at="unix_micros(received_at)",
-    ).drop("outcome")
+    steps = _as_steps(feeds.sliced(gate(events, feeds)), depth)
     if feeds.cuts:
-        steps = stack([steps, _opening_books(steps, feeds, depth)])
-
-    columns = [field for field in steps.schema if field.name not in (SLICE, "step", "quantity", "millis", "book")]
-    names = [field.name for field in columns]
-
-    def replay_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _replay_steps(pa.Table.from_batches(batches), names, depth)
-
-    schema = listed(f"{field.name} {field.dataType.simpleString()}" for field in columns)
-    replayed = steps.groupBy(*feeds.parts).applyInArrow(
-        replay_part, f"{schema}, levels {_LEVELS}, breaks_order boolean, book {_LEVELS}"
-    )
-    return derive(
-        replayed.where("event_id IS NOT NULL"),
-        received_at="timestamp_micros(received_at)",
-        reason="IF(breaks_order, 'breaks_order', reason)",
-    ).drop("breaks_order")
+        steps = stack([steps, _opening_steps(steps, feeds, depth)])
+    return _applied(steps, feeds, depth)
 
 
 def changed_levels(replayed: DataFrame, *keep: str) -> DataFrame:
@@ -139,119 +105,43 @@ def book_rows(replayed: DataFrame, component: str, depth: int = BOOK_DEPTH) -> D
     return as_events(levels, BOOK_LEVELS, "event_id", **constants)
 
 
-def _opening_books(steps: DataFrame, feeds: OrderedGroups, depth: int) -> DataFrame:
-    """For each slice of a hot symbol, an empty step that carries the book that it starts from."""
+def _as_steps(gated: DataFrame, depth: int) -> DataFrame:
+    """Decide what each event does to its book. Its time becomes a number, which no time zone can touch."""
+    judged = derive(gated, reason=f"IF(outcome = 'passed', {operation_fault(depth)}, 'feed_' || outcome)")
+    return derive(
+        judged,
+        action=f"IF(outcome = 'passed' AND reason IS NULL, operation, IF(outcome = 'reset', {CLEAR}, {SKIP}))",
+        quantity="coalesce(try_cast(size AS double), 0D)",
+        millis="unix_millis(received_at)",
+        received_at="unix_micros(received_at)",
+    ).drop("outcome", "kind")
+
+
+def _opening_steps(steps: DataFrame, feeds: OrderedGroups, depth: int) -> DataFrame:
+    """For each slice of a hot symbol, a step without an event that carries the book to start from."""
+    part = f"symbol_code string, leg string, {SLICE} int, book {LEVELS}"
 
     def effect(of_slice: pa.Table) -> pa.Table:
-        return _effect(of_slice, depth)
+        return book_steps.effect_of(of_slice, [*FEED, SLICE], depth)
+
+    def chain(of_symbol: pa.Table) -> pa.Table:
+        return book_steps.chain_effects(of_symbol.sort_by(SLICE))
 
-    part = f"symbol_code string, leg string, {SLICE} int, book {_LEVELS}"
-    moves = ["event_id", "step", "side", "book_position", "price", "quantity", "millis", "book"]
-    slices = project(feeds.of_cut_keys(steps), *feeds.parts, *moves).groupBy(*feeds.parts)
+    slices = project(feeds.of_cut_keys(steps), *feeds.parts, *book_steps.STEP_COLUMNS).groupBy(*feeds.parts)
     effects = slices.applyInArrow(effect, f"{part}, origins array<bigint>")
-    return derive(effects.groupBy(*FEED).applyInArrow(_chain_effects, part), step=str(_SKIP))
-
-
-class _Book:
-    """A book whose slots point into a pool: its opening levels, the empty level, each step's level."""
-
-    def __init__(self, steps: pa.Table, depth: int):
-        opening = pc.list_flatten(steps["book"][:1]).combine_chunks()
-        self.pool = {}
-        for field, column in zip(_LEVEL_FIELDS, ("price", "quantity", "millis"), strict=True):
-            written = steps[column].fill_null(0).to_numpy()
-            fixed = np.zeros(2 * depth + 1, written.dtype)
-            fixed[: len(opening)] = opening.field(field)
-            self.pool[field] = np.concatenate([fixed, written])
-        self._depth = depth
-        self._empty = self._entry = 2 * depth
-        self._sides = [list(range(depth)), list(range(depth, 2 * depth))]
-
-    @property
-    def slots(self) -> np.ndarray:
-        return np.array(self._sides[ASK] + self._sides[BID])
-
-    def apply(self, steps: pa.RecordBatch) -> np.ndarray:
-        """Take the next steps; returns, per step, the slots of its side right after it."""
-        trace: list[int] = []
-        moves = [steps[name].fill_null(0).to_numpy().tolist() for name in ("step", "side", "book_position")]
-        for entry, (step, side, position) in enumerate(zip(*moves, strict=True), self._entry + 1):
-            if step == _CLEAR:
-                self._sides = [[self._empty] * self._depth for _ in self._sides]
-            slots = self._sides[side == BID]
-            if step == UPDATE:
-                slots[position] = entry
-            elif step == INSERT:
-                slots[position:] = [entry, *slots[position:-1]]
-            elif step == DELETE:
-                slots[position:] = [*slots[position + 1 :], self._empty]
-            trace += slots
-        self._entry += len(steps)
-        return np.array(trace).reshape(-1, self._depth)
-
-    def levels(self, entries: np.ndarray, counts: np.ndarray) -> pa.Array:
-        return _level_lists([self.pool[field][entries] for field in _LEVEL_FIELDS], counts)
-
-
-def _level_lists(fields: list[np.ndarray], counts: np.ndarray) -> pa.Array:
-    """Deal levels out to lists of the given lengths. A length of 0 gives null."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-    levels = pa.StructArray.from_arrays(fields, _LEVEL_FIELDS)
-    return pa.ListArray.from_arrays(offsets, levels, mask=pa.array(counts == 0))
-
-
-def _in_order(steps: pa.Table) -> pa.Table:
-    return steps.sort_by("event_id", null_placement="at_start")
-
-
-def _is_disordered(prices: np.ndarray, sides: np.ndarray) -> np.ndarray:
-    """Per row of prices: does a filled level follow an empty one, or beat the one before it?"""
-    nearer, deeper = prices[:, :-1], prices[:, 1:]
-    better = np.where((sides == ASK)[:, None], deeper < nearer, deeper > nearer)
-    return ((deeper > 0) & ((nearer == 0) | better)).any(axis=1)
-
-
-def _replay_steps(steps: pa.Table, columns: list[str], depth: int) -> Iterator[pa.RecordBatch]:
-    steps = _in_order(steps)
-    book, remaining, levels = _Book(steps, depth), len(steps), np.arange(depth)
-    for batch in steps.to_batches(_STEPS_PER_BATCH):
-        trace = book.apply(batch)
-        step, side, position = (batch[name].fill_null(0).to_numpy() for name in ("step", "side", "book_position"))
-        shifts = (step == INSERT) | (step == DELETE)
-        broken = shifts & _is_disordered(book.pool["price"][trace], side)
-        counts = np.where(shifts & ~broken, depth - position, step == UPDATE)
-        emitted = (levels >= position[:, None]) & (levels < (position + counts)[:, None])
-        remaining -= len(batch)
-        closing = np.zeros(len(batch), int)
-        closing[-1] = 0 if remaining else 2 * depth
-        added = {
-            "levels": book.levels(trace[emitted], counts),
-            "breaks_order": pa.array(broken),
-            "book": book.levels(book.slots[: closing[-1]], closing),
-        }
-        yield pa.RecordBatch.from_pydict({name: batch[name] for name in columns} | added)
-
-
-def _effect(steps: pa.Table, depth: int) -> pa.Table:
-    """A slice's closing book, and for each slot the opening slot that it was left with, else -1."""
-    steps = _in_order(steps)
-    book = _Book(steps, depth)
-    for batch in steps.to_batches(_STEPS_PER_BATCH):
-        book.apply(batch)
-    inherits = (book.slots < 2 * depth) & (not steps["book"][0].is_valid)
-    effect = steps.select([*FEED, SLICE])[:1].append_column("book", book.levels(book.slots, np.array([2 * depth])))
-    return effect.append_column("origins", pa.array([np.where(inherits, book.slots, -1)]))
-
-
-def _chain_effects(effects: pa.Table) -> pa.Table:
-    """Turn the effects of one symbol's slices into the book that each slice opens with."""
-    effects = effects.sort_by(SLICE)
-    origins = pc.list_flatten(effects["origins"]).to_numpy().reshape(len(effects), -1)
-    closing = pc.list_flatten(effects["book"]).combine_chunks()
-    # Entry 0 is the empty level; the slices' closing levels follow it.
-    written = np.arange(origins.size).reshape(origins.shape) + 1
-    opening = np.zeros_like(written)
-    for place in range(len(effects) - 1):
-        opening[place + 1] = np.where(origins[place] >= 0, opening[place, origins[place]], written[place])
-    fields = [np.insert(closing.field(field).to_numpy(), 0, 0)[opening.ravel()] for field in _LEVEL_FIELDS]
-    return effects.select([*FEED, SLICE]).append_column("book", _level_lists(fields, np.full(*origins.shape)))
+    return derive(effects.groupBy(*FEED).applyInArrow(chain, part), action=str(SKIP))
+
+
+def _applied(steps: DataFrame, feeds: OrderedGroups, depth: int) -> DataFrame:
+    kept = dict(steps.drop(SLICE, "action", "quantity", "millis", "book").dtypes)
+
+    def apply(of_slice: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return book_steps.apply_steps(pa.Table.from_batches(of_slice), list(kept), depth)
+
+    columns = kept | {"levels": LEVELS, "breaks_order": "boolean", "book": LEVELS}
+    applied = steps.groupBy(*feeds.parts).applyInArrow(apply, listed(" ".join(column) for column in columns.items()))
+    return derive(
+        applied.where("event_id IS NOT NULL"),
+        received_at="timestamp_micros(received_at)",
+        reason="IF(breaks_order, 'breaks_order', reason)",
+    ).drop("breaks_order")

@@ -31,12 +31,17 @@ QUOTE_FIELDS = {
 }
 
 
-def _parsed(frames: DataFrame, *fields: str) -> DataFrame:
+def _parsed(frames: DataFrame, *fields: str, text: str = "frame") -> DataFrame:
     """Add the JSON ``body`` and the ``route``: the topic's head, null if there is no text topic."""
-    bodies = evaluate_once(frames, body=parse_object("frame", f"struct<{listed(['topic: variant', *fields])}>"))
+    bodies = evaluate_once(frames, body=parse_object(text, f"struct<{listed(['topic: variant', *fields])}>"))
     return evaluate_once(bodies, route=f"substring_index({text_of('body.topic')}, '+', 1)")
 
 
+def _may_have_route(route: str) -> str:
+    """A cheap test that spares most frames the parser: a topic is spelt out, or uses escapes."""
+    return rf"(contains(frame, '{route}') OR contains(frame, r'\u'))"
+
+
 def route_frames(frames: DataFrame) -> DataFrame:
     """Add each frame's ``kind``: one of the known topics, ``other`` or ``invalid``."""
     kind = f"IF({one_of('route', [QUOTE, LADDER, SYSTEM])}, route, nvl2(route, 'other', 'invalid'))"
@@ -46,7 +51,8 @@ def route_frames(frames: DataFrame) -> DataFrame:
 def with_heartbeat(frames: DataFrame) -> DataFrame:
     """Add ``heartbeat``, the time that a heartbeat frame reports; null for all other frames."""
     beat = f"IF(route = '{SYSTEM}', {from_epoch_millis(parse_integer('body.hb'))}, NULL)"
-    return project(_parsed(frames, "hb: string"), *frames.columns, heartbeat=beat)
+    parsed = _parsed(frames, "hb: string", text=f"IF({_may_have_route(SYSTEM)}, frame, NULL)")
+    return project(parsed, *frames.columns, heartbeat=beat)
 
 
 def _quotes(frames: DataFrame) -> DataFrame:
@@ -127,7 +133,8 @@ def assess_ladders(frames: DataFrame, symbols: DataFrame) -> DataFrame:
         level = record(price=parse_decimal("step.price"), size=parse_decimal(f"replace(step.{name}, ',', '')"))
         return f"sort_array(transform(filter(steps, step -> step.{name} != ''), step -> {level}), {ascending})"
 
-    parsed = _parsed(frames, "conid: string", "data: array<struct<price: string, ask: string, bid: string>>")
+    steps = "data: array<struct<price: string, ask: string, bid: string>>"
+    parsed = _parsed(frames.where(_may_have_route(LADDER)), "conid: string", steps)
     fields = {"conid": parse_integer("body.conid"), "steps": "body.data"}
     ladders = project(parsed.where(f"route = '{LADDER}'"), *FRAME_COLUMNS, **fields)
     ladders = lookup(delivered_once(ladders, "frame_id"), symbols, ["conid"], "left")

@@ -22,7 +22,7 @@ SOCKET_CONNECTOR = "socket_connector"
 DEPTH_MESSAGE_COLUMNS = (SOURCE, "req_id", "market_maker", "is_smart_depth")
 
 
-def _messages(rows: DataFrame, keep: list[str], kind: str, **fields: str) -> DataFrame:
+def _messages(rows: DataFrame, record_id: str, kind: str, **fields: str) -> DataFrame:
     message = to_object(
         type=literal(kind),
         trading_symbol="symbol_code",
@@ -31,8 +31,8 @@ def _messages(rows: DataFrame, keep: list[str], kind: str, **fields: str) -> Dat
         req_id="req_id",
         **fields,
     )
-    keyed = project(rows, *keep, record_key="symbol_code", message=message)
-    return derive(keyed, message=lower_case_escapes("message"))
+    keyed = project(rows, record_id=record_id, appended_at="received_at", record_key="symbol_code", json=message)
+    return derive(keyed, record_value=lower_case_escapes("json")).drop("json")
 
 
 def trade_messages(events: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def trade_messages(events: DataFrame) -> DataFrame:
     trades = project(events.where("leg = 'trade'"), *GATE_COLUMNS, *fields, "exchange_code", "special_conditions")
     return _messages(
         gate(trades, feed_order(trades)).where(f"outcome = 'passed' AND {finite('price')}"),
-        ["event_id"],
+        "event_id",
         "tickLast",
         tick_type="tick_type",
         ib_time="trade_time",
@@ -55,11 +55,13 @@ def trade_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def depth_messages(replayed: DataFrame) -> DataFrame:
+def depth_messages(replayed: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     """A message, keyed by symbol, for each level that a replay changed."""
+    # Ids follow the events and levels, unless an event's id leaves no room for that in 64 bits.
+    record_id = f"coalesce(try_add(try_multiply(event_id, {depth}), level), xxhash64(event_id, level))"
     return _messages(
         changed_levels(replayed, "received_at", *DEPTH_MESSAGE_COLUMNS),
-        ["event_id", "level"],
+        record_id,
         "l2",
         position="level",
         market_maker="coalesce(market_maker, '')",

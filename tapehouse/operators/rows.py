@@ -94,6 +94,9 @@ def lookup(facts: DataFrame, members: DataFrame, keys: Sequence[str], how: str =
     their own, and a side that was just aggregated by ``keys`` does not. Joining on a hash of
     the keys as well gives it one.
     """
+    fact_types, member_types = dict(facts.dtypes), dict(members.dtypes)
+    if any(fact_types[key] != member_types[key] for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides, to hash alike")
     hashed = ["*", f"xxhash64({listed(keys)}) AS _hash"]
     return facts.selectExpr(*hashed).join(members.selectExpr(*hashed), ["_hash", *keys], how).drop("_hash")
 

@@ -19,6 +19,8 @@ from tapehouse.runtime import cached, concurrently
 from tapehouse.sources import avro
 from tapehouse.sources.inputs import read
 from tapehouse.sources.table import BAR_LAYOUT, Layout, Table, by_date, output_table, replace_all, store_layout
+from tapehouse.streaming.ingest import REFUSED_RECORDS
+from tapehouse.streaming.repeats import OncePerId
 
 
 def compact_tick_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,6 +33,7 @@ def compact_tick_store(spark: SparkSession, data_dir: str, out_dir: str | None =
 def backfill_store_from_buffer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the buffer into a tick table, first made from the store, inserting only the events that it lacks."""
     table = output_table(spark, out_dir, "backfilled_ticks", store_layout(TICKS))
+    refused = OncePerId(spark, table.unqualified().path, REFUSED_RECORDS, "record_id")
     if not table.exists():
         stored = first_arrivals(project(read(spark, data_dir, "ticks"), *STORED_TICK))
         table.replace(project(stored, *TICKS.columns, origin="'store'"))
@@ -39,7 +42,7 @@ def backfill_store_from_buffer(spark: SparkSession, data_dir: str, out_dir: str
         concurrently(
             spark,
             partial(maintenance.insert_missing, table, project(replayed, *TICKS.columns, origin="'buffer'")),
-            partial(table.unqualified().replace, delivered_once(avro.undecodable(decoded), "record_id")),
+            partial(refused.append, delivered_once(avro.undecodable(decoded), "record_id")),
         )
     return table.read().drop(TICKS.date)
 

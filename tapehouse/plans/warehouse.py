@@ -75,7 +75,7 @@ class _Loader:
         members = dimensions.release_members(self.raw("economic_releases"))
         return self.warehouse.load_dimension(RELEASES, members, "store.economic_releases")
 
-    def intervals(self, intervals: Intervals = CANDLE_INTERVALS) -> Table:
+    def intervals(self, intervals: Intervals) -> Table:
         members = dimensions.interval_members(self.warehouse.spark, intervals)
         return self.warehouse.load_dimension(INTERVALS, members, "configuration")
 
@@ -202,7 +202,9 @@ def load_mart_5m_candles(
     return _content(loader.mart(source))
 
 
-def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, intervals: Intervals = CANDLE_INTERVALS
+) -> DataFrame:
     """Rebuild silver, gold and the mart from the raw tables, and report each table's rows and orphans.
 
     Every table is replaced in one step, so a run that stops can simply be started again.
@@ -229,7 +231,7 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
     supporting = {
         "figures": partial(loader.silver, ECONOMIC_DATA),
-        "intervals": loader.intervals,
+        "intervals": partial(loader.intervals, intervals),
         **{name: partial(loader.silver_listing, name) for name in _LISTINGS},
     }
     facts = {

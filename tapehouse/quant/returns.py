@@ -46,6 +46,7 @@ def with_returns(bar_closes: DataFrame) -> DataFrame:
 
 
 def returns(ticks: DataFrame) -> DataFrame:
+    """The closes that follow one in the bar just before, with their ``log_return``."""
     return with_returns(closes(ticks)).where("log_return IS NOT NULL")
 
 

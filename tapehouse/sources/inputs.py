@@ -47,6 +47,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table under its declared schema, with any partition columns that it is stored by."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

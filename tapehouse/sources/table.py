@@ -59,6 +59,7 @@ class Layout:
 
 
 def by_date(name: str, time: str, order: Sequence[str] = ()) -> Layout:
+    """A folder ``name`` for each UTC date of ``time``."""
     return Layout({name: utc_date(time)}, order)
 
 
@@ -253,6 +254,7 @@ class Table:
 
 
 def output_table(spark: SparkSession, out_dir: str | None, name: str, layout: Layout | None = None) -> Table:
+    """A job's table ``name``: under ``out_dir``, or in a new shared folder if there is none."""
     return Table(spark, job_folder(spark, out_dir, name), layout)
 
 

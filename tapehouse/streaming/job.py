@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.runtime import concurrently, preferring
+from tapehouse.runtime import concurrently, cores, is_local, preferring
 from tapehouse.sources.table import Batch, Combine, Layout, Table
 from tapehouse.streaming.repeats import OncePerId
 
@@ -50,7 +50,9 @@ class StreamJob(ABC):
         """Run a batch every ``interval``; with None, work off what is there and stop."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with preferring(self.spark, _STATE_SETTINGS):
+        # Every state partition costs a commit per batch, and one machine gains nothing from more than its cores.
+        partitions = {"spark.sql.shuffle.partitions": str(cores(self.spark))} if is_local(self.spark) else {}
+        with preferring(self.spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def drain(self, *streams: DataFrame) -> None:
@@ -71,6 +73,12 @@ class StreamJob(ABC):
         """Append to several tables side by side, each at most once for ``batch``."""
         concurrently(self.spark, *[partial(table.append, rows, batch) for table, rows in loads])
 
+    def compact(self) -> None:
+        """Merge the tables' small files. What that supersedes stays until next time, for readers under way."""
+        for table in self._tables:
+            table.vacuum()
+            table.compact()
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         batch = Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         if self.output_mode == "append":
@@ -78,9 +86,7 @@ class StreamJob(ABC):
         else:
             self._on_stateful_batch(rows, batch)
         if (number + 1) % self.batches_between_compactions == 0:
-            for table in self._tables:
-                table.vacuum()
-                table.compact()
+            self.compact()
 
     def _on_stateful_batch(self, rows: DataFrame, batch: Batch) -> None:
         # Spark turns adaptive execution off for stateful plans, but what follows them here is

@@ -10,24 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions.sqltext import literal, one_of
-from tapehouse.operators.rows import aggregate, first_by, project, stack
+from tapehouse.operators.rows import aggregate, derive, first_by, project, stack
 from tapehouse.sources.table import Batch, Layout, Table
 
 NOWHERE = "false"
 
+_MAX_RANGES = 32
+
 
 def within_reach(rows: DataFrame, table: Table, bounded: str) -> str:
     """A condition for the part of ``table`` that can hold a match for ``rows``.
 
     Only the partitions that they fall in are read, and within those Parquet's statistics skip
-    what lies outside their range of the column ``bounded``.
+    what lies outside their range of the column ``bounded``. Each partition has its own range, so
+    that one late row does not widen today's.
     """
-    touched = {name: f"collect_set({value})" for name, value in table.layout.partitions.items()}
-    (extent,) = aggregate(rows, [], _low=f"min({bounded})", _high=f"max({bounded})", **touched).toArrow().to_pylist()
-    if extent["_low"] is None:
+    partitions = table.layout.partitions
+    spans = aggregate(derive(rows, **partitions), list(partitions), low=f"min({bounded})", high=f"max({bounded})")
+    spans = spans.where("low IS NOT NULL").toArrow().to_pydict()
+    ranges = list(zip(spans["low"], spans["high"], strict=True))
+    if not ranges:
         return NOWHERE
-    in_range = [f"{bounded} >= {literal(extent['_low'])}", f"{bounded} <= {literal(extent['_high'])}"]
-    return " AND ".join([*[one_of(name, extent[name]) for name in touched], *in_range])
+    if len(ranges) > _MAX_RANGES:
+        ranges = [(min(spans["low"]), max(spans["high"]))]
+    in_range = " OR ".join(f"({bounded} >= {literal(low)} AND {bounded} <= {literal(high)})" for low, high in ranges)
+    return " AND ".join([*[one_of(name, set(spans[name])) for name in partitions], f"({in_range})"])
 
 
 class OncePerId(Table):

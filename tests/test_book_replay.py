@@ -4,14 +4,15 @@ import random
 
 import pytest
 
+from tapehouse import runtime
 from tapehouse.functions.codes import ASK, BID
 from tapehouse.operators import book_replay
-from tapehouse.operators.book_replay import DELETE, INSERT, UPDATE
+from tapehouse.operators.book_steps import DELETE, INSERT, UPDATE
 from tapehouse.plans import connectors, streams
 from tapehouse.sources.table import Table
 from tests import models
 from tests.builders import at, control, deliver, operation, table
-from tests.support import assert_same_rows, raw_rows, rows_of, values
+from tests.support import assert_same_rows, raw_rows, rows_of, settings, values
 
 
 def replayed(spark, events, depth=3):
@@ -97,6 +98,15 @@ def test_books_and_feed_states_survive_restarts(spark, tmp_path, slicing):
     assert_same_rows(result, models.replay_books(events, depth=4))
 
 
+def test_the_first_slice_of_a_hot_symbol_starts_from_the_carried_book(spark):
+    events = [control(0), *[operation(n, INSERT, BID, 0, float(n)) for n in range(1, 200)]]
+    opening = book_replay.closing_books(book_replay.replay(table(spark, "socket_events", events[:5])))
+    with settings(spark, {runtime.SMALL_INPUT_BYTES.name: 0, runtime.MAX_SLICE_ROWS.name: 30}):
+        later = book_replay.replay(table(spark, "socket_events", events[5:]), opening=opening)
+    expected = [row for row in models.replay_books(events) if row["event_id"] >= 5]
+    assert_same_rows(book_replay.changed_levels(later), expected)
+
+
 def test_a_book_carries_over_between_arrow_batches(spark):
     events = [event | {"symbol_code": "HOT"} for event in random_events(52_000, seed=3)]
     result = book_replay.replay(table(spark, "socket_events", events), depth=4)
