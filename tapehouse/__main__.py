@@ -4,33 +4,43 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 
 from tapehouse.categories import TICKS
+from tapehouse.operators.dimensions import UNIT_SECONDS
 from tapehouse.plans import jobs
 from tapehouse.runtime import build_session
 from tapehouse.streaming.ingest import ingest_topics
 
 
-def _summary(job: Callable) -> str:
-    return inspect.getdoc(job).partition("\n")[0]
+def interval(text: str) -> tuple[int, str]:
+    """Read a candle interval such as ``5_minute``."""
+    value, unit = text.split("_")
+    if unit not in UNIT_SECONDS:
+        raise ValueError(text)
+    return int(value), unit
+
+
+# How a job's parameter is read from the command line, by its annotation. All others are text.
+_OPTION_TYPES = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"type": int, "nargs": "+"},
+    "Intervals": {"type": interval, "nargs": "+", "metavar": "VALUE_UNIT"},
+}
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
     """Give a job a command, with an option for each of its parameters."""
-    command = commands.add_parser(name, help=_summary(job).replace("%", "%%"), description=inspect.getdoc(job))
+    description = inspect.getdoc(job)
+    command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
     command.add_argument("data_dir", help="folder that holds the raw tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        is_text = parameter.default is None or isinstance(parameter.default, str)
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=str if is_text else json.loads,
-            default=parameter.default,
-            help=f"default: {parameter.default if is_text else json.dumps(parameter.default)}",
-        )
+        option, reading = f"--{parameter.name.replace('_', '-')}", _OPTION_TYPES.get(parameter.annotation, {})
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
     command.set_defaults(job=job)
 
 

@@ -60,7 +60,7 @@ def most_recent(ticks: DataFrame, count: int) -> DataFrame:
 def in_range(
     rows: DataFrame,
     source: str,
-    identifiers: Sequence[str],
+    identifiers: str | Sequence[str],
     start: str | datetime,
     end: str | datetime,
     category: Category = TICKS,
@@ -72,7 +72,7 @@ def in_range(
     start, end = instant(start), instant(end)
     conditions = [
         f"{SOURCE} = {literal(source)}",
-        one_of(category.identifier, identifiers),
+        one_of(category.identifier, [identifiers] if isinstance(identifiers, str) else identifiers),
         f"{category.time} BETWEEN {literal(start)} AND {literal(end)}",
     ]
     if category.date in rows.columns:

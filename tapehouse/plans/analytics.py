@@ -13,7 +13,7 @@ from tapehouse.operators import releases
 from tapehouse.operators.rows import aggregate, project
 from tapehouse.quant import comovement, factors, options, pca, risk, rolling
 from tapehouse.quant.returns import closes, returns
-from tapehouse.runtime import cached
+from tapehouse.runtime import reused
 from tapehouse.sources.inputs import read
 from tapehouse.sources.table import output_table, replace_all, store_layout
 
@@ -87,7 +87,7 @@ def nonlinear_factor_model(
 ) -> DataFrame:
     """Learn a contract's return from market and commodity factors, and score the later days with it."""
     ticks, symbols = _ticks_and_symbols(spark, data_dir)
-    with cached(factors.with_peer_factors(returns(ticks), symbols)) as samples:
+    with reused(factors.with_peer_factors(returns(ticks), symbols)) as samples:
         predictions = factors.nonlinear_predictions(samples, train_before)
         return output_table(spark, out_dir, "return_predictions").replace(predictions).read()
 
@@ -96,7 +96,7 @@ def pca_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Write the leading principal components of each commodity's returns: scores per bar, and loadings."""
     ticks, symbols = _ticks_and_symbols(spark, data_dir)
     loadings, features = (output_table(spark, out_dir, name) for name in ("pca_loadings", "pca_features"))
-    with cached(pca.return_cells(closes(ticks), symbols)) as cells:
+    with reused(pca.return_cells(closes(ticks), symbols)) as cells:
         loadings.replace(pca.principal_loadings(cells, components))
         return features.replace(pca.principal_scores(cells, loadings.read())).read()
 
@@ -119,7 +119,7 @@ def fixed_point_beta(
 def implied_volatility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Solve for the volatility of every option trade against its future's last price."""
     table = output_table(spark, out_dir, "implied_volatilities", store_layout(TICKS))
-    with cached(options.assess_options(*_ticks_and_symbols(spark, data_dir))) as assessed:
+    with reused(options.assess_options(*_ticks_and_symbols(spark, data_dir))) as assessed:
         replace_all((table, assessed.where("priceable")), (table.unqualified(), assessed.where("reason IS NOT NULL")))
     values = ["price", "strike", "option_right", "future_price", "years", "implied_vol"]
     return project(table.read(), "event_ref", *INSTRUMENT, "tick_time", *values)

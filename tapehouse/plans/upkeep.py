@@ -15,7 +15,7 @@ from tapehouse.functions.sqltext import literal
 from tapehouse.operators.bars import OHLCV, bars_with_lateness, is_late
 from tapehouse.operators.rows import aggregate, delivered_once, derive, first_arrivals, project, stack
 from tapehouse.operators.trades import STORED_TICK, finite_trades, without_copies
-from tapehouse.runtime import cached, concurrently
+from tapehouse.runtime import concurrently, reused
 from tapehouse.sources import avro
 from tapehouse.sources.inputs import read
 from tapehouse.sources.table import BAR_LAYOUT, Layout, Table, by_date, output_table, replace_all, store_layout
@@ -37,7 +37,7 @@ def backfill_store_from_buffer(spark: SparkSession, data_dir: str, out_dir: str
     if not table.exists():
         stored = first_arrivals(project(read(spark, data_dir, "ticks"), *STORED_TICK))
         table.replace(project(stored, *TICKS.columns, origin="'store'"))
-    with cached(avro.decode(avro.of_topic(read(spark, data_dir, "buffer_records"), TICKS.topic), TICKS)) as decoded:
+    with reused(avro.decode(avro.of_topic(read(spark, data_dir, "buffer_records"), TICKS.topic), TICKS)) as decoded:
         replayed = first_arrivals(avro.decodable(decoded, TICKS), "record_id")
         concurrently(
             spark,
@@ -81,7 +81,7 @@ def heal_late_ticks(
     bars = output_table(spark, out_dir, "healed_bars_1m", BAR_LAYOUT)
     late = output_table(spark, out_dir, "late_ticks", store_layout(TICKS))
     minute_bars = partial(bars_with_lateness, seconds=MINUTE, tolerance_seconds=tolerance_seconds)
-    with cached(finite_trades(read(spark, data_dir, "ticks"), "ingestion_time")) as trades:
+    with reused(finite_trades(read(spark, data_dir, "ticks"), "ingestion_time")) as trades:
         lateness = is_late(tolerance_seconds)
         replace_all((bars, minute_bars(trades.where(f"NOT {lateness}"))), (late, trades.where(lateness)))
         maintenance.heal(bars, late, trades, minute_bars)

@@ -25,7 +25,7 @@ from tapehouse.operators import dimensions, macro
 from tapehouse.operators.dimensions import CANDLE_INTERVALS, DATES, INSTRUMENTS, INTERVALS, RELEASES, SOURCES
 from tapehouse.operators.rows import aggregate, current_versions, delivered_once, project, stack
 from tapehouse.operators.screening import Glossary, screen_events, screen_indicators, split_qualified
-from tapehouse.runtime import cached, concurrently, shared_folder
+from tapehouse.runtime import concurrently, reused, shared_folder
 from tapehouse.sources.inputs import read
 from tapehouse.sources.table import Table
 from tapehouse.warehouse import BRONZE, FACTS, GOLD, LOAD_COLUMNS, MART, SILVER, Warehouse, without_superseded
@@ -112,7 +112,7 @@ def load_macro_bronze(spark: SparkSession, data_dir: str, out_dir: str | None =
         rows = macro.to_bronze(records.where(f"{SOURCE} = {literal(source)}"), names)
         return macro.bronze_cells(loader.warehouse.table(BRONZE, label).replace(rows).read(), names)
 
-    with cached(macro.csv_records(loader.raw("macro_files"))) as records:
+    with reused(macro.csv_records(loader.raw("macro_files"))) as records:
         headers = project(records.where("record_no = 1"), SOURCE, key="explode(header_keys)")
         schemas = aggregate(headers, [SOURCE, f"{folder_label(SOURCE)} AS label"], keys="collect_set(key)").collect()
         tables = loader.together(*[partial(load, records, *schema) for schema in schemas])
@@ -123,7 +123,7 @@ def load_macro_silver(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Map wide macro reports, by the dictionary, to one row per figure; later files correct earlier ones."""
     loader = _Loader(spark, data_dir, out_dir, "load_macro_silver")
     records = macro.csv_records(loader.raw("macro_files"))
-    with cached(macro.assess_figures(records, loader.raw("data_dictionary"))) as rows:
+    with reused(macro.assess_figures(records, loader.raw("data_dictionary"))) as rows:
         table = loader.warehouse.load_silver_reports(macro.current_figures(rows), rows.where("reason IS NOT NULL"))
     values = ["publisher_code", "release_field_value", "release_field_value_unit", "ingestion_time"]
     return project(table.read(), SOURCE, *ECONOMIC_DATA.unique_key, *values, "file_id", "event_ref")

@@ -34,6 +34,7 @@ class Setting:
 SMALL_INPUT_BYTES = Setting("spark.tapehouse.smallInputBytes", 8 * MEBIBYTE)
 MIN_SLICE_ROWS = Setting("spark.tapehouse.slice.minRows", 20_000)
 MAX_SLICE_ROWS = Setting("spark.tapehouse.slice.maxRows", 2_000_000)
+CACHE_BYTES_PER_CORE = Setting("spark.tapehouse.cacheBytesPerCore", 64 * MEBIBYTE)
 TILE_SYMBOLS = Setting("spark.tapehouse.tileSymbols", 128)
 INLINE_GLOSSARY_TERMS = Setting("spark.tapehouse.inlineGlossaryTerms", 2_000)
 REPLAY_ROWS_PER_CORE = Setting("spark.tapehouse.replay.rowsPerCore", 1_000_000)
@@ -152,7 +153,7 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, and keep them while several actions consume them."""
+    """Compute rows of bounded size, such as a micro-batch, once and keep them for several actions."""
     try:
         with preferring(rows.sparkSession, _CACHE_SETTINGS):
             rows.persist().select().write.format("noop").mode("append").save()
@@ -161,6 +162,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several actions: cached if the executors can hold them, else settled."""
+    spark = rows.sparkSession
+    if input_bytes(rows) > CACHE_BYTES_PER_CORE.get(spark) * cores(spark):
+        yield settle(rows)
+    else:
+        with cached(rows):
+            yield rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

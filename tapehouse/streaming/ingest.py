@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,8 @@ class TopicIngest(StreamJob):
         return records.where(one_of("topic", self.tables))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        concurrently(self.spark, *[partial(self._ingest, rows, category, batch) for category in self._categories])
+        with cached(rows) if len(self._categories) > 1 else nullcontext():
+            concurrently(self.spark, *[partial(self._ingest, rows, category, batch) for category in self._categories])
 
     def _ingest(self, records: DataFrame, category: Category, batch: Batch) -> None:
         topic = category.topic

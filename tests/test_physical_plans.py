@@ -23,7 +23,7 @@ def test_a_range_scan_prunes_dates_and_pushes_its_filters(spark, tmp_path):
     stored = Table(spark, tmp_path, store_layout(TICKS)).replace(ticks).read()
     for file in tmp_path.glob("*/tick_date=2025-03-0[36]/*.parquet"):
         file.write_bytes(b"must not be read")
-    scan = trades.in_range(stored, "web", ["AAH25"], at(DAY), at(2 * DAY))
+    scan = trades.in_range(stored, "web", "AAH25", at(DAY), at(2 * DAY))
     assert re.search(r"PushedFilters: .*EqualTo\(symbol_code,AAH25\).*GreaterThanOrEqual\(tick_time", plan_of(scan))
     assert values(scan, "arrival_id") == [1, 2]
 
