@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.runtime import concurrently, cores, is_local, preferring
-from tapehouse.sources.table import Batch, Combine, Layout, Table
-from tapehouse.streaming.repeats import OncePerId
+from tapehouse.categories import TICKS, Category
+from tapehouse.operators.rows import project
+from tapehouse.runtime import cached, concurrently, cores, is_local, preferring
+from tapehouse.sources.table import Batch, Combine, Layout, Table, by_date
+from tapehouse.streaming.repeats import OncePerId, first_deliveries, with_delivery_totals, within_reach
 
 # State lives on disk and is checkpointed as changes only, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -101,3 +105,42 @@ class StreamJob(ABC):
                 self.process(rows, batch)
         finally:
             settings.set("spark.sql.adaptive.enabled", "false")
+
+
+class EventJob(StreamJob):
+    """A job that takes each event once by its ``event_ref``, however late it or its copies come.
+
+    The state remembers every event. With ``copy_horizon``, such as ``"1 hour"``, it forgets those
+    that are that much older than the newest, and the few rows that come later still are looked up
+    in a table by their event time. That bounds the state, and is just as exact as long as copies
+    share their event's time, which they do unless a producer stamps wrong identities.
+    """
+
+    output_mode = "update"
+    category: Category = TICKS
+    id_column = "arrival_id"
+    columns: Sequence[str] = ("*",)
+
+    def __init__(self, spark: SparkSession, root: str, copy_horizon: str | None = None):
+        super().__init__(spark, root)
+        time = self.category.time
+        self._forget_after = (time, copy_horizon) if copy_horizon else None
+        self._seen = self.table("seen_events", by_date(self.category.date, time, [time])) if copy_horizon else None
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return with_delivery_totals(project(events, *self.columns), self._forget_after)
+
+    @contextmanager
+    def new_events(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """The first row of each event that no earlier batch has brought."""
+        firsts = first_deliveries(rows, self.id_column)
+        if self._seen is None:
+            yield firsts.drop("forgotten")
+            return
+        with cached(firsts) as events:
+            seen = self._seen.read_before(batch)
+            if seen is not None:
+                reach = within_reach(events.where("forgotten"), self._seen, self.category.time)
+                events = events.join(seen.where(reach), "event_ref", "left_anti")
+            self._seen.append(project(events, "event_ref", self.category.time), batch)
+            yield events.drop("forgotten")

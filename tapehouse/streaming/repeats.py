@@ -60,7 +60,7 @@ def with_delivery_totals(events: DataFrame, forget_after: tuple[str, str] | None
     ``first_deliveries`` reads from these which events are new. Unlike ``dropDuplicates``, that
     keeps the lowest id rather than any, counts copies before the shuffle, and never drops a late
     event. The state is one counter per event, kept for good unless ``forget_after`` names an
-    event-time column and a delay; copies that come later than that get through.
+    event-time column and a delay.
     """
     counted, keys = events, ["event_ref"]
     if forget_after:
@@ -68,7 +68,10 @@ def with_delivery_totals(events: DataFrame, forget_after: tuple[str, str] | None
     return stack([events, project(aggregate(counted, keys, deliveries="count(*)"), "event_ref", "deliveries")])
 
 
-def first_deliveries(rows: DataFrame, id_column: str = "arrival_id") -> DataFrame:
-    """The first row of each event whose every delivery so far is in this micro-batch."""
-    is_new = f"coalesce(sum(deliveries), 0) <= count({id_column})"
-    return first_by(rows, ["event_ref"], [id_column], is_new=is_new).where("is_new").drop("is_new", "deliveries")
+def first_deliveries(rows: DataFrame, id_column: str) -> DataFrame:
+    """The first row of each event whose every known delivery is in this micro-batch.
+
+    ``forgotten`` marks the events that are too old for the state to tell.
+    """
+    verdicts = {"is_new": f"coalesce(sum(deliveries), 0) <= count({id_column})", "forgotten": "count(deliveries) = 0"}
+    return first_by(rows, ["event_ref"], [id_column], **verdicts).where("is_new").drop("is_new", "deliveries")

@@ -47,4 +47,5 @@ def replay(job: Job, data_dir: str, *names: str) -> Job:
             files.move(folder, f"{parent}released-{number}")
         drain(lambda name: f"{staging}/{name}/released-*")
     files.remove(staging)
+    job.compact()
     return job

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.categories import BOOK_LEVEL, BOOK_LEVELS, INSTRUMENT, TICKS, Category
+from tapehouse.categories import BOOK_LEVEL, BOOK_LEVELS, INSTRUMENT, TICKS
 from tapehouse.functions.clock import HOUR, MINUTE, micros_between
 from tapehouse.functions.numbers import finite
 from tapehouse.functions.sqltext import literal
@@ -19,32 +19,13 @@ from tapehouse.runtime import cached
 from tapehouse.sources import avro
 from tapehouse.sources.table import Batch, by_date, store_layout
 from tapehouse.streaming.ingest import REFUSED_RECORDS
-from tapehouse.streaming.job import StreamJob
-from tapehouse.streaming.repeats import first_deliveries, with_delivery_totals, within_reach
+from tapehouse.streaming.job import EventJob
+from tapehouse.streaming.repeats import within_reach
 
 _TRADE = ("event_ref", *INSTRUMENT, *TRADE_ORDER, "price", "size")
 _BAR_LAYOUT = by_date("bar_date", "bar_start_time", ["duration_seconds", *INSTRUMENT, "bar_start_time"])
 
 
-class EventJob(StreamJob):
-    """A job that takes each event once by its ``event_ref``, however late it or its copies come.
-
-    With ``copy_horizon``, such as ``"3 days"``, events that much older than the newest are
-    forgotten. That bounds the state, and still loses no event, but lets later copies through.
-    """
-
-    output_mode = "update"
-    category: Category = TICKS
-    columns: Sequence[str] = ("*",)
-
-    def __init__(self, spark: SparkSession, root: str, copy_horizon: str | None = None):
-        super().__init__(spark, root)
-        self._forget_after = (self.category.time, copy_horizon) if copy_horizon else None
-
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return with_delivery_totals(project(events, *self.columns), self._forget_after)
-
-
 class DistinctTicks(EventJob):
     """Append each tick event once."""
 
@@ -53,7 +34,8 @@ class DistinctTicks(EventJob):
         self.ticks = self.table("ticks", store_layout(TICKS))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.ticks.append(first_deliveries(rows), batch)
+        with self.new_events(rows, batch) as ticks:
+            self.ticks.append(ticks, batch)
 
 
 class LiveBars(EventJob):
@@ -73,12 +55,15 @@ class LiveBars(EventJob):
         self.bars = self.table("bars", _BAR_LAYOUT, combine_partial_bars)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.bars.append(partial_bars(first_deliveries(rows).where(finite("price", "size")), self._durations), batch)
+        with self.new_events(rows, batch) as ticks:
+            self.bars.append(partial_bars(ticks.where(finite("price", "size")), self._durations), batch)
 
 
 class BufferToBars(EventJob):
     """The whole streaming lane: decode the buffer's ticks, store each once and keep its bars current."""
 
+    id_column = "record_id"
+
     def __init__(self, spark: SparkSession, root: str, seconds: int = MINUTE, copy_horizon: str | None = None):
         super().__init__(spark, root, copy_horizon)
         self._seconds = seconds
@@ -92,11 +77,11 @@ class BufferToBars(EventJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         broken = delivered_once(avro.undecodable(rows), "record_id")
         decoded = project(rows.where("event_ref IS NOT NULL"), "record_id", *TICKS.columns, "deliveries")
-        with cached(rows), cached(first_deliveries(decoded, "record_id")) as ticks:
+        with cached(rows), self.new_events(decoded, batch) as ticks:
             self.append(
                 batch,
                 (self.ticks, ticks),
-                (self.bars, partial_bars(ticks.where(finite("price", "size")), [self._seconds], "record_id")),
+                (self.bars, partial_bars(ticks.where(finite("price", "size")), [self._seconds], self.id_column)),
                 (self.refused, broken),
             )
 
@@ -111,7 +96,8 @@ class LatestTrades(EventJob):
         self.latest = self.table("market_trades_latest", combine=latest_trades)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.latest.append(latest_trades(first_deliveries(rows).where(finite("price", "size"))), batch)
+        with self.new_events(rows, batch) as ticks:
+            self.latest.append(latest_trades(ticks.where(finite("price", "size"))), batch)
 
 
 class LatestLevels(EventJob):
@@ -125,7 +111,8 @@ class LatestLevels(EventJob):
         self.latest = self.table("book_latest", combine=latest_levels)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.latest.append(latest_levels(first_deliveries(rows).where(USABLE_LEVEL)), batch)
+        with self.new_events(rows, batch) as levels:
+            self.latest.append(latest_levels(levels.where(USABLE_LEVEL)), batch)
 
 
 class TickIndicatorJoin(EventJob):
@@ -166,4 +153,5 @@ class TickIndicatorJoin(EventJob):
         ticks = project(rows.where(f"{score_id} IS NULL"), *self.columns, "batch", "deliveries")
         scores = rows.where(f"{score_id} IS NOT NULL")
         scores = project(scores, score_id, *TICK_MATCH, *SCORE, "indicator_ingestion_time", "batch")
-        self.append(batch, (self._ticks, first_deliveries(ticks)), (self._scores, delivered_once(scores, score_id)))
+        with self.new_events(ticks, batch) as new_ticks:
+            self.append(batch, (self._ticks, new_ticks), (self._scores, delivered_once(scores, score_id)))

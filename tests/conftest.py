@@ -7,7 +7,7 @@ from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone far from UTC shows up any result that depends on the session's.
     session = runtime.build_session(
         "tapehouse-tests",
@@ -17,6 +17,7 @@ def spark():
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
         },
     )

@@ -108,12 +108,15 @@ def test_ticks_that_are_days_late_correct_bars_and_their_copies_do_not(spark, tm
         assert_same_rows(job.bars.read().select(*expected[0]), expected)
 
 
-def test_a_copy_horizon_bounds_the_state_without_losing_late_events(spark, tmp_path):
+def test_a_copy_horizon_bounds_the_state_and_still_tells_late_events_from_late_copies(spark, tmp_path):
     job = views.DistinctTicks(spark, tmp_path / "distinct", copy_horizon="1 hour")
-    copies = [tick(4, DAY, event_ref="ref-2"), tick(5, event_ref="ref-1")]
-    for arrived in ([tick(1), tick(2, DAY)], [tick(3, 5), *copies]):
-        job.drain(follow(spark, deliver(tmp_path, ticks=arrived), "ticks"))
-    assert values(job.ticks.read(), "arrival_id") == [1, 2, 3, 5]
+    job.drain(follow(spark, deliver(tmp_path, ticks=[tick(1), tick(2, DAY)]), "ticks"))
+    deliver(tmp_path, ticks=[tick(3, 5), tick(4, DAY, event_ref="ref-2"), tick(5, event_ref="ref-1")])
+    with stopping_before("/ticks"), pytest.raises(StreamingQueryException):
+        job.drain(follow(spark, tmp_path, "ticks"))
+    job.drain(follow(spark, deliver(tmp_path, ticks=[tick(6, 5, event_ref="ref-3")]), "ticks"))
+    assert values(job.ticks.read(), "arrival_id") == [1, 2, 3]
+    assert values(spark.read.format("statestore").load(job.checkpoint).select("key.*"), "event_ref") == ["ref-2"]
 
 
 def test_pairs_form_whichever_side_comes_first(spark, tmp_path):
