@@ -74,7 +74,8 @@ def roll_up(finer: DataFrame, *durations: int) -> DataFrame:
 
 def candles(trades: DataFrame, durations: Sequence[int]) -> DataFrame:
     """Bars of several durations. The trades are aggregated once, to the widest bar that fits all."""
-    return roll_up(bars(trades, math.gcd(*durations)), *durations)
+    finest = bars(trades, math.gcd(*durations))
+    return roll_up(finest, *durations).drop("finer_bars") if len(durations) > 1 else finest
 
 
 def partial_bars(trades: DataFrame, durations: Sequence[int], id_column: str = "arrival_id") -> DataFrame:

@@ -179,7 +179,10 @@ def _even_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 0 in ``order``, within each key or, as one hot key, over the whole table."""
+    """Number rows from 0 in ``order``, within each key or over the whole table.
+
+    The whole table counts as one key, so it is sliced like any hot key unless it is small.
+    """
     rows = settle(evaluate_once(rows, _table="0", **{name: "1L"}))
     counted = OrderedGroups.fit(rows, keys or ["_table"], order).running(rows, total=[name])
     return derive(counted, **{name: f"{name} - 1"}).drop("_table")

@@ -27,12 +27,14 @@ class Glossary:
         limit = INLINE_GLOSSARY_TERMS.get(dictionary.sparkSession)
         entries = self._entries.take(limit + 1)
         self._inline = entries if len(entries) <= limit else None
-        named = entries if self._inline is not None else self._entries.select("category_field").distinct().collect()
-        self._fields = {entry.category_field for entry in named}
 
     def governed(self, rows: DataFrame) -> list[str]:
         """The columns of ``rows`` that have a domain."""
-        return [name for name in rows.columns if name in self._fields]
+        entries = self._inline
+        if entries is None:
+            entries = self._entries.where(one_of("category_field", rows.columns)).drop("term").distinct().collect()
+        fields = {entry.category_field for entry in entries}
+        return [name for name in rows.columns if name in fields]
 
     def violations(self, rows: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
         """Per column a condition, valid on the returned rows, for a non-null value that is not allowed."""

@@ -62,6 +62,7 @@ def prune_expired(
         table = output_table(spark, out_dir, f"retained_{name}", by_date("data_date", time))
         if not table.exists():
             table.replace(read(spark, data_dir, name))
+        # One count per date, taken now because the files behind them are about to go.
         before = aggregate(table.read(), ["data_date"], rows_before="count(*)").toArrow()
         maintenance.expire(table, "data_date", time, oldest)
         counts = stack([spark.createDataFrame(before), project(table.read(), "data_date", kept="1")])

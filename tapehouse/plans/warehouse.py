@@ -113,6 +113,7 @@ def load_macro_bronze(spark: SparkSession, data_dir: str, out_dir: str | None =
         return macro.bronze_cells(loader.warehouse.table(BRONZE, label).replace(rows).read(), names)
 
     with reused(macro.csv_records(loader.raw("macro_files"))) as records:
+        # Only the tables' schemas are collected: a row per source, with its column names.
         headers = project(records.where("record_no = 1"), SOURCE, key="explode(header_keys)")
         schemas = aggregate(headers, [SOURCE, f"{folder_label(SOURCE)} AS label"], keys="collect_set(key)").collect()
         tables = loader.together(*[partial(load, records, *schema) for schema in schemas])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.categories import BOOK_LEVELS, ECONOMIC_DATA, INDICATORS, INSTRUMENT, SOURCE, TICKS, Category
 from tapehouse.functions.clock import plus_seconds, utc_date
 from tapehouse.functions.codes import folder_label, full_scope
-from tapehouse.functions.sqltext import literal
+from tapehouse.functions.sqltext import array_of, literal
 from tapehouse.operators.bars import OHLCV, candles
 from tapehouse.operators.dimensions import (
     DATES,
@@ -121,11 +121,17 @@ class Warehouse:
 
     def load_candles(self, trades: DataFrame, origin: str) -> Table:
         """Load the candles of qualified ticks, for every interval in the written interval dimension."""
-        dimensions = self.dimensions(DATES, INSTRUMENTS, SOURCES, INTERVALS)
-        durations = sorted(row[0] for row in project(dimensions[INTERVALS], "duration_seconds").collect())
-        bars = derive(candles(trades, durations), candle_end_time="bar_end_time", date=utc_date("bar_end_time"))
-        keys = [dimension.key for dimension in dimensions]
-        facts = project(with_dimension_keys(bars, dimensions), *keys, *INSTRUMENT, "duration_seconds", *CANDLE_COLUMNS)
+        intervals = project(self.table(GOLD, INTERVALS.table).read(), "duration_seconds", INTERVALS.key).collect()
+        durations, interval_keys = zip(*sorted(intervals), strict=True)
+        bars = derive(
+            candles(trades, durations),
+            candle_end_time="bar_end_time",
+            date=utc_date("bar_end_time"),
+            interval_key=f"map_from_arrays({array_of(durations)}, {array_of(interval_keys)})[duration_seconds]",
+        )
+        keyed = with_dimension_keys(bars, self.dimensions(DATES, INSTRUMENTS, SOURCES))
+        keys = [DATES.key, INSTRUMENTS.key, SOURCES.key, INTERVALS.key]
+        facts = project(keyed, *keys, *INSTRUMENT, "duration_seconds", *CANDLE_COLUMNS)
         # A candle is filed under the month of its start, with its ticks: a month's last candle
         # ends in the next month, and loading it must not replace that one.
         start = plus_seconds("candle_end_time", "-duration_seconds")
