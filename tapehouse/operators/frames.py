@@ -11,6 +11,7 @@ from tapehouse.functions.numbers import parse_decimal, parse_integer, parse_open
 from tapehouse.functions.sqltext import first_reason, listed, one_of, record
 from tapehouse.operators.ordered import OrderedGroups
 from tapehouse.operators.rows import as_events, delivered_once, derive, evaluate_once, last_by, lookup, project
+from tapehouse.runtime import settle
 
 FRAME_COLUMNS = ("frame_id", SOURCE, "component_instance_name", "received_at", "frame")
 CONTRACT = (SOURCE, "conid")
@@ -67,14 +68,28 @@ def _quotes(frames: DataFrame) -> DataFrame:
     )
 
 
-def carry_quotes(frames: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def _in_arrival_order(frames: DataFrame) -> tuple[DataFrame, OrderedGroups]:
+    groups = OrderedGroups.fit(frames, CONTRACT, ["frame_id"], prepare=_quotes)
+    return _quotes(delivered_once(frames, "frame_id")), groups
+
+
+def carry_quotes(frames: DataFrame) -> DataFrame:
     """Fill each partial quote frame with its contract's last known fields, in arrival order.
 
-    Unreadable frames stay, so that they can be reported. ``known`` is the ``last_quotes`` of
-    earlier frames: it fills what these frames have not sent yet, and unmasks their redeliveries.
+    Unreadable frames stay, so that they can be reported.
     """
-    groups = OrderedGroups.fit(frames, CONTRACT, ["frame_id"], prepare=_quotes)
-    quotes = _quotes(delivered_once(frames, "frame_id"))
+    quotes, groups = _in_arrival_order(frames)
+    # Slices read their rows twice, and parsing costs more than storing what was parsed.
+    return groups.running(settle(quotes) if groups.cuts else quotes, last=QUOTE_FIELDS)
+
+
+def continue_quotes(frames: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``carry_quotes`` for one micro-batch.
+
+    ``known`` is the ``last_quotes`` of the earlier ones, if any. It fills what these frames have
+    not sent yet, and unmasks their redeliveries.
+    """
+    quotes, groups = _in_arrival_order(frames)
     if known is None:
         return groups.running(quotes, last=QUOTE_FIELDS)
     earlier = project(known, *CONTRACT, known=f"struct(frame_id, {listed(QUOTE_FIELDS)})")

@@ -47,6 +47,10 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Measuring an Arrow batch after every row costs more than converting the rows. What is cached or
+# reused here has small rows, so the limit on their number bounds a batch well enough.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 def build_session(
     app_name: str = "tapehouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -155,7 +159,7 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows of bounded size, such as a micro-batch, once and keep them for several actions."""
     try:
-        with preferring(rows.sparkSession, _CACHE_SETTINGS):
+        with preferring(rows.sparkSession, _CACHE_SETTINGS | _UNMEASURED_BATCHES):
             rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:
@@ -167,7 +171,9 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions: cached if the executors can hold them, else settled."""
     spark = rows.sparkSession
     if input_bytes(rows) > CACHE_BYTES_PER_CORE.get(spark) * cores(spark):
-        yield settle(rows)
+        with preferring(spark, _UNMEASURED_BATCHES):
+            rows = settle(rows)
+        yield rows
     else:
         with cached(rows):
             yield rows

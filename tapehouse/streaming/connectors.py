@@ -29,7 +29,7 @@ class TickNormalizer(StreamJob):
         self._known = self.table("last_quotes", combine=frames.last_quotes)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        carried = frames.carry_quotes(rows, self._known.read_before(batch))
+        carried = frames.continue_quotes(rows, self._known.read_before(batch))
         with cached(frames.assess_quotes(carried, self._symbols)) as assessed:
             self.append(
                 batch,
