@@ -10,7 +10,7 @@ from tapehouse.sources.files import Files
 
 IDENTITY = ["doc", "version"]
 
-# Once a step is on shared storage nothing reads its shuffle files again, so they need not wait for a garbage collection.
+# Nothing reads a step's shuffle files once it is stored, so they need not wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 

@@ -154,7 +154,8 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[C
 def _covered_words(matches: Column) -> Column:
     def advance(seen: Column, match: Column) -> Column:
         end = F.greatest(seen["end"], match["start"] + match["length"])
-        return F.struct((seen["words"] + end - F.greatest(seen["end"], match["start"])).alias("words"), end.alias("end"))
+        words = seen["words"] + end - F.greatest(seen["end"], match["start"])
+        return F.struct(words.alias("words"), end.alias("end"))
 
     return F.aggregate(matches, F.expr("named_struct('words', 0L, 'end', 0L)"), advance, lambda seen: seen["words"])
 

@@ -92,5 +92,5 @@ def quality_score(model: AdditiveModel) -> Column:
 
 
 def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``threshold``. Each row is judged alone, so nothing is shuffled."""
+    """The rows, unchanged, whose text scores at least ``threshold``. Each is judged alone, without a shuffle."""
     return docs.where(quality_score(model) >= threshold)

@@ -20,7 +20,7 @@ from tapehouse.llm.shards import per_shard, struct_of
 
 @dataclass(frozen=True)
 class Rule:
-    """A test in SQL over the measurements. Stored ledgers depend on ``bit``, so a bit is never given another meaning."""
+    """A test in SQL over the measurements. Stored ledgers depend on ``bit``, so bits are never reused."""
 
     bit: int
     name: str

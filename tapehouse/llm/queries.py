@@ -5,14 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.llm import decontamination, html_text, quality_classifier, quality_rules, secret_scan
+from tapehouse.llm import (
+    decontamination,
+    html_text,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    suffix_dedup,
+    token_counts,
+)
 from tapehouse.sources.inputs import table_path
 
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is too long for one context."""
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), token_counts.tokenizer_file(TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a temperature-weighted mixture of the corpus's own size draws, how often and when."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, whether the base policy rejects it, and whether the prose policy keeps it."""
     ledger = quality_rules.build_ledger(read_table(spark, data_dir, "documents"))
@@ -30,6 +55,28 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, and a digest of what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that equal, or nearly equal, an earlier line of the corpus."""
+    return line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, and a digest of the ids of the items they are from."""
     found = decontamination.contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))

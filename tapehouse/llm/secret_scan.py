@@ -63,12 +63,16 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _is(left: Column, right: Column) -> Column:
+    return left.eqNullSafe(right).cast("int")
+
+
 def _flat_map(values: Column, each: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform(values, each))
 
 
 def _running_sums(numbers: Column) -> Column:
-    """Sums of the first one, two, ... entries of a non-empty array. Appending copies an array, so it works in blocks."""
+    """Sums of the first one, two, ... entries of a non-empty array. Appending copies, so it works in blocks."""
 
     def scan(values: Column, start: Column) -> Column:
         return F.aggregate(values, F.array(start), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
@@ -90,13 +94,13 @@ def _running_sums(numbers: Column) -> Column:
 def _matches(text: Column, pattern: str, offset: Column) -> Column:
     """The ``value`` and ``start`` of each match. A match ends where the gaps and matches up to it add up to."""
 
+    def ending_at(value: Column, end: Column) -> Column:
+        return F.struct(value.alias("value"), (offset + end - F.length(value)).alias("start"))
+
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = _running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
-        located = F.zip_with(
-            values, ends, lambda value, end: F.struct(value.alias("value"), (offset + end - F.length(value)).alias("start"))
-        )
-        return F.when(F.size(values) > 0, located).otherwise(F.array())
+        return F.when(F.size(values) > 0, F.zip_with(values, ends, ending_at)).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
@@ -135,12 +139,10 @@ def _random_stretches(run: Column, characters: CharacterClass, kind: int) -> Col
         def step(before: Column, at: Column) -> Column:
             counts, entering, leaving = before["counts"], symbols[at], F.get(symbols, at - window)
             left = F.when(at >= window, growth[counts[leaving] - 1]).otherwise(0)
-            total = before["total"] - left + growth[counts[entering] - entering.eqNullSafe(leaving).cast("int")]
-            recounted = F.transform(
-                counts, lambda count, symbol: count + (symbol == entering).cast("int") - symbol.eqNullSafe(leaving).cast("int")
-            )
-            marked = with_window(before["spans"], run["start"] + at + 1)
-            return state(recounted, total, F.when((at + 1 >= window) & (total <= most), marked).otherwise(before["spans"]))
+            total = before["total"] - left + growth[counts[entering] - _is(entering, leaving)]
+            counts = F.transform(counts, lambda count, symbol: count + _is(symbol, entering) - _is(symbol, leaving))
+            marked = F.when((at + 1 >= window) & (total <= most), with_window(before["spans"], run["start"] + at + 1))
+            return state(counts, total, marked.otherwise(before["spans"]))
 
         no_spans = F.array().cast("array<struct<start: int, kind: int, end: int>>")
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0).cast("long"), no_spans)
@@ -178,10 +180,7 @@ def secret_spans(
         lambda match: F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_CHARS,
     )
     spans = F.concat(_spans_of("assign", assignments), _flat_map(_matches(text, _CANDIDATE, F.lit(0)), within))
-    return F.transform(
-        F.sort_array(spans),
-        lambda span: F.struct(F.lit(kinds)[span["kind"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
+    return F.transform(F.sort_array(spans), lambda span: span.withField("kind", F.lit(kinds)[span["kind"]]))
 
 
 def scan_secrets(
