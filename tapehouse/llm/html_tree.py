@@ -24,6 +24,7 @@ BLOCKS = HEADINGS | LISTS | tags(
 _VOID = tags("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style xmp")
 _ESCAPED_TEXT = tags("textarea title")
+_SKIPS_FIRST_NEWLINE = tags("listing pre textarea")
 _FOREIGN = tags("math svg")
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption colgroup table tr")
 _SCOPE = CELLS | tags("caption object table template")
@@ -75,6 +76,8 @@ def _tokens(page: str) -> Iterator[str | re.Match]:
         position, name = tag.end(), (tag["name"] or "").lower()
         if name:
             yield tag
+        if not tag["closing"] and name in _SKIPS_FIRST_NEWLINE and page.startswith("\n", position):
+            position += 1
         if not tag["closing"] and (name in _RAW_TEXT or name in _ESCAPED_TEXT) and not tag["rest"].endswith("/"):
             closer = re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE | re.ASCII).search(page, position)
             content, position = page[position : closer.start()], closer.start()

@@ -175,12 +175,16 @@ def secret_spans(
             F.when(candidate["value"].rlike(harmless), F.array()).otherwise(random),
         )
 
+    def named(span: Column) -> Column:
+        kind = F.lit(kinds)[span["kind"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
     assignments = F.filter(
         _matches(text, _ASSIGNMENT, F.lit(0)),
         lambda match: F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_CHARS,
     )
     spans = F.concat(_spans_of("assign", assignments), _flat_map(_matches(text, _CANDIDATE, F.lit(0)), within))
-    return F.transform(F.sort_array(spans), lambda span: span.withField("kind", F.lit(kinds)[span["kind"]]))
+    return F.transform(F.sort_array(spans), named)
 
 
 def scan_secrets(

@@ -25,13 +25,20 @@ def prose(seed, n_words):
     return " ".join(word + "." * (generator.random() < 0.1) for word in words)
 
 
+def junk(seed):
+    """Prose that is spoilt on purpose, in one of four ways."""
+    words = prose(seed, 30 + seed % 50).split()
+    spoilt = ["### ".join(words), "!! ".join(words).upper(), " | ".join(words), " ".join(words[:1] * len(words))]
+    return random.Random(seed).choice(spoilt)
+
+
 def odd_rows(long_words=20_000):
     """Nulls, blanks, odd characters, a very long text, a repeated row, and one id with two texts."""
     return [
         (900, None),
         (901, ""),
         (902, " \n\t\v\f\r "),
-        (903, "\0 naïve ΟΔΥΣΣΕΥΣ İstanbul 𝒳😀 東京 no break\x85 é \x1c"),
+        (903, "\0 naïve ΟΔΥΣΣΕΥΣ İstanbul 𝒳😀 東京 no\xa0break\x85 e\u0301 \x1c"),
         (904, prose(904, long_words)),
         (905, prose(905, 40)),
         (905, prose(905, 40)),
