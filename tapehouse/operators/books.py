@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapehouse.categories import BOOK_LEVEL, INSTRUMENT
 from tapehouse.functions.clock import instant
 from tapehouse.functions.numbers import finite
-from tapehouse.functions.sqltext import listed, literal
-from tapehouse.operators.ordered import OrderedGroups, asof_join
-from tapehouse.operators.rows import aggregate, derive, first_arrivals, last_by, project
-from tapehouse.operators.trades import finite_trades
+from tapehouse.functions.sqltext import listed, literal, over
+from tapehouse.operators import book_levels
+from tapehouse.operators.bars import OPEN_INTEREST
+from tapehouse.operators.ordered import BORROWED, SLICE, OrderedGroups, asof_join
+from tapehouse.operators.rows import aggregate, derive, first_arrivals, last_by, lookup, project, stack
+from tapehouse.operators.trades import WHOLE_QUOTE, finite_trades
 from tapehouse.runtime import settle
 
 SIDES = ("bid", "ask")
@@ -21,9 +25,6 @@ LEVEL_ORDER = ("l2_time", "arrival_id")
 LEVEL_IN_RANGE = "(level >= 1 AND level <= max_level)"
 USABLE_LEVEL = f"{finite('price', 'size')} AND side IN ('bid', 'ask') AND {LEVEL_IN_RANGE}"
 
-# Whole books are laid out with a column per level.
-_MAX_DISTINCT_LEVELS = 1_000
-
 
 def usable_levels(levels: DataFrame, *keep: str) -> DataFrame:
     """Each event once, if it has finite values, a known side and a level within its book."""
@@ -36,28 +37,43 @@ def latest_levels(usable: DataFrame) -> DataFrame:
     return last_by(usable, BOOK_LEVEL, LEVEL_ORDER)
 
 
+def level_board(levels: DataFrame) -> DataFrame:
+    """The latest usable levels as the store shows them, with whole sizes."""
+    usable = usable_levels(levels, "ingestion_time", "price_unit", "size_unit", *OPEN_INTEREST).drop("event_ref")
+    place = [*INSTRUMENT, "side", "bigint(level) AS level", "bigint(max_level) AS max_level"]
+    return project(latest_levels(usable), *place, "ingestion_time", *LEVEL_ORDER, *WHOLE_QUOTE, *OPEN_INTEREST)
+
+
 def snapshot_at(levels: DataFrame, moment: str | datetime) -> DataFrame:
     """The row in force at ``moment`` for every level seen by then."""
     return latest_levels(usable_levels(levels).where(f"l2_time <= {literal(instant(moment))}"))
 
 
-def _level_numbers(levels: DataFrame) -> list[int]:
-    """The level numbers in use, and always 1."""
-    found = project(levels.where(LEVEL_IN_RANGE), "level").distinct().orderBy("level").take(_MAX_DISTINCT_LEVELS + 1)
-    if len(found) > _MAX_DISTINCT_LEVELS:
-        raise ValueError(f"books with more than {_MAX_DISTINCT_LEVELS} levels are not supported")
-    return sorted({1, *(row.level for row in found)})
+def _with_opening_levels(usable: DataFrame, books: OrderedGroups) -> DataFrame:
+    """Slice the books, and lend each slice the rows that are in force when it begins."""
+    if not books.cuts:
+        return derive(usable, **{BORROWED: "false"})
+    rows = settle(books.sliced(usable))
+    closing = last_by(books.of_cut_keys(rows), [*BOOK_LEVEL, SLICE], LEVEL_ORDER)
+    closing = lookup(closing, aggregate(closing, books.keys, last_slice=f"max({SLICE})"), books.keys)
+    lent = derive(closing, reach=f"coalesce(lead({SLICE}) {over(BOOK_LEVEL, [SLICE])}, last_slice)")
+    lent = derive(lent.where(f"reach > {SLICE}"), **{SLICE: f"explode(sequence({SLICE} + 1, reach))"})
+    return stack([derive(rows, **{BORROWED: "false"}), project(lent, *rows.columns, **{BORROWED: "true"})])
 
 
-def _after_each_change(levels: DataFrame, keys: Sequence[str], slots: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """One row per key and ``l2_time``, with the value then in force in each slot.
+def _after_each_change(levels: DataFrame, keys: Sequence[str], measure: Callable, fields: str) -> DataFrame:
+    """One row per key and ``l2_time``, with the ``fields`` that ``measure`` finds in the levels then in force."""
 
-    ``slots`` maps a column to (which rows write it, what they write). Laying the levels side by
-    side carries a whole book forward in one pass, without a row per level and moment.
-    """
-    written = {name: f"max_by({value}, IF({writes}, arrival_id, NULL))" for name, (writes, value) in slots.items()}
-    changes = settle(aggregate(usable_levels(levels), [*keys, "l2_time"], **written))
-    return OrderedGroups.fit(changes, keys, ["l2_time"]).running(changes, last=slots)
+    def measure_slice(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in LEVEL_ORDER])
+        times = rows["l2_time"].cast(pa.int64()).to_numpy()
+        reported = np.append(times[1:] != times[:-1], True) & ~rows[BORROWED].to_numpy()
+        moments = {name: rows[name] for name in keys} | {"l2_time": pa.array(times, pa.timestamp("us", "UTC"))}
+        return pa.table(moments | measure(rows)).filter(reported)
+
+    books = OrderedGroups.fit(levels, keys, ["l2_time"])
+    slices = _with_opening_levels(usable_levels(levels).drop("event_ref", "max_level"), books).groupBy(*books.parts)
+    return slices.applyInArrow(measure_slice, listed([*[f"{key} string" for key in keys], "l2_time timestamp", fields]))
 
 
 def features(levels: DataFrame) -> DataFrame:
@@ -65,22 +81,10 @@ def features(levels: DataFrame) -> DataFrame:
 
     A level counts while its price and size are positive. Depth weighs a size by 1 / level.
     """
-    numbers, counts = _level_numbers(levels), "price > 0 AND size > 0"
-    slots = {f"best_{side}": (f"side = '{side}' AND level = 1", f"IF({counts}, price, 0D)") for side in SIDES}
-    slots |= {
-        f"{side}_{number}": (f"level = {number} AND side = '{side}'", f"IF({counts}, size / level, 0D)")
-        for side in SIDES
-        for number in numbers
-    }
-    books = project(
-        _after_each_change(levels, INSTRUMENT, slots),
-        *INSTRUMENT,
-        "l2_time",
-        **{f"best_{side}": f"nullif(best_{side}, 0D)" for side in SIDES},
-        **{f"{side}_depth": " + ".join(f"coalesce({side}_{number}, 0D)" for number in numbers) for side in SIDES},
-    )
+    fields = listed(f"best_{side} double, {side}_depth double" for side in SIDES)
+    books = _after_each_change(levels, INSTRUMENT, book_levels.quotes_and_depths, fields)
     return derive(
-        books,
+        derive(books, **{f"best_{side}": f"nullif(best_{side}, 0D)" for side in SIDES}),
         mid="(best_bid + best_ask) / 2",
         spread="best_ask - best_bid",
         imbalance="try_divide(bid_depth, bid_depth + ask_depth)",
@@ -89,25 +93,8 @@ def features(levels: DataFrame) -> DataFrame:
 
 def faulty_sides(levels: DataFrame) -> DataFrame:
     """The moments at which a side was ``out_of_order`` in price or ``has_hole``."""
-    numbers = _level_numbers(levels)
-    slots = {f"price_{number}": (f"level = {number}", "price") for number in numbers}
-    inversions = [
-        f"""(price_{n} > 0 AND price_{n + 1} > 0
-            AND IF(side = 'ask', price_{n + 1} < price_{n}, price_{n + 1} > price_{n}))"""
-        for n in numbers
-        if n + 1 in numbers
-    ]
-    filled = " + ".join(f"IF(price_{number} > 0, 1, 0)" for number in numbers)
-    deepest = f"greatest(0, {listed(f'IF(price_{number} > 0, {number}, 0)' for number in numbers)})"
-    checks = project(
-        _after_each_change(levels, [*INSTRUMENT, "side"], slots),
-        *INSTRUMENT,
-        "side",
-        "l2_time",
-        out_of_order=f"coalesce({' OR '.join(['false', *inversions])}, false)",
-        has_hole=f"{deepest} > {filled}",
-        filled_levels=filled,
-    )
+    fields = "out_of_order boolean, has_hole boolean, filled_levels int"
+    checks = _after_each_change(levels, [*INSTRUMENT, "side"], book_levels.faults, fields)
     return checks.where("out_of_order OR has_hole")
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from tapehouse.categories import INSTRUMENT, SOURCE, TICKS, Category
 from tapehouse.functions.clock import instant
-from tapehouse.functions.numbers import finite
+from tapehouse.functions.numbers import finite, truncated
 from tapehouse.functions.sqltext import listed, literal, one_of
 from tapehouse.operators.ordered import OrderedGroups
 from tapehouse.operators.rows import aggregate, delivered_once, first_arrivals, first_by, last_by, project, stack
 
 TRADE_ORDER = ("tick_time", "arrival_id")
 STORED_TICK = ("arrival_id", *TICKS.columns)
+WHOLE_QUOTE = ("price", "price_unit", f"{truncated('size')} AS size", "size_unit")
 
 
 def finite_trades(ticks: DataFrame, *keep: str) -> DataFrame:
@@ -37,6 +38,12 @@ def latest_trades(trades: DataFrame) -> DataFrame:
     return last_by(trades, INSTRUMENT, TRADE_ORDER)
 
 
+def trade_board(ticks: DataFrame) -> DataFrame:
+    """The latest usable trades as the store shows them, with whole sizes."""
+    usable = finite_trades(ticks, "ingestion_time", "price_unit", "size_unit").drop("event_ref")
+    return project(latest_trades(usable), *INSTRUMENT, "ingestion_time", *TRADE_ORDER, *WHOLE_QUOTE)
+
+
 def changed_trades(ticks: DataFrame) -> DataFrame:
     """The trades whose price, size or open interest differs from the trade before."""
     groups = trade_order(ticks)
