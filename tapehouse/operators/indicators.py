@@ -7,12 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tapehouse.categories import BASE_CATEGORIES, INDICATORS, INSTRUMENT, SOURCE, TICKS, Category
-from tapehouse.functions.sqltext import first_reason, literal, one_of
+from tapehouse.functions.sqltext import first_reason, listed, literal, one_of
+from tapehouse.operators.ordered import OrderedGroups
 from tapehouse.operators.rows import (
     conform,
     delivered_once,
     derive,
+    evaluate_once,
     first_arrivals,
+    first_by,
     last_by,
     lookup,
     project,
@@ -38,11 +41,23 @@ def tick_indicators(indicators: DataFrame) -> DataFrame:
     )
 
 
+def _has_hot_identity(indicators: DataFrame) -> bool:
+    return bool(OrderedGroups.fit(indicators, [INDICATORS.ref], ["arrival_id"]).cuts)
+
+
 def tick_twin(ticks: DataFrame, indicators: DataFrame) -> DataFrame:
-    """One row per tick and indicator name, with the indicator's newest value."""
-    scores = tick_indicators(indicators).drop("indicator_ingestion_time")
+    """One row per tick and indicator name, with the indicator's newest value.
+
+    Each side is shuffled once, by identity, unless one identity has too many indicators for a task.
+    """
+    scores, is_hot = tick_indicators(indicators).drop("indicator_ingestion_time"), _has_hot_identity(indicators)
+    scores = scores if is_hot else scores.repartition("event_ref")
     newest = last_by(scores, [*TICK_MATCH, "indicator_name"], ["indicator_arrival_id"])
-    matches = lookup(newest, first_arrivals(project(ticks, *STORED_TICK)), TICK_MATCH)
+    claims = project(newest, "event_ref", *SCORE, claimed=f"struct({listed(TICK_MATCH)})")
+    events = first_arrivals(project(ticks, *STORED_TICK))
+    joined = lookup(claims, events, ["event_ref"]) if is_hot else claims.join(events, "event_ref")
+    # Compared after the join, as further join keys would need another shuffle.
+    matches = evaluate_once(joined, agrees=f"claimed = struct({listed(TICK_MATCH)})").where("agrees")
     return project(matches, *TICKS.columns, f"{literal(TICKS.topic)} AS indicator_scope", *SCORE)
 
 
@@ -53,7 +68,7 @@ def trace_to_events(indicators: DataFrame, bases: Mapping[str, DataFrame]) -> Da
     """
 
     def events(category: Category) -> DataFrame:
-        columns = project(
+        return project(
             bases[category.table],
             "event_ref",
             base_arrival_id="arrival_id",
@@ -61,8 +76,8 @@ def trace_to_events(indicators: DataFrame, bases: Mapping[str, DataFrame]) -> Da
             base_identifier=category.identifier,
             base_time=category.time,
             base_value=category.value,
+            base_table=literal(category.table),
         )
-        return derive(first_arrivals(columns, "base_arrival_id"), base_table=literal(category.table))
 
     scoped = project(
         indicators,
@@ -74,7 +89,12 @@ def trace_to_events(indicators: DataFrame, bases: Mapping[str, DataFrame]) -> Da
         event_ref="category_schema_ref",
         base_table=first_reason(**{base.table: one_of("indicator_scope", base.scopes) for base in BASE_CATEGORIES}),
     )
-    traced = lookup(delivered_once(scoped), stack(map(events, BASE_CATEGORIES)), ["event_ref", "base_table"], "left")
+    key = ["event_ref", "base_table"]
+    firsts = first_by(stack(map(events, BASE_CATEGORIES)), key, ["base_arrival_id"])
+    if _has_hot_identity(indicators):
+        traced = lookup(delivered_once(scoped), firsts, key, "left")
+    else:
+        traced = first_by(scoped.repartition(*key), ["arrival_id", *key], ["arrival_id"]).join(firsts, key, "left")
     agrees = f"base_source = {SOURCE} AND base_identifier = symbol_code AND base_time = market_event_time"
     return derive(traced, category_schema_ref="event_ref", agrees=agrees)
 

@@ -25,11 +25,8 @@ def _per_underlying(figures: DataFrame, releases: DataFrame) -> DataFrame:
     return lookup(figures, links, RELEASE)
 
 
-def _knowledge(figures: DataFrame, releases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What was known about each commodity, in numbered editions.
-
-    Returns the moments at which an edition came out, and each edition's figure per field.
-    """
+def _editions(figures: DataFrame, releases: DataFrame) -> DataFrame:
+    """The numbered moments at which something became known about each commodity, with their ``news``."""
     linked = _per_underlying(figures.where(finite("release_field_value")), releases)
     news = aggregate(
         linked,
@@ -37,16 +34,26 @@ def _knowledge(figures: DataFrame, releases: DataFrame) -> tuple[DataFrame, Data
         figure="max(struct(release_time, arrival_id, release_code, release_field_value))",
     )
     moments = aggregate(news, ["underlying", "known_at"], news="collect_list(struct(release_field, figure))")
-    editions = settle(numbered(moments, ["known_at"], "edition", keys=["underlying"]))
+    return settle(numbered(moments, ["known_at"], "edition", keys=["underlying"]))
+
+
+def _contents(editions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The figure of each field in the ``wanted`` editions. Only those are spelt out, by their ``place`` among them."""
+    marked = editions.join(derive(wanted, is_wanted="1L"), wanted.columns, "left").fillna({"is_wanted": 0})
+    in_order = OrderedGroups.fit(editions, ["underlying"], ["edition"])
+    counted = in_order.running(derive(marked, up_to="is_wanted"), total=["up_to"])
+    placed = settle(derive(counted, place="up_to - is_wanted"))
 
-    updates = project(editions, "underlying", "edition", "-edition AS newest_first", "inline(news)")
+    updates = project(placed, "underlying", "edition", "place", "-edition AS newest_first", "inline(news)")
     field = ["underlying", "release_field"]
     best = OrderedGroups.fit(updates, field, ["edition"]).running(updates, greatest=["figure"])
     backwards = OrderedGroups.fit(updates, field, ["newest_first"])
-    spans = backwards.trailing(best, 1, replaced_in=f"lag(edition) {backwards.window()}")
-    spans = lookup(spans, aggregate(editions, ["underlying"], last_edition="max(edition)"), ["underlying"])
-    held = "explode(sequence(edition, coalesce(replaced_in - 1, last_edition)))"
-    return editions.drop("news"), project(spans, *field, "figure", edition=held)
+    spans = backwards.trailing(best, 1, until=f"lag(place) {backwards.window()}")
+    spans = lookup(spans, aggregate(wanted, ["underlying"], places="count(*)"), ["underlying"])
+    spans = derive(spans, until="coalesce(until, places)").where("place < until")
+    held = project(spans, *field, "figure", place="explode(sequence(place, until - 1))")
+    numbers = project(placed.where("is_wanted = 1"), "underlying", "place", "edition")
+    return lookup(held, numbers, ["underlying", "place"])
 
 
 def figures_at_trades(ticks: DataFrame, symbols: DataFrame, figures: DataFrame, releases: DataFrame) -> DataFrame:
@@ -55,11 +62,12 @@ def figures_at_trades(ticks: DataFrame, symbols: DataFrame, figures: DataFrame,
     A figure is known once it is both released and ingested, so nothing looks ahead. Each trade
     is sorted into its commodity's timeline once, and fans out to the fields only afterwards.
     """
-    editions, contents = _knowledge(figures, releases)
-    moments = derive(editions, arrival_id="edition")
+    editions = _editions(figures, releases)
+    moments = derive(editions.drop("news"), arrival_id="edition")
     trades = with_underlying(finite_trades(ticks), symbols)
     like = (with_underlying(ticks, symbols), moments)
-    placed = asof_join(trades, moments, ["underlying"], "tick_time", "known_at", ["edition"], like)
+    placed = settle(asof_join(trades, moments, ["underlying"], "tick_time", "known_at", ["edition"], like))
+    contents = _contents(editions, project(placed, "underlying", "edition").distinct())
     return project(
         lookup(placed, contents, ["underlying", "edition"]),
         "event_ref",

@@ -12,19 +12,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapehouse.categories import INSTRUMENT
+from tapehouse.functions.clock import DAY
+from tapehouse.functions.sqltext import listed, over
 from tapehouse.operators.rows import aggregate, current_versions, derive, lookup, project
 from tapehouse.quant.curves import CURVE, CURVE_SCHEMA, of_curve, return_matrix
-from tapehouse.runtime import TILE_SYMBOLS
+from tapehouse.runtime import TILE_SYMBOLS, settle
 
 MIN_COMMON_BARS = 3
 
+_PERIOD_SECONDS = 7 * DAY
+_PAIR = (*CURVE, "symbol_a", "symbol_b")
+_MOMENTS = ("bars", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 _TILE = (*CURVE, "low_block", "high_block")
 
 
 def _tiled(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Copy the rows of listed instruments to every tile that their ``block`` is part of."""
+    """Copy the rows of listed instruments to every tile that their ``block`` is part of.
+
+    Only instruments that have rows count towards the number of blocks.
+    """
     size = TILE_SYMBOLS.get(rows.sparkSession)
+    rows = settle(rows)
     members = current_versions(symbols, INSTRUMENT, "underlying")
+    members = members.join(project(rows, *INSTRUMENT).distinct(), list(INSTRUMENT), "left_semi")
     members = lookup(members, aggregate(members, CURVE, blocks=f"ceil(count(*) / {size})"), CURVE)
     blocked = derive(lookup(rows, members, INSTRUMENT), block="pmod(xxhash64(symbol_code), blocks)")
     tiles = derive(blocked, other="explode(sequence(0, blocks - 1))")
@@ -53,39 +63,49 @@ def aligned_pairs(bar_closes: DataFrame, symbols: DataFrame) -> DataFrame:
 def correlations(bar_returns: DataFrame, symbols: DataFrame) -> DataFrame:
     """Pearson's correlation of each two contracts of a curve, over the bars in which both have a return.
 
-    A tile is correlated as a matrix, so no row per pair and bar is ever made.
+    Each week of a tile is summed up as a matrix, so no row per pair and bar is ever made, and no
+    task holds a curve's history. A pair's weeks are then merged by their means.
     """
     tiles = _tiled(project(bar_returns, *INSTRUMENT, "unix_seconds(bar_end_time) AS bar", "log_return"), symbols)
-    schema = f"{CURVE_SCHEMA}, symbol_a string, symbol_b string, common_bars bigint, correlation double"
-    return tiles.groupBy(*_TILE).applyInArrow(_correlate_tile, schema)
+    schema = listed([CURVE_SCHEMA, "symbol_a string", "symbol_b string", *[f"{name} double" for name in _MOMENTS]])
+    weeks = derive(tiles, week=f"floor(bar / {_PERIOD_SECONDS})").groupBy(*_TILE, "week").applyInArrow(_sum_up, schema)
+    # Measuring from one of the means makes equal means exactly zero.
+    shifted = derive(weeks, **{side: f"mean_{side} - min(mean_{side}) {over(_PAIR)}" for side in "ab"})
+
+    def merged(within: str, x: str, y: str) -> str:
+        return f"(sum({within} + bars * {x} * {y}) - sum(bars * {x}) * sum(bars * {y}) / sum(bars))"
+
+    scale = f"sqrt({merged('squares_a', 'a', 'a')} * {merged('squares_b', 'b', 'b')})"
+    ratio = f"try_divide({merged('products', 'a', 'b')}, {scale})"
+    pairs = aggregate(shifted, _PAIR, common_bars="bigint(sum(bars))", correlation=ratio)
+    clipped = "IF(abs(correlation) > 1, sign(correlation), correlation)"
+    return derive(pairs, correlation=f"IF(common_bars >= {MIN_COMMON_BARS}, {clipped}, NULL)")
 
 
-def _correlate_tile(cells: pa.Table) -> pa.Table:
+def _sum_up(cells: pa.Table) -> pa.Table:
     matrix, names, rows = return_matrix(cells, "symbol_code", "bar", missing=np.nan)
     blocks = np.zeros(len(names), int)
     blocks[rows] = cells["block"].to_numpy()
     wanted = np.triu((blocks[:, None] != blocks) | (cells["low_block"][0] == cells["high_block"][0]), 1)
-    common, correlation = np.zeros(wanted.shape, int), np.full(wanted.shape, np.nan)
+    moments = np.zeros((*wanted.shape, len(_MOMENTS)))
     for a in np.flatnonzero(wanted.any(axis=1)):
         traded = ~np.isnan(matrix[a])
-        common[a, wanted[a]], correlation[a, wanted[a]] = _correlate(matrix[a, traded], matrix[wanted[a]][:, traded])
-    a, b = np.nonzero(common)
-    defined = pa.array(correlation[a, b], from_pandas=True)
-    pairs = {"symbol_a": names.take(a), "symbol_b": names.take(b)}
-    return of_curve(cells, **pairs, common_bars=common[a, b], correlation=defined)
+        moments[a, wanted[a]] = _moments(matrix[a, traded], matrix[wanted[a]][:, traded])
+    a, b = np.nonzero(moments[:, :, 0])
+    return of_curve(cells, symbol_a=names.take(a), symbol_b=names.take(b), **dict(zip(_MOMENTS, moments[a, b].T)))
 
 
-def _correlate(series: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Correlate one series with each row of ``others`` where that is not NaN; also counts those places."""
+def _moments(series: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The ``_MOMENTS`` of one series with each row of ``others``, over the places where that is not NaN."""
     shared = ~np.isnan(others)
     counts = shared.sum(axis=1)
 
-    def centred(values: np.ndarray) -> np.ndarray:
+    def centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Measuring from one of the values first makes equal values exactly zero.
-        shifted = np.where(shared, values - np.take_along_axis(values, shared.argmax(axis=1)[:, None], axis=1), 0)
-        return np.where(shared, shifted - (shifted.sum(axis=1) / counts)[:, None], 0)
+        origin = np.take_along_axis(values, shared.argmax(axis=1)[:, None], axis=1)
+        shifted = np.where(shared, values - origin, 0)
+        mean = shifted.sum(axis=1) / np.maximum(counts, 1)
+        return origin[:, 0] + mean, np.where(shared, shifted - mean[:, None], 0)
 
-    with np.errstate(invalid="ignore", divide="ignore"):
-        x, y = centred(np.broadcast_to(series, others.shape)), centred(others)
-        correlation = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-    return counts, np.where(counts >= MIN_COMMON_BARS, correlation.clip(-1, 1), np.nan)
+    (mean_x, x), (mean_y, y) = centred(np.broadcast_to(series, others.shape)), centred(others)
+    return np.column_stack([counts, mean_x, mean_y, (x * x).sum(axis=1), (y * y).sum(axis=1), (x * y).sum(axis=1)])

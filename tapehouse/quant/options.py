@@ -25,6 +25,11 @@ _TERMS = ("underlying", "expiry_date", "future_symbol", "strike", "option_right"
 _HAS_TERMS = f"{positive('strike')} AND option_right IN ('call', 'put') AND expiry_date IS NOT NULL"
 _MAX_STEPS = 100
 
+# Beyond these points the normal distribution is 0 or 1 in double precision.
+_CDF_STEP, _CDF_TERMS = 1 / 128, 11
+_CDF_POINTS = np.arange(-39, 9, _CDF_STEP)
+_CDF_VALUES = np.array([math.erfc(point / -math.sqrt(2)) / 2 for point in _CDF_POINTS])
+
 
 def assess_options(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
     """Every option trade with its terms, its future's last price and its ``implied_vol``.
@@ -58,10 +63,12 @@ def assess_options(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
     solved = derive(measured, reason=obstacle).withColumn(
         "implied_vol", solve(F.expr("IF(reason IS NULL, time_value, NULL)"), "future_price", "strike", "years")
     )
+    unsolved = first_reason(volatility_too_high="implied_vol IS NULL", not_converged="isnan(implied_vol)")
     return derive(
         solved,
         priceable="has_terms AND years > 0",
-        reason="IF(implied_vol IS NULL, coalesce(reason, 'volatility_too_high'), NULL)",
+        implied_vol="nanvl(implied_vol, NULL)",
+        reason=f"coalesce(reason, {unsolved})",
     ).drop("symbol_type", "has_terms", "time_value")
 
 
@@ -79,7 +86,15 @@ def surface(assessed: DataFrame, bucket_width: float = 0.05) -> DataFrame:
 
 
 def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (x / -math.sqrt(2)).tolist()), float, len(x)) / 2
+    """To full relative precision, also far in the lower tail: the Taylor series around the nearest tabled point."""
+    x = np.clip(np.nan_to_num(x), _CDF_POINTS[0], _CDF_POINTS[-1])
+    nearest = np.rint((x - _CDF_POINTS[0]) / _CDF_STEP).astype(int)
+    point, step = _CDF_POINTS[nearest], x - _CDF_POINTS[nearest]
+    before, term, integral = 0.0, 1.0, 1.0
+    for power in range(1, _CDF_TERMS):
+        before, term = term, -step * (point * term + step * before) / power
+        integral += term / (power + 1)
+    return _CDF_VALUES[nearest] + step * integral * np.exp(-point * point / 2) / math.sqrt(2 * math.pi)
 
 
 def _time_value(deviation: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +109,10 @@ def _time_value(deviation: np.ndarray, lower: np.ndarray, upper: np.ndarray) ->
 
 
 def _solve_batch(time_value: pa.Array, future: pa.Array, strike: pa.Array, years: pa.Array) -> pa.Array:
-    """Newton's method on the log of the time value; a step that leaves the bracket bisects it instead."""
+    """Newton's method on the log of the time value; a step that leaves the bracket bisects it instead.
+
+    Gives null where there is no solution, and NaN where the steps have not settled.
+    """
     target, future, strike, years = (a.to_numpy(zero_copy_only=False) for a in (time_value, future, strike, years))
     lower, upper = np.minimum(future, strike), np.maximum(future, strike)
     with np.errstate(all="ignore"):
@@ -113,4 +131,5 @@ def _solve_batch(time_value: pa.Array, future: pa.Array, strike: pa.Array, years
             inside = (newton >= low[rows]) & (newton <= high[rows]) & (newton > 0)
             deviation[rows] = np.where(inside, newton, (low[rows] + high[rows]) / 2)
             rows = rows[np.abs(deviation[rows] - guess) > 1e-12 * guess]
+        deviation[rows] = np.nan
         return pa.array(deviation / np.sqrt(years), mask=~solvable)

@@ -253,3 +253,9 @@ def test_simulated_risk_has_the_right_distribution_however_it_is_split(spark, da
     assert len(set(draws)) == len(draws)
     with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         assert_same_rows(analytics.monte_carlo_price_risk(spark, data_dir), risks)
+
+
+def test_the_normal_distribution_is_exact_far_into_its_tail():
+    points = np.linspace(-30, 10, 4001)
+    expected = [math.erfc(-point / math.sqrt(2)) / 2 for point in points]
+    assert np.allclose(options._normal_cdf(points), expected, rtol=1e-12, atol=0)
