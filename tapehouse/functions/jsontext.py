@@ -12,10 +12,12 @@ def parse_object(text: str, shape: str) -> str:
     """Parse text that is exactly one JSON object into ``shape``, a struct or map type; else null.
 
     ``from_json`` alone ignores whatever follows the first value. Reading the text as the first
-    of two array elements makes it account for every character.
+    of two array elements makes it account for every character, unless the text closes that array
+    itself. Then the array is as long without the second element, which gives it away.
     """
     pair = f"from_json('[' || {text} || ',null]', 'array<{shape}>', {_STRICT})"
-    return f"transform(array({pair}), pair -> IF(size(pair) = 2, get(pair, 0), NULL))[0]"
+    is_whole = f"(NOT contains({text}, ']') OR json_array_length('[' || {text} || ']') = 1)"
+    return f"transform(array({pair}), pair -> IF(size(pair) = 2 AND {is_whole}, get(pair, 0), NULL))[0]"
 
 
 def text_of(variant: str) -> str:

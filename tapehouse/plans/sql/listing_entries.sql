@@ -10,8 +10,8 @@ WITH bodies AS (
     SELECT listing_id, root, is_latest, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM arrays
 )
 SELECT listing_id, root, is_latest, place,
-       if(regexp_full_match(entry ->> 'conid', '[+-]?[0-9]+'), try_cast(entry ->> 'conid' AS BIGINT), NULL) AS conid,
+       if(json_type(entry -> 'conid') IN ('BIGINT', 'UBIGINT'), try_cast(entry ->> 'conid' AS BIGINT), NULL) AS conid,
        entry ->> 'expirationDate' AS expiry,
-       conid IS NOT NULL AND regexp_full_match(expiry, '[0-9]{8}') AS is_contract,
+       conid IS NOT NULL AND regexp_full_match((entry -> 'expirationDate')::VARCHAR, '[0-9]{8}') AS is_contract,
        concat(root, split('FGHJKMNQUVXZ', '')[try_cast(expiry[5:6] AS INT)], expiry[3:4]) AS symbol_code
 FROM entries

@@ -97,7 +97,8 @@ def test_only_real_iso_times_parse(spark):
 def test_only_one_whole_json_object_parses(spark):
     # Deliberately broken JSON, made up for the test.
     refused = ['{"a":"b"}x', '{"a":"b"},{}', '{"a":"b"}]', '[{"a":"b"}]', "{'a':'b'}", '{"a":"b"', "null", "", None]
-    accepted = {' {"a":"b"} ': {"a": "b"}, "{}": {"a": None}}
+    refused += ['{"a":"b"},null] junk', '{"a":"b"},null]']
+    accepted = {' {"a":"b"} ': {"a": "b"}, "{}": {"a": None}, '{"a":"]","c":[null]}': {"a": "]"}}
     check(spark, jsontext.parse_object("x", "struct<a: string>"), accepted | dict.fromkeys(refused))
 
 
