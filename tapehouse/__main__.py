@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from tapehouse.categories import TICKS
 from tapehouse.operators.dimensions import UNIT_SECONDS
@@ -22,8 +24,13 @@ def interval(text: str) -> tuple[int, str]:
     return int(value), unit
 
 
+def json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 # How a job's parameter is read from the command line, by its annotation. All others are text.
 _OPTION_TYPES = {
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "Sequence[str]": {"nargs": "+"},
@@ -54,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--start", default="earliest", help="earliest, latest or a position, for a new target")
     ingest.add_argument("--interval", default="1 second", help="time between batches; empty to drain and stop")
     ingest.add_argument("--mirror", metavar="CATALOG.DATABASE", help="also append to the topics' tables there")
+    ingest.add_argument("--schemas", type=json_file, help="JSON file with, per topic, its Avro schemas by id")
     ingest.set_defaults(job=None)
     for name, job in jobs().items():
         _add_job(commands, name, job)
@@ -69,8 +77,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows = options.pop("show")
         job(spark, **options).show(rows, truncate=False)
     else:
-        _, query = ingest_topics(spark, **options)
+        ingest, query = ingest_topics(spark, **options)
         query.awaitTermination()
+        for topic in options["topics"]:
+            ingest.check_not_empty(topic, strict=True)
 
 
 if __name__ == "__main__":

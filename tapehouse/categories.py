@@ -45,6 +45,7 @@ class Category:
         identity: the fields that the identity is a hash of, in hashing order.
         unique_key: the key that the data model declares, beside the source.
         wire_versions: (schema id, number of leading fields) of each version on the wire, oldest first.
+        given_writers: the fields by schema id, where those are an input that replaces ``wire_versions``.
     """
 
     topic: str
@@ -60,6 +61,12 @@ class Category:
     identity: tuple[str, ...]
     unique_key: tuple[str, ...]
     wire_versions: tuple[tuple[int, int], ...]
+    given_writers: dict[int, list[StructField]] | None = None
+
+    @property
+    def writers(self) -> dict[int, list[StructField]]:
+        """The fields that a record has on the wire, by its schema id."""
+        return self.given_writers or {number: self.schema.fields[:count] for number, count in self.wire_versions}
 
     @property
     def columns(self) -> list[str]:

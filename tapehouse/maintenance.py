@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tapehouse.categories import TICKS
 from tapehouse.functions.clock import instant, utc_date
 from tapehouse.functions.sqltext import literal, one_of
-from tapehouse.operators.rows import current_versions, project, stack
+from tapehouse.operators.rows import aggregate, current_versions, derive, first_by, last_by, project, stack
 from tapehouse.sources.table import Load, Table
 
 
@@ -25,16 +25,34 @@ def insert_missing(table: Table, events: DataFrame) -> None:
     table.append(project(missing, *events.columns))
 
 
+def add_new_deliveries(table: Table, rows: DataFrame) -> None:
+    """Append rows until the table has each id, which is their first column, as often as ``rows`` have it."""
+    stored, id_column = table.read_before(), rows.columns[0]
+    if stored is not None:
+        delivered = first_by(rows, [id_column], [id_column], delivered="count(*)")
+        counted = delivered.join(aggregate(stored, [id_column], held="count(*)"), id_column, "left").fillna({"held": 0})
+        missing = derive(counted.where("delivered > held"), copy="explode(sequence(held + 1, delivered))")
+        rows = project(missing, *rows.columns)
+    table.append(rows)
+
+
 def merge_versions(table: Table, versions: DataFrame, keys: Sequence[str]) -> None:
     """Insert new members and update the known ones, unless the stored version is the newer."""
     table.replace(current_versions(stack([versions, table.read_before()]), keys))
 
 
+def merge_by_key(table: Table, rows: DataFrame, key: Sequence[str], newest: str) -> None:
+    """Keep each key's row with the highest ``newest``, in a table whose key decides the partition."""
+    held = table.read_partitions(table.partitions_of(rows)).drop(*table.layout.partitions) if table.exists() else None
+    table.replace_partitions(last_by(stack([rows, held]), key, [newest]))
+
+
 def expire(table: Table, date_column: str, time: str, oldest: str | datetime) -> None:
     """Take the rows whose ``time`` is before ``oldest`` out of a table that is stored by its date.
 
     Earlier dates are dropped without being read and later ones are left alone. Only the date of
-    ``oldest`` itself may have to be rewritten.
+    ``oldest`` itself may have to be rewritten. Expired files are removed if this run wrote them;
+    those of earlier runs leave the table and are listed by ``Table.unused_folders``.
     """
     oldest, partitions, rows = instant(oldest), _dates(table), table.read()
     dropped = {partition for day, partition in partitions.items() if day < oldest.date()}

@@ -20,9 +20,10 @@ from tapehouse.functions.numbers import parse_size
 from tapehouse.functions.sqltext import first_reason, listed
 from tapehouse.operators import book_steps
 from tapehouse.operators.book_steps import CLEAR, DELETE, INSERT, LEVELS, SKIP, UPDATE
-from tapehouse.operators.feed_gate import FEED, GATE_COLUMNS, feed_order, gate
+from tapehouse.operators.feed_gate import FEED, GATE_COLUMNS, closing_states, feed_order, gate, resumed
 from tapehouse.operators.ordered import SLICE, OrderedGroups
-from tapehouse.operators.rows import as_events, delivered_once, derive, last_by, lookup, project, stack
+from tapehouse.operators.rows import as_events, delivered_once, derive, project, stack
+from tapehouse.runtime import settle
 
 OPERATION_COLUMNS = ("received_at", "operation", "side", "book_position", "price", "size")
 
@@ -62,20 +63,17 @@ def replay(events: DataFrame, *keep: str, depth: int = BOOK_DEPTH, opening: Data
     """
     events = project(events.where("leg = 'depth'"), *GATE_COLUMNS, *OPERATION_COLUMNS, *keep)
     feeds = feed_order(events)
-    events = derive(events, book=f"CAST(NULL AS {LEVELS})")
-    if opening is not None:
-        marked = lookup(events, project(opening, *FEED, seen_until="event_id"), FEED, "left")
-        events = stack([marked.where("seen_until IS NULL OR event_id > seen_until").drop("seen_until"), opening])
-
+    events = resumed(derive(events, book=f"CAST(NULL AS {LEVELS})"), opening)
     steps = _as_steps(feeds.sliced(gate(events, feeds)), depth)
     if feeds.cuts:
+        steps = settle(steps)
         steps = stack([steps, _opening_steps(steps, feeds, depth)])
     return _applied(steps, feeds, depth)
 
 
 def changed_levels(replayed: DataFrame, *keep: str) -> DataFrame:
     """One row per emitted level. Levels count from 0, and an empty one is all zeros."""
-    columns = ["event_id", "symbol_code", "side", "book_position", *keep]
+    columns = dict.fromkeys(["event_id", "symbol_code", "side", "book_position", *keep])
     levels = project(replayed, *columns, "posexplode(levels) AS (deeper, written)")
     return project(levels, "event_id", "book_position + deeper AS level", "symbol_code", "side", "written.*", *keep)
 
@@ -87,8 +85,7 @@ def refused_operations(replayed: DataFrame) -> DataFrame:
 
 def closing_books(replayed: DataFrame) -> DataFrame:
     """Each symbol's state after its last event, as a control event that carries the ``book``."""
-    states = project(derive(replayed.where("book IS NOT NULL"), kind="'control'"), *GATE_COLUMNS, "book")
-    return last_by(states, FEED, ["event_id"])
+    return closing_states(replayed.where("book IS NOT NULL"), "book")
 
 
 def book_rows(replayed: DataFrame, component: str, depth: int = BOOK_DEPTH) -> DataFrame:

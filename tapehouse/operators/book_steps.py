@@ -49,10 +49,12 @@ class _Book:
         return np.array(self._sides[ASK] + self._sides[BID])
 
     def apply(self, steps: pa.RecordBatch) -> np.ndarray:
-        """Take the next steps; returns, per step, the slots of its side right after it."""
+        """Take the next steps; returns, per step that is not skipped, the slots of its side right after it."""
         trace: list[int] = []
-        moves = zip(*[column.tolist() for column in _moves(steps)], strict=True)
-        for entry, (action, side, position) in enumerate(moves, self._entry + 1):
+        moves = _moves(steps)
+        taken = np.flatnonzero(moves[0] != SKIP)
+        columns = [taken + self._entry + 1, *[column[taken] for column in moves]]
+        for entry, action, side, position in zip(*[column.tolist() for column in columns], strict=True):
             if action == CLEAR:
                 self._sides = [[self._empty] * self._depth for _ in self._sides]
             slots = self._sides[side == BID]
@@ -64,7 +66,9 @@ class _Book:
                 slots[position:] = [*slots[position + 1 :], self._empty]
             trace += slots
         self._entry += len(steps)
-        return np.array(trace).reshape(-1, self._depth)
+        traced = np.full((len(steps), self._depth), self._empty)
+        traced[taken] = np.fromiter(trace, int, len(trace)).reshape(-1, self._depth)
+        return traced
 
     def levels(self, entries: np.ndarray, counts: np.ndarray) -> pa.Array:
         return _level_lists([values[entries] for values in self.pool.values()], counts)

@@ -80,7 +80,7 @@ def with_surrogate_keys(members: DataFrame, dimension: Dimension, known: DataFra
         return members
     kept, new, highest = None, members, 0
     if known is not None:
-        keys = project(known, key, *natural)
+        keys = project(known, key, *natural).distinct()
         highest = aggregate(keys, [], highest=f"max({key})").first().highest or 0
         kept, new = lookup(members, keys, natural), lookup(members, keys, natural, "left_anti")
     added = project(numbered(new, natural, "place"), f"int(place + {highest + 1}) AS {key}", *members.columns)

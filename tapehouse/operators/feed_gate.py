@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tapehouse.functions.sqltext import first_reason
 from tapehouse.operators.ordered import OrderedGroups
-from tapehouse.operators.rows import delivered_once, derive, project
+from tapehouse.operators.rows import delivered_once, derive, last_by, lookup, project, stack
 from tapehouse.runtime import settle
 
 FEED = ("symbol_code", "leg")
@@ -40,6 +40,19 @@ def gate(events: DataFrame, feeds: OrderedGroups) -> DataFrame:
     return derive(in_force, outcome=f"IF(kind = 'data', {outcome}, NULL)").drop("control")
 
 
+def resumed(events: DataFrame, states: DataFrame | None) -> DataFrame:
+    """The events that come after their feed's state, led by those ``states``. Earlier ids are redeliveries."""
+    if states is None:
+        return events
+    marked = lookup(events, project(states, *FEED, seen_until="event_id"), FEED, "left")
+    return stack([marked.where("seen_until IS NULL OR event_id > seen_until").drop("seen_until"), states])
+
+
+def closing_states(gated: DataFrame, *keep: str) -> DataFrame:
+    """Each feed's state after its last event, as a control event with the columns ``keep``."""
+    return last_by(project(derive(gated, kind="'control'"), *GATE_COLUMNS, *keep), FEED, ["event_id"])
+
+
 def reset_epochs(events: DataFrame) -> DataFrame:
     """Every data event with its outcome and its ``epoch``: the resets of its feed so far."""
     feeds = feed_order(events)

@@ -125,11 +125,11 @@ def assess_quotes(carried: DataFrame, symbols: DataFrame) -> DataFrame:
     return derive(assessed, frame="nvl2(reason, frame, NULL)").drop("millis", "readable")
 
 
-def ticks_of(assessed: DataFrame, exchange: str = WEB_EXCHANGE) -> DataFrame:
-    """A tick category row, with its ``frame_id``, for every complete quote."""
+def ticks_of(assessed: DataFrame, *keep: str, exchange: str = WEB_EXCHANGE) -> DataFrame:
+    """A tick category row, with its ``frame_id`` and the columns ``keep``, for every complete quote."""
     complete = derive(assessed.where("reason IS NULL"), ingestion_time="received_at")
     constants = {"exchange_code": exchange, "open_interest_unit": OPEN_INTEREST_UNIT, **BROKER_CONSTANTS}
-    return as_events(complete, TICKS, "frame_id", **constants)
+    return as_events(complete, TICKS, "frame_id", *keep, **constants)
 
 
 def dropped_frames(assessed: DataFrame) -> DataFrame:

@@ -11,18 +11,21 @@ from tapehouse.functions.jsontext import integer_of, lower_case_escapes, parse_o
 from tapehouse.functions.numbers import finite, parse_size
 from tapehouse.functions.sqltext import first_reason, listed, literal, record
 from tapehouse.operators.book_replay import changed_levels
-from tapehouse.operators.feed_gate import GATE_COLUMNS, feed_order, gate
+from tapehouse.operators.feed_gate import GATE_COLUMNS, feed_order, gate, resumed
 from tapehouse.operators.rows import as_events, delivered_once, derive, evaluate_once, project
 
 TRADE_TOPIC = "ticklast"
 DEPTH_TOPIC = "l2-data"
 SOCKET_CONNECTOR = "socket_connector"
 
+# Which event a message is from, and which of that event's messages it is.
+ORIGIN = ("event_id", "message_no")
+
 # The event columns that a replay has to keep for its depth messages.
 DEPTH_MESSAGE_COLUMNS = (SOURCE, "req_id", "market_maker", "is_smart_depth")
 
 
-def _messages(rows: DataFrame, record_id: str, kind: str, **fields: str) -> DataFrame:
+def _messages(rows: DataFrame, record_id: str, message_no: str, kind: str, **fields: str) -> DataFrame:
     message = to_object(
         type=literal(kind),
         trading_symbol="symbol_code",
@@ -31,17 +34,24 @@ def _messages(rows: DataFrame, record_id: str, kind: str, **fields: str) -> Data
         req_id="req_id",
         **fields,
     )
-    keyed = project(rows, record_id=record_id, appended_at="received_at", record_key="symbol_code", json=message)
+    address = {"record_id": record_id, "appended_at": "received_at", "record_key": "symbol_code"}
+    keyed = project(rows, "event_id", message_no=message_no, **address, json=message)
     return derive(keyed, record_value=lower_case_escapes("json")).drop("json")
 
 
-def trade_messages(events: DataFrame) -> DataFrame:
-    """A message, keyed by symbol, for each trade with a finite price that passes the feed gate."""
+def gated_trades(events: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """The trade leg's events with their outcome at the feed gate, going on from the ``opening`` states."""
     fields = [SOURCE, "received_at", "req_id", "tick_type", "trade_time", "price", "size", "attrib"]
     trades = project(events.where("leg = 'trade'"), *GATE_COLUMNS, *fields, "exchange_code", "special_conditions")
+    return gate(resumed(trades, opening), feed_order(trades))
+
+
+def trade_messages(gated: DataFrame) -> DataFrame:
+    """A message, keyed by symbol, for each trade with a finite price that has passed the feed gate."""
     return _messages(
-        gate(trades, feed_order(trades)).where(f"outcome = 'passed' AND {finite('price')}"),
+        gated.where(f"outcome = 'passed' AND {finite('price')}"),
         "event_id",
+        "0",
         "tickLast",
         tick_type="tick_type",
         ib_time="trade_time",
@@ -60,8 +70,9 @@ def depth_messages(replayed: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     # Ids follow the events and levels, unless an event's id leaves no room for that in 64 bits.
     record_id = f"coalesce(try_add(try_multiply(event_id, {depth}), level), xxhash64(event_id, level))"
     return _messages(
-        changed_levels(replayed, "received_at", *DEPTH_MESSAGE_COLUMNS),
+        changed_levels(replayed, "received_at", "book_position", *DEPTH_MESSAGE_COLUMNS),
         record_id,
+        "level - book_position",
         "l2",
         position="level",
         market_maker="coalesce(market_maker, '')",

@@ -16,6 +16,7 @@ from tapehouse.operators.rows import aggregate, as_events, derive, evaluate_once
 from tapehouse.runtime import spread
 
 FILE_COLUMNS = ("file_id", SOURCE, "file_path", "fetched_at")
+FIGURE = (*ECONOMIC_DATA.unique_key, SOURCE)
 MACRO_LOADER = "macro_file_loader"
 
 _BRONZE_COLUMNS = (*FILE_COLUMNS, "record_no", "header", "surplus_cells")
@@ -122,7 +123,7 @@ def assess_figures(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def current_figures(assessed: DataFrame) -> DataFrame:
     """The usable figures as category rows with their ``file_id``; later files correct earlier ones."""
-    key, order = [*ECONOMIC_DATA.unique_key, SOURCE], ["file_id", "record_no", "column_no"]
+    order = ["file_id", "record_no", "column_no"]
     columns = ["publisher_code", "release_field_value", "release_field_value_unit", "fetched_at AS ingestion_time"]
-    newest = last_by(project(assessed.where("reason IS NULL"), *key, *order, *columns), key, order)
+    newest = last_by(project(assessed.where("reason IS NULL"), *FIGURE, *order, *columns), FIGURE, order)
     return as_events(newest, ECONOMIC_DATA, "file_id", component_instance_name=MACRO_LOADER)

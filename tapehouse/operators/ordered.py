@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tapehouse.functions.sqltext import listed, literal, one_of, ordering, over, record
+from tapehouse.functions.sqltext import array_of, listed, literal, one_of, ordering, over, record
 from tapehouse.operators.rows import aggregate, derive, evaluate_once, lookup, project, stack
 from tapehouse.runtime import MAX_SLICE_ROWS, MIN_SLICE_ROWS, is_small, settle
 
@@ -178,6 +178,21 @@ def _even_sizes(spark: SparkSession, row_count: int) -> tuple[int, int]:
     return min(max(share, least), most), min(max(share // _SLICES_PER_PARTITION, least), most)
 
 
+def id_cuts(rows: DataFrame, id_column: str, pieces: int) -> list[int]:
+    """The last id of all but the last of about equally large ``pieces``; fewer if there are too few ids."""
+    if pieces <= 1:
+        return []
+    fractions = array_of(number / pieces for number in range(1, pieces))
+    return sorted(set(rows.selectExpr(f"approx_percentile({id_column}, {fractions})").first()[0] or []))
+
+
+def id_ranges(rows: DataFrame, id_column: str, pieces: int) -> list[str]:
+    """Conditions for the pieces of ``id_cuts``, in order."""
+    cuts = id_cuts(rows, id_column, pieces)
+    lower, upper = ([f"{id_column} {comparison} {cut}L" for cut in cuts] for comparison in (">", "<="))
+    return [" AND ".join(bounds) for bounds in zip(["true", *lower], [*upper, "true"], strict=True)]
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number rows from 0 in ``order``, within each key or over the whole table.
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +86,11 @@ def current_versions(versions: DataFrame, keys: Sequence[str], *columns: str) ->
     return last_by(project(versions, *keys, *order, *columns), keys, order).drop(*order)
 
 
+def newest_revisions(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The rule of a table whose rows are corrected by appending them again with a higher ``revision``."""
+    return partial(last_by, keys=key, order=["revision"])
+
+
 def lookup(facts: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, of which one key may hold a large share, to a table of any size.
 

@@ -32,6 +32,15 @@ def _moves(assignment: DataFrame, worker_after: str) -> DataFrame:
     return derive(moves, moved="worker_before != worker_after")
 
 
+def _handover(counts: dict[str, int], from_end: str) -> tuple[str, int]:
+    """How many symbols a joiner is handed before the one ``from_end`` of its worker's, and how many it is due."""
+    donors = sorted(counts, key=lambda worker: -counts[worker])
+    # Only the turns of workers that still have a symbol count, which matters if the loads are uneven.
+    turn = f"array_position({array_of(donors)}, worker)"
+    given = [f"least({counts[donor]}, {from_end} + IF({n} < {turn}, 1, 0))" for n, donor in enumerate(donors, 1)]
+    return " + ".join(given), sum(counts.values()) // (len(counts) + 1)
+
+
 def round_robin(symbols: DataFrame, workers: Sequence[str]) -> DataFrame:
     """Deal the symbols out in order of expiry, so that the busy front months are spread too."""
     expiries = aggregate(symbols, ["symbol_code"], undated="min(expiry_date) IS NULL", expiry="min(expiry_date)")
@@ -51,18 +60,32 @@ def after_loss(assignment: DataFrame, workers: Sequence[str], lost: str) -> Data
 def after_join(assignment: DataFrame, workers: Sequence[str], joining: str) -> DataFrame:
     """Give ``joining`` an even share: the workers, most loaded first, take turns to give up their last symbol."""
     assignment = settle(assignment)
-    counts = _symbol_counts(assignment, workers)
-    donors = sorted(workers, key=lambda worker: -counts[worker])
-    share = sum(counts.values()) // (len(workers) + 1)
+    given_before, share = _handover(_symbol_counts(assignment, workers), "place")
     queued = numbered(derive(assignment, last_first="-symbol_index"), ["last_first"], "place", keys=["worker"])
-    # Only the turns of workers that still have a symbol count, which matters if the loads are uneven.
-    turn = f"array_position({array_of(donors)}, worker)"
-    given_before = " + ".join(
-        f"least({counts[donor]}, place + IF({number} < {turn}, 1, 0))" for number, donor in enumerate(donors, 1)
-    )
     return _moves(queued, f"IF({given_before} < {share}, {literal(joining)}, worker)")
 
 
+def lists_after_leave(lists: DataFrame, others: Sequence[str], leaving: str) -> DataFrame:
+    """In the workers' ordered lists, by ``place``: deal the leaver's onto the ends of the others, shortest first."""
+    counts = _symbol_counts(lists, others)
+    heirs = sorted(others, key=counts.get)
+    heir, length = _in_turn(heirs, "place"), _in_turn([counts[heir] for heir in heirs], "place")
+    return _relisted(lists, f"worker = {literal(leaving)}", heir, f"{length} + place DIV {len(heirs)}")
+
+
+def lists_after_join(lists: DataFrame, others: Sequence[str], joining: str) -> DataFrame:
+    """In the workers' ordered lists: the others, longest first, take turns to hand the joiner their last symbol."""
+    counts = _symbol_counts(lists, others)
+    length = f"map_from_arrays({array_of(counts)}, {array_of(counts.values())})[worker]"
+    turn, share = _handover(counts, f"({length} - 1 - place)")
+    return _relisted(lists, f"{turn} < {share}", literal(joining), turn)
+
+
+def _relisted(lists: DataFrame, moved: str, worker: str, place: str) -> DataFrame:
+    marked = project(lists, "symbol_code", "worker", "place", moved=moved)
+    return derive(marked, worker=f"IF(moved, {worker}, worker)", place=f"IF(moved, {place}, place)")
+
+
 def rendezvous(symbols: DataFrame, workers: Sequence[str]) -> DataFrame:
     """Each symbol with its ``ranking`` of the workers, by a hash of the two names alone.
 

@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.categories import BASE_CATEGORIES, CATEGORIES, ECONOMIC_DATA, INSTRUMENT, RELEASE, TICKS, Category
+from tapehouse.functions.clock import instant
 from tapehouse.functions.sqltext import literal, one_of
 from tapehouse.operators import audits, books
 from tapehouse.operators.rows import project, stack
 from tapehouse.operators.screening import Glossary, screen_events
+from tapehouse.runtime import job_folder
 from tapehouse.sources.inputs import read
 from tapehouse.sources.table import output_table
+from tapehouse.store import RealtimeStore
 
 STATUS_FIELDS = ("exchange_code", "symbol_type", "price_unit", "size_unit", "open_interest_unit")
 
@@ -102,3 +105,18 @@ def decode_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_book_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every moment at which a side of a stored book was out of price order or had a hole."""
     return books.faulty_sides(read(spark, data_dir, "book_levels"))
+
+
+def check_derived_references(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str = "2025-03-03", store: str | None = None
+) -> DataFrame:
+    """Find the rows of the store's derived tables that no tick from ``since`` on backs, as after retention.
+
+    The derived tables are first built from the whole input. With ``store``, the folder of an
+    existing store, its own tables are checked as they are.
+    """
+    ticks = read(spark, [store, data_dir] if store else data_dir, "ticks")
+    checked = RealtimeStore(spark, store or job_folder(spark, out_dir, "derived_tables"))
+    if not store:
+        checked.rebuild(ticks, read(spark, data_dir, "book_levels"), read(spark, data_dir, "indicators"))
+    return checked.orphans(ticks.where(f"tick_time >= {literal(instant(since))}"))

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.functions.sqltext import literal
 from tapehouse.operators import sharding
 from tapehouse.operators.rows import derive, project
+from tapehouse.roster import Roster
+from tapehouse.runtime import job_folder
 from tapehouse.sources.inputs import read
 from tapehouse.sources.table import Layout, output_table
 from tapehouse.sources.topics import TOPIC_PARTITIONS
 
 WORKERS = ("pod-0", "pod-1", "pod-2", "pod-3", "pod-4")
+CHANGES = ("leave:pod-2", "leave:pod-0", "join:pod-2", "leave:pod-4", "join:pod-0", "join:pod-4")
 
 
 def _assignment(spark: SparkSession, data_dir: str, workers: Sequence[str]) -> DataFrame:
@@ -55,6 +58,19 @@ def rebalance_on_join(
     return sharding.after_join(_assignment(spark, data_dir, workers), workers, joining)
 
 
+def replay_worker_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    workers: Sequence[str] = WORKERS,
+    changes: Sequence[str] = CHANGES,
+) -> DataFrame:
+    """Carry the stored assignment through workers leaving and joining, and show every step's lists and moves."""
+    roster = Roster(spark, job_folder(spark, out_dir, "roster"))
+    roster.start(read(spark, data_dir, "derivative_symbols"), workers).apply(changes)
+    return project(roster.assignments.read(), "step", "symbol_code", "worker", "place", "moved")
+
+
 def assign_rendezvous(
     spark: SparkSession, data_dir: str, workers: Sequence[str] = WORKERS, lost: str = WORKERS[2]
 ) -> DataFrame:

@@ -8,14 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.categories import BASE_CATEGORIES, BOOK_LEVEL, INSTRUMENT, TICKS
 from tapehouse.functions.clock import HOUR, MINUTE
-from tapehouse.functions.numbers import truncated
 from tapehouse.operators import books, indicators, trades
 from tapehouse.operators.bars import BAR_TIMES, OHLCV, OPEN_INTEREST, bars, roll_up
 from tapehouse.operators.rows import delivered_once, project, stack
+from tapehouse.runtime import job_folder
 from tapehouse.sources.inputs import read
 from tapehouse.sources.table import BAR_LAYOUT, output_table, store_layout
+from tapehouse.store import RealtimeStore
+from tapehouse.streaming.replay import replay
 
-_WHOLE_QUOTE = ("price", "price_unit", f"{truncated('size')} AS size", "size_unit")
+
+def serve_realtime_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = "2025-03-06 15:00",
+    end: str = "2025-03-06 16:00",
+    loads: int = 2,
+    poll_seconds: float = 0,
+) -> DataFrame:
+    """Ingest the buffer into the store, keep its derived tables current, and show what it holds per instrument.
+
+    Afterwards ``spark.sql`` knows the tables by name, and the store's folder is a data folder for other jobs.
+    """
+    store = RealtimeStore(spark, job_folder(spark, out_dir, "realtime_store"))
+    replay(store, data_dir, "buffer_records", loads=loads, poll_seconds=poll_seconds)
+    return store.overview(start, end).drop("book_rows")
 
 
 def _second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +57,7 @@ def rollup_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def market_trades_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the latest trade of every source and symbol."""
-    usable = trades.finite_trades(read(spark, data_dir, "ticks"), "ingestion_time", "price_unit", "size_unit")
-    latest = trades.latest_trades(usable.drop("event_ref"))
-    return project(latest, *INSTRUMENT, "ingestion_time", "tick_time", *_WHOLE_QUOTE)
+    return trades.trade_board(read(spark, data_dir, "ticks")).drop("arrival_id")
 
 
 def latest_n_ticks(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -69,10 +85,7 @@ def changed_only_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the latest state of every order-book level, emptied ones included."""
-    columns = ["ingestion_time", "price_unit", "size_unit", *OPEN_INTEREST]
-    latest = books.latest_levels(books.usable_levels(read(spark, data_dir, "book_levels"), *columns).drop("event_ref"))
-    place = ["side", "bigint(level) AS level", "bigint(max_level) AS max_level"]
-    return project(latest, *INSTRUMENT, *place, "ingestion_time", "l2_time", *_WHOLE_QUOTE, *OPEN_INTEREST)
+    return books.level_board(read(spark, data_dir, "book_levels")).drop("arrival_id")
 
 
 def book_snapshot_at(spark: SparkSession, data_dir: str, moment: str = "2025-03-03 15:30") -> DataFrame:

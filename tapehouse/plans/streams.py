@@ -1,4 +1,8 @@
-"""The continuous jobs, run over stored raw tables until those are drained."""
+"""The continuous jobs, run over stored raw tables until those are drained.
+
+With ``poll_seconds`` a job keeps running, and looks for new files that often. ``copy_horizon``, such
+as ``"1 hour"``, bounds the state of a job that drops copies; see ``EventJob``.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +10,36 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.categories import BOOK_DEPTH, BOOK_LEVEL, CATEGORIES, INSTRUMENT, SOURCE, TICKS
+from tapehouse.categories import BOOK_DEPTH, BOOK_LEVEL, CATEGORIES, INDICATORS, INSTRUMENT, SOURCE, TICKS
 from tapehouse.functions.clock import HOUR
 from tapehouse.functions.sqltext import literal
 from tapehouse.operators.bars import BAR_TIMES, OHLCV, OPEN_INTEREST
+from tapehouse.operators.legacy import ORIGIN
 from tapehouse.operators.listings import symbols_by_conid
 from tapehouse.operators.rows import aggregate, derive, project, stack
 from tapehouse.operators.trades import STORED_TICK
 from tapehouse.runtime import concurrently, job_folder
 from tapehouse.sources.inputs import follow, read, table_path
+from tapehouse.sources.topics import IN_HEX
 from tapehouse.streaming import views
 from tapehouse.streaming.alerts import FeedTimeouts
-from tapehouse.streaming.connectors import BookKeeper, TickNormalizer
+from tapehouse.streaming.connectors import BookKeeper, SocketPublisher, TickNormalizer, TickPublisher
 from tapehouse.streaming.features import FeatureRefresh
 from tapehouse.streaming.ingest import Backup, FrameArchive, ingest_topics
 from tapehouse.streaming.replay import replay
 
 
 def ingest_tick_topic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str | int = "earliest"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str | int = "earliest", strict: bool = False
 ) -> DataFrame:
-    """Decode the buffer's tick topic into the store's tick table, with every record once."""
+    """Decode the buffer's tick topic into the store's tick table, with every record once.
+
+    With ``strict``, a table that ends up empty is an error even if the topic had no records.
+    """
     buffer, target = table_path(data_dir, "buffer_records"), job_folder(spark, out_dir, "tick_ingest")
     job, query = ingest_topics(spark, buffer, [TICKS.topic], target, start, interval=None)
     query.awaitTermination()
-    job.check_not_empty(TICKS.topic)
+    job.check_not_empty(TICKS.topic, strict)
     return project(job.tables[TICKS.topic].read(), "record_id", *TICKS.columns)
 
 
@@ -85,46 +94,116 @@ def archive_buffer_and_store(spark: SparkSession, data_dir: str, out_dir: str |
     return stack(concurrently(spark, partial(back_up, *buffer), partial(back_up, *store)))
 
 
-def stream_normalize_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_normalize_ticks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: float = 0
+) -> DataFrame:
     """Complete quote frames into ticks as they arrive, carrying each contract's fields across batches."""
     symbols = symbols_by_conid(read(spark, data_dir, "contract_listings"))
     job = TickNormalizer(spark, job_folder(spark, out_dir, "tick_normalizer"), symbols)
-    return replay(job, data_dir, "raw_frames").ticks.read().drop(TICKS.date)
+    return replay(job, data_dir, "raw_frames", poll_seconds=poll_seconds).ticks.read().drop(TICKS.date)
+
+
+def stream_publish_ticks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: float = 0
+) -> DataFrame:
+    """Run the web connector: complete quote frames into ticks, publish them, and show the topic in hex.
+
+    The job's folder is then a data folder whose ``buffer_records`` can be ingested.
+    """
+    symbols = symbols_by_conid(read(spark, data_dir, "contract_listings"))
+    job = TickPublisher(spark, job_folder(spark, out_dir, "tick_publisher"), symbols)
+    replay(job, data_dir, "raw_frames", poll_seconds=poll_seconds)
+    return project(job.buffer.read(), "record_id AS frame_id", "topic", "partition_no", **IN_HEX)
 
 
 def stream_replay_order_book(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = BOOK_DEPTH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = BOOK_DEPTH, poll_seconds: float = 0
 ) -> DataFrame:
     """Keep order books current from a stream of operations, and emit every changed level."""
     job = BookKeeper(spark, job_folder(spark, out_dir, "book_keeper"), depth)
-    return replay(job, data_dir, "socket_events").changes.read().drop("received_at", "received_date")
+    replay(job, data_dir, "socket_events", poll_seconds=poll_seconds)
+    return job.changes.read().drop("received_at", "received_date")
 
 
-def stream_dedup_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_publish_socket_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = BOOK_DEPTH, poll_seconds: float = 0
+) -> DataFrame:
+    """Run the socket connector: gate its callbacks, keep its books, and publish trades and changed levels as JSON.
+
+    The job's folder is then a data folder whose ``buffer_records`` hold both topics.
+    """
+    job = SocketPublisher(spark, job_folder(spark, out_dir, "socket_publisher"), depth)
+    records = replay(job, data_dir, "socket_events", poll_seconds=poll_seconds).buffer.read()
+    return project(records, *ORIGIN, "topic", record_key="string(record_key)", message="string(record_value)")
+
+
+def stream_dedup_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    copy_horizon: str | None = None,
+    poll_seconds: float = 0,
+) -> DataFrame:
     """Store each tick event once, whatever redeliveries and replica copies the stream brings."""
-    job = views.DistinctTicks(spark, job_folder(spark, out_dir, "distinct_ticks"))
-    return project(replay(job, data_dir, "ticks").ticks.read(), *STORED_TICK)
+    job = views.DistinctTicks(spark, job_folder(spark, out_dir, "distinct_ticks"), copy_horizon)
+    return project(replay(job, data_dir, "ticks", poll_seconds=poll_seconds).ticks.read(), *STORED_TICK)
 
 
-def stream_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_bars(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    copy_horizon: str | None = None,
+    poll_seconds: float = 0,
+) -> DataFrame:
     """Keep second, minute and hour bars current as ticks arrive, however late."""
-    job = replay(views.LiveBars(spark, job_folder(spark, out_dir, "live_bars")), data_dir, "ticks")
+    job = views.LiveBars(spark, job_folder(spark, out_dir, "live_bars"), copy_horizon=copy_horizon)
+    replay(job, data_dir, "ticks", poll_seconds=poll_seconds)
     return project(job.bars.read(), *INSTRUMENT, "duration_seconds", *BAR_TIMES, *OHLCV, *OPEN_INTEREST)
 
 
-def stream_buffer_to_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_buffer_to_bars(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    copy_horizon: str | None = None,
+    poll_seconds: float = 0,
+) -> DataFrame:
     """Run the streaming lane end to end: decode the buffer's ticks, drop copies, keep minute bars."""
-    job = replay(views.BufferToBars(spark, job_folder(spark, out_dir, "buffer_to_bars")), data_dir, "buffer_records")
+    job = views.BufferToBars(spark, job_folder(spark, out_dir, "buffer_to_bars"), copy_horizon=copy_horizon)
+    replay(job, data_dir, "buffer_records", poll_seconds=poll_seconds)
     return project(job.bars.read(), *INSTRUMENT, *BAR_TIMES, *OHLCV, "tick_count")
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_bollinger_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    length: int = 30,
+    width: float = 2,
+    copy_horizon: str | None = None,
+    poll_seconds: float = 0,
+) -> DataFrame:
+    """Turn the buffer's ticks into Bollinger indicator rows as they arrive, and correct those after late ticks."""
+    job = views.BufferToBands(spark, job_folder(spark, out_dir, "buffer_to_bands"), length, width, copy_horizon)
+    replay(job, data_dir, "buffer_records", poll_seconds=poll_seconds)
+    score = ["indicator_scope", "indicator_value", "indicator_value_unit"]
+    return project(job.indicators.read(), INDICATORS.ref, "indicator_name", *INSTRUMENT, INDICATORS.time, *score)
+
+
+def stream_latest_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    copy_horizon: str | None = None,
+    poll_seconds: float = 0,
+) -> DataFrame:
     """Keep every symbol's latest trade (side ``trade``, level 0) and latest book levels current."""
-    root = job_folder(spark, out_dir, "latest_quotes")
+    root, feed = job_folder(spark, out_dir, "latest_quotes"), partial(replay, poll_seconds=poll_seconds)
     trade_job, level_job = concurrently(
         spark,
-        partial(replay, views.LatestTrades(spark, f"{root}/trades"), data_dir, "ticks"),
-        partial(replay, views.LatestLevels(spark, f"{root}/levels"), data_dir, "book_levels"),
+        partial(feed, views.LatestTrades(spark, f"{root}/trades", copy_horizon), data_dir, "ticks"),
+        partial(feed, views.LatestLevels(spark, f"{root}/levels", copy_horizon), data_dir, "book_levels"),
     )
     trades = derive(trade_job.latest.read(), side="'trade'", level="0", event_time="tick_time")
     levels = derive(level_job.latest.read(), event_time="l2_time")
@@ -132,11 +211,17 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_tick_indicator_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, within_seconds: int = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    within_seconds: int = HOUR,
+    copy_horizon: str | None = None,
+    poll_seconds: float = 0,
 ) -> DataFrame:
     """Pair ticks and their indicators continuously, whichever side arrives first."""
-    job = views.TickIndicatorJoin(spark, job_folder(spark, out_dir, "tick_indicator_join"), within_seconds)
-    return replay(job, data_dir, "ticks", "indicators").pairs.read().drop(TICKS.date)
+    root = job_folder(spark, out_dir, "tick_indicator_join")
+    job = views.TickIndicatorJoin(spark, root, within_seconds, copy_horizon)
+    return replay(job, data_dir, "ticks", "indicators", poll_seconds=poll_seconds).pairs.read().drop(TICKS.date)
 
 
 def stream_feed_timeout(
@@ -145,13 +230,17 @@ def stream_feed_timeout(
     """Raise an alert whenever a connector's heartbeats stop, and settle it when they resume."""
     job = FeedTimeouts(spark, job_folder(spark, out_dir, "feed_timeouts"), tolerance_seconds)
     job.drain(follow(spark, data_dir, "raw_frames"))
-    return job.alerts.read()
+    return job.alerts()
 
 
 def hybrid_feature_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, history_end: str = "2025-02-28 15:32"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    history_end: str = "2025-02-28 15:32",
+    trust_identities: bool = False,
 ) -> DataFrame:
     """Compute features per five-minute bar over the history, then keep them current from the stream."""
-    job = FeatureRefresh(spark, job_folder(spark, out_dir, "feature_refresh"), history_end)
+    job = FeatureRefresh(spark, job_folder(spark, out_dir, "feature_refresh"), history_end, trust_identities)
     job.load_history(read(spark, data_dir, "ticks")).drain(follow(spark, data_dir, "ticks"))
     return job.features()

@@ -13,6 +13,7 @@ from tapehouse.categories import INSTRUMENT, RELEASE, TICKS
 from tapehouse.functions.clock import MINUTE, instant
 from tapehouse.functions.sqltext import literal
 from tapehouse.operators.bars import OHLCV, bars_with_lateness, is_late
+from tapehouse.operators.ordered import id_ranges
 from tapehouse.operators.rows import aggregate, delivered_once, derive, first_arrivals, project, stack
 from tapehouse.operators.trades import STORED_TICK, finite_trades, without_copies
 from tapehouse.runtime import concurrently, reused
@@ -60,8 +61,7 @@ def prune_expired(
 
     def prune(name: str, time: str, oldest: datetime) -> DataFrame:
         table = output_table(spark, out_dir, f"retained_{name}", by_date("data_date", time))
-        if not table.exists():
-            table.replace(read(spark, data_dir, name))
+        maintenance.add_new_deliveries(table, read(spark, data_dir, name))
         # One count per date, taken now because the files behind them are about to go.
         before = aggregate(table.read(), ["data_date"], rows_before="count(*)").toArrow()
         maintenance.expire(table, "data_date", time, oldest)
@@ -90,12 +90,8 @@ def heal_late_ticks(
 
 
 def _merge_in_loads(versions: DataFrame, table: Table, keys: Sequence[str], loads: int) -> DataFrame:
-    quantiles = versions.approxQuantile("arrival_id", [(n + 1) / loads for n in range(loads)], 0.01)
-    cuts = [int(quantile) for quantile in quantiles[:-1]]
-    lower_bounds = ["true", *[f"arrival_id > {cut}" for cut in cuts]]
-    upper_bounds = [*[f"arrival_id <= {cut}" for cut in cuts], "true"]
-    for lower, upper in zip(lower_bounds, upper_bounds, strict=True):
-        maintenance.merge_versions(table, versions.where(f"{lower} AND {upper}"), keys)
+    for load in id_ranges(versions, "arrival_id", loads):
+        maintenance.merge_versions(table, versions.where(load), keys)
     return table.read()
 
 
@@ -108,7 +104,7 @@ def upsert_symbol_reference(
 
 
 def upsert_release_reference(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Merge the versions of release descriptions into the table of current descriptions."""
     table = output_table(spark, out_dir, "current_releases", Layout(order=RELEASE))

@@ -18,16 +18,18 @@ from tapehouse.categories import (
     TICKS,
     Category,
 )
-from tapehouse.functions.clock import MINUTE
+from tapehouse.functions.clock import MINUTE, instant
 from tapehouse.functions.codes import folder_label
 from tapehouse.functions.sqltext import literal
+from tapehouse.lanes import MacroLane, TickLane
 from tapehouse.operators import dimensions, macro
 from tapehouse.operators.dimensions import CANDLE_INTERVALS, DATES, INSTRUMENTS, INTERVALS, RELEASES, SOURCES
+from tapehouse.operators.ordered import id_ranges
 from tapehouse.operators.rows import aggregate, current_versions, delivered_once, project, stack
 from tapehouse.operators.screening import Glossary, screen_events, screen_indicators, split_qualified
 from tapehouse.runtime import concurrently, reused, shared_folder
 from tapehouse.sources.inputs import read
-from tapehouse.sources.table import Table
+from tapehouse.sources.table import Batch, Table
 from tapehouse.warehouse import BRONZE, FACTS, GOLD, LOAD_COLUMNS, MART, SILVER, Warehouse, without_superseded
 
 MART_SOURCE = "broker_web_stream"
@@ -35,7 +37,7 @@ MART_SOURCE = "broker_web_stream"
 Intervals = Sequence[tuple[int, str]]
 
 _LISTINGS = {"derivative_symbols": INSTRUMENT, "economic_releases": RELEASE}
-_BOOKKEEPING = (*LOAD_COLUMNS, "source", "event_month")
+_BOOKKEEPING = (*LOAD_COLUMNS, "source", "event_month", "arrival_id")
 
 
 class _Loader:
@@ -203,6 +205,46 @@ def load_mart_5m_candles(
     return _content(loader.mart(source))
 
 
+def run_macro_batch_lane(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
+    """Take macro reports, in ``runs`` by file id, through lake, bronze and silver into the release fact.
+
+    The fact holds the streamed figures too. Where a report has the same figure, the report counts.
+    """
+    loader = _Loader(spark, data_dir, out_dir, "run_macro_batch_lane")
+    lane = MacroLane(loader.warehouse, loader.raw("data_dictionary"), loader.raw("economic_releases"))
+    files, streamed = loader.raw("macro_files"), loader.silver(ECONOMIC_DATA).read()
+    for run in id_ranges(files, "file_id", runs):
+        lane.load_files(files.where(run))
+        fact = lane.load_fact(streamed)
+    columns = [*FACTS[ECONOMIC_DATA.topic].columns, "origin", "file_id"]
+    return project(fact.read(), DATES.key, SOURCES.key, RELEASES.key, *columns)
+
+
+def land_tick_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clocks: Sequence[str] = ("2025-02-28", "2025-03-05", "2025-03-07"),
+    store_days: int = 3,
+) -> DataFrame:
+    """Carry ticks from the store through the lake into the silver history, and count all three after each round.
+
+    There is a round for each of ``clocks``. The store first receives the ticks ingested before
+    that clock, and in the last round all that are left. Rounds that are done are not run again.
+    """
+    loader = _Loader(spark, data_dir, out_dir, "land_tick_history")
+    lane = TickLane(loader.warehouse, loader.raw("derivative_symbols"), loader.raw("data_dictionary"))
+    reports, waiting = loader.warehouse.table("reports", "tick_rounds"), loader.raw("ticks")
+    for number, clock in enumerate(clocks, 1):
+        is_due = f"ingestion_time < {literal(instant(clock))}" if number < len(clocks) else "true"
+        if not reports.holds(Batch("rounds", number)):
+            lane.receive(waiting.where(is_due), number)
+            lane.run_round(clock, store_days)
+            reports.append(project(lane.census(), f"{number} AS round_no", "*"), Batch("rounds", number))
+        waiting = waiting.where(f"NOT ({is_due})")
+    return reports.read()
+
+
 def rebuild_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intervals: Intervals = CANDLE_INTERVALS
 ) -> DataFrame:

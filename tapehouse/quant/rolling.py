@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tapehouse.categories import INSTRUMENT, TICKS
 from tapehouse.functions.sqltext import listed, literal
 from tapehouse.operators.indicators import indicator_rows
-from tapehouse.operators.ordered import BORROWED
+from tapehouse.operators.ordered import BORROWED, OrderedGroups
 from tapehouse.operators.rows import project
 from tapehouse.operators.trades import finite_trades, trade_order
 
@@ -23,18 +23,23 @@ _TRADE = ("event_ref", *INSTRUMENT, "tick_time")
 
 def bollinger_bands(ticks: DataFrame, length: int = 30, width: float = 2) -> DataFrame:
     """Indicator rows for the mean of the last ``length`` prices and ``width`` deviations around it."""
-    groups = trade_order(ticks)
+    return bands_of(finite_trades(ticks, "price_unit"), trade_order(ticks), length, width)
+
+
+def bands_of(trades: DataFrame, groups: OrderedGroups, length: int, width: float, affected_by: str = "") -> DataFrame:
+    """``bollinger_bands`` of usable trades; with ``affected_by``, only the windows that hold such a trade."""
     frame = groups.window(f"ROWS {length - 1} PRECEDING")
+    is_full = f"lag(price, {length - 1}) {groups.window()} IS NOT NULL"
     moments = groups.trailing(
-        finite_trades(ticks, "price_unit"),
+        trades,
         length - 1,
-        is_full=f"lag(price, {length - 1}) {groups.window()} IS NOT NULL",
+        is_wanted=f"{is_full} AND bool_or({affected_by}) {frame}" if affected_by else is_full,
         mean=f"avg(price) {frame}",
         band=f"{literal(width)} * stddev_pop(price) {frame}",
     )
     name = f"bollinger_bands_{length}_{width:g}"
     values = {f"{name}_middle": "mean", f"{name}_upper": "mean + band", f"{name}_lower": "mean - band"}
-    return indicator_rows(moments.where("is_full"), TICKS, values, unit="price_unit", component="bollinger_bands")
+    return indicator_rows(moments.where("is_wanted"), TICKS, values, unit="price_unit", component="bollinger_bands")
 
 
 def trends(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -47,10 +47,6 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# Measuring an Arrow batch after every row costs more than converting the rows. What is cached or
-# reused here has small rows, so the limit on their number bounds a batch well enough.
-_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
-
 
 def build_session(
     app_name: str = "tapehouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -138,7 +134,10 @@ _preference_users: Counter[tuple[int, str]] = Counter()
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of ``settings`` that the session's owner has not set."""
+    """Apply, for a while, those of ``settings`` that the session's owner has not set.
+
+    Threads share the session, so the library prefers only one value for any setting.
+    """
     with _preference_lock:
         held = [name for name in settings if _preference_users[id(spark), name] or spark.conf.get(name, None) is None]
         for name in held:
@@ -155,11 +154,17 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.unset(name)
 
 
+def _batch_settings(rows: DataFrame) -> dict[str, str]:
+    """Bound Arrow batches by their rows alone, which is faster, unless they hold raw values of any size."""
+    holds_raw_values = any(kind == "binary" for _, kind in rows.dtypes)
+    return {} if holds_raw_values else {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows of bounded size, such as a micro-batch, once and keep them for several actions."""
     try:
-        with preferring(rows.sparkSession, _CACHE_SETTINGS | _UNMEASURED_BATCHES):
+        with preferring(rows.sparkSession, _CACHE_SETTINGS | _batch_settings(rows)):
             rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:
@@ -171,7 +176,7 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions: cached if the executors can hold them, else settled."""
     spark = rows.sparkSession
     if input_bytes(rows) > CACHE_BYTES_PER_CORE.get(spark) * cores(spark):
-        with preferring(spark, _UNMEASURED_BATCHES):
+        with preferring(spark, _batch_settings(rows)):
             rows = settle(rows)
         yield rows
     else:

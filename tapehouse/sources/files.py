@@ -43,6 +43,7 @@ class Files:
         self.move(draft, path)
 
     def move(self, path: str, target: str) -> None:
+        self._fs.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._fs.rename(self._path(path), self._path(target)):
             raise FileExistsError(f"cannot move {path} to {target}; is another job writing there?")
 

@@ -1,11 +1,21 @@
-"""The platform's raw tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""The platform's raw tables. A data folder holds each as ``<name>.parquet``, a file or a folder.
+
+The folder of an ingested store serves as a data folder too, for the category tables that it has.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.categories import BOOK_LEVELS, ECONOMIC_DATA, INDICATORS, TICKS, Category
+from tapehouse.categories import BOOK_LEVELS, CATEGORIES, ECONOMIC_DATA, INDICATORS, TICKS, Category
 from tapehouse.runtime import REPLAY_BYTES_PER_CORE, cores
+from tapehouse.sources.files import Files
+from tapehouse.sources.table import Table
+
+# By default the file source skips files that are a week older than the newest, such as restored ones.
+EVERY_FILE = {"maxFileAge": "365000d"}
 
 
 def _stored(category: Category, *extra: str) -> str:
@@ -46,9 +56,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table under its declared schema, with any partition columns that it is stored by."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
+    """A raw table under its declared schema, with any partition columns that it is stored by.
+
+    Of several data folders, the first that has the table is read. An ingested record's id is its ``arrival_id``.
+    """
+    topic = next((category.topic for category in CATEGORIES if category.table == name), None)
+    for folder in data_dir if isinstance(data_dir, (list, tuple)) else [data_dir]:
+        path = table_path(folder, name)
+        if Files(spark, path).exists(path):
+            break
+        if topic and (ingested := Table(spark, f"{folder}/{topic}").read_before()) is not None:
+            return ingested.withColumnRenamed("record_id", "arrival_id")
+    return spark.read.schema(SCHEMAS[name]).parquet(path).drop("load")
 
 
 def follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,13 +76,14 @@ def follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), name)
 
 
-def stream_files(spark: SparkSession, path: str, name: str, all_at_once: bool = False) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Follow a Parquet file, folder or glob pattern that has the columns of the raw table ``name``.
 
-    A backlog is worked off in batches of bounded size, unless it has to be seen ``all_at_once``.
+    A backlog is worked off in batches of bounded size. The folder may be a written topic.
     """
-    batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * cores(spark)
-    options = {} if all_at_once else {"maxBytesPerTrigger": batch_bytes}
+    options = EVERY_FILE | {"maxBytesPerTrigger": REPLAY_BYTES_PER_CORE.get(spark) * cores(spark)}
+    if Table(spark, path).exists() or not Files(spark, path).glob(path):
+        options["recursiveFileLookup"] = True
     # The file source takes only folders and patterns, so a single file is written as a pattern.
     parent, _, leaf = path.rstrip("/").rpartition("/")
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{parent or '.'}/{{{leaf}}}")

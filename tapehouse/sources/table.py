@@ -1,9 +1,11 @@
 """Written Parquet tables that change in one step.
 
-Every write is a plain Spark write to a new ``load=<id>`` folder, followed by one small version
-file that names the folders now making up the table. A job that stops midway has published
-nothing, so readers see the table as it was and the job can simply run again. Nothing is
-overwritten in place, which also lets a job read the table that it is replacing.
+Every write is a plain Spark write to a new hidden folder. Publishing renames that to ``load=<id>``
+and adds one small version file that names the folders now making up the table. A job that stops
+midway has published nothing, so readers see the table as it was and the job can simply run again.
+Nothing is overwritten in place, which also lets a job read the table that it is replacing.
+
+Superseded folders are kept under ``_retired``, where ordinary Parquet readers do not look.
 
 A table has one writer at a time.
 """
@@ -25,7 +27,8 @@ from pyspark.sql.types import StructType
 from tapehouse.categories import INSTRUMENT, SOURCE, Category
 from tapehouse.functions.clock import utc_date, utc_month
 from tapehouse.functions.codes import folder_label
-from tapehouse.runtime import MEBIBYTE, concurrently, cores, input_bytes, job_folder, preferring
+from tapehouse.functions.sqltext import listed, one_of
+from tapehouse.runtime import concurrently, job_folder, preferring
 from tapehouse.sources.files import Files
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -33,7 +36,11 @@ Combine = Callable[[DataFrame], DataFrame]
 # Identities hardly repeat, so trying a dictionary on them only costs time.
 _WRITE_OPTIONS = {"parquet.enable.dictionary#event_ref": "false"}
 
+# Unlike the default type, this one carries the statistics that let a scan skip a range of times.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _MERGED = "merged-"
+_PENDING, _RETIRED = "_pending", "_retired"
 
 
 @dataclass(frozen=True)
@@ -50,13 +57,21 @@ class Layout:
     order: Sequence[str] = ()
     ordered_files: bool = False
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(value) for name, value in self.partitions.items()})
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files; adaptive execution splits the oversized ones."""
-        rows = rows.withColumns({name: F.expr(value) for name, value in self.partitions.items()})
-        columns = [*self.partitions, *self.order]
+        rows, columns = self.placed(rows), [*self.partitions, *self.order]
         rows = rows.repartitionByRange(*columns) if self.ordered_files else rows.hint("rebalance", *self.partitions)
         return rows.sortWithinPartitions(*columns) if columns else rows
 
+    @property
+    def partition_name(self) -> str:
+        """SQL for the partition that a stored row lies in, as ``Table.partitions`` names it."""
+        folders = [f"'{name}=' || {name}" for name in self.partitions]
+        return f"concat_ws('/', {listed(folders)})"
+
 
 def by_date(name: str, time: str, order: Sequence[str] = ()) -> Layout:
     """A folder ``name`` for each UTC date of ``time``."""
@@ -94,6 +109,9 @@ class Load:
     def partitions(self) -> set[str]:
         return {_partition(folder) for folder in self.folders}
 
+    def __add__(self, other: Load) -> Load:
+        return Load(self.schema, self.folders + other.folders)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -138,21 +156,37 @@ class Table:
     def holds(self, batch: Batch | None) -> bool:
         return self._current().holds(batch)
 
+    def last_batch(self, stream: str) -> Batch:
+        """The last batch that the table has taken from ``stream``; number -1 if none."""
+        return Batch(stream, self._current().batches.get(stream, -1))
+
     def partitions(self) -> set[str]:
         return {_partition(folder) for folder in self._current().folders}
 
-    def read(self) -> DataFrame:
-        version = self._current()
-        if not version.number:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` would fall in."""
+        names = self.layout.placed(rows).selectExpr(self.layout.partition_name).distinct()
+        return {name for (name,) in names.collect()}
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows. In a keyed table ``where`` is applied first, so it must take a key's rows all or none."""
+        rows = self.read_before(None, where)
+        if rows is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._scan(version.schema, version.folders)
+        return rows
 
-    def read_before(self, batch: Batch | None = None) -> DataFrame | None:
+    def read_before(self, batch: Batch | None = None, where: str = "true") -> DataFrame | None:
         """The table as it was before ``batch``, even on a retry; None if there was none yet."""
-        version = self._current()
-        while version.holds(batch):
-            version = self._version(self._version_path(version.number - 1) if version.number > 1 else None)
-        return self._scan(version.schema, version.folders) if version.number else None
+        version, _ = self._around(batch)
+        return self._scan(version.schema, version.folders, where) if version.number else None
+
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that appending ``batch`` added."""
+        before, after = self._around(batch)
+        return self._scan(after.schema, sorted({*after.folders} - {*before.folders}))
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        return self.read(one_of(self.layout.partition_name, partitions))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Table:
         if not self.holds(batch):
@@ -175,28 +209,28 @@ class Table:
     def compact(self) -> Table:
         """Merge into few files the loads that have piled up in a partition.
 
-        In a partitioned table, what has been merged is left alone, so a row is rewritten only once.
+        In a partitioned table without a key, what has been merged is left alone, so a row is rewritten only once.
         """
         version = self._current()
         fresh = [folder for folder in version.folders if not folder.startswith(f"load={_MERGED}")]
-        pieces = _scattered(fresh if self.layout.partitions else version.folders)
+        pieces = _scattered(fresh if self.layout.partitions and not self._combine else version.folders)
         if pieces:
             self._commit(self.stage(self._scan(version.schema, pieces), _MERGED), set(pieces))
         return self
 
     def unused_folders(self) -> list[str]:
         """The folders that the table no longer needs, or that a stopped job never published."""
-        live = set(self._current().folders)
-        return [f"{self.path}/{folder}" for folder in self._folders_of("load=*") if folder not in live]
+        return self._files.glob(f"{self.path}/{{{_PENDING},{_RETIRED}}}/load=*")
 
     def vacuum(self) -> None:
         """Remove what is superseded, but only if this very object wrote it."""
         live = set(self._current().folders)
         for name, folders in list(self._own_loads.items()):
             for unused in folders - live if folders & live else [name]:
-                self._files.remove(f"{self.path}/{unused}")
+                self._files.remove(f"{self.path}/{_RETIRED}/{unused}")
             folders &= live
             if not folders:
+                self._files.remove(f"{self.path}/{name}")
                 del self._own_loads[name]
         # A retried batch still needs the version before the current one.
         while len(self._own_versions) > 2:
@@ -206,14 +240,14 @@ class Table:
         """Write ``rows`` without changing what readers see."""
         name = f"load={label}{uuid.uuid4().hex[:16]}"
         arranged = self.layout.arrange(rows)
-        with preferring(rows.sparkSession, _write_settings(rows)):
+        with preferring(rows.sparkSession, _WRITE_SETTINGS):
             writer = arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.layout.partitions)
-            writer.parquet(f"{self.path}/{name}")
-        folders = self._folders_of(name)
+            writer.parquet(f"{self.path}/{_PENDING}/{name}")
+        folders = self._folders_of(f"{_PENDING}/{name}")
         if folders:
             self._own_loads[name] = set(folders)
         else:
-            self._files.remove(f"{self.path}/{name}")
+            self._files.remove(f"{self.path}/{_PENDING}/{name}")
         return Load(arranged.schema, folders)
 
     def publish(self, load: Load, replacing: Collection[str], batch: Batch | None = None) -> Table:
@@ -230,7 +264,14 @@ class Table:
             folders=[folder for folder in current.folders if folder not in superseded] + load.folders,
             batches=current.batches | ({batch.stream: batch.number} if batch else {}),
         )
+        for name in {folder.partition("/")[0] for folder in load.folders}:
+            self._files.move(f"{self.path}/{_PENDING}/{name}", f"{self.path}/{name}")
         self._files.create_text(self._version_path(version.number), json.dumps(asdict(version)))
+        if not self._own_versions:
+            # An earlier run may have stopped within a commit, and left folders in view that are not the table's.
+            superseded = {*self._folders_of("load=*")} - {*version.folders}
+        for folder in superseded:
+            self._files.move(f"{self.path}/{folder}", f"{self.path}/{_RETIRED}/{folder}")
         self._own_versions.append(self._version_path(version.number))
 
     def _folders_of(self, load: str) -> list[str]:
@@ -247,10 +288,24 @@ class Table:
     def _current(self) -> _Version:
         return self._version(self._files.last_match(f"{self.path}/_versions/*.json"))
 
-    def _scan(self, schema: dict, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema).add("load", "string")).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("load")
-        return self._combine(rows) if self._combine and _scattered(folders) else rows
+    def _around(self, batch: Batch | None) -> tuple[_Version, _Version]:
+        """The last version without ``batch`` and the first with it; the current one twice if there is none."""
+        before = after = self._current()
+        while before.holds(batch):
+            before, after = self._version(self._version_path(before.number - 1) if before.number > 1 else None), before
+        return before, after
+
+    def _scan(self, schema: dict, folders: list[str], where: str = "true") -> DataFrame:
+        def under(base: str, names: Collection[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(schema).add("load", "string")).option("basePath", base)
+            return reader.parquet(*[f"{base}/{name}" for name in sorted(names)]).drop("load")
+
+        superseded = {*folders} - {*self._current().folders}
+        retired = {folder for folder in superseded if not self._files.exists(f"{self.path}/{folder}")}
+        rows = under(self.path, {*folders} - retired)
+        if retired:
+            rows = rows.unionByName(under(f"{self.path}/{_RETIRED}", retired))
+        return self._combine(rows.where(where)) if self._combine and _scattered(folders) else rows.where(where)
 
 
 def output_table(spark: SparkSession, out_dir: str | None, name: str, layout: Layout | None = None) -> Table:
@@ -263,15 +318,6 @@ def replace_all(*loads: tuple[Table, DataFrame]) -> None:
     concurrently(loads[0][0].spark, *[partial(table.replace, rows) for table, rows in loads])
 
 
-def _write_settings(rows: DataFrame) -> dict[str, str]:
-    """Files as large as they can be without leaving cores idle, and timestamps that carry statistics."""
-    file_bytes = min(max(input_bytes(rows) // cores(rows.sparkSession), 2 * MEBIBYTE), 128 * MEBIBYTE)
-    return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-
-
 def _scattered(folders: list[str]) -> list[str]:
     """The folders that share their partition with another."""
     loads = Counter(_partition(folder) for folder in folders)

@@ -5,50 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.categories import SOURCE
-from tapehouse.functions.clock import plus_seconds
+from tapehouse.functions.clock import bucket_start, plus_seconds
 from tapehouse.functions.sqltext import literal, over
 from tapehouse.operators.frames import with_heartbeat
-from tapehouse.operators.rows import aggregate, project
+from tapehouse.operators.rows import aggregate, derive, project, stack
 from tapehouse.runtime import cached
-from tapehouse.sources.table import Batch
+from tapehouse.sources.table import Batch, by_date
 from tapehouse.streaming.job import StreamJob
+from tapehouse.streaming.timeline import Timeline
 
 CONNECTOR = (SOURCE, "component_instance_name")
 
+_SILENCE = (*CONNECTOR, "last_heartbeat")
+
 
 class FeedTimeouts(StreamJob):
-    """Keep a table with one alert per silence of more than ``tolerance_seconds``.
+    """Keep one alert per silence of more than ``tolerance_seconds``.
 
-    Heartbeats are merged into session windows, so the state is one row per unbroken stretch and
-    an alert is the gap after one. It shows with a null ``resumed_at`` while the silence lasts.
-    Time is that of the newest frame, not the wall clock, so a replay raises the same alerts.
+    An alert shows with a null ``resumed_at`` while the silence lasts. Time is that of the newest
+    frame, not the wall clock, so a replay raises the same alerts. A batch reads its connectors'
+    heartbeats from the one before its own on, and writes only the alerts that it changes.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, root: str, tolerance_seconds: int = 60):
         super().__init__(spark, root)
         self._tolerance_seconds = tolerance_seconds
-        self.alerts = self.table("feed_alerts")
+        self._alerts = self.revised_table("feed_alerts", by_date("alert_date", "last_heartbeat"), _SILENCE)
+        self._latest = self.table("last_heard", combine=_last_heard)
+        self._beats = self.table("heartbeats", by_date("beat_date", "heartbeat", ["heartbeat"]))
+        self._timeline = Timeline(self, self._beats, CONNECTOR, "heartbeat")
 
-    def prepare(self, frames: DataFrame) -> DataFrame:
-        # Every frame also feeds one extra session, whose latest time is the stream's clock.
-        beat = f"false, {SOURCE}, component_instance_name, heartbeat, heartbeat"
-        clock = "true, '', '', timestamp_seconds(0), received_at"
-        names = f"is_clock, {SOURCE}, component_instance_name, moment, seen"
-        signs = project(with_heartbeat(frames), f"stack(2, {beat}, {clock}) AS ({names})").where("moment IS NOT NULL")
-        stretch = f"session_window(moment, '{self._tolerance_seconds} seconds')"
-        return aggregate(signs, ["is_clock", *CONNECTOR, stretch], earliest="min(seen)", latest="max(seen)")
+    def alerts(self) -> DataFrame:
+        return project(self._alerts.read().where("holds"), *_SILENCE, "alert_time", "resumed_at")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        silences = project(
-            rows.where("NOT is_clock"),
+        # No silence fits between the first and the last heartbeat of one period of tolerance.
+        period = bucket_start("heartbeat", self._tolerance_seconds)
+        ends = "array(min(heartbeat), max(heartbeat))"
+        periods = aggregate(with_heartbeat(rows), [*CONNECTOR, period], ends=ends, received_at="max(received_at)")
+        with cached(project(periods, *CONNECTOR, "received_at", heartbeat="explode(array_distinct(ends))")) as heard:
+            beats, latest = _heartbeats(heard), stack([heard.limit(0), self._latest.read_before(batch)])
+            with cached(_heartbeats(stack([latest, self._timeline.stretch(beats, 1, batch)]))) as known:
+                series = stack([known, beats]).distinct()
+                before, after = self._silences(known, latest), self._silences(series, stack([latest, heard]))
+                raised, withdrawn = after.subtract(before), before.join(after, list(_SILENCE), "left_anti")
+                changes = stack([derive(raised, holds="true"), derive(withdrawn, holds="false")])
+                self.append(
+                    batch,
+                    (self._alerts, derive(changes, revision=f"{batch.number}L")),
+                    (self._latest, _last_heard(heard)),
+                    (self._beats, beats),
+                    self._timeline.recount(series.join(beats, list(CONNECTOR), "left_semi"), batch.number),
+                )
+
+    def _silences(self, beats: DataFrame, heard: DataFrame) -> DataFrame:
+        now = aggregate(heard, [], micros="unix_micros(max(received_at))").first().micros
+        gaps = project(
+            beats,
             *CONNECTOR,
-            last_heartbeat="latest",
-            alert_time=plus_seconds("latest", self._tolerance_seconds),
-            resumed_at=f"lead(earliest) {over(CONNECTOR, ['earliest'])}",
+            last_heartbeat="heartbeat",
+            alert_time=plus_seconds("heartbeat", self._tolerance_seconds),
+            resumed_at=f"lead(heartbeat) {over(CONNECTOR, ['heartbeat'])}",
         )
-        with cached(rows):
-            now = aggregate(rows.where("is_clock"), [], micros="unix_micros(max(latest))").first().micros
-            overdue = f"coalesce(resumed_at, timestamp_micros(bigint({literal(now)}))) > alert_time"
-            self.alerts.replace(silences.where(overdue), batch)
+        return gaps.where(f"coalesce(resumed_at, timestamp_micros(bigint({literal(now)}))) > alert_time")
+
+
+def _heartbeats(rows: DataFrame) -> DataFrame:
+    return project(rows.where("heartbeat IS NOT NULL"), *CONNECTOR, "heartbeat").distinct()
+
+
+def _last_heard(heard: DataFrame) -> DataFrame:
+    return aggregate(heard, CONNECTOR, received_at="max(received_at)", heartbeat="max(heartbeat)")

@@ -1,6 +1,6 @@
-"""The connectors' stateful work: completing quotes and keeping order books.
+"""The connectors' stateful work: completing quotes, keeping order books, and publishing both.
 
-Both run their batch operator on each micro-batch, and keep what a key needs to go on (its last
+All run their batch operator on each micro-batch, and keep what a key needs to go on (its last
 fields, its book) in a keyed table. A per-key state function would put all of a hot key's rows
 through one task, where the batch operators split them. Each key's rows must arrive in id order,
 as a keyed topic delivers them.
@@ -8,37 +8,69 @@ as a keyed topic delivers them.
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.categories import BOOK_DEPTH, TICKS
-from tapehouse.operators import book_replay, frames
+from tapehouse.operators import book_replay, feed_gate, frames, legacy
+from tapehouse.operators.rows import derive, stack
 from tapehouse.runtime import cached
-from tapehouse.sources.table import Batch, by_date, store_layout
+from tapehouse.sources import avro
+from tapehouse.sources.table import Batch, Table, by_date, store_layout
+from tapehouse.sources.topics import as_records, buffer_folder, conid_key
 from tapehouse.streaming.job import StreamJob
 
 
-class TickNormalizer(StreamJob):
-    """Turn a stream of raw frames into ticks, with the symbol codes of ``symbols`` by conid."""
+class _QuoteJob(StreamJob):
+    """Complete a stream of raw frames into ticks, with the symbol codes of ``symbols`` by conid."""
 
     def __init__(self, spark: SparkSession, root: str, symbols: DataFrame):
         super().__init__(spark, root)
         self._symbols = symbols
-        self.ticks = self.table("ticks", store_layout(TICKS))
         by_arrival = by_date("received_date", "received_at", ["frame_id"])
         self.refused = self.table_by_id("ticks_unqualified", by_arrival, "frame_id")
         self._known = self.table("last_quotes", combine=frames.last_quotes)
 
+    @abstractmethod
+    def output(self, assessed: DataFrame) -> tuple[Table, DataFrame]:
+        """Where a batch's ticks go, and in what form."""
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         carried = frames.continue_quotes(rows, self._known.read_before(batch))
         with cached(frames.assess_quotes(carried, self._symbols)) as assessed:
             self.append(
                 batch,
-                (self.ticks, frames.ticks_of(assessed)),
+                self.output(assessed),
                 (self.refused, frames.dropped_frames(assessed)),
                 (self._known, frames.last_quotes(assessed)),
             )
 
 
+class TickNormalizer(_QuoteJob):
+    """Store the ticks of raw frames in a table."""
+
+    def __init__(self, spark: SparkSession, root: str, symbols: DataFrame):
+        super().__init__(spark, root, symbols)
+        self.ticks = self.table("ticks", store_layout(TICKS))
+
+    def output(self, assessed: DataFrame) -> tuple[Table, DataFrame]:
+        return self.ticks, frames.ticks_of(assessed)
+
+
+class TickPublisher(_QuoteJob):
+    """Publish the ticks of raw frames to the tick topic, keyed by conid. A record's id is its frame's."""
+
+    def __init__(self, spark: SparkSession, root: str, symbols: DataFrame):
+        super().__init__(spark, root, symbols)
+        self.buffer = buffer_folder(spark, self.root)
+
+    def output(self, assessed: DataFrame) -> tuple[Table, DataFrame]:
+        encoded = frames.ticks_of(assessed, "conid").withColumn("record_value", avro.encode(TICKS))
+        messages = derive(encoded, record_id="frame_id", appended_at="ingestion_time", record_key=conid_key("conid"))
+        return self.buffer, as_records(messages, TICKS.topic)
+
+
 class BookKeeper(StreamJob):
     """Keep order books from a stream of socket events, and append every level that changes."""
 
@@ -57,3 +89,33 @@ class BookKeeper(StreamJob):
                 (self.refused, book_replay.refused_operations(replayed)),
                 (self._books, book_replay.closing_books(replayed)),
             )
+
+
+class SocketPublisher(StreamJob):
+    """Publish the trades and the changed book levels of a stream of socket events to their two topics."""
+
+    def __init__(self, spark: SparkSession, root: str, depth: int = BOOK_DEPTH):
+        super().__init__(spark, root)
+        self._depth = depth
+        self.buffer = buffer_folder(spark, self.root)
+        self.refused = self.table("book_changes_unqualified", by_date("received_date", "received_at"))
+        self._books = self.table("books", combine=book_replay.closing_books)
+        self._feeds = self.table("trade_feeds", combine=feed_gate.closing_states)
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        books, feeds = self._books.read_before(batch), self._feeds.read_before(batch)
+        with (
+            cached(book_replay.replay(rows, *legacy.DEPTH_MESSAGE_COLUMNS, depth=self._depth, opening=books)) as depths,
+            cached(legacy.gated_trades(rows, feeds)) as trades,
+        ):
+            records = [
+                as_records(legacy.trade_messages(trades), legacy.TRADE_TOPIC, headers=legacy.ORIGIN),
+                as_records(legacy.depth_messages(depths, self._depth), legacy.DEPTH_TOPIC, headers=legacy.ORIGIN),
+            ]
+            self.append(
+                batch,
+                (self.buffer, stack(records)),
+                (self.refused, book_replay.refused_operations(depths)),
+                (self._books, book_replay.closing_books(depths)),
+                (self._feeds, feed_gate.closing_states(trades)),
+            )

@@ -10,27 +10,40 @@ from tapehouse.categories import INSTRUMENT, TICKS
 from tapehouse.functions.clock import instant
 from tapehouse.functions.numbers import positive
 from tapehouse.functions.sqltext import listed, literal, over
-from tapehouse.operators.rows import aggregate, derive, first_arrivals, last_by, lookup, project, stack
+from tapehouse.operators.rows import (
+    aggregate,
+    derive,
+    first_arrivals,
+    last_by,
+    lookup,
+    newest_revisions,
+    project,
+    stack,
+)
 from tapehouse.operators.trades import TRADE_ORDER
 from tapehouse.quant.returns import BAR_END, LAST_PRICE
 from tapehouse.runtime import cached
-from tapehouse.sources.table import Batch, by_date, store_layout
+from tapehouse.sources.table import Batch, by_date, replace_all, store_layout
 from tapehouse.streaming.job import StreamJob
 from tapehouse.streaming.repeats import within_reach
+from tapehouse.streaming.timeline import Timeline
 
 BAR = (*INSTRUMENT, "bar_end_time")
 FEATURES = ("close", "volume", "running_vwap", "mean_close_30")
 MEAN_CLOSE_BARS = 30
 
 _EVENT = ("event_ref", *INSTRUMENT, *TRADE_ORDER, "price", "size", "bar_end_time")
+_TOTALS = ("turnover", "volume")
+_TRADED = "close IS NOT NULL"
 
 
 class FeatureRefresh(StreamJob):
-    """Ticks ingested before ``history_end`` are loaded by ``load_history``, the others are streamed.
+    """``load_history`` takes the ticks ingested before ``history_end``. All that it did not see are streamed.
 
     A batch recomputes the bars that it touches from their events, and the features of those
-    instruments from the first such bar on. The table so always equals one computation over all
-    ticks. A copy with a lower arrival id than the stored event takes that event's place.
+    instruments from the first such bar on, for which it reads 29 bars before it. The table so
+    always equals one computation over all ticks. A copy with a lower arrival id than the stored
+    event takes that event's place.
 
     Finding a batch's copies reads the identities of all stored events. With
     ``trust_identities``, copies are taken to share their event's time, as they do when producers
@@ -42,31 +55,42 @@ class FeatureRefresh(StreamJob):
         self._is_history = f"ingestion_time < {literal(instant(history_end))}"
         self._trust_identities = trust_identities
         self._events = self.table("events", store_layout(TICKS))
-        self._features = self.table("features", by_date("bar_date", "bar_end_time", BAR), _newest)
+        self._features = self.revised_table("features", by_date("bar_date", "bar_end_time", BAR), BAR)
+        self._timeline = Timeline(self, self._features, INSTRUMENT, "bar_end_time")
+        self._history_files = self.table("history_files")
 
     def load_history(self, ticks: DataFrame) -> FeatureRefresh:
         """Write the features of the history alone, unless an earlier run has."""
-        if not self._features.exists():
-            events = derive(first_arrivals(_events_of(ticks.where(self._is_history))), displaced="false")
-            self._features.replace(_refreshed(_bars(self._events.replace(events).read()), None, revision=0))
+        if not self._history_files.exists():
+            history = ticks.where(self._is_history)
+            events = self._events.replace(derive(first_arrivals(_events_of(history)), displaced="false")).read()
+            features = self._features.replace(_refreshed(_bars(events), None, revision=0)).read()
+            replace_all(self._timeline.recount(features, 0, _TRADED))
+            self._history_files.replace(project(history, file="input_file_name()").distinct().where("file != ''"))
         return self
 
     def features(self) -> DataFrame:
-        return project(self._features.read().where("close IS NOT NULL"), *BAR, *FEATURES)
+        return project(self._features.read().where(_TRADED), *BAR, *FEATURES)
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
-        return _events_of(ticks.where(f"NOT {self._is_history}"))
+        loaded = project(self._history_files.read(), "file", loaded="true")
+        located = derive(ticks, file="input_file_name()").join(loaded, "file", "left")
+        return _events_of(located.where(f"loaded IS NULL OR NOT {self._is_history}"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        stored = self._events.read_before(batch)
+        stored, revision = self._events.read_before(batch), batch.number + 1
         with cached(self._changes(rows, stored)) as changes:
             nearby = stored.where(within_reach(changes, self._events, "bar_end_time")).drop(TICKS.date)
             neighbours = lookup(nearby, project(changes, *BAR).distinct(), BAR, "left_semi")
             events = last_by(stack([neighbours, changes]).drop("event_ref"), ["arrival_id"], ["displaced"])
-            touched = project(changes, *INSTRUMENT).distinct()
-            earlier = self._features.read_before(batch).join(touched, list(INSTRUMENT), "left_semi")
-            features = _refreshed(_bars(events), earlier, revision=batch.number + 1)
-            self.append(batch, (self._events, changes), (self._features, features))
+            earlier = self._timeline.stretch(changes, MEAN_CLOSE_BARS - 1, batch)
+            with cached(_refreshed(_bars(events), earlier, revision)) as series:
+                self.append(
+                    batch,
+                    (self._events, changes),
+                    (self._features, series.where(f"revision = {revision}")),
+                    self._timeline.recount(series, revision, _TRADED),
+                )
 
     def _changes(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         """The arrivals that are the first of their event, and the stored events that they displace."""
@@ -87,10 +111,6 @@ def _events_of(ticks: DataFrame) -> DataFrame:
     return project(ticks, *_EVENT[:-1], BAR_END)
 
 
-def _newest(features: DataFrame) -> DataFrame:
-    return last_by(features, BAR, ["revision"])
-
-
 def _bars(events: DataFrame) -> DataFrame:
     """A row for every bar with an event; its close is null if none of them counts."""
     counting = f"FILTER (WHERE NOT displaced AND {positive('price', 'size')})"
@@ -99,16 +119,22 @@ def _bars(events: DataFrame) -> DataFrame:
 
 
 def _refreshed(bars: DataFrame, stored: DataFrame | None, revision: int) -> DataFrame:
-    """The feature rows that recomputed ``bars`` change: their own and all later ones of their instruments."""
-    series = derive(bars, revision=f"{revision}L")
+    """Put recomputed ``bars`` into a ``stored`` stretch. They and all later rows get new features and ``revision``.
+
+    Running totals go on from those of the last row that stays as it is.
+    """
+    series = derive(bars, revision=f"{revision}L", **{f"{name}_to_date": "double(NULL)" for name in _TOTALS})
     if stored is not None:
-        series = _newest(stack([series, project(stored, *series.columns)]).repartition(*INSTRUMENT))
+        series = newest_revisions(BAR)(stack([series, project(stored, *series.columns)]).repartition(*INSTRUMENT))
     history = over(INSTRUMENT, ["bar_end_time"])
     recent = over([*INSTRUMENT, "close IS NULL"], ["bar_end_time"], f"ROWS {MEAN_CLOSE_BARS - 1} PRECEDING")
-    features = derive(
-        series,
-        running_vwap=f"sum(turnover) {history} / sum(volume) {history}",
+    totals = {
+        f"{name}_to_date": f"""coalesce(last(IF(revision < {revision}, {name}_to_date, NULL), true) {history}, 0D)
+            + coalesce(sum(IF(revision < {revision}, NULL, {name})) {history}, 0D)"""
+        for name in _TOTALS
+    }
+    return derive(
+        derive(derive(series, revision=f"max(revision) {history}"), **totals),
+        running_vwap="try_divide(turnover_to_date, volume_to_date)",
         mean_close_30=f"avg(close) {recent}",
-        revision=f"max(revision) {history}",
     )
-    return features.where(f"revision = {revision}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from functools import partial
 
@@ -26,12 +26,17 @@ logger = logging.getLogger(__name__)
 
 REFUSED_RECORDS = by_date("append_date", "appended_at", ["record_id"])
 
+_WIRE_DETAILS = {
+    "schema_id": "try_cast(conv(hex(substring(record_value, 2, 4)), 16, 10) AS int)",
+    "value_bytes": "length(record_value)",
+}
+
 
 class TopicIngest(StreamJob):
     """Decode category topics, each into a table of its own, with every record id once.
 
-    With ``mirror``, a catalog namespace, each batch also goes to the table of the topic's name
-    there, which is how an external database is fed. That copy is made at least once.
+    With ``mirror``, a catalog namespace, the newly stored rows also go to the table of the topic's
+    name there, which is how an external database is fed. A retried batch adds only what is missing.
     """
 
     def __init__(self, spark: SparkSession, root: str, categories: Sequence[Category], mirror: str | None = None):
@@ -50,20 +55,33 @@ class TopicIngest(StreamJob):
             concurrently(self.spark, *[partial(self._ingest, rows, category, batch) for category in self._categories])
 
     def _ingest(self, records: DataFrame, category: Category, batch: Batch) -> None:
-        topic = category.topic
-        with cached(avro.decode(delivered_once(avro.of_topic(records, topic), "record_id"), category)) as decoded:
-            events = derive(avro.decodable(decoded, category), ingestion_time_realtime_store="current_timestamp()")
-            self.append(batch, (self.tables[topic], events), (self.refused[topic], avro.undecodable(decoded)))
-            if self._mirror and not events.isEmpty():
-                project(events, *category.columns).write.saveAsTable(f"{self._mirror}.{topic}", mode="append")
-
-    def check_not_empty(self, topic: str) -> None:
-        """Fail if the topic's records all were refused, and warn if it has had none."""
+        table, refused = self.tables[category.topic], self.refused[category.topic]
+        wire = _WIRE_DETAILS if category.given_writers else {}
+        distinct = delivered_once(avro.of_topic(records, category.topic), "record_id")
+        is_retry = self._mirror and table.holds(batch)
+        with cached(avro.decode(derive(distinct, **wire), category)) as decoded:
+            events = project(decoded.where("reason IS NULL"), "record_id", *wire, *category.columns)
+            stamped = derive(events, ingestion_time_realtime_store="current_timestamp()")
+            self.append(batch, (table, stamped), (refused, avro.undecodable(decoded)))
+        if self._mirror and table.holds(batch):
+            self._copy_to_mirror(project(table.read_batch(batch), *category.columns), category, is_retry)
+
+    def _copy_to_mirror(self, rows: DataFrame, category: Category, is_retry: bool) -> None:
+        name = f"{self._mirror}.{category.topic}"
+        if is_retry and self.spark.catalog.tableExists(name):
+            rows = rows.exceptAll(project(self.spark.table(name), *category.columns))
+        rows.write.saveAsTable(name, mode="append")
+
+    def check_not_empty(self, topic: str, strict: bool = False) -> None:
+        """Fail if the topic's records all were refused. If it has had none, fail if ``strict``, else warn."""
         if self.tables[topic].partitions():
             return
         if self.refused[topic].partitions():
             raise RuntimeError(f"no record of {topic} could be decoded; see {self.refused[topic].path}")
-        logger.warning("%s is empty: its topic has had no records", self.tables[topic].path)
+        complaint = f"{self.tables[topic].path} is empty: its topic has had no records"
+        if strict:
+            raise RuntimeError(complaint)
+        logger.warning(complaint)
 
 
 def ingest_topics(
@@ -74,10 +92,16 @@ def ingest_topics(
     start: str | int = "earliest",
     interval: str | None = "1 second",
     mirror: str | None = None,
+    schemas: Mapping[str, Mapping[int, dict]] | None = None,
     **kafka_options: str,
 ) -> tuple[TopicIngest, StreamingQuery]:
-    """Start ingesting ``topics`` from the buffer at ``buffer`` into tables under ``target``."""
-    job = TopicIngest(spark, target, [category_of(topic) for topic in topics], mirror)
+    """Start ingesting ``topics`` from the buffer at ``buffer`` into tables under ``target``.
+
+    ``schemas`` may give, per topic, its writers' Avro schemas by id. Such a topic's table gains the
+    fields that they add, and keeps each record's ``schema_id`` and ``value_bytes``.
+    """
+    given = {topic: avro.with_writer_schemas(category_of(topic), own) for topic, own in (schemas or {}).items()}
+    job = TopicIngest(spark, target, [given.get(topic) or category_of(topic) for topic in topics], mirror)
     records = follow_buffer(spark, buffer, topics, job.checkpoint, start, **kafka_options)
     return job, job.start(records, interval=interval)
 

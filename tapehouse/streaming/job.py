@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.categories import TICKS, Category
-from tapehouse.operators.rows import project
+from tapehouse.operators.rows import newest_revisions, project
 from tapehouse.runtime import cached, concurrently, cores, is_local, preferring
 from tapehouse.sources.table import Batch, Combine, Layout, Table, by_date
 from tapehouse.streaming.repeats import OncePerId, first_deliveries, with_delivery_totals, within_reach
@@ -38,6 +38,10 @@ class StreamJob(ABC):
         self.checkpoint = f"{self.root}/checkpoint"
         self._tables: list[Table] = []
 
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Costly work on single rows. A replay does it once, however often ``prepare`` reads its stream."""
+        return rows
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose micro-batches go to ``process``."""
         (stream,) = streams
@@ -50,8 +54,9 @@ class StreamJob(ABC):
         Where ``prepare`` keeps state, ``rows`` must be computed just once: by one write, or cached.
         """
 
-    def start(self, *streams: DataFrame, interval: str | None = "1 second") -> StreamingQuery:
+    def start(self, *streams: DataFrame, interval: str | None = "1 second", parsed: bool = False) -> StreamingQuery:
         """Run a batch every ``interval``; with None, work off what is there and stop."""
+        streams = streams if parsed else map(self.parse, streams)
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # Every state partition costs a commit per batch, and one machine gains nothing from more than its cores.
@@ -73,15 +78,23 @@ class StreamJob(ABC):
         self._tables.append(OncePerId(self.spark, f"{self.root}/{name}", layout, id_column))
         return self._tables[-1]
 
+    def revised_table(self, name: str, layout: Layout, key: Sequence[str]) -> Table:
+        """Declare one of the job's tables, in which the highest ``revision`` of each key counts."""
+        return self.table(name, layout, newest_revisions(key))
+
     def append(self, batch: Batch, *loads: tuple[Table, DataFrame]) -> None:
         """Append to several tables side by side, each at most once for ``batch``."""
         concurrently(self.spark, *[partial(table.append, rows, batch) for table, rows in loads])
 
     def compact(self) -> None:
-        """Merge the tables' small files. What that supersedes stays until next time, for readers under way."""
+        """Merge the tables' small files. What that supersedes is kept until next time, as a retry may need it."""
+        self.vacuum()
+        concurrently(self.spark, *[table.compact for table in self._tables])
+
+    def vacuum(self) -> None:
+        """Remove the superseded files that this run wrote."""
         for table in self._tables:
             table.vacuum()
-            table.compact()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         batch = Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.functions.clock import bucket_start
 from tapehouse.functions.sqltext import literal, one_of
 from tapehouse.operators.rows import aggregate, derive, first_by, project, stack
 from tapehouse.sources.table import Batch, Layout, Table
@@ -37,6 +38,13 @@ def within_reach(rows: DataFrame, table: Table, bounded: str) -> str:
     return " AND ".join([*[one_of(name, set(spans[name])) for name in partitions], f"({in_range})"])
 
 
+def within_periods(rows: DataFrame, table: Table, time: str, seconds: int) -> str:
+    """``within_reach`` for the whole periods of ``seconds`` that the rows' ``time`` falls in."""
+    start = bucket_start(time, seconds)
+    ends = f"explode(array({start}, timestamp_micros(unix_micros({start}) + {seconds * 1_000_000 - 1}L)))"
+    return within_reach(project(rows, **{time: ends}), table, time)
+
+
 class OncePerId(Table):
     """A table that skips, on appending, the rows whose id it already has."""
 

@@ -1,13 +1,24 @@
-"""Replay of stored raw tables through a continuous job, to backfill or rebuild what it maintains."""
+"""Feeding stored raw tables to a continuous job in the order of their ids.
+
+A table's files need not be in arrival order. So the files that are new since the last time are
+copied to the job's inbox, cut into id ranges, and released to the job one range at a time. A note
+of the files goes with each copy, so a restart copies and processes nothing twice.
+"""
 
 from __future__ import annotations
 
+import json
+import math
+import re
 import uuid
-from collections.abc import Callable
-from itertools import zip_longest
+from collections.abc import Sequence
 from typing import TypeVar
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 
-from tapehouse.operators.ordered import SLICE, OrderedGroups
+from tapehouse.operators.ordered import id_cuts
+from tapehouse.operators.rows import derive
 from tapehouse.runtime import REPLAY_ROWS_PER_CORE, cores
 from tapehouse.sources import inputs
 from tapehouse.sources.files import Files
@@ -16,36 +27,103 @@ from tapehouse.streaming.job import StreamJob
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def replay(job: Job, data_dir: str, *names: str) -> Job:
-    """Feed the raw tables ``names`` to ``job``, each in the order of its ids, and return the job.
+def replay(job: Job, data_dir: str, *names: str, loads: int = 1, poll_seconds: float = 0) -> Job:
+    """Feed ``job`` what it has not had of the raw tables ``names``, in at least ``loads`` batches, and return it.
 
-    Tables that fit one micro-batch are streamed where they lie. The files of larger ones need
-    not be in arrival order, so those are cut into id ranges, which are released one at a time.
+    With ``poll_seconds`` it goes on looking for new files that often, until its query is stopped.
     """
-    spark = job.spark
-    batch_rows = REPLAY_ROWS_PER_CORE.get(spark) * cores(spark)
-    tables = {name: inputs.read(spark, data_dir, name) for name in names}
-    orders = {name: OrderedGroups.fit(rows, [], rows.columns[:1], batch_rows) for name, rows in tables.items()}
-
-    def drain(path_of: Callable[[str], str]) -> None:
-        job.drain(*[inputs.stream_files(spark, path_of(name), name, all_at_once=True) for name in names])
-
-    if not any(order.cuts for order in orders.values()):
-        drain(lambda name: inputs.table_path(data_dir, name))
-        return job
-
-    files, staging = Files(spark, job.root), f"{job.root}/replay-{uuid.uuid4().hex[:12]}"
-    queues = []
-    for name, rows in tables.items():
-        turn = SLICE if orders[name].cuts else "0"
-        ranges = orders[name].sliced(rows).selectExpr(*rows.columns, f"lpad({turn}, 9, '0') AS waiting")
-        ranges.write.partitionBy("waiting").parquet(f"{staging}/{name}")
-        queues.append(files.glob(f"{staging}/{name}/waiting=*"))
-    for due in zip_longest(*queues):
-        for folder in filter(None, due):
-            parent, _, number = folder.rpartition("waiting=")
-            files.move(folder, f"{parent}released-{number}")
-        drain(lambda name: f"{staging}/{name}/released-*")
-    files.remove(staging)
-    job.compact()
+    inboxes = [_Inbox(job, data_dir, name) for name in names]
+    query = job.start(*[inbox.stream() for inbox in inboxes], interval="20 milliseconds", parsed=True)
+    batches = 0
+    try:
+        # A range that a stopped run had released must not share a batch with the next one.
+        query.processAllAvailable()
+        while True:
+            for inbox in inboxes:
+                inbox.collect_new_files(loads)
+            while released := [inbox for inbox in inboxes if inbox.release_next_range()]:
+                query.processAllAvailable()
+                if not query.isActive:
+                    return job
+                for inbox in released:
+                    inbox.discard_released()
+                batches += 1
+            if not poll_seconds or query.awaitTermination(poll_seconds):
+                break
+    finally:
+        query.stop()
+    if batches > 1:
+        job.compact()
+        job.vacuum()
     return job
+
+
+def _range_number(id_column: str, cuts: Sequence[int], first: int = 0) -> str:
+    """SQL that counts the cuts below an id, by binary search."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    below = _range_number(id_column, cuts[:middle], first)
+    above = _range_number(id_column, cuts[middle + 1 :], first + middle + 1)
+    return f"IF({id_column} <= {cuts[middle]}L, {below}, {above})"
+
+
+class _Inbox:
+    """What one raw table has waiting for a job."""
+
+    def __init__(self, job: StreamJob, data_dir: str, name: str):
+        self._job, self._data_dir, self._name = job, data_dir, name
+        self._path = f"{job.root}/_inbox/{name}"
+        self._files = Files(job.spark, self._path)
+        self._notes = [json.loads(self._files.read_text(note)) for note in self._files.glob(f"{self._path}/*.json")]
+        self._waiting = [folder for note in self._notes for folder in self._ranges(note["copy"])]
+        self._own_ranges: set[str] = set()
+        self._discardable: str | None = None
+
+    def stream(self) -> DataFrame:
+        schema = self._job.parse(inputs.read(self._job.spark, self._data_dir, self._name)).schema
+        reader = self._job.spark.readStream.schema(schema).options(**inputs.EVERY_FILE)
+        return reader.parquet(f"{self._path}/released-*")
+
+    def collect_new_files(self, loads: int) -> None:
+        spark = self._job.spark
+        rows = inputs.read(spark, self._data_dir, self._name)
+        present = set(rows.inputFiles())
+        new = sorted(present.difference(*[note["files"] for note in self._notes]))
+        if self._notes and not new:
+            return
+        if len(new) < len(present):
+            reader = spark.read.schema(rows.schema).option("basePath", inputs.table_path(self._data_dir, self._name))
+            rows = reader.parquet(*[re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(file)) for file in new]).drop("load")
+        note = {"copy": f"copy-{uuid.uuid4().hex[:12]}", "files": new}
+        self._write_ranges(rows, loads, f"{self._path}/{note['copy']}")
+        self._files.create_text(f"{self._path}/{len(self._notes):09d}.json", json.dumps(note))
+        self._notes.append(note)
+        self._waiting += self._ranges(note["copy"])
+        self._own_ranges.update(self._ranges(note["copy"]))
+
+    def release_next_range(self) -> bool:
+        if not self._waiting:
+            return False
+        folder, released = self._waiting.pop(0), f"{self._path}/released-{uuid.uuid4().hex}"
+        self._files.move(folder, released)
+        self._discardable = released if folder in self._own_ranges else None
+        return True
+
+    def discard_released(self) -> None:
+        """Remove the range that the job has just taken, if this run wrote it."""
+        if self._discardable:
+            self._files.remove(self._discardable)
+
+    def _write_ranges(self, rows: DataFrame, loads: int, folder: str) -> None:
+        spark, id_column = self._job.spark, rows.columns[0]
+        batches = math.ceil(rows.count() / (REPLAY_ROWS_PER_CORE.get(spark) * cores(spark)))
+        cuts, parsed = id_cuts(rows, id_column, max(loads, batches)), self._job.parse(rows)
+        ranges = derive(parsed, id_range=f"lpad({_range_number(id_column, cuts)}, 9, '0')")
+        (ranges.hint("rebalance", "id_range") if cuts else ranges).write.partitionBy("id_range").parquet(folder)
+        if not self._files.glob(f"{folder}/id_range=*"):
+            # Even without rows the job gets a batch, in which it creates its tables.
+            parsed.limit(0).write.parquet(f"{folder}/id_range=0")
+
+    def _ranges(self, copy: str) -> list[str]:
+        return self._files.glob(f"{self._path}/{copy}/id_range=*")

@@ -1,12 +1,14 @@
-"""Tables derived from the event streams: distinct events, bars, latest values and indicator pairs."""
+"""Tables derived from the event streams: distinct events, bars, bands, latest values and indicator pairs."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.categories import BOOK_LEVEL, BOOK_LEVELS, INSTRUMENT, TICKS
+from tapehouse.categories import BOOK_LEVEL, BOOK_LEVELS, INDICATORS, INSTRUMENT, TICKS
 from tapehouse.functions.clock import HOUR, MINUTE, micros_between
 from tapehouse.functions.numbers import finite
 from tapehouse.functions.sqltext import literal
@@ -14,13 +16,15 @@ from tapehouse.operators.bars import OPEN_INTEREST, combine_partial_bars, partia
 from tapehouse.operators.books import LEVEL_ORDER, USABLE_LEVEL, latest_levels
 from tapehouse.operators.indicators import SCORE, TICK_MATCH, tick_indicators
 from tapehouse.operators.rows import delivered_once, derive, lookup, project, stack
-from tapehouse.operators.trades import TRADE_ORDER, latest_trades
-from tapehouse.runtime import cached
+from tapehouse.operators.trades import TRADE_ORDER, latest_trades, trade_order
+from tapehouse.quant.rolling import bands_of
+from tapehouse.runtime import cached, concurrently, reused
 from tapehouse.sources import avro
 from tapehouse.sources.table import Batch, by_date, store_layout
 from tapehouse.streaming.ingest import REFUSED_RECORDS
 from tapehouse.streaming.job import EventJob
 from tapehouse.streaming.repeats import within_reach
+from tapehouse.streaming.timeline import Timeline
 
 _TRADE = ("event_ref", *INSTRUMENT, *TRADE_ORDER, "price", "size")
 _BAR_LAYOUT = by_date("bar_date", "bar_start_time", ["duration_seconds", *INSTRUMENT, "bar_start_time"])
@@ -59,33 +63,66 @@ class LiveBars(EventJob):
             self.bars.append(partial_bars(ticks.where(finite("price", "size")), self._durations), batch)
 
 
-class BufferToBars(EventJob):
-    """The whole streaming lane: decode the buffer's ticks, store each once and keep its bars current."""
+class _BufferJob(EventJob):
+    """Decode the buffer's ticks, store each event once, and set aside the records that do not decode."""
 
     id_column = "record_id"
 
-    def __init__(self, spark: SparkSession, root: str, seconds: int = MINUTE, copy_horizon: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, copy_horizon: str | None = None):
         super().__init__(spark, root, copy_horizon)
-        self._seconds = seconds
         self.ticks = self.table("ticks", store_layout(TICKS))
         self.refused = self.table_by_id("ticks_unqualified", REFUSED_RECORDS, "record_id")
-        self.bars = self.table("bars", _BAR_LAYOUT, combine_partial_bars)
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return super().prepare(avro.decode(avro.of_topic(records, TICKS.topic), TICKS))
+    @abstractmethod
+    def on_trades(self, trades: DataFrame, batch: Batch) -> None:
+        """Take a batch's new ticks whose price and size are finite."""
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        return avro.decode(avro.of_topic(project(records, *avro.RECORD_COLUMNS), TICKS.topic), TICKS)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         broken = delivered_once(avro.undecodable(rows), "record_id")
         decoded = project(rows.where("event_ref IS NOT NULL"), "record_id", *TICKS.columns, "deliveries")
         with cached(rows), self.new_events(decoded, batch) as ticks:
-            self.append(
-                batch,
-                (self.ticks, ticks),
-                (self.bars, partial_bars(ticks.where(finite("price", "size")), [self._seconds], self.id_column)),
-                (self.refused, broken),
+            concurrently(
+                self.spark,
+                partial(self.append, batch, (self.ticks, ticks), (self.refused, broken)),
+                partial(self.on_trades, ticks.where(finite("price", "size")), batch),
             )
 
 
+class BufferToBars(_BufferJob):
+    """The whole streaming lane: from the buffer's records to current bars."""
+
+    def __init__(self, spark: SparkSession, root: str, seconds: int = MINUTE, copy_horizon: str | None = None):
+        super().__init__(spark, root, copy_horizon)
+        self._seconds = seconds
+        self.bars = self.table("bars", _BAR_LAYOUT, combine_partial_bars)
+
+    def on_trades(self, trades: DataFrame, batch: Batch) -> None:
+        self.bars.append(partial_bars(trades, [self._seconds], self.id_column), batch)
+
+
+class BufferToBands(_BufferJob):
+    """Keep Bollinger indicator rows for the buffer's ticks. A late tick revises just the windows that it falls in."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, length: int = 30, width: float = 2, copy_horizon: str | None = None
+    ):
+        super().__init__(spark, root, copy_horizon)
+        self._length, self._width = length, width
+        self.indicators = self.revised_table("indicators", store_layout(INDICATORS), [INDICATORS.ref, "indicator_name"])
+        self._timeline = Timeline(self, self.ticks, INSTRUMENT, TICKS.time)
+
+    def on_trades(self, trades: DataFrame, batch: Batch) -> None:
+        both = stack([derive(trades, is_new="true"), self._timeline.stretch(trades, self._length - 1, batch)])
+        narrow = project(derive(both, arrival_id="record_id"), *_TRADE, "price_unit", "is_new")
+        with reused(narrow.where(finite("price", "size"))) as series:
+            bands = bands_of(series, trade_order(series), self._length, self._width, affected_by="is_new")
+            revised = derive(bands, revision=f"{batch.number}L")
+            self.append(batch, (self.indicators, revised), self._timeline.recount(series, batch.number))
+
+
 class LatestTrades(EventJob):
     """Keep each instrument's latest trade. A late tick never replaces a newer one."""
 

@@ -25,10 +25,12 @@ from tapehouse.operators.dimensions import (
 )
 from tapehouse.operators.rows import delivered_once, derive, first_arrivals, last_by, lookup, project, stack
 from tapehouse.operators.screening import split_qualified
-from tapehouse.runtime import concurrently
-from tapehouse.sources.table import Layout, Table, replace_all, warehouse_layout
+from tapehouse.runtime import concurrently, settle
+from tapehouse.sources.table import Batch, Layout, Table, replace_all, warehouse_layout
+from tapehouse.streaming.repeats import OncePerId
 
 BRONZE, SILVER, GOLD, MART = "bronze", "silver", "gold", "mart"
+FORMER_MEMBERS = "former_members"
 LOAD_COLUMNS = ("time_ingested", "source_table_name", "platform_worker_name")
 
 CANDLE_FACT = "fact_candles"
@@ -80,6 +82,9 @@ class Warehouse:
     def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", layout)
 
+    def silver_table(self, category: Category) -> Table:
+        return self.table(SILVER, category.topic, warehouse_layout(category.time, category.sort_key))
+
     def dimensions(self, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
         return {dimension: self.table(GOLD, dimension.table).read() for dimension in dimensions}
 
@@ -87,37 +92,64 @@ class Warehouse:
         """Load screened store rows into the category's silver table, and the refused ones beside it."""
         qualified, refused = split_qualified(screened)
         kept = derive(without_superseded(qualified, category), ingestion_time_historical_store=self._started)
-        table = self.table(SILVER, category.topic, warehouse_layout(category.time, category.sort_key))
-        return self._load(table, kept, f"store.{category.table}", delivered_once(refused))
+        return self._load(self.silver_table(category), kept, f"store.{category.table}", delivered_once(refused))
+
+    def merge_silver(self, screened: DataFrame, category: Category, origin: str, batch: Batch) -> Table:
+        """Add a batch of screened market events to silver, which ends up as one load of all batches would leave it.
+
+        New events are appended. A partition is rewritten only if an earlier copy of one of its events turns up.
+        """
+        table = self.silver_table(category)
+        if table.holds(batch):
+            return table
+        qualified, refused = split_qualified(screened)
+        set_aside = OncePerId(self.spark, table.unqualified().path, Layout(table.layout.partitions), "arrival_id")
+        set_aside.append(self.stamped(delivered_once(refused), origin))
+        events = self.stamped(derive(first_arrivals(qualified), ingestion_time_historical_store=self._started), origin)
+        rewritten: set[str] = set()
+        if table.exists():
+            holders = project(table.read(), "event_ref", holder="arrival_id", held_in=table.layout.partition_name)
+            winners = settle(events.join(holders, "event_ref", "left").where("holder IS NULL OR arrival_id < holder"))
+            rewritten = {name for (name,) in project(winners, "held_in").dropna().distinct().collect()}
+            staying = table.read_partitions(rewritten).join(winners, "event_ref", "left_anti") if rewritten else None
+            events = stack([project(winners, *events.columns), staying])
+        return table.publish(table.stage(events), rewritten, batch)
 
     def load_silver_reports(self, figures: DataFrame, refused: DataFrame) -> Table:
         """Load the figures of downloaded macro reports, and their refused records and cells."""
         table = self.table(SILVER, "macro_reports", warehouse_layout(ECONOMIC_DATA.time, ECONOMIC_DATA.sort_key))
-        stamped = [self._stamped(rows, "lake.macro_files") for rows in (figures, refused)]
+        stamped = [self.stamped(rows, "lake.macro_files") for rows in (figures, refused)]
         replace_all(*zip((table, table.unqualified()), stamped, strict=True))
         return table
 
     def load_silver_listing(self, current: DataFrame, name: str) -> Table:
         """Replace the silver copy of a slowly changing table by its current versions."""
-        return self.table(SILVER, name).replace(self._stamped(current, f"store.{name}"))
+        return self.table(SILVER, name).replace(self.stamped(current, f"store.{name}"))
 
     def load_dimension(self, dimension: Dimension, members: DataFrame, origin: str) -> Table:
         """Write a dimension from its current members, which come from the table ``origin``."""
         table = self.table(GOLD, dimension.table, Layout(order=[dimension.key]))
-        known = table.read_before()
-        rows = self._stamped(with_surrogate_keys(members, dimension, known), origin)
-        if known is not None and not self._rebuild:
-            rows = stack([rows, lookup(known, members, dimension.natural_key, "left_anti")])
+        known, natural = table.read_before(), dimension.natural_key
+        # Facts may still carry the key of a member that a rebuild dropped, so no other member ever gets it.
+        former = self.table(FORMER_MEMBERS, dimension.table)
+        taken = None if known is None else stack([known, former.read_before()])
+        rows = self.stamped(with_surrogate_keys(members, dimension, taken), origin)
+        if known is not None:
+            absent = lookup(known, members, natural, "left_anti")
+            if not self._rebuild:
+                rows = stack([rows, absent])
+            elif not absent.isEmpty():
+                former.append(absent)
         return table.replace(rows)
 
     def load_fact(self, events: DataFrame, category: Category, origin: str, refused: DataFrame | None = None) -> Table:
         """Load a category's fact from its qualified events, keyed by the written dimensions."""
-        name, subject, columns = FACTS[category.topic]
-        dated = project(events, "event_ref", *columns, date=utc_date(category.time))
-        keyed = with_dimension_keys(dated, self.dimensions(DATES, subject, SOURCES))
-        facts = project(keyed, "event_ref", DATES.key, subject.key, SOURCES.key, *columns)
-        table = self.table(GOLD, name, warehouse_layout(category.time, [subject.key, category.time]))
-        return self._load(table, facts, origin, refused)
+        return self._load(*self._facts(events, category), origin, refused)
+
+    def replace_fact(self, events: DataFrame, category: Category, origin: str, *keep: str) -> Table:
+        """Replace a category's whole fact by its ``events``, with the further columns ``keep``."""
+        table, facts = self._facts(events, category, *keep)
+        return table.replace(self.stamped(facts, origin))
 
     def load_candles(self, trades: DataFrame, origin: str) -> Table:
         """Load the candles of qualified ticks, for every interval in the written interval dimension."""
@@ -146,21 +178,33 @@ class Warehouse:
         labelled = self.table(GOLD, CANDLE_FACT).read().where(wanted).join(labels, INTERVALS.key)
         rows = project(labelled, DATES.key, INSTRUMENTS.key, "symbol_code", *CANDLE_COLUMNS, "interval_label")
         table = self.table(MART, name, Layout(order=[INSTRUMENTS.key, "candle_end_time"]))
-        return table.replace(self._stamped(rows, f"{GOLD}.{CANDLE_FACT}"))
+        return table.replace(self.stamped(rows, f"{GOLD}.{CANDLE_FACT}"))
 
-    def _stamped(self, rows: DataFrame, origin: str) -> DataFrame:
+    def stamped(self, rows: DataFrame, origin: str) -> DataFrame:
         stamps = (self._started, literal(origin), literal(self._worker))
         return derive(rows, **dict(zip(LOAD_COLUMNS, stamps, strict=True)))
 
+    def _facts(self, events: DataFrame, category: Category, *keep: str) -> tuple[Table, DataFrame]:
+        name, subject, columns = FACTS[category.topic]
+        columns = [*columns, *keep, "arrival_id"]
+        dated = project(events, "event_ref", *columns, date=utc_date(category.time))
+        keyed = with_dimension_keys(dated, self.dimensions(DATES, subject, SOURCES))
+        table = self.table(GOLD, name, warehouse_layout(category.time, [subject.key, category.time]))
+        return table, project(keyed, "event_ref", DATES.key, subject.key, SOURCES.key, *columns)
+
     def _load(self, table: Table, rows: DataFrame, origin: str, refused: DataFrame | None = None) -> Table:
         targets = [(table, rows)]
         if refused is not None:
             targets.append((table.unqualified(Layout(table.layout.partitions)), refused))
-        stages = [partial(target.stage, self._stamped(content, origin)) for target, content in targets]
+        stages = [partial(target.stage, self.stamped(content, origin)) for target, content in targets]
         loads = concurrently(self.spark, *stages)
-        # Both tables give up every partition that the load touches, so that a row which
-        # qualifies now, or no longer does, is not left behind in the other.
-        touched = set().union(*[load.partitions for load in loads])
+        # Both tables give up every partition that the load has good rows for, so that a row which
+        # qualifies now, or no longer does, is not left behind in the other. Where it has only
+        # refused rows, such as one with a wrong date, just those rows move.
+        filled, strayed_into = loads[0].partitions, loads[-1].partitions - loads[0].partitions
         for (target, _), load in zip(targets, loads, strict=True):
-            target.publish(load, target.partitions() if self._rebuild else touched)
+            if not self._rebuild and strayed_into & target.partitions():
+                held = target.read_partitions(strayed_into)
+                load += target.stage(project(held.join(refused, "arrival_id", "left_anti"), *held.columns))
+            target.publish(load, target.partitions() if self._rebuild else filled | strayed_into)
         return table

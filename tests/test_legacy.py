@@ -51,7 +51,7 @@ def test_a_written_message_reads_back_as_its_trade(spark):
     trade = {"leg": "trade", "price": 5.0, "special_conditions": conditions, "attrib": {"unreported": True}}
     events = [control(0), callback(1, **trade), control(2, leg="trade"), callback(3, **trade)]
     events.append(callback(4, leg="trade", price=math.inf))
-    messages = legacy.trade_messages(table(spark, "socket_events", events))
+    messages = legacy.trade_messages(legacy.gated_trades(table(spark, "socket_events", events)))
     written = values(messages, "record_id", "record_key", "record_value")
     assert written == trade_messages(events)
 

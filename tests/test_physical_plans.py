@@ -4,12 +4,16 @@ import re
 
 import pytest
 
+from tapehouse import runtime
 from tapehouse.categories import TICKS
-from tapehouse.operators import trades
+from tapehouse.operators import book_replay, indicators, trades
 from tapehouse.operators.rows import aggregate, first_arrivals, lookup
 from tapehouse.plans import analytics, connectors, monitoring, store
+from tapehouse.quant import comovement
+from tapehouse.sources import topics
+from tapehouse.sources.inputs import read
 from tapehouse.sources.table import Table, store_layout
-from tests.builders import DAY, at, table, tick
+from tests.builders import DAY, at, record, table, terms, tick
 from tests.support import settings, values
 
 
@@ -65,3 +69,32 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         hottest = hottest.where("uses > 1")
         assert len(hottest.collect()) == 1
     assert "skew=true" in plan_of(hottest)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, {runtime.SMALL_INPUT_BYTES.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def test_indicators_and_their_events_are_shuffled_once_each(spark, tiny_dir, as_if_large):
+    twin = indicators.tick_twin(read(spark, tiny_dir, "ticks"), read(spark, tiny_dir, "indicators"))
+    assert [plan_of(rows).count("Exchange") for rows in (twin, store.join_event_indicators(spark, tiny_dir))] == [2, 2]
+
+
+def test_a_hot_books_steps_are_gated_once(spark, tiny_dir, as_if_large):
+    with settings(spark, {runtime.MAX_SLICE_ROWS.name: 20}):
+        plan = plan_of(book_replay.replay(read(spark, tiny_dir, "socket_events")))
+    assert (plan.count("FileScan"), plan.count("Exchange"), "socket_events" in plan) == (2, 3, False)
+
+
+def test_listed_contracts_that_do_not_trade_add_no_tiles(spark):
+    symbols = table(spark, "derivative_symbols", [terms(n, f"S{n}") for n in range(1000)])
+    closes = table(spark, "ticks", [tick(n, symbol_code=f"S{n}") for n in range(2)])
+    assert comovement._tiled(closes, symbols).count() == 2
+
+
+def test_a_topic_is_sent_in_bounded_rounds_in_order(spark):
+    records = table(spark, "buffer_records", [record(n * 7 % 10, b"") for n in range(10)])
+    rounds = [[row.record_id for row in each.collect()] for each in topics.in_rounds(records, 4)]
+    assert sum(rounds, []) == list(range(10)) and max(map(len, rounds)) == 4

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 
 from tapehouse.operators import sharding
-from tapehouse.plans.sharding import WORKERS, assign_rendezvous
-from tests.builders import table, terms
+from tapehouse.plans.sharding import CHANGES, WORKERS, assign_rendezvous, replay_worker_changes
+from tests.builders import deliver, table, terms
 from tests.support import rows_of, values
 
 
@@ -72,3 +72,31 @@ def test_rendezvous_is_balanced_and_moves_only_the_lost_workers_symbols(spark, d
 
     alone = sharding.rendezvous(table(spark, "derivative_symbols", [terms(1, rows[0]["symbol_code"])]), WORKERS[::-1])
     assert ",".join(alone.first().ranking) == rows[0]["ranking"]
+
+
+def moved_one_by_one(symbols, changes):
+    lists = {worker: symbols[number :: len(WORKERS)] for number, worker in enumerate(WORKERS)}
+    for step, change in enumerate([":", *changes]):
+        action, worker = change.split(":")
+        before = {name: list(own) for name, own in lists.items()}
+        others = sorted(set(lists) - {worker}, key=lambda name: ((-1) ** (action == "join") * len(lists[name]), name))
+        if action == "leave" and worker in lists:
+            for turn, symbol in enumerate(lists.pop(worker)):
+                lists[others[turn % len(others)]].append(symbol)
+        elif action == "join" and worker not in lists:
+            lists[worker] = [lists[others[n % len(others)]].pop() for n in range(len(symbols) // (len(others) + 1))]
+        assert max(map(len, lists.values())) - min(map(len, lists.values())) <= 1
+        for name, own in lists.items():
+            yield from ((step, each, name, place, each not in before.get(name, [])) for place, each in enumerate(own))
+
+
+@pytest.mark.parametrize("symbol_count", [3, 23])
+def test_a_stored_assignment_goes_on_through_further_changes(spark, tmp_path, symbol_count):
+    symbols = [f"S{number:02d}" for number in range(symbol_count)]
+    deliver(tmp_path, derivative_symbols=[terms(*each) for each in enumerate(symbols)])
+    replay_worker_changes(spark, tmp_path, tmp_path, changes=CHANGES[:2])
+    deliver(tmp_path, derivative_symbols=[terms(99, "listed later")])
+    replay_worker_changes(spark, tmp_path, tmp_path)
+    further = ["join:pod-1", "leave:pod-9", "join:pod-9"]
+    steps = replay_worker_changes(spark, tmp_path, tmp_path, changes=further)
+    assert values(steps, *steps.columns) == sorted(moved_one_by_one(symbols, [*CHANGES, *further]))

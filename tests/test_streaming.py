@@ -14,14 +14,10 @@ from tapehouse.streaming import views
 from tapehouse.streaming.features import FeatureRefresh
 from tapehouse.streaming.ingest import ingest_topics
 from tests import models
-from tests.builders import DAY, at, control, deliver, frame, indicator, operation, record, tick
+from tests.builders import DAY, at, control, deliver, frame, indicator, operation, record, tick, tick_record
 from tests.support import assert_same_rows, duckdb_rows, stopping_before, values
 
 
-def tick_record(record_id, seconds=0, **fields):
-    return record(record_id, models.to_wire(tick(record_id, seconds, **fields), TICKS), seconds=seconds)
-
-
 def test_ingest_takes_each_record_once_across_a_crash(spark, tmp_path):
     first, second = [tick_record(5), record(6, b"cut")], [tick_record(2, DAY), tick_record(7, event_ref="ref-5")]
     streams.ingest_tick_topic(spark, deliver(tmp_path, buffer_records=first * 2), tmp_path)
@@ -57,6 +53,8 @@ def test_ingest_can_feed_a_catalog_table_too(spark, tmp_path):
 def test_an_ingest_that_decodes_nothing_fails_its_final_check(spark, tmp_path):
     with pytest.raises(RuntimeError, match="could be decoded"):
         streams.ingest_tick_topic(spark, deliver(tmp_path, buffer_records=[record(1, b"cut")]))
+    with pytest.raises(RuntimeError, match="has had no records"):
+        streams.ingest_tick_topic(spark, deliver(tmp_path / "quiet", buffer_records=[]), strict=True)
 
 
 def test_the_frame_archive_is_verbatim_and_doubles_nothing(spark, tmp_path):

@@ -72,7 +72,7 @@ def test_empty_batches_write_nothing_but_the_table_is_readable(store, ticks):
     store.append(ticks(), Batch("a", 0)).append(ticks(), Batch("a", 1))
     assert store.read().columns[-1] == "tick_date"
     assert store.read().isEmpty()
-    assert [path.name for path in Path(store.path).rglob("[!.]*")] == ["_versions", "000000000001.json"]
+    assert [path.name for path in Path(store.path).rglob("[!._]*")] == ["000000000001.json"]
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path, ticks):
@@ -85,10 +85,11 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_pat
 
 
 def test_vacuum_spares_the_files_of_other_runs(spark, store, ticks):
-    earlier = files_of(store.replace(ticks(tick(1))))
+    (earlier,) = files_of(store.replace(ticks(tick(1))))
     Table(spark, store.path, store.layout).replace(ticks(tick(2))).replace(ticks(tick(3))).vacuum()
-    assert len(files_of(store) - earlier) == 1
-    assert store.unused_folders() == [str(file.parent) for file in earlier]
+    assert len(files_of(store)) == 2
+    (unused,) = store.unused_folders()
+    assert [file.name for file in Path(unused.removeprefix("file:")).rglob("*.parquet")] == [earlier.name]
 
 
 def test_compaction_rewrites_a_row_only_once(store, ticks):
