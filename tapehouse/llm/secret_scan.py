@@ -125,14 +125,25 @@ def _random_stretches(run: Column, characters: CharacterClass, kind: int) -> Col
     growth = F.lit([after - before for before, after in zip(terms, terms[1:])])
     most = round((math.log2(window) - characters.min_bits) * window * _UNITS_PER_BIT)
 
-    def state(counts: Column, total: Column, spans: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.alias("total"), spans.alias("spans"))
-
-    def with_window(spans: Column, end: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        extended = F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(_span(kind, last["start"], end)))
-        return F.when(last["end"] >= end - window, extended).otherwise(
-            F.concat(spans, F.array(_span(kind, end - window, end)))
+    def state(counts: Column, total: Column, start: Column, end: Column, closed: Column) -> Column:
+        """``start`` and ``end`` are those of the latest stretch, and ``closed`` has the ones before it."""
+        fields = {"counts": counts, "total": total, "start": start, "end": end, "closed": closed}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def stretches(so_far: Column) -> Column:
+        latest = _span(kind, run["start"] + so_far["start"], run["start"] + so_far["end"])
+        return F.when(so_far["end"] > 0, F.concat(so_far["closed"], F.array(latest))).otherwise(so_far["closed"])
+
+    def judged(before: Column, at: Column, counts: Column, total: Column) -> Column:
+        start = at + 1 - window
+        is_random = (start >= 0) & (total <= most)
+        is_apart = is_random & (before["end"] < start)
+        return state(
+            counts,
+            total,
+            start=F.when(is_apart, start).otherwise(before["start"]),
+            end=F.when(is_random, at + 1).otherwise(before["end"]),
+            closed=F.when(is_apart, stretches(before)).otherwise(before["closed"]),
         )
 
     def slide(symbols: Column) -> Column:
@@ -141,12 +152,12 @@ def _random_stretches(run: Column, characters: CharacterClass, kind: int) -> Col
             left = F.when(at >= window, growth[counts[leaving] - 1]).otherwise(0)
             total = before["total"] - left + growth[counts[entering] - _is(entering, leaving)]
             counts = F.transform(counts, lambda count, symbol: count + _is(symbol, entering) - _is(symbol, leaving))
-            marked = F.when((at + 1 >= window) & (total <= most), with_window(before["spans"], run["start"] + at + 1))
-            return state(counts, total, marked.otherwise(before["spans"]))
+            return _let(total, lambda total: judged(before, at, counts, total))
 
-        no_spans = F.array().cast("array<struct<start: int, kind: int, end: int>>")
-        empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0).cast("long"), no_spans)
-        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, lambda final: final["spans"])
+        zeros = F.array_repeat(F.lit(0), len(characters.alphabet))
+        none = F.array().cast("array<struct<start: int, kind: int, end: int>>")
+        empty = state(zeros, F.lit(0).cast("long"), F.lit(-1), F.lit(-1), none)
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, stretches)
 
     letters = F.regexp_extract_all(run["value"], F.lit("."), 0)
     return _let(F.transform(letters, lambda letter: F.position(letter, F.lit(characters.alphabet)) - 1), slide)
