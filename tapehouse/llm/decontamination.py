@@ -195,6 +195,17 @@ def contamination(
     return assessed.select("doc_id", "n_words", "n_hit", "contaminated", "matches")
 
 
+def longest_matches(found: DataFrame) -> DataFrame:
+    """From the result of ``contamination``: each matched item's longest match over all shards, and where it is.
+
+    Of equally long ones, the first in the corpus is given.
+    """
+    place = F.struct("length", "doc_id", "start", "item_start")
+    best = F.min_by(place, F.struct(-F.col("length"), F.isnull("doc_id"), place))
+    matches = found.select("doc_id", F.inline("matches"))
+    return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")
+
+
 def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

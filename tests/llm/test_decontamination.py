@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapehouse.llm import queries
-from tapehouse.llm.decontamination import contamination, remove_contaminated, suffix_array
+from tapehouse.llm.decontamination import contamination, longest_matches, remove_contaminated, suffix_array
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import assert_same_rows, raw_rows, rows_of, values
 
@@ -60,7 +60,9 @@ def test_hits_equal_a_scan_of_every_window(spark, block_bytes):
 def test_matches_are_maximal_and_located(spark):
     words = ITEM.split()
     rows = [(1, f"x y {' '.join(words[2:17])} z {ITEM}"), (2, " ".join(words[:12])), (3, " ".join(words[12:]))]
-    found = dict(values(contamination(corpus(spark, rows, 1), benchmark(spark, [(8, ITEM)])), "doc_id", "matches"))
+    assessed = contamination(corpus(spark, [*rows, (None, ITEM), (4, ITEM)], 1), benchmark(spark, [(8, ITEM)]))
+    assert values(longest_matches(assessed), "item_id", "length", "doc_id", "start") == [("8", 20, 1, 18)]
+    found = dict(values(assessed, "doc_id", "matches"))
     assert [tuple(match.values()) for match in found[1]] == [(2, 15, "8", 2), (18, 20, "8", 0)]
     assert found[2] == found[3] == []
 
