@@ -71,14 +71,25 @@ def _ball_entries(prints: DataFrame, segments: int, radius: int) -> DataFrame:
     )
 
 
-def _segment_tables(prints: DataFrame, method: SimHash) -> DataFrame:
-    """The fingerprints by segment and key. A crowded key is dealt over pages of about ``page_size`` members."""
+def _table_matches(prints: DataFrame, method: SimHash) -> DataFrame:
+    """Each probing ``fingerprint`` with a page of the ``members`` that a segment table holds under its key.
+
+    A crowded key's members are dealt over pages of about ``page_size``, and its probes over as many
+    lanes. Every lane gets all the pages, and lanes go to different tasks.
+    """
     slot = ["segment", "key"]
     entries = _ball_entries(prints, method.segments, radius=0)
-    pages = entries.groupBy(*slot).agg(F.ceil(F.count("*") / method.page_size).alias("pages")).where("pages > 1")
-    page = F.pmod(F.xxhash64("fingerprint"), F.coalesce("pages", F.lit(1))).alias("page")
-    paged = lookup(entries, pages, slot, "left").groupBy(*slot, page)
-    return paged.agg(F.collect_list("fingerprint").alias("members"))
+    sizes = entries.groupBy(*slot).agg(F.ceil(F.count("*") / method.page_size).cast("int").alias("shares"))
+    crowded = stored(sizes.where("shares > 1"), "crowded-keys")
+
+    def dealt(rows: DataFrame, share: str) -> DataFrame:
+        sized = rows.join(crowded, slot, "left").fillna({"shares": 1})
+        return sized.withColumn(share, F.pmod(F.hash("fingerprint"), "shares"))
+
+    pages = dealt(entries, "page").groupBy(*slot, "shares", "page").agg(F.collect_list("fingerprint").alias("members"))
+    tables = pages.selectExpr(*slot, "members", "explode(sequence(0, shares - 1)) AS lane")
+    probes = dealt(_ball_entries(prints, method.segments, method.max_distance // method.segments), "lane")
+    return probes.join(tables, [*slot, "lane"]).select("fingerprint", "members")
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,9 +110,8 @@ def _grouped(docs: DataFrame, method: SimHash) -> DataFrame:
     signature = per_shard(fingerprints, "long", text_bytes()).alias("fingerprint")
     signed = stored(docs.select(*identity(), "doc_id", signature), "fingerprints")
     prints = stored(signed.select("fingerprint").distinct(), "distinct-fingerprints")
-    probes = _ball_entries(prints, method.segments, method.max_distance // method.segments)
-    hits = probes.join(_segment_tables(prints, method), ["segment", "key"]).select("fingerprint", "members")
-    roots = component_roots(hits.mapInArrow(partial(_verify, method.max_distance), "high long, low long"))
+    links = _table_matches(prints, method).mapInArrow(partial(_verify, method.max_distance), "high long, low long")
+    roots = component_roots(links)
     rooted = signed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
