@@ -3,20 +3,41 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
+import xxhash
 
 # An edit removes at most two pairs of neighbouring characters and adds at most two.
 SKETCH_BITS_PER_EDIT = 4
+_INTACT_CLASSES = 4
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 def sketch(text: str) -> np.uint64:
     """For 64 classes of character pairs, whether the text has an odd number of them."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = _code_points(text)
     classes = (codes[:-1] * np.uint32(0x01000193) + codes[1:]) * np.uint32(0x9E3779B1) >> 26
     return np.bitwise_xor.reduce(np.uint64(1) << classes.astype(np.uint64))
 
 
+def spelling_keys(texts: Sequence[str], limit: int) -> np.ndarray:
+    """A row of keys for each text, such that texts within ``limit`` edits of each other share at least one.
+
+    Characters are dealt into classes, and a text is spelt once in the characters of each class
+    alone. An edit changes at most two of those spellings. A key stands for one choice of the others.
+    """
+    n_classes = 2 * limit + _INTACT_CLASSES
+    spellings = np.empty((len(texts), n_classes), np.uint64)
+    for row, codes in enumerate(map(_code_points, texts)):
+        spellings[row] = [xxhash.xxh3_64_intdigest(codes[codes % n_classes == own], own) for own in range(n_classes)]
+    return spellings[:, list(combinations(range(n_classes), _INTACT_CLASSES))].sum(axis=2).view(np.int64)
+
+
 def _without_common_start(left: str, right: str) -> tuple[str, str]:
     shared = bisect_left(range(min(len(left), len(right))), True, key=lambda n: left[: n + 1] != right[: n + 1])
     return left[shared:], right[shared:]

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapehouse.llm.corpus import IDENTITY, enveloped, identity, stored, text_bytes, whole_text, with_findings
-from tapehouse.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketch
-from tapehouse.llm.shards import shards
+from tapehouse.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketch, spelling_keys
+from tapehouse.llm.shards import per_shard, shards
+from tapehouse.operators.rows import lookup
 
 _PLACE = [*IDENTITY, "line_no"]
 _PLACE_TYPES = {"doc": pa.int64(), "version": pa.int32(), "line_no": pa.int32()}
@@ -36,13 +37,15 @@ _MIN_LINE_WEIGHT = 1024
 class LineMatch:
     """Lines match if they are equal, or if both have ``min_chars`` characters and differ by ``max_edits`` at most.
 
-    ``tile_chars`` does not change the result. Lines that share a segment are verified in tiles of
-    about that many characters, so that a segment which very many lines have spreads over many tasks.
+    The other two do not change the result. Lines that share a segment are verified in tiles of
+    about ``tile_chars``, two tiles to a task. If they fill more than ``max_tiles``, as the variants
+    of a template can, they are first divided further by their spelling.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     tile_chars: int = 1024 * 1024
+    max_tiles: int = 16
 
     def substrings(self, length: int) -> list[tuple[int, int, int]]:
         """Start, end and index number of what a line probes with. The first ``max_edits + 1`` are its own segments.
@@ -128,26 +131,50 @@ def _verify(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield _batch(links, _LINKS)
 
 
+def _tile_counts(members: DataFrame, match: LineMatch) -> DataFrame:
+    """The keys that several lines share, with the number of ``tiles`` that those fill."""
+    weight = F.sum(F.greatest("length", F.lit(_MIN_LINE_WEIGHT)))
+    sizes = members.groupBy("key").agg(F.count("*").alias("lines"), F.ceil(weight / match.tile_chars).alias("filled"))
+    return sizes.where("lines > 1").selectExpr("key", "int(least(lines, filled)) AS tiles")
+
+
+def _with_lines(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to rows that name a place the ``line`` that stands there."""
+    wanted = members.groupBy(*IDENTITY).agg(F.collect_list(F.struct(members.drop(*IDENTITY).columns)).alias("wanted"))
+    return (
+        with_findings(docs.select(*identity(), F.split(whole_text(), "\n").alias("lines")), wanted, "inner")
+        .selectExpr(*IDENTITY, "inline(transform(wanted, w -> named_struct('w', w, 'line', binary(lines[w.line_no]))))")
+        .select(*IDENTITY, "w.*", "line")
+    )
+
+
+def _divided_by_spelling(docs: DataFrame, members: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines of overfull keys under their spelling keys instead, which keep together any two that match."""
+
+    def keys_of(lines: pa.Array) -> pa.Array:
+        keys = spelling_keys([line.decode(errors="replace") for line in lines.to_pylist()], match.max_edits)
+        return pa.array(list(keys), pa.list_(pa.int64()))
+
+    texts = _with_lines(docs, members.select(*_PLACE, "length").distinct())
+    texts = stored(texts.withColumn("keys", per_shard(keys_of, "array<long>", F.col("line"))), "overfull-lines")
+    entries = texts.select(*_PLACE, "length", F.explode("keys").alias("key"))
+    shared = lookup(entries, _tile_counts(entries, match).hint("merge"), ["key"])
+    return shared.join(texts.select(*_PLACE, "line").hint("merge"), _PLACE).withColumn("indexed", F.lit(True))
+
+
 def _near_repeats(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
     """For each distinct line that matches an earlier one: the earliest such, and the edits between them."""
     candidates = stored(_candidates(lines, match), "line-candidates")
-    weight = F.sum(F.greatest("length", F.lit(_MIN_LINE_WEIGHT)))
-    tiles = F.least(F.ceil(weight / match.tile_chars), F.count("*")).cast("int").alias("tiles")
-    crowded = stored(candidates.groupBy("key").agg(tiles).where("tiles > 1"), "crowded-segments")
-    wanted = (
-        candidates.join(crowded, "key", "left")
-        .fillna({"tiles": 1})
-        .groupBy(*IDENTITY)
-        .agg(F.collect_list(F.struct("key", "line_no", "indexed", "tiles")).alias("wanted"))
-    )
-    tile, other = F.col("tile"), F.col("other")
+    crowded = stored(_tile_counts(candidates, match).where("tiles > 1"), "crowded-segments")
+    sized, is_overfull = candidates.join(crowded, "key", "left").fillna({"tiles": 1}), F.col("tiles") > match.max_tiles
+    members = _with_lines(docs, sized.where(~is_overfull))
+    if not crowded.where(is_overfull).isEmpty():
+        members = members.unionByName(_divided_by_spelling(docs, sized.where(is_overfull), match))
     cells = (
-        with_findings(docs.select(*identity(), F.split(whole_text(), "\n").alias("lines")), wanted, "inner")
-        .selectExpr(*IDENTITY, "inline(transform(wanted, w -> named_struct('w', w, 'line', binary(lines[w.line_no]))))")
-        .selectExpr(*IDENTITY, "line", "w.*", "int(pmod(xxhash64(doc, version, w.line_no), w.tiles)) AS tile")
+        members.withColumn("tile", F.pmod(F.hash(*_PLACE), "tiles"))
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .withColumns({"low": F.least(tile, other), "high": F.greatest(tile, other)})
-        .drop("tiles", "other")
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .drop("length", "tiles", "other")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high", *_PLACE)
     )

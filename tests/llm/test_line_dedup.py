@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapehouse.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketch
+from tapehouse.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketch, spelling_keys
 from tapehouse.llm.line_dedup import LineMatch, deduplicate_lines, remove_repeated_lines
 from tests.llm.corpora import corpus, in_corpus_order, odd_rows
 from tests.support import assert_same_rows, rows_of, values
@@ -60,7 +61,11 @@ def mistyped_documents(count):
     return [(n * 11 % count, "\n".join(map(mistyped, generator.choices([*originals, ""], k=6)))) for n in range(count)]
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=3, min_chars=6, tile_chars=5000)])
+@pytest.mark.parametrize(
+    "match",
+    [LineMatch(), LineMatch(max_edits=3, min_chars=6, tile_chars=5000), LineMatch(tile_chars=5000, max_tiles=1)],
+    ids=["whole keys", "tiles", "divided by spelling"],
+)
 def test_removal_equals_comparing_every_line_with_every_earlier_one(spark, match):
     rows = [*mistyped_documents(70), *odd_rows()]
     found = rows_of(deduplicate_lines(corpus(spark, rows), match))
@@ -85,7 +90,8 @@ def test_an_empty_corpus_stays_empty(spark):
 
 @settings(deadline=None, database=None, max_examples=1000)
 @given(st.text("abé", max_size=12), st.text("abé", max_size=12), st.integers(0, 6))
-def test_banded_distance_and_sketch_agree_with_the_full_table(left, right, limit):
+def test_the_banded_distance_and_its_filters_agree_with_the_full_table(left, right, limit):
     distance = levenshtein(left, right)
     assert banded_distance(left, right, limit) == min(distance, limit + 1)
     assert int(sketch(left) ^ sketch(right)).bit_count() <= SKETCH_BITS_PER_EDIT * distance
+    assert distance > limit or np.intersect1d(*spelling_keys([left, right], limit)).size
