@@ -137,6 +137,16 @@ def dropped_frames(assessed: DataFrame) -> DataFrame:
     return project(assessed.where("reason IS NOT NULL"), *FRAME_COLUMNS, "conid", "reason")
 
 
+def ladder_frames(frames: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The distinct depth frames with their symbol, their entries as ``steps``, and the ``reason`` if unusable."""
+    steps = "data: array<struct<row: string, price: string, ask: string, bid: string>>"
+    parsed = _parsed(frames.where(_may_have_route(LADDER)), "conid: string", steps)
+    fields = {"conid": parse_integer("body.conid"), "steps": "body.data"}
+    ladders = project(parsed.where(f"route = '{LADDER}'"), *FRAME_COLUMNS, **fields)
+    reason = first_reason(no_conid="conid IS NULL", unlisted="symbol_code IS NULL", no_ladder="steps IS NULL")
+    return derive(lookup(delivered_once(ladders, "frame_id"), symbols, ["conid"], "left"), reason=reason)
+
+
 def assess_ladders(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     """Read depth ladders into ``asks`` and ``bids``, best first, with the ``reason`` if unusable.
 
@@ -148,18 +158,9 @@ def assess_ladders(frames: DataFrame, symbols: DataFrame) -> DataFrame:
         level = record(price=parse_decimal("step.price"), size=parse_decimal(f"replace(step.{name}, ',', '')"))
         return f"sort_array(transform(filter(steps, step -> step.{name} != ''), step -> {level}), {ascending})"
 
-    steps = "data: array<struct<price: string, ask: string, bid: string>>"
-    parsed = _parsed(frames.where(_may_have_route(LADDER)), "conid: string", steps)
-    fields = {"conid": parse_integer("body.conid"), "steps": "body.data"}
-    ladders = project(parsed.where(f"route = '{LADDER}'"), *FRAME_COLUMNS, **fields)
-    ladders = lookup(delivered_once(ladders, "frame_id"), symbols, ["conid"], "left")
-    reason = first_reason(
-        no_conid="conid IS NULL",
-        unlisted="symbol_code IS NULL",
-        no_ladder="steps IS NULL",
-        bad_number="exists(asks || bids, level -> level.price IS NULL OR level.size IS NULL)",
-    )
-    return derive(evaluate_once(ladders, asks=side("ask", True), bids=side("bid", False)), reason=reason).drop("steps")
+    sides = evaluate_once(ladder_frames(frames, symbols), asks=side("ask", True), bids=side("bid", False))
+    bad_number = first_reason(bad_number="exists(asks || bids, level -> level.price IS NULL OR level.size IS NULL)")
+    return derive(sides, reason=f"coalesce(reason, {bad_number})").drop("steps")
 
 
 def book_rows_of(assessed: DataFrame, exchange: str = WEB_EXCHANGE) -> DataFrame:

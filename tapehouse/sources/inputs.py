@@ -23,12 +23,14 @@ def _stored(category: Category, *extra: str) -> str:
     return ", ".join(["arrival_id bigint", *fields, *extra])
 
 
+_FRAMES = """frame_id bigint, source_system_name string, component_instance_name string,
+    received_at timestamp, frame string"""
 _VERSION = "arrival_id bigint, source_system_name string, component_instance_name string, ingestion_time timestamp"
 
 # The first column of every table is an id that rises with arrival.
 SCHEMAS = {
-    "raw_frames": """frame_id bigint, source_system_name string, component_instance_name string,
-        received_at timestamp, frame string""",
+    "raw_frames": _FRAMES,
+    "depth_frames": _FRAMES,
     "contract_listings": "listing_id bigint, fetched_at timestamp, body string",
     "socket_events": """event_id bigint, source_system_name string, received_at timestamp, symbol_code string,
         req_id bigint, leg string, kind string, feed_state string, feed_status string, price double, size string,
