@@ -89,7 +89,8 @@ def _table_matches(prints: DataFrame, method: SimHash) -> DataFrame:
     pages = dealt(entries, "page").groupBy(*slot, "shares", "page").agg(F.collect_list("fingerprint").alias("members"))
     tables = pages.selectExpr(*slot, "members", "explode(sequence(0, shares - 1)) AS lane")
     probes = dealt(_ball_entries(prints, method.segments, method.max_distance // method.segments), "lane")
-    return probes.join(tables, [*slot, "lane"]).select("fingerprint", "members")
+    # Spark's size estimates ignore how many probes a fingerprint has, and must not lead to their broadcast.
+    return probes.join(tables.hint("merge"), [*slot, "lane"]).select("fingerprint", "members")
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
