@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tapehouse.llm.corpus import IDENTITY, enveloped, identity, stored, text_bytes, whole_text, with_findings
 from tapehouse.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketch, spelling_keys
 from tapehouse.llm.shards import per_shard, shards
-from tapehouse.operators.rows import lookup
+from tapehouse.operators.rows import evaluate_once, lookup
 
 _PLACE = [*IDENTITY, "line_no"]
 _PLACE_TYPES = {"doc": pa.int64(), "version": pa.int32(), "line_no": pa.int32()}
@@ -193,17 +193,15 @@ def _deduplicated(docs: DataFrame, match: LineMatch) -> DataFrame:
         .agg(F.collect_list("line_no").alias("firsts"), F.sort_array(F.collect_list("link")).alias("near_repeats"))
         .selectExpr(*IDENTITY, "array_except(firsts, near_repeats.line_no) AS fresh", "near_repeats")
     )
-    return (
-        with_findings(enveloped(docs), verdicts)
-        .selectExpr("*", r"split(coalesce(string(row.text), ''), '\n') AS lines")
-        .selectExpr("*", r"filter(sequence(0, size(lines) - 1), i -> lines[i] NOT RLIKE r'\S') AS blank")
-        .selectExpr(
-            "row",
-            r"array_join(transform(sort_array(blank || coalesce(fresh, array())), i -> lines[i]), '\n') AS text",
-            "bigint(size(lines) - size(blank)) AS n_lines",
-            "bigint(size(lines) - size(blank) - size(coalesce(fresh, array()))) AS n_removed",
-            "coalesce(near_repeats, array()) AS near_repeats",
-        )
+    # Pushing a later filter below these columns would split the text again for each of its lines.
+    rows = evaluate_once(with_findings(enveloped(docs), verdicts), lines=r"split(coalesce(string(row.text), ''), '\n')")
+    rows = evaluate_once(rows, blank=r"filter(sequence(0, size(lines) - 1), i -> lines[i] NOT RLIKE r'\S')")
+    return rows.selectExpr(
+        "row",
+        r"array_join(transform(sort_array(blank || coalesce(fresh, array())), i -> lines[i]), '\n') AS text",
+        "bigint(size(lines) - size(blank)) AS n_lines",
+        "bigint(size(lines) - size(blank) - size(coalesce(fresh, array()))) AS n_removed",
+        "coalesce(near_repeats, array()) AS near_repeats",
     )
 
 

@@ -84,6 +84,12 @@ def test_documents_that_lose_every_line_go_and_others_keep_their_columns(spark):
     assert values(kept, "doc_id", "text") == [(1, notice), (3, "Own words\n"), (4, None)]
 
 
+def test_a_text_of_very_many_lines(spark):
+    text = "\n".join(str(number % 50_000) for number in range(100_000))
+    (kept,) = values(remove_repeated_lines(corpus(spark, [(1, text)])), "text")
+    assert kept.split("\n") == text.split("\n")[:50_000]
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert deduplicate_lines(corpus(spark, [])).count() == 0
 
