@@ -97,7 +97,7 @@ def _candidates(lines: DataFrame, match: LineMatch) -> DataFrame:
     is_owner = " AND ".join(f"{name} = owner_{name}" for name in _PLACE)
     hits = (
         lines.select(*_PLACE, "length", F.posexplode("keys").alias("number", "key"))
-        .join(index.hint("shuffle_hash"), "key")
+        .join(index.hint("merge"), "key")
         .where(f"owners > 1 OR NOT ({is_owner})")
     )
     both = f"""stack(2, doc, version, line_no, length, number < {parts}, true,

@@ -139,7 +139,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pre_tokens: int =
     sums = stored(numbered.select("row", "doc_id", F.length("text").cast("long").alias("n_bytes"), "sums.*"), "sums")
     tail = (
         sums.select("row", F.inline("rare"))
-        .join(vocabulary, "pre_token")
+        .join(vocabulary.hint("merge"), "pre_token")
         .groupBy("row")
         .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("n_rare"))
     )
