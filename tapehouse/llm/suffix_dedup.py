@@ -38,7 +38,7 @@ _SCAN_WINDOWS = 2**16
 _WINDOWS_AT_ONCE = 2**18
 _SAMPLES_PER_BUCKET = 32
 _MAX_TASKS = 2**17
-_BLOCKS = "bucket long, lane int, block binary"
+_BLOCKS = "bucket int, lane int, block binary"
 _FINDINGS = "doc long, version int, start int, end int, window binary"
 
 
@@ -172,7 +172,7 @@ def _dealt(search: SuffixSearch, read, splitters: Broadcast, stride: int, batche
     codec, limits = zstandard.ZstdCompressor(level=1), splitters.value[stride - 1 :: stride].copy()
     lane = TaskContext.get().partitionId() % stride
     for suffixes in _gathered(read(search, batches), search.bucket_suffixes):
-        ranges = np.searchsorted(limits, _sort_keys(search, suffixes))
+        ranges = np.searchsorted(limits, _sort_keys(search, suffixes)).astype(np.int32)
         order = np.argsort(ranges, kind="stable")
         firsts = np.flatnonzero(run_starts(ranges[order]))
         blocks = [codec.compress(suffixes.take(members).view(np.uint8)) for members in np.split(order, firsts[1:])]
@@ -188,7 +188,9 @@ def _buckets(texts: DataFrame, search: SuffixSearch) -> DataFrame:
     rows, read = texts, _suffixes
     while stride:
         blocks = rows.mapInArrow(partial(_dealt, search, read, splitters, stride), _BLOCKS)
-        rows = blocks.repartition(min(n_buckets, _MAX_TASKS), *(["bucket", "lane"] if stride > 1 else ["bucket"]))
+        # A lane adds to the first bucket of its range, so that every task gets an equal share.
+        task = F.col("bucket") * stride + F.col("lane") if stride > 1 else F.col("bucket")
+        rows = blocks.repartitionById(min(n_buckets, _MAX_TASKS), task)
         read, stride = _unpacked, stride // search.fan_out
     return rows
 
