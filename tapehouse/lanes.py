@@ -40,14 +40,16 @@ class TickLane:
         self.lake = warehouse.table(LAKE, TICKS.table, Layout({"delivery": "delivery", **_BY_SOURCE.partitions}))
         self.history = warehouse.silver_table(TICKS)
 
-    def receive(self, ticks: DataFrame, delivery: int) -> None:
-        """Add rows to the store, repeats and all, unless it has had a delivery of that number or a later one."""
-        self.store.append(derive(ticks, delivery=f"{delivery}L"), Batch(_DELIVERIES, delivery))
+    def receive(self, ticks: DataFrame) -> None:
+        """Add to the store those of ``ticks`` that it has never had, repeats and all."""
+        self._back_up()
+        delivery = Batch(_DELIVERIES, self.store.last_batch(_DELIVERIES).number + 1)
+        new = maintenance.new_deliveries(ticks, self.lake)
+        self.store.append(derive(new, delivery=f"{delivery.number}L"), delivery)
 
     def run_round(self, clock: str | datetime, store_days: int) -> None:
         """Copy the store's new rows to the lake, update the history, and only then expire the store's old dates."""
-        newest = self.store.last_batch(_DELIVERIES)
-        self.lake.append(self._unseen(self.store, self.lake).drop(TICKS.date), newest)
+        self._back_up()
         self.update_history()
         midnight = instant(clock).replace(hour=0, minute=0, second=0, microsecond=0)
         maintenance.expire(self.store, TICKS.date, TICKS.time, midnight - timedelta(days=store_days))
@@ -68,6 +70,11 @@ class TickLane:
         volume = f"try_sum(IF(counts_as = 'history_events', {truncated('size')}, 0))"
         return aggregate(rows, [SOURCE, TICKS.date], **counts, history_volume=volume)
 
+    def _back_up(self) -> None:
+        newest = self.store.last_batch(_DELIVERIES)
+        if not self.lake.holds(newest):
+            self.lake.append(self._unseen(self.store, self.lake).drop(TICKS.date), newest)
+
     @staticmethod
     def _unseen(origin: Table, target: Table) -> DataFrame:
         return origin.read(f"delivery > {target.last_batch(_DELIVERIES).number}")
@@ -82,9 +89,12 @@ class MacroLane:
         self.bronze = self._once_per_file(BRONZE, "macro_records")
         by_month = warehouse_layout(ECONOMIC_DATA.time, ECONOMIC_DATA.sort_key)
         self.silver = warehouse.table(SILVER, "macro_figures", by_month)
+        self._loaded = warehouse.table(LAKE, "loaded_macro_files")
 
     def load_files(self, files: DataFrame) -> None:
-        """Take files as far as silver. Each step skips what it has, and later files correct earlier ones."""
+        """Take new files as far as silver. Each step skips what it has, and later files correct earlier ones."""
+        if self._loaded.exists():
+            files = files.join(self._loaded.read(), "file_id", "left_anti")
         stamped, ids = self._warehouse.stamped, project(files, "file_id")
         landed = self.lake.append(files).read().join(ids, "file_id", "left_semi")
         records = self.bronze.append(macro.csv_records(landed)).read().join(ids, "file_id", "left_semi").drop("source")
@@ -98,6 +108,7 @@ class MacroLane:
                 partial(self._once_per_file(SILVER, "macro_figures_unqualified").append, stamped(refused, origin)),
                 partial(self._once_per_file(BRONZE, "macro_records_unqualified").append, blank),
             )
+        self._loaded.append(ids)
 
     def load_fact(self, streamed: DataFrame) -> Table:
         """Load the release fact from silver: a qualified figure from a file where there is one, else the streamed."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tapehouse.categories import TICKS
 from tapehouse.functions.clock import instant, utc_date
 from tapehouse.functions.sqltext import literal, one_of
-from tapehouse.operators.rows import aggregate, current_versions, derive, first_by, last_by, project, stack
+from tapehouse.operators.rows import aggregate, current_versions, delivered_once, derive, last_by, project, stack
 from tapehouse.sources.table import Load, Table
 
 
@@ -25,15 +25,15 @@ def insert_missing(table: Table, events: DataFrame) -> None:
     table.append(project(missing, *events.columns))
 
 
-def add_new_deliveries(table: Table, rows: DataFrame) -> None:
-    """Append rows until the table has each id, which is their first column, as often as ``rows`` have it."""
+def new_deliveries(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows that ``table`` needs to have each id, which is their first column, as often as ``rows`` have it."""
     stored, id_column = table.read_before(), rows.columns[0]
-    if stored is not None:
-        delivered = first_by(rows, [id_column], [id_column], delivered="count(*)")
-        counted = delivered.join(aggregate(stored, [id_column], held="count(*)"), id_column, "left").fillna({"held": 0})
-        missing = derive(counted.where("delivered > held"), copy="explode(sequence(held + 1, delivered))")
-        rows = project(missing, *rows.columns)
-    table.append(rows)
+    if stored is None:
+        return rows
+    tally = stack([project(rows, id_column, owed="1"), project(stored, id_column, owed="-1")])
+    missing = aggregate(tally, [id_column], owed="sum(owed)").where("owed > 0")
+    copies = derive(delivered_once(rows, id_column).join(missing, id_column), copy="explode(sequence(1, owed))")
+    return project(copies, *rows.columns)
 
 
 def merge_versions(table: Table, versions: DataFrame, keys: Sequence[str]) -> None:

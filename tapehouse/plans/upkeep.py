@@ -61,7 +61,7 @@ def prune_expired(
 
     def prune(name: str, time: str, oldest: datetime) -> DataFrame:
         table = output_table(spark, out_dir, f"retained_{name}", by_date("data_date", time))
-        maintenance.add_new_deliveries(table, read(spark, data_dir, name))
+        table.append(maintenance.new_deliveries(read(spark, data_dir, name), table))
         # One count per date, taken now because the files behind them are about to go.
         before = aggregate(table.read(), ["data_date"], rows_before="count(*)").toArrow()
         maintenance.expire(table, "data_date", time, oldest)

@@ -25,11 +25,11 @@ from tapehouse.lanes import MacroLane, TickLane
 from tapehouse.operators import dimensions, macro
 from tapehouse.operators.dimensions import CANDLE_INTERVALS, DATES, INSTRUMENTS, INTERVALS, RELEASES, SOURCES
 from tapehouse.operators.ordered import id_ranges
-from tapehouse.operators.rows import aggregate, current_versions, delivered_once, project, stack
+from tapehouse.operators.rows import aggregate, current_versions, delivered_once, derive, project, stack
 from tapehouse.operators.screening import Glossary, screen_events, screen_indicators, split_qualified
 from tapehouse.runtime import concurrently, reused, shared_folder
 from tapehouse.sources.inputs import read
-from tapehouse.sources.table import Batch, Table
+from tapehouse.sources.table import Layout, Table
 from tapehouse.warehouse import BRONZE, FACTS, GOLD, LOAD_COLUMNS, MART, SILVER, Warehouse, without_superseded
 
 MART_SOURCE = "broker_web_stream"
@@ -230,19 +230,21 @@ def land_tick_history(
     """Carry ticks from the store through the lake into the silver history, and count all three after each round.
 
     There is a round for each of ``clocks``. The store first receives the ticks ingested before
-    that clock, and in the last round all that are left. Rounds that are done are not run again.
+    that clock, and in the last round all that it has not had. Of the rounds that are done, only the
+    last is run again, so a daily job can simply give its one clock.
     """
     loader = _Loader(spark, data_dir, out_dir, "land_tick_history")
     lane = TickLane(loader.warehouse, loader.raw("derivative_symbols"), loader.raw("data_dictionary"))
-    reports, waiting = loader.warehouse.table("reports", "tick_rounds"), loader.raw("ticks")
+    reports = loader.warehouse.table("reports", "tick_rounds", Layout({"round_no": "round_no"}))
     for number, clock in enumerate(clocks, 1):
-        is_due = f"ingestion_time < {literal(instant(clock))}" if number < len(clocks) else "true"
-        if not reports.holds(Batch("rounds", number)):
-            lane.receive(waiting.where(is_due), number)
+        is_last = number == len(clocks)
+        if is_last or f"round_no={number}" not in reports.partitions():
+            is_due = "true" if is_last else f"ingestion_time < {literal(instant(clock))}"
+            lane.receive(loader.raw("ticks").where(is_due))
             lane.run_round(clock, store_days)
-            reports.append(project(lane.census(), f"{number} AS round_no", "*"), Batch("rounds", number))
-        waiting = waiting.where(f"NOT ({is_due})")
-    return reports.read()
+            reports.replace_partitions(derive(lane.census(), round_no=str(number)))
+    rounds = reports.read()
+    return project(rounds, "round_no", *rounds.drop("round_no").columns)
 
 
 def rebuild_warehouse(

@@ -84,7 +84,7 @@ def test_late_ticks_correct_the_bands_after_them_and_no_others(spark, tmp_path,
 
 
 def test_the_stores_derived_tables_equal_one_computation_over_what_it_ingested(spark, data_dir, tmp_path):
-    records = raw_rows(data_dir, "buffer_records")
+    records = {row["record_id"]: row for row in raw_rows(data_dir, "buffer_records")}.values()
     decoded = {category.table: models.buffer_rows(records, category) for category in CATEGORIES}
     deliver(tmp_path, **{name: [row | {"arrival_id": row["record_id"]} for row in decoded[name]] for name in decoded})
     session = spark.newSession()
@@ -177,6 +177,10 @@ def test_history_outlives_the_store_and_takes_an_earlier_copy_that_comes_later(s
     history = Warehouse(spark, str(tmp_path), "test").silver_table(TICKS)
     assert values(history.read(), "arrival_id") == [1, 5, 7]
     assert values(history.unqualified().read(), "arrival_id") == [9]
+    deliver(tmp_path, ticks=[tick(10), ticks[0]])
+    next_day = warehouse.land_tick_history(spark, tmp_path, tmp_path, ["2025-03-08"])
+    assert values(history.read(), "arrival_id") == [1, 5, 7, 10]
+    assert sum(values(next_day, "lake_rows")) == len(ticks) + 2
 
 
 def test_the_release_fact_prefers_qualified_file_figures_however_the_runs_are_cut(spark, data_dir, tmp_path):
