@@ -243,7 +243,7 @@ def land_tick_history(
             lane.receive(loader.raw("ticks").where(is_due))
             lane.run_round(clock, store_days)
             reports.replace_partitions(derive(lane.census(), round_no=str(number)))
-    rounds = reports.read()
+    rounds = reports.read(f"round_no <= {len(clocks)}")
     return project(rounds, "round_no", *rounds.drop("round_no").columns)
 
 
