@@ -32,11 +32,13 @@ from pyspark.sql import functions as F
 from tapehouse.llm.corpus import IDENTITY, identity, stored, text_bytes, with_findings
 from tapehouse.llm.multikey_sort import KEY_BYTES, keys_at_every_byte, multikey_ranks
 from tapehouse.llm.shards import Texts, expand_ranges, lists_of, per_shard, run_starts, shards, struct_of
+from tapehouse.operators.rows import stack
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SCAN_WINDOWS = 2**16
 _WINDOWS_AT_ONCE = 2**18
 _SAMPLES_PER_BUCKET = 32
+_TIE_BYTES = 4096
 _MAX_TASKS = 2**17
 _BLOCKS = "bucket int, lane int, block binary"
 _FINDINGS = "doc long, version int, start int, end int, window binary"
@@ -48,13 +50,14 @@ class SuffixSearch:
 
     A bucket has about ``bucket_suffixes`` suffixes. ``max_buckets`` bounds the splitters that are
     collected and broadcast, at 32 bytes each; beyond it buckets grow. One shuffle deals a task's
-    suffixes to at most ``fan_out`` ranges, and further shuffles refine those.
+    suffixes to at most ``fan_out`` ranges, and further shuffles refine those. The leads are then
+    taken in as many shares as there are shuffles, so that no more is on disk at once.
     """
 
     window: int = 100
     bucket_suffixes: int = 2**17
     max_buckets: int = 2**21
-    fan_out: int = 2**11
+    fan_out: int = 2**8
 
     def __post_init__(self) -> None:
         if not KEY_BYTES <= self.window <= 1000:
@@ -90,12 +93,17 @@ def _anchors(data: np.ndarray, reach: int) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    firsts = np.unique(np.column_stack([batch[name].to_numpy() for name in IDENTITY]), axis=0, return_index=True)[1]
+    return batch.take(firsts) if len(firsts) < len(batch) else batch
+
+
 def _suffixes(search: SuffixSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The anchored suffixes of the texts, a bounded number at a time. Every window belongs to exactly one."""
     window, reach = search.window, search.reach
     ramp = np.repeat(np.uint8([0, 255, 0]), [reach, reach + window, reach])
     masks = sliding_window_view(ramp, reach + window)
-    for shard in (batch[part] for batch in batches for part in shards(batch["text"])):
+    for shard in (batch[part] for batch in map(_without_repeated_rows, batches) for part in shards(batch["text"])):
         texts = Texts.of(shard["text"])
         contexts = sliding_window_view(np.pad(texts.data, (reach, window)), reach + window)
         n_windows = len(texts.data) - window + 1
@@ -116,16 +124,21 @@ def _suffixes(search: SuffixSearch, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield suffixes
 
 
-def _tie_breaks(suffixes: np.ndarray) -> np.ndarray:
-    mixed = (suffixes["doc"] + suffixes["version"]).astype(np.uint64) * _GOLDEN_RATIO
-    mixed = (mixed + suffixes["position"].astype(np.uint64)) * _GOLDEN_RATIO
+def _place_hashes(suffixes: np.ndarray, grain: int) -> np.ndarray:
+    """A hash of where each suffix starts, to the nearest ``grain`` bytes. Different grains hash independently."""
+    mixed = (suffixes["doc"] + suffixes["version"] + grain).astype(np.uint64) * _GOLDEN_RATIO
+    mixed = ((mixed ^ mixed >> 32) + (suffixes["position"] // grain).astype(np.uint64)) * _GOLDEN_RATIO
     return (mixed ^ mixed >> 32) * _GOLDEN_RATIO
 
 
+def _leads(search: SuffixSearch, suffixes: np.ndarray) -> np.ndarray:
+    return suffixes["context"][:, search.reach : search.reach + search.lead]
+
+
 def _sort_keys(search: SuffixSearch, suffixes: np.ndarray) -> np.ndarray:
-    leads = suffixes["context"][:, search.reach : search.reach + search.lead]
-    ties = _tie_breaks(suffixes).astype(">u8").view(np.uint8).reshape(-1, 8)
-    return np.hstack([leads, ties]).view(f"S{search.lead + 8}").ravel()
+    """The lead, and then a tie-break that keeps the neighbours in a periodic text together."""
+    ties = _place_hashes(suffixes, _TIE_BYTES).astype(">u8").view(np.uint8).reshape(-1, 8)
+    return np.hstack([_leads(search, suffixes), ties]).view(f"S{search.lead + 8}").ravel()
 
 
 def _splitters(texts: DataFrame, search: SuffixSearch) -> np.ndarray:
@@ -133,7 +146,7 @@ def _splitters(texts: DataFrame, search: SuffixSearch) -> np.ndarray:
     one_in = max(1, search.bucket_suffixes // _SAMPLES_PER_BUCKET)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn = (suffixes[_tie_breaks(suffixes) <= (2**64 - 1) // one_in] for suffixes in _suffixes(search, batches))
+        drawn = (each[_place_hashes(each, 1) <= (2**64 - 1) // one_in] for each in _suffixes(search, batches))
         for suffixes in _gathered(drawn, search.bucket_suffixes):
             yield pa.record_batch({"key": pa.array(_sort_keys(search, suffixes).tolist(), pa.binary())})
 
@@ -180,19 +193,24 @@ def _dealt(search: SuffixSearch, read, splitters: Broadcast, stride: int, batche
         yield pa.record_batch({"bucket": ranges[order[firsts]], "lane": lanes, "block": pa.array(blocks, pa.binary())})
 
 
-def _buckets(texts: DataFrame, search: SuffixSearch) -> DataFrame:
+def _share_of_suffixes(share: int, shares: int, search: SuffixSearch, batches) -> Iterator[np.ndarray]:
+    for suffixes in _suffixes(search, batches):
+        yield suffixes[_leads(search, suffixes).sum(axis=1) % shares == share] if shares > 1 else suffixes
+
+
+def _buckets(texts: DataFrame, search: SuffixSearch) -> Iterator[DataFrame]:
+    """For each share of the leads, the blocks of its suffixes, partitioned by ``bucket``."""
     splitters = texts.sparkSession.sparkContext.broadcast(_splitters(texts, search))
-    n_buckets, stride = len(splitters.value) + 1, 1
-    while stride * search.fan_out < n_buckets:
-        stride *= search.fan_out
-    rows, read = texts, _suffixes
-    while stride:
-        blocks = rows.mapInArrow(partial(_dealt, search, read, splitters, stride), _BLOCKS)
-        # A lane adds to the first bucket of its range, so that every task gets an equal share.
-        task = F.col("bucket") * stride + F.col("lane") if stride > 1 else F.col("bucket")
-        rows = blocks.repartitionById(min(n_buckets, _MAX_TASKS), task)
-        read, stride = _unpacked, stride // search.fan_out
-    return rows
+    n_buckets = len(splitters.value) + 1
+    levels = max(1, math.ceil(math.log(n_buckets, search.fan_out)))
+    fan_out = math.ceil(n_buckets ** (1 / levels))
+    for share in range(levels):
+        rows, read = texts, partial(_share_of_suffixes, share, levels)
+        for stride in (fan_out**level for level in reversed(range(levels))):
+            blocks = rows.mapInArrow(partial(_dealt, search, read, splitters, stride), _BLOCKS)
+            task = F.col("bucket") * stride + F.col("lane") if stride > 1 else F.col("bucket")
+            rows, read = blocks.repartitionById(min(n_buckets, _MAX_TASKS), task), _unpacked
+        yield rows
 
 
 def _first_of_equals(ranks: np.ndarray) -> np.ndarray:
@@ -274,7 +292,10 @@ def _repeated_spans(texts: DataFrame, search: SuffixSearch) -> DataFrame:
         suffixes = np.frombuffer(b"".join(_unpacked(search, blocks.to_batches())), search.record)
         return pa.Table.from_batches(_Bucket(search, suffixes).findings())
 
-    found = stored(_buckets(texts, search).groupBy("bucket").applyInArrow(sort_bucket, _FINDINGS), "suffix-findings")
+    found = stack(
+        stored(blocks.groupBy("bucket").applyInArrow(sort_bucket, _FINDINGS), "suffix-findings")
+        for blocks in _buckets(texts, search)
+    )
     # A bucket reports a window once, so equal ones are at most as many as the buckets.
     order = F.rank().over(Window.partitionBy("window").orderBy(*IDENTITY, "start"))
     across = found.where("window IS NOT NULL").withColumn("order", order).where("order > 1").drop("order")

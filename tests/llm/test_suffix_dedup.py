@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapehouse.llm import queries
+from tapehouse.llm import queries, suffix_dedup
+from tapehouse.llm.corpus import identity, text_bytes
 from tapehouse.llm.multikey_sort import multikey_ranks
 from tapehouse.llm.suffix_dedup import SuffixSearch, remove_repeats
 from tests.llm.corpora import corpus, in_corpus_order, odd_rows, prose
@@ -64,6 +65,15 @@ def test_removal_equals_a_scan_of_every_window(spark, search):
     assert_same_rows(found, window_by_window(rows, search.window))
 
 
+def test_a_lead_that_every_document_has_is_spread_evenly(spark):
+    search = SuffixSearch(bucket_suffixes=320)
+    docs = corpus(spark, [(number, "0123456789" * 10) for number in range(4000)])
+    (blocks,) = suffix_dedup._buckets(docs.select(*identity(), text_bytes().alias("text")), search)
+    blocks = blocks.toArrow()
+    sizes = np.bincount(blocks["bucket"], list(map(len, suffix_dedup._unpacked(search, blocks.to_batches()))))
+    assert sizes.sum() == 4000 and sizes.max() < 2 * search.bucket_suffixes
+
+
 def test_report_digests_what_is_kept(spark, tiny_dir):
     rows = [(row["doc_id"], row["text"]) for row in raw_rows(tiny_dir, "documents")]
     expected = [
