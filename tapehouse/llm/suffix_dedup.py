@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tapehouse.llm.corpus import IDENTITY, identity, stored, text_bytes, with_findings
 from tapehouse.llm.multikey_sort import KEY_BYTES, keys_at_every_byte, multikey_ranks
 from tapehouse.llm.shards import Texts, expand_ranges, lists_of, per_shard, run_starts, shards, struct_of
+from tapehouse.operators.ordered import numbered
 from tapehouse.operators.rows import stack
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -152,8 +153,7 @@ def _splitters(texts: DataFrame, search: SuffixSearch) -> np.ndarray:
 
     sample = stored(texts.mapInArrow(draw, "key binary"), "suffix-sample")
     step = max(search.bucket_suffixes // one_in, math.ceil(sample.count() / search.max_buckets))
-    place = F.monotonically_increasing_id() % step
-    spaced = sample.orderBy("key").select("key", place.alias("place")).where(F.col("place") == step - 1)
+    spaced = numbered(sample, ["key"], "place").where(F.col("place") % step == step - 1)
     return np.sort(np.array(spaced.select("key").toArrow()["key"].to_pylist(), f"S{search.lead + 8}"))
 
 

@@ -65,7 +65,7 @@ def test_removal_equals_a_scan_of_every_window(spark, search):
     assert_same_rows(found, window_by_window(rows, search.window))
 
 
-def test_a_lead_that_every_document_has_is_spread_evenly(spark):
+def test_a_lead_that_every_document_has_is_spread_evenly(spark, slicing):
     search = SuffixSearch(bucket_suffixes=320)
     docs = corpus(spark, [(number, "0123456789" * 10) for number in range(4000)])
     (blocks,) = suffix_dedup._buckets(docs.select(*identity(), text_bytes().alias("text")), search)
