@@ -7,6 +7,7 @@ the asks and then the bids, best first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -42,38 +43,57 @@ class _Book:
             self.pool[field] = np.concatenate([fixed, written])
         self._depth = depth
         self._empty = self._entry = 2 * depth
-        self._sides = [list(range(depth)), list(range(depth, 2 * depth))]
+        self._sides = np.arange(2 * depth).reshape(2, depth)
 
     @property
     def slots(self) -> np.ndarray:
-        return np.array(self._sides[ASK] + self._sides[BID])
+        return self._sides.ravel()
 
     def apply(self, steps: pa.RecordBatch) -> np.ndarray:
         """Take the next steps; returns, per step that is not skipped, the slots of its side right after it."""
-        trace: list[int] = []
-        moves = _moves(steps)
-        taken = np.flatnonzero(moves[0] != SKIP)
-        columns = [taken + self._entry + 1, *[column[taken] for column in moves]]
-        for entry, action, side, position in zip(*[column.tolist() for column in columns], strict=True):
-            if action == CLEAR:
-                self._sides = [[self._empty] * self._depth for _ in self._sides]
-            slots = self._sides[side == BID]
-            if action == UPDATE:
-                slots[position] = entry
-            elif action == INSERT:
-                slots[position:] = [entry, *slots[position:-1]]
-            elif action == DELETE:
-                slots[position:] = [*slots[position + 1 :], self._empty]
-            trace += slots
+        action, side, position = _moves(steps)
+        trace = np.full((len(steps), self._depth), self._empty)
+        for own in (ASK, BID):
+            taken = np.flatnonzero((action == CLEAR) | (action != SKIP) & (side == own))
+            if len(taken):
+                sources = _sources(action[taken], position[taken], self._depth)
+                trace[taken] = _follow(self._sides[own], sources, taken + self._entry + 1, self._empty)
+                self._sides[own] = trace[taken[-1]]
         self._entry += len(steps)
-        traced = np.full((len(steps), self._depth), self._empty)
-        traced[taken] = np.fromiter(trace, int, len(trace)).reshape(-1, self._depth)
-        return traced
+        return trace
 
     def levels(self, entries: np.ndarray, counts: np.ndarray) -> pa.Array:
         return _level_lists([values[entries] for values in self.pool.values()], counts)
 
 
+def _sources(action: np.ndarray, position: np.ndarray, depth: int) -> np.ndarray:
+    """Per step and slot, where its level comes from: a slot, the step itself (``depth``), or nowhere (one more)."""
+    action, position, slot = action[:, None], position[:, None], np.arange(depth)
+    shifted = slot + (slot >= position) * ((action == DELETE) * 1 - (action == INSERT))
+    emptied = (action == CLEAR) | (shifted == depth)
+    return np.where(emptied, depth + 1, np.where((slot == position) & (action != DELETE), depth, shifted))
+
+
+def _follow(opening: np.ndarray, sources: np.ndarray, entries: np.ndarray, empty: int) -> np.ndarray:
+    """A side's slots after each step.
+
+    The steps are cut into runs, which all advance together without knowing their opening slots:
+    those are negative numbers, and are filled in afterwards run by run.
+    """
+    (count, depth), length = sources.shape, math.isqrt(len(sources))
+    state = np.tile([*range(-depth, 0), 0, empty], (math.ceil(count / length), 1))
+    trace, runs = np.empty_like(sources), np.arange(len(state))[:, None]
+    for step in range(length):
+        going = len(entries[step::length])
+        state[:going, depth] = entries[step::length]
+        trace[step::length] = state[:going, :depth] = state[runs[:going], sources[step::length]]
+    for start in range(0, count, length):
+        run = trace[start : start + length]
+        run[run < 0] = opening[run[run < 0]]
+        opening = run[-1]
+    return trace
+
+
 def _moves(steps: pa.RecordBatch) -> list[np.ndarray]:
     return [steps[name].fill_null(0).to_numpy() for name in _MOVE]
 
