@@ -25,7 +25,7 @@ from tapehouse.quant.returns import BAR_END, LAST_PRICE
 from tapehouse.runtime import cached
 from tapehouse.sources.table import Batch, by_date, replace_all, store_layout
 from tapehouse.streaming.job import StreamJob
-from tapehouse.streaming.repeats import within_reach
+from tapehouse.streaming.repeats import IDENTITY_INDEX, identity_entries, indexed_times, within_reach
 from tapehouse.streaming.timeline import Timeline
 
 BAR = (*INSTRUMENT, "bar_end_time")
@@ -45,9 +45,9 @@ class FeatureRefresh(StreamJob):
     always equals one computation over all ticks. A copy with a lower arrival id than the stored
     event takes that event's place.
 
-    Finding a batch's copies reads the identities of all stored events. With
-    ``trust_identities``, copies are taken to share their event's time, as they do when producers
-    hash correctly, and only the batch's times are read.
+    A batch reads the stored events only at the times at which an index of their identities places
+    its copies. With ``trust_identities``, copies are taken to share their event's time, as they do
+    when producers hash correctly, and the index is not consulted.
     """
 
     def __init__(self, spark: SparkSession, root: str, history_end: str | datetime, trust_identities: bool = False):
@@ -57,6 +57,7 @@ class FeatureRefresh(StreamJob):
         self._events = self.table("events", store_layout(TICKS))
         self._features = self.revised_table("features", by_date("bar_date", "bar_end_time", BAR), BAR)
         self._timeline = Timeline(self, self._features, INSTRUMENT, "bar_end_time")
+        self._identities = self.table("identities", IDENTITY_INDEX)
         self._history_files = self.table("history_files")
 
     def load_history(self, ticks: DataFrame) -> FeatureRefresh:
@@ -65,7 +66,8 @@ class FeatureRefresh(StreamJob):
             history = ticks.where(self._is_history)
             events = self._events.replace(derive(first_arrivals(_events_of(history)), displaced="false")).read()
             features = self._features.replace(_refreshed(_bars(events), None, revision=0)).read()
-            replace_all(self._timeline.recount(features, 0, _TRADED))
+            index = self._identities, identity_entries(events, TICKS.time)
+            replace_all(index, self._timeline.recount(features, 0, _TRADED))
             self._history_files.replace(project(history, file="input_file_name()").distinct().where("file != ''"))
         return self
 
@@ -79,7 +81,7 @@ class FeatureRefresh(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         stored, revision = self._events.read_before(batch), batch.number + 1
-        with cached(self._changes(rows, stored)) as changes:
+        with cached(self._changes(rows, stored, batch)) as changes:
             nearby = stored.where(within_reach(changes, self._events, "bar_end_time")).drop(TICKS.date)
             neighbours = lookup(nearby, project(changes, *BAR).distinct(), BAR, "left_semi")
             events = last_by(stack([neighbours, changes]).drop("event_ref"), ["arrival_id"], ["displaced"])
@@ -88,14 +90,15 @@ class FeatureRefresh(StreamJob):
                 self.append(
                     batch,
                     (self._events, changes),
+                    (self._identities, identity_entries(changes.where("NOT displaced"), TICKS.time)),
                     (self._features, series.where(f"revision = {revision}")),
                     self._timeline.recount(series, revision, _TRADED),
                 )
 
-    def _changes(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    def _changes(self, arrivals: DataFrame, stored: DataFrame, batch: Batch) -> DataFrame:
         """The arrivals that are the first of their event, and the stored events that they displace."""
-        if self._trust_identities:
-            stored = stored.where(within_reach(arrivals, self._events, TICKS.time))
+        times = arrivals if self._trust_identities else indexed_times(self._identities, arrivals, batch)
+        stored = stored.where(within_reach(times, self._events, TICKS.time))
         rivals = stored.join(project(arrivals, "event_ref").distinct(), "event_ref", "left_semi")
         contests = aggregate(
             stack([project(arrivals, *_EVENT, is_new="true"), project(rivals, *_EVENT, is_new="false")]),

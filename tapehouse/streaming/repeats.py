@@ -17,6 +17,10 @@ from tapehouse.sources.table import Batch, Layout, Table
 NOWHERE = "false"
 
 _MAX_RANGES = 32
+_MAX_LOOKUPS = 2_000
+_BUCKETS = 16
+
+IDENTITY_INDEX = Layout({"bucket": f"int(pmod(identity, {_BUCKETS}))"}, ["identity"])
 
 
 def within_reach(rows: DataFrame, table: Table, bounded: str) -> str:
@@ -62,6 +66,20 @@ class OncePerId(Table):
         return super().append(rows, batch)
 
 
+def identity_entries(events: DataFrame, time: str) -> DataFrame:
+    """Rows for a table with the layout ``IDENTITY_INDEX``, which tells at what ``time`` to look for an event."""
+    return project(events, time, identity="xxhash64(event_ref)")
+
+
+def indexed_times(index: Table, events: DataFrame, batch: Batch) -> DataFrame:
+    """The index's earlier entries for ``events``. A few are looked up by value, which skips buckets and pages."""
+    wanted = project(events, identity="xxhash64(event_ref)").distinct()
+    few, among_them = [identity for (identity,) in wanted.take(_MAX_LOOKUPS + 1)], "true"
+    if len(few) <= _MAX_LOOKUPS:
+        among_them = f"{one_of('bucket', {identity % _BUCKETS for identity in few})} AND {one_of('identity', few)}"
+    return index.read_before(batch, among_them).join(wanted, "identity", "left_semi")
+
+
 def with_delivery_totals(events: DataFrame, forget_after: tuple[str, str] | None = None) -> DataFrame:
     """Add to a stream, for each event in a micro-batch, one row with its ``deliveries`` so far.
 
