@@ -16,7 +16,7 @@ from tapehouse.functions.clock import DAY
 from tapehouse.functions.sqltext import listed, over
 from tapehouse.operators.rows import aggregate, current_versions, derive, lookup, project
 from tapehouse.quant.curves import CURVE, CURVE_SCHEMA, of_curve, return_matrix
-from tapehouse.runtime import TILE_SYMBOLS, settle
+from tapehouse.runtime import TILE_SYMBOLS, is_small, settle
 
 MIN_COMMON_BARS = 3
 
@@ -32,11 +32,12 @@ def _tiled(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     Only instruments that have rows count towards the number of blocks.
     """
     size = TILE_SYMBOLS.get(rows.sparkSession)
-    rows = settle(rows)
-    members = current_versions(symbols, INSTRUMENT, "underlying")
-    members = members.join(project(rows, *INSTRUMENT).distinct(), list(INSTRUMENT), "left_semi")
-    members = lookup(members, aggregate(members, CURVE, blocks=f"ceil(count(*) / {size})"), CURVE)
-    blocked = derive(lookup(rows, members, INSTRUMENT), block="pmod(xxhash64(symbol_code), blocks)")
+    rows = settle(lookup(rows, current_versions(symbols, INSTRUMENT, "underlying"), INSTRUMENT))
+    if is_small(rows):
+        sized = derive(rows, blocks=f"ceil(size(collect_set(symbol_code) {over(CURVE)}) / {size})")
+    else:
+        sized = lookup(rows, aggregate(rows, CURVE, blocks=f"ceil(count(DISTINCT symbol_code) / {size})"), CURVE)
+    blocked = derive(sized, block="pmod(xxhash64(symbol_code), blocks)")
     tiles = derive(blocked, other="explode(sequence(0, blocks - 1))")
     return derive(tiles, low_block="least(block, other)", high_block="greatest(block, other)").drop("blocks", "other")
 
