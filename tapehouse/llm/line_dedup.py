@@ -50,8 +50,8 @@ class LineMatch:
     def substrings(self, length: int) -> list[tuple[int, int, int]]:
         """Start, end and index number of what a line probes with. The first ``max_edits + 1`` are its own segments.
 
-        If segment i is the first to survive, it has moved by at most i, and what follows it has
-        changed in length by at most the edits that are left.
+        Some segment i always survives with at most i edits before it and the rest after it, which
+        bounds how far it can have moved from either end of the line.
         """
         parts, found = self.max_edits + 1, []
         for other in range(length, max(length - parts, self.min_chars - 1), -1):
