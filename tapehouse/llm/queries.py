@@ -17,6 +17,7 @@ from tapehouse.llm import (
     suffix_dedup,
     token_counts,
 )
+from tapehouse.llm.tokenization import tokenizer_file
 from tapehouse.sources.inputs import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is too long for one context."""
-    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), token_counts.tokenizer_file(TOKENIZER))
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -7,95 +7,43 @@ of its pre-token frequencies times those counts.
 
 from __future__ import annotations
 
-import json
-import os
-import re
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from tapehouse.llm.corpus import stored, text_bytes
 from tapehouse.llm.shards import lists_of, per_shard, shards, struct_of
+from tapehouse.llm.tokenization import Tokenization, load
 
 COMMON_PRE_TOKENS = 250_000
 _COMMON_MAX_BYTES = 64
 
-# How word-level tokenizers normalise and split. Python gives the same pre-tokens several times
-# faster for Latin letters and common punctuation, on which no two Unicode versions disagree.
-_WORD_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = [
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-_BEYOND_LATIN = re.compile("[^\t\n\r\x20-\x7e\xa0-\u017f\u2010-\u2027\u20ac]")
-
-
-def _latin_pattern() -> re.Pattern:
-    def members(category: re.Match) -> str:
-        return "".join(char for char in map(chr, range(0x180)) if unicodedata.category(char)[0] == category[1])
-
-    return re.compile(re.sub(r"\\p\{(.)\}", members, _WORD_PATTERN))
-
-
-class _Splitter:
-    """The steps of a byte-level tokenizer that come before its model."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        definition = json.loads(tokenizer.to_str())
-        added, normalizer = definition["added_tokens"], definition["normalizer"] or {}
-        if "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
-            raise ValueError("only byte-level tokenizers are supported")
-        if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] and normalizer for t in added):
-            raise ValueError("only added tokens that are matched literally are supported")
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        steps = normalizer.get("normalizers"), definition["pre_tokenizer"].get("pretokenizers")
-        self._latin = _latin_pattern() if steps == (_WORD_NORMALIZERS, _WORD_SPLITTERS) else None
-
-    def split(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """Each text's pre-tokens, and how many added tokens, such as an end-of-text mark, stand between them."""
-        parts = [self._added.split(text.decode(errors="replace")) for text in texts.to_pylist()]
-        found = (self._pre_tokens(part) for own in parts for part in own)
-        by_part, counts = pa.array(found, pa.list_(pa.string())), np.array([len(own) for own in parts])
-        return pa.ListArray.from_arrays(by_part.offsets.take(np.append(0, counts.cumsum())), by_part.values), counts - 1
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        if self._latin and not _BEYOND_LATIN.search(text):
-            return self._latin.findall(text.lower())
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        decode = decoders.ByteLevel().decode
-        return [decode([spelling]) for spelling, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
-
-
-def _occurrences(splitter: _Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_Split = Callable[[str], list[str]]
+
+
+def _pre_tokens(split: _Split, texts: pa.Array) -> pa.ListArray:
+    return pa.array((split(text.decode(errors="replace")) for text in texts.to_pylist()), pa.list_(pa.string()))
+
+
+def _occurrences(split: _Split, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in shards(batch["text"]):
-            counted = splitter.split(batch["text"][part])[0].values.value_counts()
+            counted = _pre_tokens(split, batch["text"][part]).values.value_counts()
             yield pa.record_batch(counted.flatten(), ["pre_token", "occurrences"])
 
 
-def _count_pieces(model: models.Model, pre_tokens: pa.Array) -> pa.Array:
-    spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-    return pa.array([len(model.tokenize(spell(pre_token)[0][0])) for pre_token in pre_tokens.to_pylist()], pa.int64())
+def _count_pieces(pieces: Callable[[str], int], pre_tokens: pa.Array) -> pa.Array:
+    return pa.array(map(pieces, pre_tokens.to_pylist()), pa.int64())
 
 
-def _join_common(splitter: _Splitter, common: pa.Table, texts: pa.Array) -> pa.Array:
+def _join_common(split: _Split, common: pa.Table, texts: pa.Array) -> pa.Array:
     """Per text: the tokens of its pre-tokens that are in ``common``, and the frequencies of the others."""
-    pre_tokens, n_tokens = splitter.split(texts)
+    pre_tokens, n_tokens = _pre_tokens(split, texts), np.zeros(len(texts), np.int64)
     encoded = pre_tokens.values.dictionary_encode()
     keys = pre_tokens.value_parent_indices().to_numpy().astype(np.int64) << 32 | encoded.indices.to_numpy()
     keys, frequencies = np.unique(keys, return_counts=True)
@@ -107,33 +55,28 @@ def _join_common(splitter: _Splitter, common: pa.Table, texts: pa.Array) -> pa.A
     return struct_of({"n_common": n_tokens, "rare": lists_of(others, owners[rare], len(texts))})
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def count_tokens(docs: DataFrame, tokenizer_path: str, common_pre_tokens: int = COMMON_PRE_TOKENS) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str | Tokenization, common_pre_tokens: int = COMMON_PRE_TOKENS) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every input row, whether ids are null or repeated.
 
-    The count is what the ``tokenizers`` library gives for the file at ``tokenizer_path`` without
-    begin or end marks, truncation or padding. A null or empty text has no tokens.
+    ``tokenizer`` is a ``Tokenization`` or the path of a file to load one from. The count is what that
+    file's library gives without begin or end marks, truncation or padding. A null or empty text has no tokens.
 
     Pre-tokens are as skewed as words. The commonest ``common_pre_tokens``, of at most 64 bytes each,
     are therefore sent to the tasks and joined there; only the long tail is joined by a shuffle.
     """
-    tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
-    splitter, texts = _Splitter(tokenizer), docs.select("doc_id", text_bytes().alias("text"))
+    split, pieces = tokenizer if isinstance(tokenizer, Tokenization) else load(str(tokenizer))
+    texts = docs.select("doc_id", text_bytes().alias("text"))
     vocabulary = stored(
         texts.select("text")
-        .mapInArrow(partial(_occurrences, splitter), "pre_token string, occurrences long")
+        .mapInArrow(partial(_occurrences, split), "pre_token string, occurrences long")
         .groupBy("pre_token")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .withColumn("pieces", per_shard(partial(_count_pieces, tokenizer.model), "long", F.col("pre_token"))),
+        .withColumn("pieces", per_shard(partial(_count_pieces, pieces), "long", F.col("pre_token"))),
         "pre-tokens",
     )
     common = _commonest(vocabulary, common_pre_tokens).select("pre_token", "pieces").toArrow()
     fields = "n_common long, rare array<struct<pre_token: string, frequency: long>>"
-    joined = per_shard(partial(_join_common, splitter, common), fields, F.col("text"))
+    joined = per_shard(partial(_join_common, split, common), fields, F.col("text"))
     # The row numbers are stored before anything depends on them, so a retried task cannot change them.
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "*", joined.alias("sums"))
     sums = stored(numbered.select("row", "doc_id", F.length("text").cast("long").alias("n_bytes"), "sums.*"), "sums")

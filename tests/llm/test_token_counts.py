@@ -1,8 +1,17 @@
+import base64
+from functools import cache, partial
+from pathlib import Path
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tapehouse.llm import queries
-from tapehouse.llm.token_counts import count_tokens, tokenizer_file
+from tapehouse.llm.token_counts import count_tokens
+from tapehouse.llm.tokenization import BYTE_LEVEL_PATTERN, load, tokenizer_file
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import assert_same_rows, raw_rows
 
@@ -14,22 +23,54 @@ TRICKY = [
     "".join(map(chr, range(0x2010, 0x2028))),
     "x" * 5000,
 ]
+FRAGMENTS = [*"aZ9'sİΣé\u0301東😀▁ｆ \t\n\xa0\u2003\x1c\0.", "  ", "'ll", "the", "<s>", "<|endoftext|>"]
+
+loaded = cache(load)
+
+
+@cache
+def encoder(name):
+    path = tokenizer_file(name)
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    if name.endswith(".json"):
+        return partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    entries = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    return Encoding(name, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def by_the_library(rows, name):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [
-        {
-            "doc_id": doc_id,
-            "n_bytes": len((text or "").encode()),
-            "n_tokens": len(tokenizer.encode(text or "", add_special_tokens=False)),
-        }
+        {"doc_id": doc_id, "n_bytes": len((text or "").encode()), "n_tokens": len(encoder(name)(text or ""))}
         for doc_id, text in rows
     ]
 
 
 @pytest.mark.parametrize(
-    ("name", "common"), [("word_bpe_49k.json", 0), ("word_bpe_49k.json", 300), ("byte_bpe_50k.json", 100_000)]
+    "name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"]
+)
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
+def test_the_pieces_of_the_pre_tokens_add_up_to_the_whole_text(name, text):
+    split, pieces = loaded(tokenizer_file(name))
+    assert sum(map(pieces, split(text))) == len(encoder(name)(text))
+
+
+def test_an_unknown_kind_of_file_is_refused():
+    with pytest.raises(ValueError, match="must end in"):
+        load("vocabulary.txt")
+
+
+@pytest.mark.parametrize(
+    ("name", "common"),
+    [
+        ("word_bpe_49k.json", 0),
+        ("word_bpe_49k.json", 300),
+        ("byte_bpe_50k.json", 100_000),
+        ("piece_bpe_32k.model", 300),
+        ("byte_bpe_50k.tiktoken", 300),
+    ],
 )
 def test_counts_equal_the_librarys_however_the_vocabulary_is_joined(spark, name, common):
     rows = [*enumerate(TRICKY), *((10 + n, prose(n, 50)) for n in range(10)), *odd_rows()]
