@@ -1,7 +1,7 @@
 """Render web pages as the plain text that a reader would see, with their layout.
 
-Nothing is judged to be boilerplate: menus and footers are visible, so they stay. Style sheets are
-not applied; an element's own ``style`` is.
+Nothing is judged to be boilerplate: menus and footers are visible, so they stay. The styles that a
+page holds itself are applied; linked style sheets and scripts are not.
 """
 
 from __future__ import annotations
@@ -9,11 +9,13 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.llm.html_style import inline_style_sheets, style_of
 from tapehouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse, tags
 from tapehouse.llm.shards import per_shard
 
@@ -29,22 +31,20 @@ _MAX_SPAN = 1000
 _CELL_GAP = " | "
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
-
-def _style(element: Element) -> dict[str, str]:
-    written = element.attributes.get("style")
-    return dict(_DECLARATION.findall(written.lower())) if written else {}
+# Roman numerals, with the pairs that subtract.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+_MAX_ROMAN = 3999
 
 
 def _is_displayed(element: Element) -> bool:
     closed = element.name == "dialog" and "open" not in element.attributes
-    hidden = element.name in _UNSEEN or "hidden" in element.attributes
-    return not (closed or hidden or _style(element).get("display") == "none")
+    default = "none" if closed or "hidden" in element.attributes else None
+    return element.name not in _UNSEEN and style_of(element).get("display", default) != "none"
 
 
 def _is_visible(element: Element, inherited: bool) -> bool:
-    return {"hidden": False, "collapse": False, "visible": True}.get(_style(element).get("visibility"), inherited)
+    return {"hidden": False, "collapse": False, "visible": True}.get(style_of(element).get("visibility"), inherited)
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -59,6 +59,41 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
 
 
+def _numeral(number: int, kind: str) -> str:
+    """A list item's number in letters (``a``, ``A``) or Roman numerals (``i``, ``I``) if it can be, else in digits."""
+    spelt = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            spelt = chr(ord("a") + letter) + spelt
+    elif kind in ("i", "I") and 0 < number <= _MAX_ROMAN:
+        for letters, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            spelt += letters * times
+    return (spelt.upper() if kind.isupper() else spelt) or str(number)
+
+
+@dataclass
+class _Numbering:
+    """Where an ordered list has got to."""
+
+    upcoming: int
+    step: int
+    kind: str
+
+    @classmethod
+    def of(cls, items: Element) -> _Numbering:
+        first, step = 1, 1
+        if "reversed" in items.attributes:
+            first, step = sum(item.name == "li" and _is_displayed(item) for item in items.elements()), -1
+        return cls(_number(items, "start", first), step, items.attributes.get("type", "1"))
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self.upcoming)
+        self.upcoming = number + self.step
+        return f"{_numeral(number, self.kind)}. "
+
+
 class _Flow:
     """Text being laid out. Breaks and spaces are only owed until more text follows, so they collapse."""
 
@@ -66,7 +101,7 @@ class _Flow:
         self.pieces: list[str] = []
         self.owed_breaks, self.owed_space = 0, False
         self.indent = self.line_start = ""
-        self.next_numbers: list[int | None] = []
+        self.lists: list[_Numbering | None] = []
 
     def text(self) -> str:
         return "".join(self.pieces)
@@ -104,7 +139,7 @@ class _Flow:
             return
         if not _is_displayed(node):
             return
-        name, style, indent = node.name, _style(node), self.indent
+        name, style, indent = node.name, style_of(node), self.indent
         visible = _is_visible(node, visible)
         preformatted = preformatted or name in _PREFORMATTED
         if "white-space" in style:
@@ -113,7 +148,7 @@ class _Flow:
         self.separate(margin)
         self.owed_breaks += name == "br"
         if name in LISTS:
-            self.next_numbers.append(_number(node, "start", 1) if name == "ol" else None)
+            self.lists.append(_Numbering.of(node) if name == "ol" else None)
         elif name in ("li", "dd", "blockquote"):
             marker = self._marker(node) if name == "li" else "  "
             self.indent, self.line_start = indent + " " * len(marker), self.line_start + marker
@@ -125,23 +160,19 @@ class _Flow:
                 if not folded or isinstance(child, Element) and child.name == "summary":
                     self.lay_out(child, visible, preformatted)
         if name in LISTS:
-            self.next_numbers.pop()
+            self.lists.pop()
         self.indent, self.line_start = indent, self.line_start[: len(indent)]
         self.separate(margin)
 
     def _margin(self, name: str, display: str | None) -> int:
         if display and display.startswith("inline"):
             return 0
-        if name in _SPACED and not (name in LISTS and self.next_numbers):
+        if name in _SPACED and not (name in LISTS and self.lists):
             return 2
         return int(name in _ON_OWN_LINES or display in ("block", "flex", "grid", "list-item", "table"))
 
     def _marker(self, item: Element) -> str:
-        if not self.next_numbers or self.next_numbers[-1] is None:
-            return "- "
-        number = _number(item, "value", self.next_numbers[-1])
-        self.next_numbers[-1] = number + 1
-        return f"{number}. "
+        return self.lists[-1].marker(item) if self.lists and self.lists[-1] else "- "
 
     def _parts(self, parent: Element, names, visible: bool) -> Iterator[tuple[Element, bool]]:
         """A table's rows or a row's cells. A caption, or anything misplaced, is laid out ahead of the table."""
@@ -194,8 +225,9 @@ def _aligned(grid: list[list[tuple[int, int, list[str]]]]) -> Iterator[str]:
 
 def render(page: str) -> str:
     """Paragraphs stand between blank lines, list items behind markers, and table cells in columns."""
-    flow = _Flow()
-    flow.lay_out(parse(page))
+    flow, body = _Flow(), parse(page)
+    inline_style_sheets(body)
+    flow.lay_out(body)
     return flow.text().replace("\xa0", " ")
 
 

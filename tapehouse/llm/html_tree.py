@@ -62,6 +62,9 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
+    def elements(self) -> list[Element]:
+        return [child for child in self.children if not isinstance(child, str)]
+
 
 def _unescaped(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text

@@ -42,6 +42,36 @@ PAGES = {
     "overlapping inline": ("<b>a<p>b</b>c</p>d</i></div>e", "a\n\nbc\n\nde"),
     "self-closing": ("<svg><title/><path/><text>a</text></svg><script src=x />b", "ab"),
     "cut off": ("a<b class='x", "a"),
+    "lettered lists": ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+    "reversed lists": ("<ol reversed type=I><li>a<li hidden>b<li>c<li value=1994>d</ol>", "III. a\nII. c\nMCMXCIV. d"),
+    "sheets hide by class, id and attribute": (
+        "<i class='x ad'>a</i><i id=top>b</i><i class=AD>c</i><i role=tip>d</i><i role=note>e</i><b class=x>f</b>"
+        "<style>/* i {display: none} */ .ad, #top, [role='tip'], U.x {color: red; display: none}</style>",
+        "cef",
+    ),
+    "descendants and children": (
+        "<style>html body nav i, div > b {display: none}</style><nav><u><i>a</i>b</u></nav><div><b>c</b><u><b>d",
+        "b\nd",
+    ),
+    "the nearest ancestor need not be the one": (
+        "<style>nav > u i {display: none}</style><nav><u><b><u><i>a</i>b",
+        "b",
+    ),
+    "the cascade": (
+        "<style>#a {display: inline} .x {display: none} .y {display: inline} .z {display: none !important}</style>"
+        "<i id=a class=x>a</i><i class='y x'>b</i><i class=x style='display: inline'>c</i>"
+        "<i class=z style='display: inline'>d</i><i class=y hidden>e</i>",
+        "abce",
+    ),
+    "only rules for any screen at rest": (
+        "<style media=print>i {display: none}</style><template><style>i {display: none}</style></template>"
+        "<style>@import 'a'; s {display: none} @media print {i {display: none}} @media screen {b {display: none}}"
+        "@media (max-width: 9px) {i {display: none}} i:hover, i::after, :is(u, i, s) {content: '}'; display: none}"
+        "u {display: none}</style><i>a</i><b>b</b><u>c</u><s>d</s>",
+        "a",
+    ),
+    "sheets lay out": ("<style>i {display: block} b {white-space: pre}</style>a<i>b</i><b>c  d</b>", "a\nb\nc  d"),
+    "a page that waits for its script": ("<style>body {display: none}</style><body>a", "a"),
 }
 
 
@@ -65,6 +95,15 @@ def test_any_tag_soup_shows_each_word_once(markup):
     assert sorted(re.findall(r"w\d+", render(page))) == sorted(f"w{n}" for n in range(len(markup)))
 
 
+STYLE_PARTS = [*"{}()[];,>'\"* ", "i", ".x", "/*", "*/", "@media screen", "display:none"]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(STYLE_PARTS), max_size=20).map("".join))
+def test_a_broken_style_sheet_hides_nothing_but_elements(sheet):
+    assert render(f"<style>{sheet}</style>a<i class=x>b</i>") in ("a", "ab")
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = [(1, None, "old"), (2, "", "old"), (None, "<p>a", None), (None, "<p>a", None), (3, "<p>b" * 50_000, "old")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
