@@ -58,8 +58,8 @@ def replay(events: DataFrame, *keep: str, depth: int = BOOK_DEPTH, opening: Data
         events: socket events.
         keep: further event columns to return.
         depth: levels per side.
-        opening: the ``closing_books`` of earlier events, to go on from. Redeliveries of those
-            events are ignored.
+        opening: the ``closing_books`` of earlier events, to go on from. Events up to those ids
+            are left out; ``feed_gate.events_behind`` lists them.
     """
     events = project(events.where("leg = 'depth'"), *GATE_COLUMNS, *OPERATION_COLUMNS, *keep)
     feeds = feed_order(events)

@@ -40,12 +40,21 @@ def gate(events: DataFrame, feeds: OrderedGroups) -> DataFrame:
     return derive(in_force, outcome=f"IF(kind = 'data', {outcome}, NULL)").drop("control")
 
 
+def _with_progress(events: DataFrame, states: DataFrame) -> DataFrame:
+    return lookup(events, project(states, *FEED, seen_until="event_id"), FEED, "left")
+
+
 def resumed(events: DataFrame, states: DataFrame | None) -> DataFrame:
-    """The events that come after their feed's state, led by those ``states``. Earlier ids are redeliveries."""
+    """The events that come after their feed's state, led by those ``states``."""
     if states is None:
         return events
-    marked = lookup(events, project(states, *FEED, seen_until="event_id"), FEED, "left")
-    return stack([marked.where("seen_until IS NULL OR event_id > seen_until").drop("seen_until"), states])
+    later = _with_progress(events, states).where("seen_until IS NULL OR event_id > seen_until")
+    return stack([later.drop("seen_until"), states])
+
+
+def events_behind(events: DataFrame, states: DataFrame) -> DataFrame:
+    """The events that ``resumed`` leaves out."""
+    return project(_with_progress(events, states).where("event_id <= seen_until"), *events.columns, "seen_until")
 
 
 def closing_states(gated: DataFrame, *keep: str) -> DataFrame:

@@ -98,6 +98,12 @@ def continue_quotes(frames: DataFrame, known: DataFrame | None) -> DataFrame:
     return derive(carried, **{name: f"coalesce({name}, known.{name})" for name in QUOTE_FIELDS}).drop("known")
 
 
+def quotes_behind(frames: DataFrame, known: DataFrame) -> DataFrame:
+    """The frames that ``continue_quotes`` leaves out, as their contract is ``known`` up to their id or beyond."""
+    marked = lookup(_quotes(frames), project(known, *CONTRACT, seen_until="frame_id"), CONTRACT)
+    return project(marked.where("frame_id <= seen_until"), *FRAME_COLUMNS, "seen_until")
+
+
 def last_quotes(carried: DataFrame) -> DataFrame:
     """Each contract's fields after its last frame."""
     quotes = project(carried.where("conid IS NOT NULL"), *CONTRACT, "frame_id", *QUOTE_FIELDS)

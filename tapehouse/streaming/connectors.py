@@ -3,33 +3,67 @@
 All run their batch operator on each micro-batch, and keep what a key needs to go on (its last
 fields, its book) in a keyed table. A per-key state function would put all of a hot key's rows
 through one task, where the batch operators split them. Each key's rows must arrive in id order,
-as a keyed topic delivers them.
+as a keyed topic delivers them. One that does not is kept in the job's ``overtaken`` table.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse.categories import BOOK_DEPTH, TICKS
 from tapehouse.operators import book_replay, feed_gate, frames, legacy
-from tapehouse.operators.rows import derive, stack
+from tapehouse.operators.rows import delivered_once, derive, project, stack
 from tapehouse.runtime import cached
 from tapehouse.sources import avro
 from tapehouse.sources.table import Batch, Table, by_date, store_layout
 from tapehouse.sources.topics import as_records, buffer_folder, conid_key
 from tapehouse.streaming.job import StreamJob
+from tapehouse.streaming.repeats import NOWHERE, within_reach
 
 
-class _QuoteJob(StreamJob):
+class _OrderedJob(StreamJob):
+    """A job that cannot apply a row once its key has gone past that row's id.
+
+    Such a row is usually a redelivery, which the ids taken so far tell. Any other goes to
+    ``overtaken``, whole and with the id that its key had reached. That table exists from its first row on.
+    """
+
+    id_column = "event_id"
+    behind = staticmethod(feed_gate.events_behind)
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._by_arrival = by_date("received_date", "received_at", [self.id_column])
+        self.overtaken = self.table("overtaken", self._by_arrival)
+        self._taken = self.table("taken_ids", self._by_arrival)
+
+    def _accounts(self, rows: DataFrame, states: DataFrame | None, batch: Batch) -> Iterator[tuple[Table, DataFrame]]:
+        """What to append for a batch's ids, and for those of its rows that the keys' ``states`` have overtaken."""
+        yield self._taken, project(rows, self.id_column, "received_at")
+        taken = self._taken.read_before(batch)
+        if states is None or taken is None:
+            return
+        reached = states.selectExpr(f"max({self.id_column})").first()[0]
+        behind = self.behind(rows.where(F.col(self.id_column) <= reached), states)
+        if (reach := within_reach(behind, self._taken, self.id_column)) != NOWHERE:
+            distinct = delivered_once(behind, self.id_column)
+            yield self.overtaken, distinct.join(taken.where(reach), self.id_column, "left_anti")
+
+
+class _QuoteJob(_OrderedJob):
     """Complete a stream of raw frames into ticks, with the symbol codes of ``symbols`` by conid."""
 
+    id_column = "frame_id"
+    behind = staticmethod(frames.quotes_behind)
+
     def __init__(self, spark: SparkSession, root: str, symbols: DataFrame):
         super().__init__(spark, root)
         self._symbols = symbols
-        by_arrival = by_date("received_date", "received_at", ["frame_id"])
-        self.refused = self.table_by_id("ticks_unqualified", by_arrival, "frame_id")
+        self.refused = self.table_by_id("ticks_unqualified", self._by_arrival, "frame_id")
         self._known = self.table("last_quotes", combine=frames.last_quotes)
 
     @abstractmethod
@@ -37,13 +71,14 @@ class _QuoteJob(StreamJob):
         """Where a batch's ticks go, and in what form."""
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        carried = frames.continue_quotes(rows, self._known.read_before(batch))
-        with cached(frames.assess_quotes(carried, self._symbols)) as assessed:
+        known = self._known.read_before(batch)
+        with cached(frames.assess_quotes(frames.continue_quotes(rows, known), self._symbols)) as assessed:
             self.append(
                 batch,
                 self.output(assessed),
                 (self.refused, frames.dropped_frames(assessed)),
                 (self._known, frames.last_quotes(assessed)),
+                *self._accounts(rows, known, batch),
             )
 
 
@@ -71,7 +106,7 @@ class TickPublisher(_QuoteJob):
         return self.buffer, as_records(messages, TICKS.topic)
 
 
-class BookKeeper(StreamJob):
+class BookKeeper(_OrderedJob):
     """Keep order books from a stream of socket events, and append every level that changes."""
 
     def __init__(self, spark: SparkSession, root: str, depth: int = BOOK_DEPTH):
@@ -82,16 +117,18 @@ class BookKeeper(StreamJob):
         self._books = self.table("books", combine=book_replay.closing_books)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(book_replay.replay(rows, depth=self._depth, opening=self._books.read_before(batch))) as replayed:
+        books = self._books.read_before(batch)
+        with cached(book_replay.replay(rows, depth=self._depth, opening=books)) as replayed:
             self.append(
                 batch,
                 (self.changes, book_replay.changed_levels(replayed, "received_at")),
                 (self.refused, book_replay.refused_operations(replayed)),
                 (self._books, book_replay.closing_books(replayed)),
+                *self._accounts(rows, books, batch),
             )
 
 
-class SocketPublisher(StreamJob):
+class SocketPublisher(_OrderedJob):
     """Publish the trades and the changed book levels of a stream of socket events to their two topics."""
 
     def __init__(self, spark: SparkSession, root: str, depth: int = BOOK_DEPTH):
@@ -118,4 +155,5 @@ class SocketPublisher(StreamJob):
                 (self.refused, book_replay.refused_operations(depths)),
                 (self._books, book_replay.closing_books(depths)),
                 (self._feeds, feed_gate.closing_states(trades)),
+                *self._accounts(rows, None if books is None else stack([books, feeds]), batch),
             )

@@ -91,6 +91,31 @@ def test_a_book_is_not_advanced_twice_if_only_its_state_was_written(spark, tmp_p
     assert_same_rows(streams.stream_replay_order_book(spark, tmp_path, tmp_path), models.replay_books(events))
 
 
+@pytest.mark.parametrize(
+    ("run", "folder"),
+    [(streams.stream_replay_order_book, "book_keeper"), (streams.stream_publish_socket_feeds, "socket_publisher")],
+)
+def test_an_overtaken_event_is_set_aside_and_a_redelivery_is_not(spark, tmp_path, run, folder):
+    events = [control(0), *(operation(number, 1, 1, 0, float(number)) for number in (1, 3, 4))]
+    run(spark, deliver(tmp_path, socket_events=events[::2]), tmp_path)
+    run(spark, deliver(tmp_path, socket_events=[*events, events[1], control(2, symbol_code="other")]), tmp_path)
+    overtaken = Table(spark, tmp_path / folder / "overtaken").read()
+    assert values(overtaken, "event_id", "price", "seen_until") == [(1, 1.0, 3)]
+
+
+def test_an_overtaken_quote_is_set_aside_once_across_a_crash(spark, tmp_path):
+    def quote(frame_id, conid):
+        return frame(frame_id, {"topic": f"smd+{conid}", "conid": conid, "31": "1.5"})
+
+    streams.stream_normalize_ticks(spark, deliver(tmp_path, raw_frames=[quote(5, 1)], contract_listings=[]), tmp_path)
+    deliver(tmp_path, raw_frames=[quote(3, 1), quote(4, 2), quote(5, 1), quote(6, 1)])
+    with stopping_before("/overtaken"), pytest.raises(StreamingQueryException):
+        streams.stream_normalize_ticks(spark, tmp_path, tmp_path)
+    streams.stream_normalize_ticks(spark, deliver(tmp_path, raw_frames=[quote(3, 1)]), tmp_path)
+    overtaken = Table(spark, tmp_path / "tick_normalizer/overtaken").read()
+    assert values(overtaken, "frame_id", "frame", "seen_until") == [(3, quote(3, 1)["frame"], 5)]
+
+
 def test_ticks_that_are_days_late_correct_bars_and_their_copies_do_not(spark, tmp_path):
     job = views.LiveBars(spark, tmp_path / "bars")
     job.batches_between_compactions = 2
