@@ -88,6 +88,15 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tapehouse/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that is removed when the application ends."""
+    folder = shared_folder(spark, label)
+    files = Files(spark, folder)
+    files.make_folder(folder)
+    files.remove_at_exit(folder)
+    return folder
+
+
 def job_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """Where a job keeps ``name``: under ``out_dir`` if there is one, else in a new shared folder."""
     return f"{str(out_dir).rstrip('/')}/{name}" if out_dir else shared_folder(spark, name)

@@ -42,6 +42,9 @@ class Files:
             stream.close()
         self.move(draft, path)
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def move(self, path: str, target: str) -> None:
         self._fs.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._fs.rename(self._path(path), self._path(target)):
