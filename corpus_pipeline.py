@@ -6,12 +6,16 @@ input tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm import decontamination, line_dedup, mixing, quality_classifier, simhash
-from tapehouse.llm.corpus import stored
+from tapehouse.llm.corpus import kept
 from tapehouse.llm.queries import read_table
+from tapehouse.runtime import build_session, passing_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +53,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet, under its stage's name, and read back.
+
+    The results stay in ``out_dir``, and a run that finds some there goes on after them, so each corpus
+    needs a folder of its own. Without one they lie in the shared folder until the application ends.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), out_dir or passing_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = kept(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("out_dir", help="folder for each stage's result; a stopped run goes on from there")
+    options = parser.parse_args()
+    print(f"{run(build_session(), options.data_dir, options.out_dir).count()} documents drawn")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.runtime import preferring, shared_folder
@@ -13,6 +18,8 @@ IDENTITY = ["doc", "version"]
 # Nothing reads a step's shuffle files once it is stored, so they need not wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -42,14 +49,43 @@ def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return rows.join(findings.hint("shuffle_hash"), IDENTITY, how)
 
 
+def _write(rows: DataFrame, folder: str) -> None:
+    with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and read them back from the shared folder, where they outlive lost executors.
 
-    The files are removed when the application ends.
+    The files are removed when the application ends, or as soon as a ``kept`` result that they serve is written.
     """
     spark = rows.sparkSession
     folder = shared_folder(spark, label)
-    with preferring(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+    _write(rows, folder)
     Files(spark, folder).remove_at_exit(folder)
+    _steps.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the folders that ``stored`` has made meanwhile."""
+    folders: list[str] = []
+    outer = _steps.set(folders)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        for folder in folders:
+            Files(spark, folder).remove(folder)
+
+
+def kept(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at ``path``, which is computed only if it is not there. It appears whole or not at all."""
+    files, (parent, _, name) = Files(spark, path), path.rpartition("/")
+    if not files.exists(path):
+        draft = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+        with _passing_steps(spark):
+            _write(compute(), draft)
+        files.move(draft, path)
+    return spark.read.parquet(path)

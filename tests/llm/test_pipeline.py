@@ -1,9 +1,12 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tapehouse.llm.corpus import stored
+from tapehouse.llm.corpus import kept, stored
 from tests.llm.corpora import corpus, junk, odd_rows, prose
 from tests.support import values
 
@@ -32,10 +35,10 @@ def test_each_stage_takes_out_its_own_kind_and_leaves_clean_documents(spark, fol
     ]
     docs, removed = corpus(spark, CLEAN + JUNK + planted).selectExpr("*", "bigint(length(text)) AS n_chars"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stored(stage(spark, docs, folder), name)
-        assert kept.dtypes == docs.dtypes
-        removed.append(sorted({*values(docs, "doc_id")} - {*values(kept, "doc_id")}))
-        docs = kept
+        left = stored(stage(spark, docs, folder), name)
+        assert left.dtypes == docs.dtypes
+        removed.append(sorted({*values(docs, "doc_id")} - {*values(left, "doc_id")}))
+        docs = left
     assert removed == [[row[0] for row in JUNK], [200], [203], [204]]
     assert values(docs.where("doc_id = 202"), "text", "n_chars") == [(prose(202, 90), len(prose(202, 90)))]
     assert values(docs.where("doc_id < 100"), "doc_id", "text", "source") == CLEAN
@@ -52,3 +55,37 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, stage):
 def test_the_whole_run_draws_distinct_texts(spark, tiny_dir):
     first_epoch = values(corpus_pipeline.run(spark, tiny_dir).where("epoch = 0"), "text")
     assert len(set(first_epoch)) == len(first_epoch) > 100
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tiny_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def stage_of(name, condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first = stage_of("first", "doc_id < 4")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage_of("second", "1 / (doc_id - 2) > 0")])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, tiny_dir, tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage_of("second", "doc_id > 1")])
+    assert values(corpus_pipeline.run(spark, tiny_dir, tmp_path), "doc_id") == [2, 3]
+    assert calls == ["first", "second", "second"]
+
+
+def test_a_kept_result_frees_its_own_steps_only(spark, tmp_path):
+    earlier, steps = stored(spark.range(3), "earlier"), []
+
+    def compute():
+        steps.append(stored(earlier.selectExpr("2 * id AS id"), "step"))
+        return steps[0]
+
+    def is_there(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    assert values(kept(spark, f"{tmp_path}/doubled", compute), "id") == [0, 2, 4]
+    assert is_there(earlier) and not is_there(steps[0])
+    assert kept(spark, f"{tmp_path}/empty", lambda: earlier.limit(0)).columns == ["id"]
