@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.corpus import IDENTITY, identity, stored, text_bytes, with_findings
-from tapehouse.llm.shards import Texts, byte_set, expand_ranges, lists_of, per_shard, run_starts, struct_of
+from tapehouse.llm.shards import SHARD_BYTES, Texts, byte_set, expand_ranges, lists_of, per_shard, run_starts, struct_of
 from tapehouse.operators.rows import stack
 
 WINDOW_WORDS = 13
@@ -57,16 +57,20 @@ class _Sequences:
 
 @dataclass(frozen=True)
 class _Block:
+    """Some items. Their ``suffixes`` are in order, so that successive searches read neighbouring entries."""
+
     item_ids: pa.Array
     vocabulary: pa.Array
     items: _Sequences
+    suffixes: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table) -> _Block:
         words, bounds = Texts.of(items["text"].combine_chunks()).lowered().words(_WORD_BYTES)
         encoded = words.dictionary_encode()
         sequences = _Sequences.of(encoded.indices.to_numpy() + 1, bounds, _ITEM_END)
-        return cls(items["item_id"].combine_chunks(), encoded.dictionary, sequences)
+        suffixes = suffix_array(np.append(np.maximum(sequences.tokens, _STOP), _STOP))
+        return cls(items["item_id"].combine_chunks(), encoded.dictionary, sequences, suffixes)
 
     def encode(self, texts: pa.Array) -> _Sequences:
         words, bounds = Texts.of(texts).lowered().words(_WORD_BYTES)
@@ -106,17 +110,17 @@ def _lower_bounds(tokens: np.ndarray, order: np.ndarray, low: np.ndarray, high:
     return low
 
 
-def _maximal_matches(shard: np.ndarray, items: _Sequences, window: int) -> np.ndarray:
+def _maximal_matches(shard: np.ndarray, block: _Block, window: int) -> np.ndarray:
     """Three rows: where each match of at least a window starts in the shard, where in the items, and its length.
 
     All item suffixes are searched together, a word at a time. An entry that drops out of a suffix's
-    range after so many words shares exactly that many with it.
+    range after so many words shares exactly that many with it. Each first word is searched just once.
     """
-    order = suffix_array(shard)
-    suffixes = np.flatnonzero(items.tokens != _ITEM_END)
-    least = np.minimum(items.sizes(), window)[items.locate(suffixes)[0]]
-    low, high = np.zeros(len(suffixes), np.int64), np.full(len(suffixes), len(order))
-    found, depth = [np.empty((3, 0), np.int64)], 0
+    order, items, suffixes = suffix_array(shard), block.items, block.suffixes
+    least = np.repeat(np.minimum(items.sizes(), window), np.diff(items.bounds))[suffixes]
+    by_word = np.searchsorted(shard[order], np.arange(len(block.vocabulary) + 2))
+    low, high = by_word[items.tokens[suffixes]], by_word[items.tokens[suffixes] + 1]
+    found, depth = [np.empty((3, 0), np.int64)], 1
     while len(suffixes):
         wanted = items.tokens[suffixes + depth]
         next_low = _lower_bounds(shard[depth:], order, low, high, wanted)
@@ -135,7 +139,7 @@ def _maximal_matches(shard: np.ndarray, items: _Sequences, window: int) -> np.nd
 
 def _search_shard(block: _Block, window: int, texts: pa.Array) -> pa.Array:
     shard = block.encode(texts)
-    in_shard, in_items, lengths = _maximal_matches(shard.tokens, block.items, window)
+    in_shard, in_items, lengths = _maximal_matches(shard.tokens, block, window)
     (owners, starts), (items, item_starts) = shard.locate(in_shard), block.items.locate(in_items)
     matches = {"start": starts, "length": lengths, "item_id": block.item_ids.take(items), "item_start": item_starts}
     return struct_of({"n_words": shard.sizes(), "matches": lists_of(struct_of(matches), owners, len(texts))})
@@ -146,9 +150,11 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[C
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.coalesce(F.length("item_id"), F.lit(1)))).first()[0] or 0
     n_blocks = size // block_bytes + 1
+    # Every shard is searched for a whole block. If it is no smaller, the cost per byte of corpus has a bound.
+    shard_bytes, fields = max(SHARD_BYTES, size // n_blocks), f"n_words long, matches {_MATCHES}"
     for number in range(n_blocks):
         block = _Block.of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow())
-        yield per_shard(partial(_search_shard, block, window), f"n_words long, matches {_MATCHES}", text_bytes())
+        yield per_shard(partial(_search_shard, block, window), fields, text_bytes(), shard_bytes=shard_bytes)
 
 
 def _covered_words(matches: Column) -> Column:
